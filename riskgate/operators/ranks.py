@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskgate.functions.numbers import floor_div
@@ -45,6 +45,12 @@ def select_by_rank(
     )
 
 
+def place_of(order: Sequence[str], row: Row) -> Column:
+    """A selected row's number and arrival number, as a struct to compare other rows' with."""
+    number, arrival = order
+    return F.struct(F.lit(row[number]).alias(number), F.lit(row[arrival]).cast("long").alias(arrival))
+
+
 def medians(tallies: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's exact ``median`` and ``total``, where a row stands for ``count`` equal values.
 

@@ -13,7 +13,7 @@ from riskgate.functions.identifiers import usable_device
 from riskgate.functions.literals import constant
 from riskgate.functions.numbers import ceil_percent, finite
 from riskgate.functions.times import utc_hour
-from riskgate.operators.ranks import select_by_rank
+from riskgate.operators.ranks import place_of, select_by_rank
 from riskgate.sources.tables import read_transactions
 
 ANOMALY_PERCENT = 5
@@ -48,16 +48,15 @@ def learn_surprise(transactions: DataFrame) -> Column:
 def rank_anomalies(transactions: DataFrame, share_pct: int = ANOMALY_PERCENT) -> DataFrame:
     """Every row's ``anomaly_score``, and whether it is among the top ``share_pct`` percent."""
     scored = transactions.select("seq", learn_surprise(transactions).alias("anomaly_score"))
-    place = F.struct((-F.col("anomaly_score")).alias("descending"), "seq")
+    ranked = scored.withColumn("descending", -F.col("anomaly_score"))
 
     def holds_last_anomaly(first: Column, last: Column, total: Column) -> Column:
         return ceil_percent(total, share_pct).between(first, last)
 
     order = ["descending", "seq"]
-    places = scored.select(place.alias("place")).select("place.*")
-    last = select_by_rank(places, [], order, holds_last_anomaly).select(*order).first()
-    is_anomaly = place <= F.struct(*map(F.lit, last)) if last else F.lit(False)
-    return scored.withColumn("is_anomaly", is_anomaly)
+    last = select_by_rank(ranked.select(*order), [], order, holds_last_anomaly).first()
+    is_anomaly = F.struct(*order) <= place_of(order, last) if last else F.lit(False)
+    return ranked.select(*scored.columns, is_anomaly.alias("is_anomaly"))
 
 
 def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

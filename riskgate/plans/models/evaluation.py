@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskgate.functions.numbers import band, count_true, finite, floor_div, or_zero
 from riskgate.functions.times import DAY, week_start
-from riskgate.operators.ranks import ranking_quality, select_by_rank
+from riskgate.operators.ranks import place_of, ranking_quality, select_by_rank
 from riskgate.scoring.encoders import CODE_COLUMNS, FEATURES
 from riskgate.scoring.forest import ForestModel, Scorer
 from riskgate.sources.tables import literal_rows, read_transactions
@@ -51,9 +51,10 @@ def decile_lift(transactions: DataFrame) -> DataFrame:
 
     order = ["descending", "seq"]
     openers = select_by_rank(rows.select(*order), [], order, opens_a_decile)
-    cuts = sorted(openers.select(*order, decile_at(F.col("rank"), F.col("total"))).collect())
-    opened = count_true(F.struct(*order) >= F.struct(F.lit(at), F.lit(seq)) for at, seq, _ in cuts)
-    decile = F.get(F.lit([number for *_, number in cuts]).cast("array<int>"), opened - 1)
+    number = decile_at(F.col("rank"), F.col("total")).alias("decile")
+    cuts = sorted(openers.select(*order, number).collect())
+    opened = count_true(F.struct(*order) >= place_of(order, cut) for cut in cuts)
+    decile = F.get(F.lit([cut.decile for cut in cuts]).cast("array<int>"), opened - 1)
     deciles = rows.groupBy(decile.alias("decile")).agg(
         F.count("*").alias("transactions"),
         F.count_if("label_is_fraud").alias("frauds"),
