@@ -9,7 +9,9 @@ from riskgate.schemas import UNKNOWN_DEVICE
 def usable_device() -> Column:
     """The device, or null if it is empty or the unknown-device placeholder in any letter case."""
     device = F.col("device_fingerprint")
-    return F.when(~device.rlike(rf"(?i)\A({UNKNOWN_DEVICE})?\z"), device)
+    is_as_long = F.octet_length(device) == len(UNKNOWN_DEVICE)
+    is_placeholder = is_as_long & (F.lower(device) == UNKNOWN_DEVICE.lower())
+    return F.when((device != "") & ~is_placeholder, device)
 
 
 def usable_address() -> Column:

@@ -1,14 +1,17 @@
 """Strict JSON parsing in one pass, with each field's JSON type kept for checking."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgate.functions.numbers import holds, without_nan
 from riskgate.functions.times import ISO_TIME_OPTIONS, parse_iso_time
 from riskgate.schemas import ddl, wire_name
 
+# The column in which ``with_fields`` leaves the parsed object.
+BODY = "_body"
+
 _STRICT = {"allowSingleQuotes": "false"}
 
 
@@ -21,38 +24,52 @@ def with_parsed(frame: DataFrame, name: str, text: Column, data_type: str) -> Da
     """
     wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
     envelope = F.from_json(wrapped, f"items array<{data_type}>, closed boolean", _STRICT)
-    items = F.col("_envelope.items")
-    single = F.when(F.col("_envelope.closed") & (F.size(items) == 1), items)
+    single = F.expr("if(_envelope.closed AND size(_envelope.items) = 1, _envelope.items, NULL)")
     return frame.withColumn("_envelope", envelope).select(
         *frame.columns, F.explode_outer(single).alias(name)
     )
 
 
-def object_type(fields: dict[str, str]) -> str:
-    """The struct type of a JSON object that holds the given columns under their wire names."""
-    return f"struct<{ddl({wire_name(name): kind for name, kind in fields.items()})}>"
-
+def with_fields(frame: DataFrame, text: Column, kinds: dict[str, str]) -> DataFrame:
+    """Add a column for each field of a JSON object, and ``BODY``, which is null if it is none.
 
-def is_given(value: Column) -> Column:
-    """Whether a variant is neither absent nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    A field's kind is a type that ``typed`` knows, ``timestamp``, or ``text`` for a string that
+    takes any other value as its JSON text. Absent and mistyped fields are null.
+    """
+    parsed_as = {
+        wire_name(name): "string" if kind in ("text", "timestamp") else "variant"
+        for name, kind in kinds.items()
+    }
+    fields = F.struct(*(_field(name, kind) for name, kind in kinds.items()))
+    # Behind a generator, each field is converted once however many filters test it.
+    objects = with_parsed(frame, BODY, text, f"struct<{ddl(parsed_as)}>")
+    return objects.select("*", F.inline(F.array(fields)))
 
 
-def is_number(value: Column) -> Column:
-    """Whether a variant is an unquoted number or bare NaN."""
-    return holds(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"))
+def as_sent(name: str) -> Column:
+    """After ``with_fields``: a field before its conversion."""
+    return F.col(f"{BODY}.{wire_name(name)}")
 
 
 def typed(value: Column, kind: str) -> Column:
-    """A variant as a string, boolean, double or timestamp; null if JSON gave it another type."""
-    if kind == "timestamp":
-        return parse_iso_time(typed(value, "string"))
-    if kind == "double":
-        return F.when(is_number(value), without_nan(value.try_cast("double")))
-    return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))
+    """A variant as a string, boolean, bigint or double; null if JSON gave it another type."""
+    given = F.schema_of_variant(value)
+    # Numbers come in many types. Of the other values, only these two would survive the cast.
+    fits = ~given.isin("STRING", "BOOLEAN") if kind == "double" else given == kind.upper()
+    return F.when(fits, value.try_cast(kind))
 
 
 def json_record(columns: Iterable[str]) -> Column:
     """The columns as one JSON object, in order, with nulls written and times in UTC."""
-    record = F.struct(*(F.col(name).alias(wire_name(name)) for name in columns))
-    return F.to_json(record, ISO_TIME_OPTIONS | {"ignoreNullFields": "false"})
+    record = ", ".join(f"`{name}` AS `{wire_name(name)}`" for name in columns)
+    return F.to_json(F.expr(f"struct({record})"), ISO_TIME_OPTIONS | {"ignoreNullFields": "false"})
+
+
+@cache
+def _field(name: str, kind: str) -> Column:
+    match kind:
+        case "text":
+            return as_sent(name).alias(name)
+        case "timestamp":
+            return parse_iso_time(as_sent(name)).alias(name)
+    return typed(as_sent(name), kind).alias(name)

@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,7 +16,7 @@ def as_column(value: Column | str) -> Column:
 
 def without_nan(value: Column | str) -> Column:
     """NaN as null. Spark orders NaN above every number, so it would exceed any limit."""
-    return F.nanvl(value, F.lit(None).cast("double"))
+    return F.nanvl(value, F.lit(None))
 
 
 def finite(value: Column | str) -> Column:
@@ -49,9 +49,12 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return reduce(operator.add, (condition.cast("int") for condition in conditions), F.lit(0))
 
 
-def band(value: Column, edges: Iterable[float]) -> Column:
-    """How many of the edges the value reaches; null for null."""
-    return count_true(value >= edge for edge in edges)
+def band(value: Column, edges: Sequence[float]) -> Column:
+    """How many of the ascending edges the value reaches; null for null."""
+    reached = F.when(F.isnull(value), None)
+    for passed, edge in enumerate(edges):
+        reached = reached.when(value < edge, passed)
+    return reached.otherwise(len(edges))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -1,17 +1,22 @@
 """The seven business rules, as column expressions over the transaction fields."""
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskgate.functions.numbers import any_of, holds, without_nan
+from riskgate.functions.numbers import holds, without_nan
 from riskgate.functions.times import utc_hour
 from riskgate.schemas import UNKNOWN_DEVICE
 
 # Rule codes in priority order: a transaction's alert takes the first one that matches.
 RULE_CODES = ("F1", "F2", "F3", "F4", "F5", "F6", "F7")
 
+# The rules that apply to one transaction type only.
+RULE_TYPES = {"F2": "TRANSFER", "F4": "PAYMENT", "F5": "CASH_OUT", "F7": "TRANSFER"}
+
 LOOPBACK_PREFIX = "127."
 
 
@@ -24,7 +29,7 @@ class Rulebook:
     """
 
     card_limit: float = 10_000
-    night_hours: tuple[int, int] = (2, 5)
+    night_hours: tuple[int, ...] = (2, 3, 4, 5)
     wire_limit: float = 5_000
     unknown_device: str | None = None
     booking_category: str = "travel"
@@ -33,52 +38,69 @@ class Rulebook:
     instant_limit: float = 3_000
     enabled: tuple[str, ...] = RULE_CODES
 
+    def amount_limits(self) -> dict[str, float]:
+        """The limit of each rule that fires above one, by code."""
+        return {
+            "F1": self.card_limit,
+            "F2": self.wire_limit,
+            "F5": self.cash_out_limit,
+            "F7": self.instant_limit,
+        }
+
+    def tested_amount(self, code: str) -> Column:
+        """What such a rule compares with its limit: null if none applies, infinite if all do."""
+        if code in RULE_TYPES:
+            return F.when(_is_of_type(code), without_nan("amount"))
+        return F.when(self._at_night(), math.inf).otherwise(without_nan("amount"))
+
     def condition(self, code: str) -> Column:
         """Whether one rule matches. Never null: comparisons with null or NaN are false."""
-        match code:
-            case "F1":
-                at_night = utc_hour("event_time").between(*self.night_hours)
-                return holds((without_nan("amount") > self.card_limit) | at_night)
-            case "F2":
-                return _type_over("TRANSFER", self.wire_limit)
-            case "F3":
-                unidentified = F.col("device_fingerprint").eqNullSafe(self.unknown_device)
-                return holds(F.col("ip_address").startswith(LOOPBACK_PREFIX) | unidentified)
-            case "F4":
-                booking = F.col("merchant_category") == self.booking_category
-                return holds((F.col("transaction_type") == "PAYMENT") & booking)
-            case "F5":
-                return _type_over("CASH_OUT", self.cash_out_limit)
-            case "F6":
-                lowest, limit = self.laundering_band
-                return holds((F.col("amount") >= lowest) & (F.col("amount") < limit))
-            case "F7":
-                return _type_over("TRANSFER", self.instant_limit)
-        raise ValueError(f"Unknown rule code: {code}")
+        return self._conditions[code]
 
     def conditions(self) -> dict[str, Column]:
         """The condition of every rule in force, by code, in priority order."""
-        return {code: self.condition(code) for code in self.enabled}
+        return {code: self._conditions[code] for code in self.enabled}
 
     def any_match(self) -> Column:
         """Whether at least one rule matches."""
-        return any_of(self.conditions().values())
+        return F.isnotnull(self.first_match())
 
     def first_match(self) -> Column:
         """The code of the first matching rule, or null."""
-        return F.coalesce(*self._codes_if_matched(), F.lit(None).cast("string"))
+        return F.coalesce(*self._codes_if_matched, F.lit(None).cast("string"))
 
     def all_matches(self) -> Column:
         """The codes of all matching rules joined by commas; empty if none."""
-        return F.concat_ws(",", *self._codes_if_matched())
-
+        return F.concat_ws(",", *self._codes_if_matched)
+
+    @cached_property
+    def _conditions(self) -> dict[str, Column]:
+        """Built once, since a stream asks for them again in every micro-batch."""
+        amount = without_nan("amount")
+        lowest, reportable = self.laundering_band
+        is_unidentified = F.col("device_fingerprint").eqNullSafe(self.unknown_device)
+        tests = {
+            "F1": (amount > self.card_limit) | self._at_night(),
+            "F2": (amount > self.wire_limit) & _is_of_type("F2"),
+            "F3": F.col("ip_address").startswith(LOOPBACK_PREFIX) | is_unidentified,
+            "F4": (F.col("merchant_category") == self.booking_category) & _is_of_type("F4"),
+            "F5": (amount > self.cash_out_limit) & _is_of_type("F5"),
+            "F6": (amount >= lowest) & (amount < reportable),
+            "F7": (amount > self.instant_limit) & _is_of_type("F7"),
+        }
+        return {code: holds(test) for code, test in tests.items()}
+
+    @cached_property
     def _codes_if_matched(self) -> list[Column]:
         return [F.when(matched, code) for code, matched in self.conditions().items()]
 
+    def _at_night(self) -> Column:
+        return utc_hour("event_time").isin(*self.night_hours)
+
 
 STREAM_RULES = Rulebook()
 DIRECT_RULES = Rulebook(unknown_device=UNKNOWN_DEVICE)
 
 
-def _type_over(transaction_type: str, limit: float) -> Column:
-    return holds((F.col("transaction_type") == transaction_type) & (without_nan("amount") > limit))
+def _is_of_type(code: str) -> Column:
+    return F.col("transaction_type") == RULE_TYPES[code]

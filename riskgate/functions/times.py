@@ -16,12 +16,12 @@ DAY = 24 * HOUR
 # Options that make Spark's JSON and CSV formats keep microseconds, in UTC.
 ISO_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-_FULL_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_FULL_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+# A time without its separators or its last parts. Digits alone are a number, not a date.
 _SHORTENED_TIME = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)"
+    r"\A(?!\d+\z)(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
-_PART_DEFAULTS = ("", "", "", "00", "00", "00", "0", "Z")
 
 
 def time_bucket(instant: Column | str, width: int) -> Column:
@@ -66,13 +66,11 @@ def parse_iso_time(text: Column) -> Column:
     A bare cast would also take texts such as ``2024`` or ``10:15``, and would read zoneless times
     in the session's zone.
     """
-    parts = [
-        F.coalesce(F.nullif(F.regexp_extract(text, _SHORTENED_TIME, group), F.lit("")), F.lit(part))
-        for group, part in enumerate(_PART_DEFAULTS, start=1)
-    ]
+    separated = F.regexp_replace(text, _SHORTENED_TIME, "$1-$2-$3T$4:$5:$6.$7$8")
+    zero_filled = F.regexp_replace(separated, r"(?<=[T:.])(?!\d)", "0")
     zoned = (
-        F.when(text.rlike(_FULL_TIME + r"(Z|[+-]\d\d:\d\d)\z"), text)
+        F.when(text.rlike(_FULL_TIME + r"(?:Z|[+-]\d\d:\d\d)\z"), text)
         .when(text.rlike(_FULL_TIME + r"\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(_SHORTENED_TIME), F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *parts))
+        .when(text.rlike(_SHORTENED_TIME), F.regexp_replace(zero_filled, r"\.\d+\z", "$0Z"))
     )
     return zoned.try_cast("timestamp")

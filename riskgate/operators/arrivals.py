@@ -11,12 +11,13 @@ HOLD_OUT_DAYS = 14
 
 
 def successive_loads(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """``count`` loads of about equal size, in order of an arrival number, that hold every row once."""
+    """All rows, cut by an arrival number into ``count`` loads of about equal size."""
     if count < 2:
         return [rows]
     number = F.col(arrival)
     shares = [step / count for step in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(number, shares, 100 * count)).first()[0] or [0] * len(shares)
+    (quantiles,) = rows.agg(F.percentile_approx(number, shares, 100 * count)).first()
+    cuts = quantiles or [0] * len(shares)
     between = [(number > low) & (number <= high) for low, high in pairwise(cuts)]
     return [rows.where(part) for part in (number <= cuts[0], *between, number > cuts[-1])]
 

@@ -7,6 +7,7 @@ at once, which saves most of the last steps.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgate.operators.skew import HotKeys, lookup
-from riskgate.session import LoopState, materialize, ship_by_value
-
-# The most edges that a task holds in memory at a time.
-BLOCK_EDGES = 500_000
+from riskgate.session import (
+    MAX_BLOCK_EDGES,
+    LoopState,
+    materialize,
+    ship_by_value,
+    shuffle_partitions,
+    size_setting,
+)
 
 ship_by_value(__name__)
 
@@ -28,13 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node that is linked only to itself is left out.
     """
     state = LoopState(edges.sparkSession, "components")
-    edges = state.advance(_simplified(edges))
     mappings = []
-    while not edges.isEmpty():
-        mappings.append(materialize(_representatives(edges, seed=len(mappings))))
-        edges = state.advance(_simplified(_contracted(edges, mappings[-1])))
-    if not mappings:
-        return edges.toDF("node", "component")
+    while True:
+        edges = state.advance(_simplified(edges))
+        chosen = materialize(_representatives(edges, seed=len(mappings)))
+        mappings.append(chosen.drop("disputed"))
+        if chosen.where("disputed").isEmpty():
+            break
+        edges = _contracted(edges, mappings[-1])
 
     resolved = mappings.pop()
     for mapping in reversed(mappings):
@@ -44,6 +50,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return resolved
 
 
+def star_edges(links: DataFrame) -> DataFrame:
+    """Edges that connect each ``node`` with the lowest one that shares a ``via`` with it."""
+    hubs = links.groupBy("via").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
+    stars = lookup(links, hubs.where(F.col("nodes") > 1), ["via"], "node")
+    return stars.select("node", "hub").toDF("a", "b")
+
+
+def pack_components(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split distinct links of a ``node`` to a ``via`` by whether their component fits in a task.
+
+    The first frame has the links of the small components, packed whole into numbered ``block``s.
+    The second has those of the large ones. Nodes that share nothing are in neither.
+    """
+    spark = links.sparkSession
+    limit = size_setting(spark, MAX_BLOCK_EDGES)
+    members = connected_components(star_edges(links))
+    labelled = materialize(lookup(links, members, ["node"], "via"))
+
+    large = labelled.groupBy("component").count().where(F.col("count") > limit).drop("count")
+    total = labelled.count()
+    large = materialize(large) if total > limit else large.limit(0)
+    blocks = max(shuffle_partitions(spark), total // limit)
+    block = F.pmod(F.xxhash64("component"), F.lit(blocks)).alias("block")
+    return (
+        labelled.join(large, "component", "left_anti").select(*links.columns, block),
+        labelled.join(large, "component", "left_semi").select(*links.columns),
+    )
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
@@ -56,18 +91,23 @@ def _contracted(edges: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's best offer. A node is ``disputed`` if its blocks offer different ones."""
     kind = edges.schema["a"].dataType.simpleString()
     ranked = edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    offers = ranked.mapInPandas(_contract_blocks, f"node {kind}, priority long, component {kind}")
-    best = F.min(F.struct("priority", "component"))["component"]
-    return offers.groupBy("node").agg(best.alias("component"))
+    contract = partial(_contract_blocks, limit=size_setting(edges.sparkSession, MAX_BLOCK_EDGES))
+    offers = ranked.mapInPandas(contract, f"node {kind}, priority long, component {kind}")
+    offer = F.struct("priority", "component")
+    return offers.groupBy("node").agg(
+        F.min(offer)["component"].alias("component"),
+        (F.min(offer) != F.max(offer)).alias("disputed"),
+    )
 
 
-def _contract_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _contract_blocks(batches: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFrame]:
     block = []
     for batch in batches:
         block.append(batch)
-        if sum(map(len, block)) >= BLOCK_EDGES:
+        if sum(map(len, block)) >= limit:
             yield _contract_block(pd.concat(block))
             block = []
     if block:

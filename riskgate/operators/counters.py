@@ -13,7 +13,7 @@ TOTALS = ("total_transactions", "total_frauds")
 
 
 def read_totals(counters: DataFrame) -> DataFrame:
-    """Exactly one row: both totals, 0 unless they are integers, and both times, a dash if absent."""
+    """One row: both totals, 0 unless they are integers, and both times, a dash if absent."""
 
     def text(field: str) -> Column:
         return F.max(F.when(F.col("field_name") == field, F.col("field_text")))

@@ -17,7 +17,7 @@ def profile_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def with_category_list(profiles: DataFrame) -> DataFrame:
-    """Add ``category_list``, null unless ``usual_categories`` is a non-empty JSON array of strings."""
+    """Add ``category_list``: ``usual_categories`` if that is a non-empty JSON array of strings."""
     parsed = with_parsed(profiles, "category_list", F.col("usual_categories"), "array<variant>")
     names = F.transform("category_list", lambda element: typed(element, "string"))
     is_usable = (F.size(names) > 0) & F.forall(names, lambda name: name.isNotNull())
@@ -25,7 +25,7 @@ def with_category_list(profiles: DataFrame) -> DataFrame:
 
 
 def amount_z() -> Column:
-    """How many of the profile's deviations the amount lies above its mean, where that is defined."""
+    """How many of the profile's deviations the amount lies above its mean, if defined."""
     deviation = finite("std_amount")
     return F.when(deviation > 0, (finite("amount") - finite("avg_amount")) / deviation)
 

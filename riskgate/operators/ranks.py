@@ -18,7 +18,7 @@ RankTest = Callable[[Column, Column, Column], Column]
 def select_by_rank(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: RankTest
 ) -> DataFrame:
-    """The rows at wanted ranks in large groups, with their ``rank`` from 1 and the group's ``total``.
+    """The rows at wanted ranks, with their ``rank`` from 1 and their group's ``total``.
 
     ``wanted(first, last, total)`` says whether any rank from first to last is wanted. The first
     order column is a finite number. A histogram of it shows which buckets hold the wanted ranks,
@@ -48,7 +48,8 @@ def select_by_rank(
 def place_of(order: Sequence[str], row: Row) -> Column:
     """A selected row's number and arrival number, as a struct to compare other rows' with."""
     number, arrival = order
-    return F.struct(F.lit(row[number]).alias(number), F.lit(row[arrival]).cast("long").alias(arrival))
+    arrived = F.lit(row[arrival]).cast("long")
+    return F.struct(F.lit(row[number]).alias(number), arrived.alias(arrival))
 
 
 def medians(tallies: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -119,11 +119,6 @@ def rows_before() -> Fold:
     return sum_before(F.lit(1))
 
 
-def rows_overall() -> Fold:
-    """The key's number of rows."""
-    return sum_overall(F.lit(1))
-
-
 def max_before(value: Column | str) -> Fold:
     """The greatest value in the key's earlier rows."""
     return Fold(

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgate.session import shuffle_partitions
+from riskgate.session import MIN_SLICE_ROWS, shuffle_partitions, size_setting
 
 # A slice is the most that one key may put in one task: a fraction of a shuffle partition.
 SLICES_PER_PARTITION = 4
@@ -24,9 +24,16 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def partitioning_sample(frame: DataFrame) -> list[tuple]:
-    """About ``SAMPLES_PER_SLICE`` rows per slice, however large the frame is."""
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(frame.count(), 1))
+    """About ``SAMPLES_PER_SLICE`` rows per slice; none if the whole frame fits in one slice."""
+    spark, rows = frame.sparkSession, frame.count()
+    slices = min(
+        SLICES_PER_PARTITION * shuffle_partitions(spark),
+        MAX_SLICES,
+        rows / size_setting(spark, MIN_SLICE_ROWS),
+    )
+    if slices <= 1:
+        return []
+    fraction = min(1.0, slices * SAMPLES_PER_SLICE / rows)
     return [tuple(row) for row in frame.sample(fraction, seed=0).collect()]
 
 
@@ -45,6 +52,10 @@ class HotKeys:
         hashes = tuple(value for value, rows in sampled.items() if rows > SAMPLES_PER_SLICE)
         return cls(tuple(keys), hashes, max(sampled.values(), default=0) // SAMPLES_PER_SLICE + 1)
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return key_hash(self.keys).isin(*self.hashes) if self.hashes else F.lit(False)
+
     def join(
         self, facts: DataFrame, table: DataFrame, spread_by: str, how: str = "inner"
     ) -> DataFrame:
@@ -54,7 +65,7 @@ class HotKeys:
         """
         if not self.hashes:
             return facts.join(table, list(self.keys), how)
-        ways = F.when(key_hash(self.keys).isin(*self.hashes), self.ways).otherwise(1)
+        ways = F.when(self.is_hot(), self.ways).otherwise(1)
         salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")

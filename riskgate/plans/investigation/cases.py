@@ -58,10 +58,11 @@ def rank_alerted_users(
 
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases in the whole stored alert feed."""
-    return open_cases(read_alerts(spark, data_dir))
+    fields = ("alert_id", "user_id", "amount", "fraud_type", "fraud_score", "event_time")
+    return open_cases(read_alerts(spark, data_dir, *fields))
 
 
 def most_alerted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most alerted users of each home country in the stored feed."""
-    profiles = read_table(spark, data_dir, "stored_profiles")
-    return rank_alerted_users(read_alerts(spark, data_dir), profiles)
+    alerts = read_alerts(spark, data_dir, "user_id", "amount", "fraud_type")
+    return rank_alerted_users(alerts, read_table(spark, data_dir, "stored_profiles"))

@@ -8,6 +8,7 @@ from riskgate.functions.times import DAY, week_start
 from riskgate.operators.ranks import place_of, ranking_quality, select_by_rank
 from riskgate.scoring.encoders import CODE_COLUMNS, FEATURES
 from riskgate.scoring.forest import ForestModel, Scorer
+from riskgate.session import shuffle_partitions
 from riskgate.sources.tables import literal_rows, read_transactions
 
 DECILES = 10
@@ -120,30 +121,39 @@ def permutation_importance(transactions: DataFrame, model: ForestModel, seed: in
     labelled = model.encoders.with_features(transactions.dropna(subset="label_is_fraud"))
     rows = labelled.dropna(subset="features").select("seq", "features", "label_is_fraud")
     lot = F.xxhash64(F.lit(seed), "seq")
-    groups = rows.count() // SHUFFLE_GROUP_ROWS + 1
-    dealt = Window.partitionBy(F.pmod(lot, F.lit(groups))).orderBy(lot, "seq")
+    group = F.pmod(lot, F.lit(rows.count() // SHUFFLE_GROUP_ROWS + 1))
+    dealt = Window.partitionBy("group").orderBy(lot, "seq")
     donor = F.coalesce(F.lead("features").over(dealt), F.first("features").over(dealt))
+    # One variant per feature, and a last one in which nothing is shuffled.
+    unshuffled = len(FEATURES)
+    variants = (
+        rows.withColumn("group", group)
+        .repartition(shuffle_partitions(transactions.sparkSession), "group")
+        .withColumn("donor", donor)
+        .withColumn("variant", F.explode(F.lit(list(range(unshuffled + 1)))))
+    )
+    mixed = [
+        F.when(F.col("variant") == index, F.col("donor")[index]).otherwise(F.col("features")[index])
+        for index in range(len(FEATURES))
+    ]
+    inputs = variants.select("variant", "label_is_fraud", F.array(*mixed).alias("features"))
+    scored = model.with_score(inputs, F.col("features"), "score")
+    miss = F.col("score") - F.col("label_is_fraud").cast("int")
 
-    scored = model.with_score(rows.withColumn("donor", donor), F.col("features"), "unshuffled")
-    for shuffled in FEATURES:
-        sources = ["donor" if name == shuffled else "features" for name in FEATURES]
-        mixed = F.array(*(F.col(source)[index] for index, source in enumerate(sources)))
-        scored = model.with_score(scored, mixed, shuffled)
-
-    def error(score: str) -> Column:
-        return F.avg(F.pow(F.col(score) - F.col("label_is_fraud").cast("int"), 2))
+    def error(variant: int) -> Column:
+        return F.avg(F.when(F.col("variant") == variant, miss * miss))
 
     lines = [
         F.struct(
             F.lit(name).alias("feature"),
-            F.count("*").alias("rows_used"),
-            error("unshuffled").alias("base_error"),
-            error(name).alias("shuffled_error"),
-            (error(name) - error("unshuffled")).alias("importance"),
+            F.count_if(F.col("variant") == unshuffled).alias("rows_used"),
+            error(unshuffled).alias("base_error"),
+            error(index).alias("shuffled_error"),
         )
-        for name in FEATURES
+        for index, name in enumerate(FEATURES)
     ]
-    return scored.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    errors = scored.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return errors.withColumn("importance", F.col("shuffled_error") - F.col("base_error"))
 
 
 def score_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgate.functions.display import formatted
 from riskgate.functions.numbers import or_zero, percent
 from riskgate.operators.counters import read_totals
 from riskgate.plans.monitoring import panels
@@ -39,7 +40,7 @@ def refresh(
             live_read=panels.recent_live_records(live_feed),
         )
         write(
-            headline=headline(counters, alerts, records, chosen),
+            headline=headline(counters, alerts, records, chosen).withColumn("cards", cards()),
             type_breakdown=panels.type_breakdown(alerts, type_names),
             score_histogram=panels.score_histogram(alerts),
             alert_table=panels.alert_table(alerts, chosen),
@@ -64,6 +65,16 @@ def headline(
     )
 
 
+def cards() -> Column:
+    """The headline's four key figures as the texts that the dashboard shows."""
+    return F.struct(
+        F.format_number("total_transactions", 0).alias("transactions"),
+        F.format_number("total_frauds", 0).alias("frauds"),
+        F.concat(formatted("fraud_rate_pct", ".2f"), F.lit("%")).alias("fraud_rate"),
+        formatted("mean_alert_score", ".3f").alias("mean_alert_score"),
+    )
+
+
 def export_alerts(
     alert_feed: DataFrame, export_dir: str, chosen: AlertFilter = DEFAULT_FILTER
 ) -> str:
@@ -75,7 +86,8 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard from the stored counters and feeds, and return its headline."""
     tables = ("stored_counters", "alert_feed", "live_feed", "fraud_types")
     inputs = [read_table(spark, data_dir, table) for table in tables]
-    return refresh(*inputs, TableStore(spark, scratch_folder(spark, "dashboard"))).read("headline")
+    refreshed = refresh(*inputs, TableStore(spark, scratch_folder(spark, "dashboard")))
+    return refreshed.read("headline").drop("cards")
 
 
 def alert_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,9 @@ class AlertFilter:
 DEFAULT_FILTER = AlertFilter()
 
 
-def recent_alerts(alert_feed: DataFrame) -> DataFrame:
+def recent_alerts(alert_feed: DataFrame, *fields: str) -> DataFrame:
     """The readable alerts among the newest items; older ones never make up for unreadable ones."""
-    return parse_alerts(newest_items(alert_feed, ALERTS_READ))
+    return parse_alerts(newest_items(alert_feed, ALERTS_READ), *fields)
 
 
 def recent_live_records(live_feed: DataFrame) -> DataFrame:
@@ -125,8 +125,8 @@ def live_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of alert types over the whole feed, beside the mix that the dashboard shows."""
     feed, names = (read_table(spark, data_dir, table) for table in ("alert_feed", "fraud_types"))
-    overall = type_breakdown(parse_alerts(feed), names).drop("type_rank")
-    recent = type_breakdown(recent_alerts(feed), names).select(
+    overall = type_breakdown(parse_alerts(feed, "fraud_type"), names).drop("type_rank")
+    recent = type_breakdown(recent_alerts(feed, "fraud_type"), names).select(
         "fraud_type", F.col("alerts").alias("recent_alerts"), F.col("share").alias("recent_share")
     )
     both = overall.join(recent, "fraud_type", "left").fillna(0)
@@ -137,10 +137,11 @@ def stored_alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of scores over the whole feed, beside the one that the dashboard shows."""
     feed = read_table(spark, data_dir, "alert_feed")
-    recent = score_histogram(recent_alerts(feed)).select(
+    recent = score_histogram(recent_alerts(feed, "fraud_score")).select(
         "bin_no", F.col("alerts").alias("recent_alerts"), "holds_threshold"
     )
-    return score_histogram(parse_alerts(feed)).drop("holds_threshold").join(recent, "bin_no")
+    overall = score_histogram(parse_alerts(feed, "fraud_score")).drop("holds_threshold")
+    return overall.join(recent, "bin_no")
 
 
 def _numbered(records: DataFrame, shown: int) -> DataFrame:

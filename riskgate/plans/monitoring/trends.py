@@ -144,4 +144,4 @@ def alert_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feed's hourly alert counts, marked where a type fires unusually often."""
-    return hourly_spikes(read_alerts(spark, data_dir))
+    return hourly_spikes(read_alerts(spark, data_dir, "fraud_type", "event_time"))

@@ -1,14 +1,12 @@
 """What the web of shared devices says about each user."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.operators.components import connected_components
-from riskgate.operators.skew import HotKeys
+from riskgate.operators.components import connected_components, star_edges
+from riskgate.operators.spreading import diffuse, nearest_sources
 from riskgate.plans.networks.links import device_links, name_groups, user_fraud
-from riskgate.session import LoopState, materialize
+from riskgate.session import materialize
 from riskgate.sources.tables import read_transactions
 
 RISK_PASSES = 10
@@ -17,58 +15,22 @@ OWN_RISK_WEIGHT = 0.5
 
 def find_rings(transactions: DataFrame) -> DataFrame:
     """The users who are connected to others by chains of shared devices, with their ring."""
-    links = device_links(transactions)
-    stars = links.select(F.col("user_id").alias("a"), F.col("first_user").alias("b"))
-    return name_groups(connected_components(stars), transactions, "ring")
+    members = connected_components(star_edges(device_links(transactions)))
+    return name_groups(members, transactions, "ring")
 
 
 def hops_from_fraud(transactions: DataFrame) -> DataFrame:
-    """Each connected user's fewest shared devices to a fraud user, and the lowest such user.
-
-    A breadth-first search from all fraud users at once. The neighbours of one level can only lie in
-    it, the one before or the one after, so each step sets aside just the last two levels.
-    """
-    shared = device_links(transactions).where(F.col("sharers") > 1)
-    links = materialize(shared.select("user_id", "device"))
-    by_user, by_device = (HotKeys.of(links, [key]) for key in ("user_id", "device"))
-    nearest = F.min("nearest_fraud_user").alias("nearest_fraud_user")
-
-    frauds = user_fraud(transactions).where("has_fraud")
-    levels = [materialize(frauds.select("user_id", F.col("user_id").alias("nearest_fraud_user")))]
-    while not levels[-1].isEmpty():
-        devices = by_user.join(links, levels[-1], "device").groupBy("device").agg(nearest)
-        reached = by_device.join(links, devices, "user_id").groupBy("user_id").agg(nearest)
-        seen = reduce(DataFrame.union, levels[-2:])
-        levels.append(materialize(reached.join(seen, "user_id", "left_anti")))
-
-    numbered = (
-        level.select("user_id", F.lit(hops).alias("hops"), "nearest_fraud_user")
-        for hops, level in enumerate(levels)
-    )
-    return reduce(DataFrame.union, numbered)
+    """Each connected user's fewest shared devices to a fraud user, and the lowest such user."""
+    frauds = transactions.where("label_is_fraud").select(F.col("user_id").alias("node"))
+    reached = nearest_sources(device_links(transactions), frauds.dropna().distinct())
+    return reached.toDF("user_id", "hops", "nearest_fraud_user")
 
 
 def spread_risk(transactions: DataFrame, passes: int = RISK_PASSES) -> DataFrame:
-    """Each user's own fraud share, and their risk after averaging it through devices and back.
-
-    Only users who share a device can move from their own risk, so only they take part in the loop.
-    """
-    users = materialize(user_fraud(transactions).select("user_id", "own_risk"))
-    every_link = materialize(device_links(transactions).select("user_id", "device", "sharers"))
-    by_user, by_device = (HotKeys.of(every_link, [key]) for key in ("user_id", "device"))
-    sharing = every_link.where(F.col("sharers") > 1).select("user_id").distinct()
-    moving = users.join(sharing, "user_id", "left_semi")
-    links = materialize(by_user.join(every_link.drop("sharers"), moving, "device"))
-
-    state = LoopState(transactions.sparkSession, "risk")
-    risks = moving.withColumnRenamed("own_risk", "risk")
-    blend = OWN_RISK_WEIGHT * F.max("own_risk") + (1 - OWN_RISK_WEIGHT) * F.avg("risk")
-    for _ in range(passes):
-        on_devices = by_user.join(links, risks, "device").groupBy("device")
-        on_users = by_device.join(links, on_devices.agg(F.avg("risk").alias("risk")), "user_id")
-        risks = state.advance(on_users.groupBy("user_id").agg(blend.alias("risk")))
-    final = F.coalesce("risk", "own_risk").alias("spread_risk")
-    return users.join(risks, "user_id", "left").select("user_id", "own_risk", final)
+    """Each user's own fraud share, and their risk after averaging it through devices and back."""
+    own = materialize(user_fraud(transactions).select("user_id", "own_risk").toDF("node", "own"))
+    risks = diffuse(device_links(transactions), own, passes, OWN_RISK_WEIGHT)
+    return risks.toDF("user_id", "own_risk", "spread_risk")
 
 
 def device_sharing_rings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,9 @@ def widely_used(transactions: DataFrame) -> DataFrame:
 
 
 def device_links(transactions: DataFrame) -> DataFrame:
-    """Each distinct ``user_id`` and ``device``, with that one's ``sharers`` and ``first_user``."""
-    pairs = transactions.select("user_id", usable_device().alias("device")).dropna().distinct()
-    return with_sharers(materialize(pairs), ["device"])
+    """Each distinct user and usable device, as a graph's ``node`` and ``via``."""
+    pairs = transactions.select("user_id", usable_device()).toDF("node", "via")
+    return materialize(pairs.dropna().distinct())
 
 
 def with_sharers(links: DataFrame, identifier: list[str]) -> DataFrame:

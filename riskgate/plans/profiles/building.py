@@ -71,7 +71,7 @@ def user_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _favourites(transactions: DataFrame) -> DataFrame:
-    """Per user, arrays of the most frequent countries, devices and categories, ties to the lowest."""
+    """Per user, the most frequent countries, devices and categories, ties to the lowest."""
     traits = ["country", "device_fingerprint", "merchant_category"]
     values = transactions.unpivot("user_id", traits, "trait", "value").dropna(subset="value")
     tallies = values.groupBy("user_id", "trait", "value").count()

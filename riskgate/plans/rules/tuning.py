@@ -1,23 +1,17 @@
 """What other thresholds, other limits and new rules would have caught."""
 
-from dataclasses import replace
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.functions.numbers import any_of, band, holds, or_zero, without_nan
+from riskgate.functions.literals import constant
+from riskgate.functions.numbers import band, count_true, holds, or_zero, without_nan
 from riskgate.operators.verdicts import STREAM_POLICY, StreamPolicy, sender_score
 from riskgate.plans.rules.grading import detectors
 from riskgate.sources.tables import literal_rows, read_transactions
 
-# The rulebook field that holds each adjustable rule's amount limit.
-LIMIT_FIELDS = {
-    "F1": "card_limit",
-    "F2": "wire_limit",
-    "F5": "cash_out_limit",
-    "F7": "instant_limit",
-}
 LIMIT_PERCENTAGES = range(50, 151, 10)
 
 AMOUNT_BAND_EDGES = (900, 1_000, 2_000, 3_000, 5_000, 10_000)
@@ -35,10 +29,8 @@ def sweep_thresholds(transactions: DataFrame, policy: StreamPolicy = STREAM_POLI
         .groupBy(thresholds_passed.alias("passed"), policy.rules.any_match().alias("ruled"), fraud)
         .count()
     )
-    no_rows = literal_rows(transactions.sparkSession, F.lit(0).alias("count"))
-    swept = tallies.unionByName(no_rows, allowMissingColumns=True).withColumn(
-        "threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100)))
-    )
+    settings = F.explode(F.sequence(F.lit(0), F.lit(100)))
+    swept = _never_empty(tallies).withColumn("threshold_pct", settings)
     by_score = F.col("passed") > F.col("threshold_pct")
     alerted = by_score | F.col("ruled")
     return swept.groupBy("threshold_pct").agg(
@@ -54,41 +46,38 @@ def sweep_thresholds(transactions: DataFrame, policy: StreamPolicy = STREAM_POLI
 def backtest_limits(transactions: DataFrame, policy: StreamPolicy = STREAM_POLICY) -> DataFrame:
     """Alerts and frauds caught with one amount limit at a time at 50% to 150% of its value.
 
-    One scan tallies the rows by which detectors and rule variants fire on them. All settings are
-    then read off those few tallies.
+    One scan tallies the rows by the highest setting of each limit at which they still alert. All
+    settings are then read off those few tallies.
     """
-    rules, tests, fraud = policy.rules, detectors(policy), F.col("label_is_fraud")
-    limits = {
-        (code, share): getattr(rules, field) * share / 100
-        for code, field in LIMIT_FIELDS.items()
-        for share in LIMIT_PERCENTAGES
-    }
-    variants = {
-        f"{code}_at_{share}": replace(rules, **{LIMIT_FIELDS[code]: limit}).condition(code)
-        for (code, share), limit in limits.items()
-    }
-    flags = [test.alias(name) for name, test in (tests | variants).items()]
-    tallies = transactions.groupBy(fraud, *flags).count()
-
-    today = any_of(map(F.col, tests))
-    alerts_today, caught_today = _rows(today), _rows(today & fraud)
-    by_others = {code: any_of(map(F.col, tests.keys() - {code})) for code in LIMIT_FIELDS}
-
-    def trial(code: str, share: int) -> Column:
-        alerted = by_others[code] | F.col(f"{code}_at_{share}")
-        alerts, caught = _rows(alerted), _rows(alerted & fraud)
-        return F.struct(
-            F.lit(code).alias("rule_code"),
-            F.lit(share).alias("limit_pct"),
-            F.lit(int(limits[code, share])).alias("amount_limit"),
-            alerts.alias("alerts"),
-            caught.alias("caught"),
-            (alerts - alerts_today).alias("extra_alerts"),
-            (caught - caught_today).alias("extra_caught"),
+    tests, limits, fraud = detectors(policy), policy.rules.amount_limits(), F.col("label_is_fraud")
+    codes = [code for code in limits if code in tests]
+    fired = transactions.withColumns(tests).withColumn("firing", count_true(map(F.col, tests)))
+
+    def exposure(code: str) -> Column:
+        by_others = F.col("firing") > F.col(code).cast("int")
+        return F.when(by_others, math.inf).otherwise(policy.rules.tested_amount(code))
+
+    def highest_setting(code: str) -> Column:
+        exceeded = (
+            f"WHEN {code} > {limits[code] * share / 100}D THEN {share}"
+            for share in reversed(LIMIT_PERCENTAGES)
         )
+        return F.expr(f"CASE {' '.join(exceeded)} END").alias(code)
 
-    trials = F.array(*(trial(code, share) for code, share in limits))
-    return tallies.agg(trials.alias("trials")).select(F.inline("trials"))
+    exposed = fired.withColumns({code: exposure(code) for code in codes})
+    tallies = _never_empty(exposed.groupBy(fraud, *map(highest_setting, codes)).count())
+    trials = tallies.unpivot([fraud, "count"], codes, "rule_code", "highest").withColumn(
+        "limit_pct", F.explode(F.lit(list(LIMIT_PERCENTAGES)))
+    )
+    original = constant(limits, "map<string,double>")[F.col("rule_code")]
+    alerted, today = F.col("highest") >= F.col("limit_pct"), F.col("highest") >= 100
+    return trials.groupBy("rule_code", "limit_pct").agg(
+        (original * F.col("limit_pct") / 100).cast("int").alias("amount_limit"),
+        _rows(alerted).alias("alerts"),
+        _rows(alerted & fraud).alias("caught"),
+        (_rows(alerted) - _rows(today)).alias("extra_alerts"),
+        (_rows(alerted & fraud) - _rows(today & fraud)).alias("extra_caught"),
+    )
 
 
 def mine_patterns(
@@ -140,6 +129,12 @@ def candidate_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine_patterns(read_transactions(spark, data_dir))
 
 
+def _never_empty(tallies: DataFrame) -> DataFrame:
+    """Add a tally of no rows, so that every setting is reported even without transactions."""
+    no_rows = literal_rows(tallies.sparkSession, F.lit(0).alias("count"))
+    return tallies.unionByName(no_rows, allowMissingColumns=True)
+
+
 def _rows(condition: Column) -> Column:
     """Over tallies: the number of underlying rows that meet the condition."""
     return or_zero(F.sum(F.when(condition, F.col("count"))))

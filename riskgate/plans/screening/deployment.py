@@ -32,7 +32,9 @@ def run_deployment(
     """
     store = TableStore(spark, output_dir)
     inputs = ("stored_profiles", "profile_updates", "stored_counters")
-    load_profiles(*(read_table(spark, data_dir, table) for table in inputs), store)
+    loaded = load_profiles(*(read_table(spark, data_dir, table) for table in inputs), store)
+    if serving:
+        serving.publish_profiles(loaded.read("profiles"))
 
     transactions = table_path(data_dir, "bank_transactions")
     screen_table(spark, transactions, output_dir, model_dir, threshold, FEEDS_BY_TIME)

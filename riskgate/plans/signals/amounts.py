@@ -1,9 +1,10 @@
 """Amounts that are suspect only in the light of the same user's other amounts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgate.functions.money import cents
+from riskgate.functions.numbers import all_present, finite
 from riskgate.functions.rules import STREAM_RULES, Rulebook
 from riskgate.functions.times import DAY
 from riskgate.operators.ranks import medians
@@ -39,23 +40,19 @@ def amount_outliers(
 ) -> DataFrame:
     """Amounts more than ``deviations`` median absolute deviations above their user's median.
 
-    Both medians are exact. They are taken over each user's distinct amounts in cents, whose halves
-    and quarters a double holds without error.
+    Both medians are exact: they are taken in cents, whose halves and quarters a double holds
+    without error. Ordinary users cost one shuffle; only hot ones are ranked slice by slice.
     """
-    user = ["user_id"]
-    rows = transactions.select("seq", "user_id", "amount", cents("amount").alias("cents"))
-    rows = rows.dropna(subset=["user_id", "cents"])
-    busy = HotKeys.of(rows, user)
-
-    tallies = materialize(rows.groupBy("user_id", "cents").count())
-    judged = medians(tallies, user, ["cents"]).where(F.col("total") >= min_amounts)
-    centred = busy.join(tallies, judged.select("user_id", F.col("median").alias("centre")), "cents")
-    excess, spread = F.col("cents") - F.col("centre"), F.col("median")
-    distances = materialize(centred.withColumn("distance", F.abs(excess)))
-    spreads = medians(distances, [*user, "centre"], ["distance", "cents"]).where(spread > 0)
+    rows = transactions.where(all_present("user_id", finite("amount"))).select(
+        "seq", "user_id", "amount", cents("amount").alias("cents")
+    )
+    busy = HotKeys.of(rows, ["user_id"])
+    described = _with_medians(rows.where(~busy.is_hot()), min_amounts)
+    if busy.hashes:
+        described = described.unionByName(_with_sliced_medians(rows, busy, min_amounts))
 
-    outliers = busy.join(rows, spreads, "seq").where(excess > deviations * spread)
-    return outliers.select(
+    excess, spread = F.col("cents") - F.col("centre"), F.col("spread")
+    return described.where((spread > 0) & (excess > deviations * spread)).select(
         "seq",
         "user_id",
         "amount",
@@ -73,3 +70,30 @@ def structuring_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All amounts in the history that are far above what is normal for their user."""
     return amount_outliers(read_transactions(spark, data_dir))
+
+
+def _with_medians(rows: DataFrame, min_amounts: int) -> DataFrame:
+    """The rows of users with enough amounts, with their median ``centre`` and ``spread``."""
+    user = Window.partitionBy("user_id")
+    return (
+        rows.withColumn("total", F.count("*").over(user))
+        .where(F.col("total") >= min_amounts)
+        .withColumn("centre", F.median("cents").over(user))
+        .withColumn("spread", F.median(_distance()).over(user))
+    )
+
+
+def _with_sliced_medians(rows: DataFrame, busy: HotKeys, min_amounts: int) -> DataFrame:
+    """The same for the hot users, from a tally of their distinct amounts."""
+    rows = rows.where(busy.is_hot())
+    tallies = materialize(rows.groupBy("user_id", "cents").count())
+    judged = medians(tallies, ["user_id"], ["cents"]).where(F.col("total") >= min_amounts)
+    centred = busy.join(tallies, judged.select("user_id", F.col("median").alias("centre")), "cents")
+    distances = materialize(centred.withColumn("distance", _distance()))
+    spreads = medians(distances, ["user_id", "centre"], ["distance", "cents"])
+    # One row per hot user, of whom there are at most as many as slices.
+    return rows.join(F.broadcast(spreads.withColumnRenamed("median", "spread")), "user_id")
+
+
+def _distance() -> Column:
+    return F.abs(F.col("cents") - F.col("centre"))

@@ -30,7 +30,7 @@ def feature_matrix(features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Tree(NamedTuple):
-    """A tree as arrays indexed by node. A leaf leads to itself, so all rows take ``depth`` steps."""
+    """A tree as arrays by node. A leaf leads to itself, so all rows take ``depth`` steps."""
 
     children: np.ndarray
     feature: np.ndarray
@@ -133,17 +133,13 @@ class JoinDescent:
             F.lit(0.0).alias("prob"),
             F.lit([0.0] * WIDTH).alias("effects"),
         )
-        credit = F.col("fraud_prob") - F.col("prob")
         goes_left = F.get("_vector", "split_feature") <= F.col("threshold")
         child = F.when(goes_left, F.col("left_child")).otherwise(F.col("right_child"))
         step = {
             "node": F.when(child < 0, F.col("node")).otherwise(child),
             "came_by": F.col("split_feature"),
             "prob": F.col("fraud_prob"),
-            "effects": F.transform(
-                "effects",
-                lambda effect, index: effect + F.when(index == F.col("came_by"), credit).otherwise(0),
-            ),
+            "effects": F.transform("effects", _with_credit),
         }
         state = LoopState(vectors.sparkSession, "descent")
         while True:
@@ -153,6 +149,11 @@ class JoinDescent:
                 return walks
 
 
+def _with_credit(effect: Column, feature: Column) -> Column:
+    credit = F.col("fraud_prob") - F.col("prob")
+    return effect + F.when(feature == F.col("came_by"), credit).otherwise(0)
+
+
 def _evaluated_once(udf):
     """Keep the optimizer from copying a costly UDF into each filter on its result."""
     return udf.asNondeterministic()

@@ -23,7 +23,13 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-MAX_CONCURRENT_JOBS = 4
+# Settings that decide how work is split, never what it returns, with their defaults.
+MIN_SLICE_ROWS = "spark.riskgate.minSliceRows"
+MAX_BLOCK_EDGES = "spark.riskgate.maxBlockEdges"
+BATCH_BYTES_PER_CORE = "spark.riskgate.batchBytesPerCore"
+DEFAULT_SIZES = {MIN_SLICE_ROWS: 20_000, MAX_BLOCK_EDGES: 500_000, BATCH_BYTES_PER_CORE: 2**28}
+
+MAX_CONCURRENT_JOBS = 6
 
 Result = TypeVar("Result")
 
@@ -51,6 +57,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The session's value of one of the settings in ``DEFAULT_SIZES``."""
+    return int(spark.conf.get(name, None) or DEFAULT_SIZES[name])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or else the number of cores."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

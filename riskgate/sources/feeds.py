@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.functions.json_fields import object_type, typed, with_parsed
-from riskgate.schemas import ALERT_FIELDS, LIVE_FIELDS, wire_name
+from riskgate.functions.json_fields import BODY, as_sent, with_fields
+from riskgate.functions.numbers import without_nan
+from riskgate.schemas import ALERT_FIELDS, LIVE_FIELDS
 from riskgate.sources.tables import read_table
 
 
@@ -13,26 +14,26 @@ def newest_items(feed: DataFrame, count: int) -> DataFrame:
     return feed.orderBy(F.desc("push_seq")).limit(count)
 
 
-def parse_alerts(feed: DataFrame) -> DataFrame:
-    """Typed alerts. Items that are no JSON object are skipped; mistyped fields are null."""
-    return _parse(feed, ALERT_FIELDS)
+def parse_alerts(feed: DataFrame, *fields: str) -> DataFrame:
+    """Typed alerts with the named fields, or all nine.
+
+    Items that are no JSON object are skipped; mistyped fields are null.
+    """
+    return _parse(feed, {name: ALERT_FIELDS[name] for name in fields or ALERT_FIELDS})
 
 
 def parse_live_records(feed: DataFrame) -> DataFrame:
     """Typed live records of both paths. Only the direct path writes an ``ip_address`` key."""
-    path = F.when(F.isnotnull("_body.ip_address"), "direct").otherwise("stream")
+    path = F.when(F.isnotnull(as_sent("ip_address")), "direct").otherwise("stream")
     return _parse(feed, LIVE_FIELDS, path.alias("source_path"))
 
 
-def read_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All readable alerts of the stored feed."""
-    return parse_alerts(read_table(spark, data_dir, "alert_feed"))
+def read_alerts(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """All readable alerts of the stored feed, with the named fields or all nine."""
+    return parse_alerts(read_table(spark, data_dir, "alert_feed"), *fields)
 
 
-def _parse(feed: DataFrame, fields: dict[str, str], *derived: Column) -> DataFrame:
-    body_type = object_type(dict.fromkeys(fields, "variant"))
-    objects = with_parsed(feed, "_body", F.col("item"), body_type).where(F.isnotnull("_body"))
-    values = [
-        typed(F.col("_body")[wire_name(name)], kind).alias(name) for name, kind in fields.items()
-    ]
-    return objects.select(*feed.drop("item").columns, *derived, *values)
+def _parse(feed: DataFrame, kinds: dict[str, str], *derived: Column) -> DataFrame:
+    objects = with_fields(feed, F.col("item"), kinds).where(F.isnotnull(BODY))
+    numbers = {name: without_nan(name) for name, kind in kinds.items() if kind == "double"}
+    return objects.select(*feed.drop("item").columns, *derived, *kinds).withColumns(numbers)

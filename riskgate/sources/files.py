@@ -1,6 +1,7 @@
 """Small file operations on whatever Hadoop file system a path belongs to."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,10 @@ class Folder:
         """Whether the entry is a plain file."""
         return self.exists(name) and self._fs.getFileStatus(self._at(name)).isFile()
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._at("")).getLength()
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without those that Spark treats as hidden."""
         if not self.exists(name):
@@ -51,9 +56,15 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._at(name)):
             raise FileExistsError(self.path_of(name))
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time."""
-        self._fs.setTimes(self._at(name), epoch_millis, -1)
+    def make_newest(self, names: Sequence[str]) -> None:
+        """Date files after all others in the folder, in the given order."""
+        statuses = self._fs.listStatus(self._at(""))
+        newest = max(status.getModificationTime() for status in statuses)
+        for epoch_millis, name in enumerate(names, start=newest + 1):
+            file = self._at(name)
+            self._fs.setTimes(file, epoch_millis, -1)
+            if self._fs.getFileStatus(file).getModificationTime() != epoch_millis:
+                raise OSError(f"The file system of {self.path} cannot keep files in a set order.")
 
     def remove(self, name: str) -> None:
         """Remove an entry. Only for scratch data that the caller has itself just written."""

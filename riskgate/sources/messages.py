@@ -1,18 +1,13 @@
 """The wire format of the transaction topic: a UTF-8 JSON object, keyed by user."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgate.functions.json_fields import (
-    is_given,
-    is_number,
-    json_record,
-    object_type,
-    typed,
-    with_parsed,
-)
-from riskgate.functions.numbers import any_of, finite, or_zero
-from riskgate.schemas import TRANSACTION_FIELDS, wire_name
+from riskgate.functions.json_fields import BODY, as_sent, json_record, with_fields
+from riskgate.functions.numbers import any_of, finite, or_zero, without_nan
+from riskgate.schemas import TRANSACTION_FIELDS
 
 ACCEPTED = "ok"
 
@@ -47,24 +42,14 @@ def decode(messages: DataFrame, extra_fields: dict[str, str] | None = None) -> D
     ``msg_value``. ``extra_fields`` maps further keys to read to their types.
     """
     raw = F.col("msg_value")
-    text = F.try_validate_utf8(raw.cast("string"))
-    checked = (*NUMBER_FIELDS, "event_time")
-    kinds = TRANSACTION_FIELDS | dict.fromkeys(checked, "variant") | (extra_fields or {})
-    parsed = with_parsed(messages, "_body", text, object_type(kinds))
-
-    sent = {name: F.col("_body")[wire_name(name)] for name in kinds}
-    fields = sent | {name: typed(sent[name], TRANSACTION_FIELDS[name]) for name in checked}
-    bad_number = any_of(is_given(sent[name]) & ~is_number(sent[name]) for name in NUMBER_FIELDS)
-    bad_time = is_given(sent["event_time"]) & F.isnull("event_time")
-    status = (
-        F.when(or_zero(F.length(raw)) == 0, "empty")
-        .when(F.isnull("_body"), "malformed")
-        .when(bad_number | bad_time, "bad_field")
-        .when(F.isnull("transaction_id"), "no_id")
-        .otherwise(ACCEPTED)
+    texts = {name: "text" for name, kind in TRANSACTION_FIELDS.items() if kind == "string"}
+    kinds = TRANSACTION_FIELDS | texts | (extra_fields or {})
+    return (
+        with_fields(messages, F.try_validate_utf8(raw.cast("string")), kinds)
+        .withColumns({"status": _status()} | {name: without_nan(name) for name in NUMBER_FIELDS})
+        .withColumn("msg_value", F.when(F.col("status") != ACCEPTED, raw))
+        .drop(BODY)
     )
-    decoded = parsed.withColumns(fields).withColumn("status", status).drop("_body")
-    return decoded.withColumn("msg_value", F.when(F.col("status") != ACCEPTED, raw))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -86,3 +71,18 @@ def encode(records: DataFrame) -> DataFrame:
             "msg_value": json_record(MESSAGE_FIELDS).cast("binary"),
         }
     )
+
+
+@cache
+def _status() -> Column:
+    def is_lost(name: str) -> Column:
+        return F.isnull(name) & F.isnotnull(as_sent(name))
+
+    bad_number = any_of(is_lost(name) & ~F.is_variant_null(as_sent(name)) for name in NUMBER_FIELDS)
+    return (
+        F.when(or_zero(F.length("msg_value")) == 0, "empty")
+        .when(F.isnull(BODY), "malformed")
+        .when(bad_number | is_lost("event_time"), "bad_field")
+        .when(F.isnull("transaction_id"), "no_id")
+        .otherwise(ACCEPTED)
+    )

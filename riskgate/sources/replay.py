@@ -1,20 +1,20 @@
 """Reading stored tables as streams."""
 
-import time
+import math
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskgate.session import scratch_folder, shuffle_partitions
+from riskgate.session import BATCH_BYTES_PER_CORE, scratch_folder, size_setting
 from riskgate.sources.files import Folder
-from riskgate.sources.tables import table_path, table_schema
-
-BATCH_BYTES_PER_CORE = 256 * 2**20
+from riskgate.sources.tables import read_as, table_path, table_schema
 
 
 def batch_bytes(spark: SparkSession) -> int:
     """What one micro-batch may read, so that a backlog is worked off in bounded steps."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return size_setting(spark, BATCH_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism
 
 
 def stream_files(
@@ -39,24 +39,48 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, table), table)
 
 
-def replay_in_order(rows: DataFrame, order: Sequence[str], batches: int = 3) -> DataFrame:
-    """Stream rows so that each micro-batch comes wholly after the one before in ``order``.
+def stream_in_order(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    order: Sequence[str],
+    columns: Sequence[str] = ("*",),
+    min_batches: int = 1,
+) -> DataFrame:
+    """Stream a table so that each micro-batch comes wholly after the one before in ``order``.
 
-    Stored files promise no order, so the rows are copied to the shared folder in consecutive
-    ranges, enough of them for at least ``batches`` micro-batches.
+    The table is read where it lies if it fits in one batch or its files were written in order.
+    Otherwise, or to get ``min_batches``, its rows are first copied to the shared folder in
+    consecutive ranges.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "replay"))
-    ranges = max(shuffle_partitions(spark) // batches, 1) * batches
-    rows.repartitionByRange(ranges, *order).write.parquet(folder.path)
-    files = folder.names()
-    date_in_order(folder, files)
+    path = table_path(data_dir, table)
+    rows = read_as(spark, path, table)
+    batches = max(min_batches, math.ceil(Folder(spark, path).size() / batch_bytes(spark)))
+    if batches == 1 or (min_batches == 1 and _written_in_order(rows, order[0])):
+        return stream_files(spark, path, table).select(*columns)
+
+    rows, copy = rows.select(*columns), Folder(spark, scratch_folder(spark, "replay"))
+    ranges = batches * spark.sparkContext.defaultParallelism
+    rows.repartitionByRange(ranges, *order).write.parquet(copy.path)
+    files = copy.names()
+    date_in_order(copy, files)
     reader = spark.readStream.option("maxFilesPerTrigger", max(len(files) // batches, 1))
-    return reader.schema(rows.schema).parquet(folder.path)
+    return reader.schema(rows.schema).parquet(copy.path)
 
 
 def date_in_order(folder: Folder, part_files: Iterable[str]) -> None:
-    """Date the files of one write by partition number, so that a stream reads them in that order."""
-    in_order = sorted(part_files, key=lambda name: (int(name.split("-")[1]), name))
-    for epoch_millis, name in enumerate(in_order, start=int(time.time() * 1000)):
-        folder.set_modified(name, epoch_millis)
+    """Date the files of one write by partition number, for a stream to read in that order."""
+    folder.make_newest(sorted(part_files, key=lambda name: (int(name.split("-")[1]), name)))
+
+
+def _written_in_order(rows: DataFrame, arrival: str) -> bool:
+    """Whether each file's rows all come after those of the older files. Collects a row per file."""
+    number = F.unix_micros(arrival) if dict(rows.dtypes)[arrival] == "timestamp" else arrival
+    written = F.unix_millis("_metadata.file_modification_time").alias("written")
+    spans = rows.groupBy(written, "_metadata.file_path").agg(
+        F.min(number).alias("first"), F.max(number).alias("last")
+    )
+    return all(
+        older.written < newer.written and older.last < newer.first
+        for older, newer in pairwise(sorted(spans.collect()))
+    )

@@ -71,7 +71,11 @@ def record_screened(commit: Commit, records: DataFrame, policy: Policy, feeds: F
     screened = commit.append("screened", records)
 
     def push(table: str, rows: DataFrame, size: int) -> None:
-        both = commit.read(table, rows.schema).unionByName(rows, allowMissingColumns=True)
+        # The cut-off comes from one column, and lets the scan of whole rows skip older files.
+        lead = feeds.order[0]
+        cut_off = rows.select(lead).orderBy(F.desc(lead)).limit(size).agg(F.min(lead)).scalar()
+        recent = rows.where(F.col(lead) >= cut_off)
+        both = commit.read(table, rows.schema).unionByName(recent, allowMissingColumns=True)
         commit.replace(table, both.orderBy(*feeds.newest_first()).limit(size))
 
     def write_alerts() -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from itertools import islice
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from riskgate.functions.json_fields import json_record
 from riskgate.schemas import ALERT_FIELDS, LIVE_FIELDS, PROFILE_FIELDS, STREAM_LIVE_FIELDS
 from riskgate.sources.screening_tables import Feeds
 from riskgate.sources.store import Snapshot, TableStore
+from riskgate.sources.tables import table_schema
 
 # The keys under which a key-value server holds the lists, the totals and the profiles.
 LIVE_LIST = "transactions:live"
@@ -21,12 +22,26 @@ PROFILE_KEY_PREFIX = "user:profiles:"
 PROFILES_PER_REQUEST = 1_000
 
 
+class DashboardInputs(NamedTuple):
+    """The counters and the two feeds as of one moment."""
+
+    counters: DataFrame
+    alert_feed: DataFrame
+    live_feed: DataFrame
+
+
 class ServingStore(Protocol):
     """Somewhere to publish the state of screening."""
 
     def publish(self, version: int, entries: DataFrame, counters: DataFrame) -> None:
         """Replace both lists and the totals at once. Publishing a version again changes nothing."""
 
+    def publish_profiles(self, profiles: DataFrame) -> None:
+        """Make every user's current profile available."""
+
+    def dashboard_inputs(self, spark: SparkSession) -> DashboardInputs:
+        """What was last published, in the layouts of the stored counters and feeds."""
+
 
 class FolderServingStore:
     """A folder that stands in for a key-value server."""
@@ -42,24 +57,31 @@ class FolderServingStore:
             commit.replace("lists", entries)
             commit.replace("counters", counters)
 
+    def publish_profiles(self, profiles: DataFrame) -> None:
+        """Replace the table ``profiles``."""
+        with self._store.commit("profiles") as commit:
+            commit.replace("profiles", profiles.select(*PROFILE_FIELDS))
+
     def entries(self) -> DataFrame:
         """The entries of both lists."""
         return self._store.read("lists")
 
-    def dashboard_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The counters, alert feed and live feed of one version, in their stored layouts."""
+    def dashboard_inputs(self, spark: SparkSession) -> DashboardInputs:
+        """The newest version; empty before the first."""
         latest = self._store.latest()
+        lists = latest.read("lists", "list_name string, list_index int, payload string")
 
         def feed(name: str) -> DataFrame:
-            entries = latest.read("lists").where(F.col("list_name") == name)
+            entries = lists.where(F.col("list_name") == name)
             push_seq = (-F.col("list_index")).cast("long")
             return entries.select(push_seq.alias("push_seq"), F.col("payload").alias("item"))
 
-        return latest.read("counters"), feed(ALERT_LIST), feed(LIVE_LIST)
+        counters = latest.read("counters", table_schema("stored_counters"))
+        return DashboardInputs(counters, feed(ALERT_LIST), feed(LIVE_LIST))
 
 
 class RedisServingStore:
-    """A Redis server, reached through ``connect``, which returns a client and can be pickled."""
+    """A Redis server. ``connect`` can be pickled, and returns a client that answers in text."""
 
     def __init__(self, connect: Callable[[], object]):
         self._connect = connect
@@ -71,7 +93,7 @@ class RedisServingStore:
         def connect():
             import redis
 
-            return redis.Redis.from_url(url)
+            return redis.Redis.from_url(url, decode_responses=True)
 
         return cls(connect)
 
@@ -102,6 +124,21 @@ class RedisServingStore:
         as_texts = F.from_json(json_record(PROFILE_FIELDS), "map<string,string>")
         profiles.select(as_texts).foreachPartition(send)
 
+    def dashboard_inputs(self, spark: SparkSession) -> DashboardInputs:
+        """Read the totals and both capped lists in one transaction."""
+        transaction = self._connect().pipeline(transaction=True)
+        transaction.hgetall(TOTALS_KEY)
+        for name in (ALERT_LIST, LIVE_LIST):
+            transaction.lrange(name, 0, -1)
+        totals, alerts, records = transaction.execute()
+
+        def feed(newest_first: list[str]) -> DataFrame:
+            items = [(-index, item) for index, item in enumerate(newest_first)]
+            return spark.createDataFrame(items, table_schema("alert_feed"))
+
+        counters = spark.createDataFrame(list(totals.items()), table_schema("stored_counters"))
+        return DashboardInputs(counters, feed(alerts), feed(records))
+
 
 def open_serving_store(spark: SparkSession, address: str) -> ServingStore:
     """The Redis server at a ``redis://`` or ``rediss://`` URL, or else the folder at that path."""

@@ -97,14 +97,9 @@ class Commit(Snapshot):
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows with distinct keys, each superseding any stored row with its key."""
-        if len(self.folders(table)) >= MAX_CHANGE_FOLDERS:
-            self.compact(table)
         self._add(table, rows, self.folders(table), keys)
-
-    def compact(self, table: str) -> None:
-        """Rewrite an appended or upserted table as one folder of well-sized files."""
-        rows = self.read(table).hint("rebalance")
-        self._add(table, rows, [], self._state["tables"][table]["keys"])
+        if len(self.folders(table)) > MAX_CHANGE_FOLDERS:
+            self._add(table, self.read(table), [], keys)
 
     def replace_days(
         self, table: str, rows: DataFrame, day: str, days: Collection[date | None] | None

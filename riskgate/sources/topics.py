@@ -72,7 +72,7 @@ class KafkaTopic:
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def arrange(self, transactions: DataFrame) -> list[DataFrame]:
-        """Successive waves of bounded size, in each of which one task sends a user's rows in order."""
+        """Waves of bounded size, in each of which one task sends a user's rows in order."""
         count = math.ceil(transactions.count() / self.messages_per_batch)
         sender = F.coalesce("user_id", F.col("seq").cast("string"))
         waves = successive_loads(transactions, "seq", count)

@@ -11,10 +11,9 @@ from riskgate.operators.running import moments_before, running
 from riskgate.operators.sessions import as_spans, sessionize
 from riskgate.operators.skew import lookup
 from riskgate.operators.verdicts import STREAM_POLICY, StreamPolicy, sender_score
-from riskgate.sources.replay import replay_in_order, stream_table
+from riskgate.sources.replay import stream_in_order, stream_table
 from riskgate.sources.store import Commit, Snapshot
-from riskgate.sources.tables import read_transactions
-from riskgate.streaming.runner import StreamJob, cached, run_in_scratch
+from riskgate.streaming.runner import StreamJob, run_in_scratch
 
 BURST_WINDOW = "10 minutes"
 BURST_SLIDE = "5 minutes"
@@ -125,12 +124,12 @@ def match_drains(
     """The job that appends to ``drains`` each suspect transfer and a suspect cash-out soon after.
 
     Either side may come first, however late, so the join keeps all suspect rows as state. Joining
-    on a time bucket as well splits a busy user, and compares a row only with its neighbours in time.
+    on a time bucket as well splits a busy user, and compares a row only with those near in time.
     """
 
     def side(name: str, rule: str) -> DataFrame:
-        suspects = transactions.where(rules.condition(rule)).dropna(subset=["user_id", "event_time"])
-        return suspects.select(
+        suspects = transactions.where(rules.condition(rule))
+        return suspects.dropna(subset=["user_id", "event_time"]).select(
             "user_id",
             time_bucket("event_time", within).alias("bucket"),
             *(F.col(field).alias(f"{name}_{field}") for field in ("seq", "amount", "event_time")),
@@ -160,10 +159,9 @@ def match_drains(
 
 def stream_user_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute windows in which a user made at least three transactions."""
-    transactions = read_transactions(spark, data_dir).select(
-        "seq", "user_id", "amount", "event_time", "received_at"
-    )
-    job = detect_bursts(replay_in_order(transactions, ["received_at", "seq"]))
+    order = ["received_at", "seq"]
+    columns = [*order, "user_id", "amount", "event_time"]
+    job = detect_bursts(stream_in_order(spark, data_dir, "bank_transactions", order, columns))
     return run_in_scratch(spark, job).read("bursts")
 
 
@@ -175,8 +173,8 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed amount against the count, mean and deviation of its user's earlier amounts."""
-    transactions = read_transactions(spark, data_dir).select("seq", "user_id", "amount")
-    job = learn_baselines(replay_in_order(transactions, ["seq"]))
+    columns = ["seq", "user_id", "amount"]
+    job = learn_baselines(stream_in_order(spark, data_dir, "bank_transactions", ["seq"], columns))
     return run_in_scratch(spark, job).read("compared")
 
 
@@ -190,10 +188,11 @@ def _compare_with_prior(rows: DataFrame) -> DataFrame:
     count, mean = or_zero("prior.n"), F.col("prior.mean")
     deviation = sample_deviation(F.col("prior"))
     is_judged = (count >= SPIKE_MIN_HISTORY) & (deviation > 0)
+    is_far_above = F.col("amount") - mean > SPIKE_DEVIATIONS * deviation
     return rows.select(
         "seq",
         count.alias("prior_count"),
         mean.alias("prior_mean"),
         deviation.alias("prior_std"),
-        holds(is_judged & (F.col("amount") - mean > SPIKE_DEVIATIONS * deviation)).alias("is_spike"),
+        holds(is_judged & is_far_above).alias("is_spike"),
     )

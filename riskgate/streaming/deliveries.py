@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from riskgate.functions.numbers import holds
 from riskgate.functions.times import MINUTE, SECOND, micros_between
 from riskgate.operators.running import max_before, running
-from riskgate.sources.replay import replay_in_order
+from riskgate.sources.replay import stream_in_order
 from riskgate.sources.store import Commit
-from riskgate.sources.tables import read_transactions
 from riskgate.streaming.runner import StreamJob, cached, require_order, run_in_scratch
 
 ALLOWED_LATENESS = 10 * MINUTE
@@ -48,31 +47,31 @@ def set_aside_late(transactions: DataFrame, allowed: int = ALLOWED_LATENESS) ->
     """
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
-        clock = commit.read("clock", "event_time timestamp")
+        before = commit.last_step("stream_time")
+        clock = F.timestamp_micros(F.lit(before).cast("long"))
         timed = running(batch, [], ["seq"], {"stream_time": max_before("event_time")})
-        timed = timed.withColumn("stream_time", F.greatest("stream_time", clock.scalar()))
+        timed = timed.withColumn("stream_time", F.greatest("stream_time", clock))
         behind = micros_between("event_time", "stream_time")
         with cached(timed):
             late = timed.where(behind > allowed).withColumn("seconds_behind", behind / SECOND)
             commit.append("late", late)
             commit.append("on_time", timed.where(~holds(behind > allowed)).drop("stream_time"))
-            times = clock.union(timed.select("event_time"))
-            commit.replace("clock", times.agg(F.max("event_time").alias("event_time")))
+            (after,) = timed.agg(F.unix_micros(F.greatest(F.max("event_time"), clock))).first()
+        if after is not None:
+            commit.mark("stream_time", after)
 
     return StreamJob("late-arrivals", transactions, write_batch, ordered_by="seq")
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed transactions without their redeliveries."""
-    transactions = read_transactions(spark, data_dir).select(
-        "seq", "transaction_id", "user_id", "amount", "currency", "event_time"
-    )
-    job = deduplicate(replay_in_order(transactions, ["seq"]))
+    columns = ["seq", "transaction_id", "user_id", "amount", "currency", "event_time"]
+    job = deduplicate(stream_in_order(spark, data_dir, "bank_transactions", ["seq"], columns))
     return run_in_scratch(spark, job).read("passed")
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed transactions that came more than ten minutes behind the stream's event time."""
-    transactions = read_transactions(spark, data_dir).select("seq", "transaction_id", "event_time")
-    job = set_aside_late(replay_in_order(transactions, ["seq"]))
+    columns = ["seq", "transaction_id", "event_time"]
+    job = set_aside_late(stream_in_order(spark, data_dir, "bank_transactions", ["seq"], columns))
     return run_in_scratch(spark, job).read("late")

@@ -15,7 +15,7 @@ from riskgate.streaming.runner import StreamJob, cached
 
 
 def ingest_drops(spark: SparkSession, drop_dir: str) -> StreamJob:
-    """The job that appends new files' lines to ``transactions``, and bad lines to ``quarantine``."""
+    """The job that appends new files' lines to ``transactions``, or if bad to ``quarantine``."""
     file_name = F.col("_metadata.file_path")
     day = F.regexp_extract(file_name, r"arrival_day=([^/]*)/[^/]*$", 1).try_cast("date")
     lines = (

@@ -11,10 +11,10 @@ from riskgate.scoring.registry import ModelRegistry
 from riskgate.scoring.training import train_forest
 from riskgate.session import scratch_folder
 from riskgate.sources import messages
-from riskgate.sources.replay import replay_in_order
+from riskgate.sources.replay import stream_in_order
 from riskgate.sources.screening_tables import FEEDS_BY_NUMBER, Feeds, stream_records
 from riskgate.sources.store import Commit, Snapshot
-from riskgate.sources.tables import read_table, read_transactions
+from riskgate.sources.tables import read_transactions
 from riskgate.streaming.runner import StreamJob, run_in_scratch
 from riskgate.streaming.screening import screen_batch
 
@@ -57,7 +57,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
             known = F.unix_micros("received_at") <= F.lit(now)
             registry.promote(train_forest(read_transactions(spark, data_dir).where(known)))
 
-    stream = replay_in_order(read_table(spark, data_dir, "topic_messages"), ["msg_offset"], 2)
+    stream = stream_in_order(spark, data_dir, "topic_messages", ["msg_offset"], min_batches=2)
     job = replace(screen_with_registry(stream, registry), on_commit=retrain_once)
     screened = run_in_scratch(spark, job).read("screened")
     return screened.select(

@@ -37,7 +37,7 @@ def find_deviations(
 def keep_profiles_current(updates: DataFrame, stored: DataFrame) -> StreamJob:
     """The job that upserts ``profiles``, starting from the stored ones.
 
-    The profile made last wins, not the one that arrived last, so a late update never undoes a newer.
+    The profile made last wins, not the one that arrived last, so a late update undoes nothing.
     """
     newest_first = [F.desc("created_at"), F.desc("update_seq")]
 

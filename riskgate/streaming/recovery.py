@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from riskgate.functions.times import utc_day
 from riskgate.scoring.forest import ForestModel
 from riskgate.session import scratch_folder
-from riskgate.sources.replay import replay_in_order
+from riskgate.sources.replay import stream_in_order
 from riskgate.sources.store import Commit, Snapshot, TableStore
-from riskgate.sources.tables import read_table
 from riskgate.streaming.runner import StreamJob
 from riskgate.streaming.screening import screen_messages
 
@@ -58,8 +57,8 @@ def account_for_messages(screening: Snapshot) -> DataFrame:
     """
 
     def sightings(table: str, offset: str = "arrival_no", arrived: str = "arrived_at") -> DataFrame:
-        day = utc_day(arrived).alias("arrival_day")
-        return screening.read(table).select(day, F.col(offset).alias("offset"), F.lit(table).alias("table"))
+        rows = screening.read(table).select(utc_day(arrived), offset, F.lit(table))
+        return rows.toDF("arrival_day", "offset", "table")
 
     seen = sightings("quarantine", "msg_offset", "broker_time")
     seen = seen.union(sightings("screened")).union(sightings("alerts"))
@@ -74,7 +73,7 @@ def account_for_messages(screening: Snapshot) -> DataFrame:
 
 def stream_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash in the second batch, after its history but before its alerts; restart, then audit."""
-    stream = replay_in_order(read_table(spark, data_dir, "topic_messages"), ["msg_offset"])
+    stream = stream_in_order(spark, data_dir, "topic_messages", ["msg_offset"], min_batches=3)
     job = screen_messages(stream, ForestModel.load(spark, data_dir))
     output = scratch_folder(spark, "recovery-drill")
     run_until_crash(job, TableStore(spark, output), batch_no=1, before_table="alerts")

@@ -41,7 +41,7 @@ class StreamJob:
     on_commit: Callable[[Snapshot], None] | None = None
 
     def start(self, store: TableStore, every: str | None = None) -> StreamingQuery:
-        """Start or resume. With ``every``, such as "2 seconds", keep running; else catch up and end."""
+        """Start or resume. With ``every``, like "2 seconds", keep running; else only catch up."""
         spark = self.stream.sparkSession
         settings = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -75,7 +75,7 @@ class StreamJob:
 
 
 def require_order(commit: Commit, batch: DataFrame, arrival: str) -> None:
-    """Fail, rather than give wrong results, if a batch reaches back before the batches before it."""
+    """Fail, rather than give wrong results, if a batch reaches back into an earlier one."""
     first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return

@@ -1,6 +1,7 @@
 """The stream path: decode the topic, apply rules and model, and keep history, feeds and totals."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from riskgate.operators.verdicts import (
     sender_score,
 )
 from riskgate.scoring.forest import ForestModel, Scorer
-from riskgate.session import scratch_folder
+from riskgate.session import concurrently, scratch_folder
 from riskgate.sources import messages
 from riskgate.sources.replay import stream_table
 from riskgate.sources.screening_tables import (
@@ -59,11 +60,14 @@ def screen_messages(
 ) -> StreamJob:
     """The screening job for any stream of messages and any scorer.
 
-    It writes the screening tables and ``quarantine``, and publishes to ``serving`` after each batch.
+    It writes the screening tables and ``quarantine``, and publishes each batch to ``serving``.
     """
 
+    def to_records(accepted: DataFrame) -> DataFrame:
+        return stream_records(scorer.score(accepted), policy)
+
     def write_batch(commit: Commit, batch: DataFrame) -> None:
-        screen_batch(commit, batch, lambda ok: stream_records(scorer.score(ok), policy), policy, feeds)
+        screen_batch(commit, batch, to_records, policy, feeds)
 
     def publish(screening: Snapshot) -> None:
         publish_screening(screening, feeds, serving)
@@ -79,10 +83,14 @@ def screen_batch(
     policy: StreamPolicy,
     feeds: Feeds,
 ) -> None:
-    """Send each decoded message either to quarantine or through screening, decoding it only once."""
+    """Send each message either to quarantine or through screening, decoding it only once."""
     with cached(decoded):
-        commit.append("quarantine", messages.rejected(decoded))
-        record_screened(commit, to_records(messages.accepted(decoded)), policy, feeds)
+        records = to_records(messages.accepted(decoded))
+        writes = [
+            partial(record_screened, commit, records, policy, feeds),
+            partial(commit.append, "quarantine", messages.rejected(decoded)),
+        ]
+        concurrently(commit.spark, writes)
 
 
 def alert_on_scored(transactions: DataFrame, policy: StreamPolicy = STREAM_POLICY) -> StreamJob:

@@ -86,7 +86,7 @@ def track_addresses(transactions: DataFrame, counters: int = ADDRESS_COUNTERS) -
 def frequent_addresses(
     tracked: Snapshot, share: float = 0.005, counters: int = ADDRESS_COUNTERS
 ) -> DataFrame:
-    """Every address with at least ``share`` of the rows, and none below it by more than the error."""
+    """Every address with at least ``share`` of the rows, and none clearly below that."""
     estimates = tracked.read("addresses").select(
         "ip_address",
         F.col("rows").alias("estimated_rows"),

@@ -8,7 +8,9 @@ from tests.rows import MODEL, as_json, at, counters, message, profile, transacti
 
 NAN, INF = math.nan, math.inf
 
-USERS = ["hot"] * 20 + [f"user-{number}" for number in range(24)] + ["", " hot", "Hot", "é", "😀", None]
+ODD_USERS = ["", " hot", "Hot", "é", "😀", None]
+USERS = ["hot"] * 20 + [f"user-{number}" for number in range(24)] + ODD_USERS
+ODD_SCORES = [0, 0.07, 0.69995, 0.69996, 0.7, 0.70001, 1, 1.5, -1, NAN, INF, None]
 
 CHOICES = {
     "currency": ["EUR"] * 6 + ["MAD", "USD", "eur", "€", "", None],
@@ -19,7 +21,7 @@ CHOICES = {
     "latitude": [45.0, 45.2, 45.6, 46.1, 30.0, -0.3, 0.0, 90.0] * 2 + [999.0, NAN, INF, None],
     "longitude": [2.0, 2.6, 3.1, 0.0, -180.0, 179.9] * 3 + [-999.0, NAN, None],
     "label_fraud_type": [None] * 12 + ["", "F1", "F2", "F7", "F9"],
-    "input_score": [0.1] * 9 + [0, 0.07, 0.69995, 0.69996, 0.7, 0.70001, 1, 1.5, -1, NAN, INF, None],
+    "input_score": [0.1] * 9 + ODD_SCORES,
     "latency_ms": [50.0, 50.0, 120.5, 0.0, -3.0, 299.9, NAN, INF, None],
 }
 
@@ -38,7 +40,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     return MODEL | {
         "bank_transactions": transactions,
         "topic_messages": [_message(chance, row) for row in awkward_transactions(chance, 700)],
-        "alert_feed": [_item(chance, row, ALERT_FIELDS) for row in awkward_transactions(chance, 400)],
+        "alert_feed": [
+            _item(chance, row, ALERT_FIELDS) for row in awkward_transactions(chance, 400)
+        ],
         "live_feed": [
             _item(chance, row, chance.choice([LIVE_FIELDS, STREAM_LIVE_FIELDS]))
             for row in awkward_transactions(chance, 120)

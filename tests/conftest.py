@@ -4,25 +4,35 @@ from pathlib import Path
 import pytest
 
 from riskgate.scoring.forest import ForestModel
-from riskgate.session import build_session
+from riskgate.session import MAX_BLOCK_EDGES, MIN_SLICE_ROWS, build_session
 from riskgate.sources.store import TableStore
 from tests.awkward import awkward_tables
 from tests.rows import MODEL, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone with daylight saving and a half-hour offset exposes any reliance on the session's zone.
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Daylight saving and a half-hour offset expose any reliance on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped(spark):
+    """A session in which a few dozen rows make a hot key or a large component."""
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS, 1)
+    session.conf.set(MAX_BLOCK_EDGES, 20)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskgate.catalog import all_queries
@@ -9,8 +11,26 @@ from tests.compare import assert_same_rows, rows_of, sql_rows
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, cramped, awkward_dir, empty_dir, sample_dir):
+    """Both results of every selected case. They run side by side, as most wait on small jobs."""
+    inputs = {
+        "awkward": (cramped, awkward_dir),
+        "empty": (spark, empty_dir),
+        "sample": (spark, sample_dir),
+    }
+
+    def run(tables: str, name: str) -> tuple[list[dict], list[dict]]:
+        session, data_dir = inputs[tables]
+        return rows_of(QUERIES[name](session, data_dir)), sql_rows(data_dir, sql_text(name))
+
+    cases = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {case.name: pool.submit(run, **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir", "sample_dir"])
-def test_query_matches_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(rows_of(QUERIES[name](spark, data_dir)), sql_rows(data_dir, sql_text(name)))
+@pytest.mark.parametrize("tables", ["awkward", "empty", "sample"])
+def test_query_matches_its_statement(results, request, tables, name):
+    assert_same_rows(*results[request.node.name].result())
