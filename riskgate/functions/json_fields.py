@@ -1,5 +1,6 @@
 """Strict JSON parsing in one pass, with each field's JSON type kept for checking."""
 
+import secrets
 from collections.abc import Iterable
 from functools import cache
 
@@ -12,7 +13,10 @@ from riskgate.schemas import ddl, wire_name
 # The column in which ``with_fields`` leaves the parsed object.
 BODY = "_body"
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+
+# Random, so that no sender can close the envelope from inside a message.
+_SEAL = secrets.token_hex(8)
 
 
 def with_parsed(frame: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
@@ -22,9 +26,11 @@ def with_parsed(frame: DataFrame, name: str, text: Column, data_type: str) -> Da
     so the text is parsed inside an envelope whose last key is reached only if all of it is well
     formed. Unwrapping with a generator also keeps later filters from repeating the parse.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    envelope = F.from_json(wrapped, f"items array<{data_type}>, closed boolean", _STRICT)
-    single = F.expr("if(_envelope.closed AND size(_envelope.items) = 1, _envelope.items, NULL)")
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f'],"seal":"{_SEAL}"}}'))
+    schema = f"items array<{data_type}>, seal string, broken string"
+    envelope = F.from_json(wrapped, schema, _STRICT)
+    is_whole = f"_envelope.seal = '{_SEAL}' AND _envelope.broken IS NULL"
+    single = F.expr(f"if({is_whole} AND size(_envelope.items) = 1, _envelope.items, NULL)")
     return frame.withColumn("_envelope", envelope).select(
         *frame.columns, F.explode_outer(single).alias(name)
     )

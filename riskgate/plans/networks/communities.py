@@ -3,7 +3,8 @@
 Carrier addresses tie most users into one component, which no one can investigate. Size-constrained
 label propagation (Meyerhenke, Sanders and Schulz, 2014) cuts it up. An identifier takes the label
 that most of its users have, and a user takes the label that their identifiers pull hardest towards.
-An identifier pulls the less the more users it has, and a device more than an address.
+Each fellow user of an identifier pulls, the less the more there are, and more through a device than
+through an address.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ PASSES = 4
 DEVICE_PULL = 1.0
 ADDRESS_PULL = 0.5
 
-# Less than this in all, as from one address with a dozen users, is taken for coincidence.
+# A weaker tie than this, as through one address with a dozen users, is taken for coincidence.
 MIN_PULL = 0.05
 
 
@@ -38,13 +39,17 @@ def find_communities(
     users = links.select("user_id").distinct()
 
     state = LoopState(transactions.sparkSession, "communities")
-    offers = links.withColumn("label", F.col("first_user"))
+    # At first, an identifier's users count as followers of the lowest if all could join them.
+    followers = F.when(F.col("sharers") <= max_size, F.col("sharers") - 1).otherwise(1)
+    offers = links.withColumns({"label": F.col("first_user"), "fellows": followers})
     for _ in range(passes):
         labels = state.advance(_choose_labels(users, offers, max_size))
         labelled = by_user.join(links, labels, "identifier")
         votes = labelled.groupBy("identifier", "label").count()
         majority = first_per_group(votes, ["identifier"], [F.desc("count"), "label"])
-        offers = by_identifier.join(links, majority, "user_id")
+        offers = by_identifier.join(labelled.withColumnRenamed("label", "own"), majority, "user_id")
+        own_vote = (F.col("label") == F.col("own")).cast("int")
+        offers = offers.withColumn("fellows", F.col("count") - own_vote)
 
     ties = labelled.select("user_id", "identifier", "label", "pull", F.col("sharers").alias("all"))
     ties = materialize(with_sharers(materialize(ties), ["identifier", "label"]))
@@ -72,9 +77,12 @@ def _weighted_links(transactions: DataFrame) -> DataFrame:
 
 def _choose_labels(users: DataFrame, offers: DataFrame, max_size: int) -> DataFrame:
     """Users follow their strongest pull. A label admits the keenest, beside its own namesake."""
-    pulls = offers.groupBy("user_id", "label").agg(F.sum("pull").alias("pull"))
-    wishes = first_per_group(pulls, ["user_id"], [F.desc("pull"), "label"])
-    joiners = wishes.where((F.col("pull") >= MIN_PULL) & (F.col("label") != F.col("user_id")))
+    pulls = offers.groupBy("user_id", "label").agg(
+        F.sum("pull").alias("closest"), F.sum(F.col("pull") * F.col("fellows")).alias("pull")
+    )
+    credible = pulls.where(F.col("closest") >= MIN_PULL)
+    wishes = first_per_group(credible, ["user_id"], [F.desc("pull"), "label"])
+    joiners = wishes.where(F.col("label") != F.col("user_id"))
     admitted = top_per_group(joiners, ["label"], [F.desc("pull"), "user_id"], max_size - 1, "seat")
     label = F.coalesce("label", "user_id").alias("label")
     return users.join(admitted, "user_id", "left").select("user_id", label)

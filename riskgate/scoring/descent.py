@@ -139,12 +139,12 @@ class JoinDescent:
             "node": F.when(child < 0, F.col("node")).otherwise(child),
             "came_by": F.col("split_feature"),
             "prob": F.col("fraud_prob"),
-            "effects": F.transform("effects", _with_credit),
         }
         state = LoopState(vectors.sparkSession, "descent")
         while True:
             at_nodes = lookup(walks, self._nodes, ["tree", "node"], "_vector")
-            walks = state.advance(at_nodes.withColumns(step).drop(*NODE_LISTS))
+            credited = at_nodes.withColumn("effects", F.transform("effects", _with_credit))
+            walks = state.advance(credited.withColumns(step).drop(*NODE_LISTS))
             if walks.where(F.col("came_by") >= 0).isEmpty():
                 return walks
 

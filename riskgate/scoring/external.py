@@ -44,7 +44,7 @@ class ExternalModel:
 
 
 def from_classifier(classifier) -> Predict:
-    """Adapt an object whose ``predict_proba`` takes named columns and gives one column per class."""
+    """Adapt an object whose ``predict_proba`` takes named columns and gives one per class."""
 
     def predict(matrix: np.ndarray) -> np.ndarray:
         frame = pd.DataFrame(matrix, columns=ENCODED_FEATURES)

@@ -84,8 +84,9 @@ class Snapshot:
 class Commit(Snapshot):
     """The next version of the tables. Until it is published, only its own reads see its writes."""
 
-    def __init__(self, base: Snapshot):
+    def __init__(self, base: Snapshot, writer: str):
         super().__init__(base.spark, base._root, base.version + 1, copy.deepcopy(base._state))
+        self.writer = writer
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
@@ -167,7 +168,7 @@ class TableStore:
     @contextmanager
     def commit(self, writer: str, step: int = 0) -> Iterator[Commit]:
         """Publish the writes of a block together as a writer's step, or none if the block fails."""
-        commit = Commit(self.latest())
+        commit = Commit(self.latest(), writer)
         yield commit
         commit.mark(writer, step)
         self._commits.create_text(_commit_file(commit.version), commit.to_json())

@@ -13,7 +13,7 @@ from riskgate.operators.skew import lookup
 from riskgate.operators.verdicts import STREAM_POLICY, StreamPolicy, sender_score
 from riskgate.sources.replay import stream_in_order, stream_table
 from riskgate.sources.store import Commit, Snapshot
-from riskgate.streaming.runner import StreamJob, run_in_scratch
+from riskgate.streaming.runner import StreamJob, cached, require_order, run_in_scratch
 
 BURST_WINDOW = "10 minutes"
 BURST_SLIDE = "5 minutes"
@@ -34,25 +34,32 @@ def detect_bursts(transactions: DataFrame, size: int = BURST_SIZE) -> StreamJob:
 
     Only rows whose event time is within an hour of their arrival count. In arrival order such a row
     is at most two hours behind any before it, so the watermark frees state without dropping one.
+    A batch from further back stops the job.
     """
     is_timely = F.abs(micros_between("event_time", "received_at")) <= MAX_CLOCK_SKEW
+    used, delay = transactions.where(is_timely & F.isnotnull("user_id")), 2 * MAX_CLOCK_SKEW
     bursts = (
-        transactions.where(is_timely & F.isnotnull("user_id"))
-        .withWatermark("event_time", f"{2 * MAX_CLOCK_SKEW // SECOND} seconds")
+        used.withWatermark("event_time", f"{delay // SECOND} seconds")
         .groupBy("user_id", F.window("event_time", BURST_WINDOW, BURST_SLIDE))
-        .agg(
-            F.count("*").alias("transactions"),
-            or_zero(F.sum(finite("amount"))).alias("total_amount"),
-        )
+        .agg(F.count("*").alias("transactions"), F.sum(finite("amount")).alias("total_amount"))
         .where(F.col("transactions") >= size)
+        .select(
+            "user_id",
+            F.col("window.start").alias("window_start"),
+            "transactions",
+            or_zero("total_amount").alias("total_amount"),
+        )
     )
+    times = used.select(F.unix_micros("event_time").alias("event_micros"))
 
-    def write_batch(commit: Commit, changed: DataFrame) -> None:
-        start = F.col("window.start").alias("window_start")
-        rows = changed.select("user_id", start, "transactions", "total_amount")
-        commit.upsert("bursts", rows, ["user_id", "window_start"])
+    def write_batch(commit: Commit, batch: DataFrame) -> None:
+        with cached(batch):
+            require_order(commit, batch, "event_micros", overlap=delay + 1)
+            changed = batch.where(F.isnull("event_micros")).drop("event_micros")
+            commit.upsert("bursts", changed, ["user_id", "window_start"])
 
-    return StreamJob("bursts", bursts, write_batch, output_mode="update", large_state=True)
+    stream = bursts.unionByName(times, allowMissingColumns=True)
+    return StreamJob("bursts", stream, write_batch, output_mode="update", large_state=True)
 
 
 def track_sessions(

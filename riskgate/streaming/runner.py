@@ -43,7 +43,11 @@ class StreamJob:
     def start(self, store: TableStore, every: str | None = None) -> StreamingQuery:
         """Start or resume. With ``every``, like "2 seconds", keep running; else only catch up."""
         spark = self.stream.sparkSession
-        settings = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+        settings = {
+            "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+            # No job's output waits for a watermark, so a batch without rows has nothing to write.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with default_settings(spark, settings | (DISK_STATE if self.large_state else {})):
             return (
@@ -74,14 +78,19 @@ class StreamJob:
             self.on_commit(store.latest())
 
 
-def require_order(commit: Commit, batch: DataFrame, arrival: str) -> None:
-    """Fail, rather than give wrong results, if a batch reaches back into an earlier one."""
-    first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
+def require_order(commit: Commit, batch: DataFrame, position: str, overlap: int = 0) -> None:
+    """Fail, rather than give wrong results, if a batch reaches back into an earlier one.
+
+    ``position`` is a column of whole numbers, of which the last ``overlap`` may come again.
+    """
+    first, last = batch.agg(F.min(position), F.max(position)).first()
     if first is None:
         return
-    if commit.has_applied(arrival, first):
-        raise ValueError(f"{arrival} {first} arrived after {commit.last_step(arrival)}.")
-    commit.mark(arrival, last)
+    progress = f"{commit.writer}:{position}"
+    if commit.has_applied(progress, first + overlap):
+        raise ValueError(f"{position} {first} arrived after {commit.last_step(progress)}.")
+    if not commit.has_applied(progress, last):
+        commit.mark(progress, last)
 
 
 @contextmanager

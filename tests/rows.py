@@ -139,3 +139,7 @@ def deliver(folder: Path, rows: list[dict], table: str = "bank_transactions") ->
     number = len(list(folder.iterdir()))
     pq.write_table(arrow_table(table, rows), folder / f"{number}.parquet")
     os.utime(folder / f"{number}.parquet", (NOON.timestamp() + number,) * 2)
+
+
+def read_rows(data_dir: str, table: str = "bank_transactions") -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()

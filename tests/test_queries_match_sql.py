@@ -1,19 +1,17 @@
 """Every query that SQL can state gives the rows of its statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from riskgate.catalog import all_queries
 from riskgate.sqltext import has_sql, sql_text
 from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.parallel import start_cases
 
 QUERIES = all_queries()
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, cramped, awkward_dir, empty_dir, sample_dir):
-    """Both results of every selected case. They run side by side, as most wait on small jobs."""
     inputs = {
         "awkward": (cramped, awkward_dir),
         "empty": (spark, empty_dir),
@@ -24,10 +22,8 @@ def results(request, spark, cramped, awkward_dir, empty_dir, sample_dir):
         session, data_dir = inputs[tables]
         return rows_of(QUERIES[name](session, data_dir)), sql_rows(data_dir, sql_text(name))
 
-    cases = [item for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(6) as pool:
-        yield {case.name: pool.submit(run, **case.callspec.params) for case in cases}
-        pool.shutdown(cancel_futures=True)
+    with start_cases(request, run) as started:
+        yield started
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
