@@ -24,13 +24,15 @@ from riskgate.plans.monitoring.panels import AlertFilter
 from riskgate.plans.profiles import loading
 from riskgate.plans.screening import backfill, deployment, direct, publishing
 from riskgate.scoring.forest import ForestModel
+from riskgate.scoring.registry import ModelRegistry
 from riskgate.session import build_session
 from riskgate.sources.serving import open_serving_store
 from riskgate.sources.store import TableStore
 from riskgate.sources.tables import read_as, read_table
+from riskgate.sources.topics import open_topic
 from riskgate.streaming.file_drops import ingest_drops
-from riskgate.streaming.runner import StreamJob
-from riskgate.streaming.screening import screen_topic
+from riskgate.streaming.model_swap import screen_with_registry
+from riskgate.streaming.screening import feeds_of, screen_topic
 
 OPTIONS = {
     "query": {"help": "a name from list-queries", "choices": all_queries(), "metavar": "NAME"},
@@ -40,6 +42,7 @@ OPTIONS = {
     "messages": {"help": "Parquet data laid out as topic_messages"},
     "drops": {"help": "the folder that receives arrival_day=YYYY-MM-DD folders of JSON lines"},
     "model": {"help": "the folder of forest_trees and encoder_classes"},
+    "registry": {"help": "the folder of promoted model versions"},
     "output": {"help": "the folder of results"},
     "table": {"help": "the name of a table in the output folder"},
     "serving": {"help": "redis://host:port, or a folder, that holds the dashboard's lists"},
@@ -76,7 +79,14 @@ def screen_stream(
 ) -> None:
     """Screen the messages of a topic, resuming where the last run stopped."""
     store = open_serving_store(spark, serving) if serving else None
-    _run_stream(spark, screen_topic(spark, topic, model, threshold, store), output, every)
+    screen_topic(spark, topic, output, model, threshold, store, every=every)
+
+
+def screen_swappable(spark, topic, registry, output, threshold=SCORE_THRESHOLD, every=None) -> None:
+    """Screen a topic, scoring each batch with the model last promoted to a registry."""
+    source, models = open_topic(topic), ModelRegistry(spark, registry)
+    policy = StreamPolicy(threshold)
+    screen_with_registry(source.stream(spark), models, policy, feeds_of(source)).run(output, every)
 
 
 def screen_direct(spark, transactions, model, output, threshold=SCORE_THRESHOLD) -> None:
@@ -128,9 +138,14 @@ def train(spark, transactions, model) -> None:
     ranking_quality(judged.dropna(subset="label_is_fraud"), []).show()
 
 
+def promote(spark, model, registry) -> None:
+    """Put a saved model in force for the streams that watch a registry, and print its version."""
+    print(ModelRegistry(spark, registry).promote(ForestModel.load(spark, model)))
+
+
 def ingest_files(spark, drops, output, every=None) -> None:
     """Load the JSON transaction files that are new since the last run."""
-    _run_stream(spark, ingest_drops(spark, drops), output, every)
+    ingest_drops(spark, drops).run(output, every)
 
 
 def merge_history(spark, transactions, output) -> None:
@@ -149,6 +164,7 @@ COMMANDS = (
     run,
     show,
     screen_stream,
+    screen_swappable,
     screen_direct,
     publish,
     load_profiles,
@@ -156,6 +172,7 @@ COMMANDS = (
     refresh_dashboard,
     export_alerts,
     train,
+    promote,
     ingest_files,
     merge_history,
     backfill_alerts,
@@ -193,11 +210,3 @@ def _parser() -> argparse.ArgumentParser:
 
 def _dashed(name: str) -> str:
     return name.replace("_", "-")
-
-
-def _run_stream(spark: SparkSession, job: StreamJob, output: str, every: str | None) -> None:
-    store = TableStore(spark, output)
-    if every:
-        job.start(store, every).awaitTermination()
-    else:
-        job.catch_up(store)

@@ -18,5 +18,6 @@ def great_circle_km(start: Column, end: Column) -> Column:
     north = F.sin(F.radians(end["latitude"] - start["latitude"]) / 2)
     east = F.sin(F.radians(end["longitude"] - start["longitude"]) / 2)
     shrink = F.cos(F.radians(start["latitude"])) * F.cos(F.radians(end["latitude"]))
-    half_chord = F.sqrt(north * north + shrink * east * east)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
+    half_chord = F.sqrt(F.pow(north, 2) + shrink * F.pow(east, 2))
+    # Between opposite points, rounding can push the half chord past 1.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(half_chord), F.pi() / 2)

@@ -1,11 +1,13 @@
 """A history table with one current row per transaction, laid out by event day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.functions.times import utc_day
 from riskgate.operators.arrivals import successive_loads
-from riskgate.session import scratch_folder
+from riskgate.session import concurrently, scratch_folder
 from riskgate.sources.store import Commit, TableStore, load_name
 from riskgate.sources.tables import read_transactions
 
@@ -21,8 +23,11 @@ def merge_load(load: DataFrame, store: TableStore, name: str | None = None) -> N
     name = name or load_name(load, "seq")
     if not store.latest().has_applied(name):
         with store.commit(name) as commit:
-            commit.append("quarantine", load.where(F.isnull("transaction_id")))
-            _upsert(commit, _as_history_rows(load.dropna(subset="transaction_id")))
+            writes = [
+                partial(_upsert, commit, _as_history_rows(load.dropna(subset="transaction_id"))),
+                partial(commit.append, "quarantine", load.where(F.isnull("transaction_id"))),
+            ]
+            concurrently(store.spark, writes)
 
 
 def transaction_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def _upsert(commit: Commit, rows: DataFrame) -> None:
         ids = rows.select("transaction_id").distinct()
         earlier = commit.read(TABLE).join(ids, "transaction_id", "left_semi")
         touched = rows.select("event_day").union(earlier.select("event_day")).distinct()
-        days = {day for (day,) in touched.collect()}
+        days = {day for (day,) in touched.select(F.col("event_day").cast("string")).collect()}
         rows = rows.unionByName(commit.read(TABLE, days=days))
 
     tallies = {"first_seq": F.min, "last_seq": F.max, "deliveries": F.sum}

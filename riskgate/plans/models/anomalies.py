@@ -14,6 +14,7 @@ from riskgate.functions.literals import constant
 from riskgate.functions.numbers import ceil_percent, finite
 from riskgate.functions.times import utc_hour
 from riskgate.operators.ranks import place_of, select_by_rank
+from riskgate.session import materialize
 from riskgate.sources.tables import read_transactions
 
 ANOMALY_PERCENT = 5
@@ -47,7 +48,8 @@ def learn_surprise(transactions: DataFrame) -> Column:
 
 def rank_anomalies(transactions: DataFrame, share_pct: int = ANOMALY_PERCENT) -> DataFrame:
     """Every row's ``anomaly_score``, and whether it is among the top ``share_pct`` percent."""
-    scored = transactions.select("seq", learn_surprise(transactions).alias("anomaly_score"))
+    surprise = learn_surprise(transactions).alias("anomaly_score")
+    scored = materialize(transactions.select("seq", surprise))
     ranked = scored.withColumn("descending", -F.col("anomaly_score"))
 
     def holds_last_anomaly(first: Column, last: Column, total: Column) -> Column:

@@ -2,12 +2,13 @@
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.functions.geo import great_circle_km, has_position
 from riskgate.functions.identifiers import usable_device
-from riskgate.functions.numbers import finite, holds
+from riskgate.functions.numbers import finite, holds, without_nan
 from riskgate.functions.rules import LOOPBACK_PREFIX, RULE_CODES
 from riskgate.functions.times import SECOND, micros_between, utc_hour
 from riskgate.operators.arrivals import mark_held_out
@@ -18,7 +19,7 @@ from riskgate.operators.verdicts import SCORE_THRESHOLD
 from riskgate.schemas import COUNTRIES
 from riskgate.scoring.encoders import ENCODED_FEATURES, Encoders
 from riskgate.scoring.forest import ForestModel, Scorer
-from riskgate.scoring.training import DEFAULT_SHAPE, ForestShape, fit_fraud_share
+from riskgate.scoring.training import DEFAULT_SHAPE, ForestShape
 from riskgate.session import materialize, scratch_folder
 from riskgate.sources.tables import read_table, read_transactions, write_table
 
@@ -46,7 +47,11 @@ def challenge(
     if examples.isEmpty():
         predicted = held_out.withColumn("prediction", F.lit(0.0))
     else:
-        challenger = fit_fraud_share(examples, shape)
+        lessons = across_all_cores(examples).select(
+            array_to_vector("features").alias("features"),
+            F.col("label_is_fraud").cast("double").alias("label"),
+        )
+        challenger = RandomForestRegressor(**shape.params()).fit(lessons)
         challenger.write().session(transactions.sparkSession).save(f"{model_dir}/forest")
         write_table(encoders.classes, model_dir, "encoder_classes")
         predicted = challenger.transform(held_out)
@@ -159,5 +164,7 @@ def _footprint() -> Column:
 
 
 def _as_array(features: list[Column]) -> Column:
-    numbers = (finite(feature.cast("double")) for feature in features)
-    return F.array(*(F.coalesce(number, F.lit(MISSING)) for number in numbers))
+    """The features as finite doubles, with ``MISSING`` for null and NaN."""
+    lowest, highest = F.lit(MISSING), F.lit(-MISSING)
+    numbers = F.array(*(feature.cast("double") for feature in features))
+    return F.transform(numbers, lambda x: F.least(F.greatest(without_nan(x), lowest), highest))

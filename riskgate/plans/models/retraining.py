@@ -17,7 +17,9 @@ from riskgate.scoring.training import (
     DEFAULT_SHAPE,
     ForestShape,
     cut_back,
+    tally,
     train_forest,
+    train_on_tallies,
     training_rows,
 )
 from riskgate.session import concurrently, scratch_folder
@@ -58,15 +60,21 @@ def tune_forest(
 ) -> DataFrame:
     """Cross-validate every shape with each user in one fold; refit the best on all and save it."""
     spark = transactions.sparkSession
-    rows = training_rows(transactions).dropna(subset="user_id")
+    fold = F.pmod(F.xxhash64("user_id"), F.lit(FOLDS))
+    rows = training_rows(transactions).dropna(subset="user_id").withColumn("fold", fold)
+    tallies = tally(rows, "fold")
     candidates = product(sorted(depths), sorted(tree_counts))
     shapes = [ForestShape(num_trees=trees, max_depth=depth) for depth, trees in candidates]
 
-    folds = concurrently(spark, (partial(_score_fold, rows, fold, shapes) for fold in range(FOLDS)))
+    def score_fold(number: int) -> DataFrame:
+        largest = train_on_tallies(tallies.where(F.col("fold") != number), shapes[-1])
+        return _score_with_each_shape(rows.where(F.col("fold") == number), largest, shapes)
+
+    folds = concurrently(spark, (partial(score_fold, number) for number in range(FOLDS)))
     quality = ranking_quality(reduce(DataFrame.union, folds), ["shape_no", "fold"])
     mean_auc = dict(quality.groupBy("shape_no").avg("roc_auc").collect())
     best = max(range(len(shapes)), key=lambda number: mean_auc.get(number) or 0)
-    train_forest(rows, shapes[best]).save(model_dir)
+    train_on_tallies(tallies, shapes[best]).save(model_dir)
 
     lines = [
         F.struct(
@@ -78,7 +86,7 @@ def tune_forest(
         )
         for number, shape in enumerate(shapes)
     ]
-    return rows.agg(F.count("*").alias("rows_used")).select(F.inline(F.array(*lines)))
+    return tallies.agg(or_zero(F.sum("rows")).alias("rows_used")).select(F.inline(F.array(*lines)))
 
 
 def backtest_retraining(
@@ -89,11 +97,12 @@ def backtest_retraining(
     earliest, _ = arrival_range(transactions)
     number = floor_div(F.unix_micros("received_at") - earliest, period_days * DAY).cast("int")
     rows = training_rows(transactions).withColumn("period_no", number)
-    sizes = dict(sorted(rows.groupBy("period_no").count().collect()))
+    tallies = tally(rows, "period_no")
+    sizes = dict(sorted(tallies.groupBy("period_no").sum("rows").collect()))
     rows_before = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
 
     def score_period(period: int) -> DataFrame:
-        model = train_forest(rows.where(F.col("period_no") < period), shape)
+        model = train_on_tallies(tallies.where(F.col("period_no") < period), shape)
         return model.score(rows.where(F.col("period_no") == period)).select(
             "seq", "period_no", F.lit(rows_before[period]), "label_is_fraud", "model_score"
         )
@@ -117,13 +126,13 @@ def rolling_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_retraining(read_transactions(spark, data_dir))
 
 
-def _score_fold(rows: DataFrame, fold: int, shapes: list[ForestShape]) -> DataFrame:
-    """Train the largest shape on the other folds. The smaller ones are contained in it."""
-    in_fold = F.pmod(F.xxhash64("user_id"), F.lit(FOLDS)) == fold
-    largest = train_forest(rows.where(~in_fold), shapes[-1])
-    scored = largest.encoders.with_features(rows.where(in_fold))
+def _score_with_each_shape(
+    rows: DataFrame, largest: ForestModel, shapes: list[ForestShape]
+) -> DataFrame:
+    """One row per row and shape. The forests of smaller shapes are contained in the largest."""
+    scored = largest.encoders.with_features(rows)
     names = [f"score_{number}" for number in range(len(shapes))]
     for name, shape in zip(names, shapes):
         scored = cut_back(largest, shape).with_score(scored, F.col("features"), name)
     by_shape = F.posexplode(F.array(*map(or_zero, names))).alias("shape_no", "score")
-    return scored.select("label_is_fraud", F.lit(fold).alias("fold"), by_shape)
+    return scored.select("label_is_fraud", "fold", by_shape)

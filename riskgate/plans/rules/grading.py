@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgate.functions.numbers import count_true, holds
+from riskgate.functions.times import utc_day
 from riskgate.operators.verdicts import STREAM_POLICY, StreamPolicy, outcome, sender_score
-from riskgate.sources.tables import read_transactions
+from riskgate.scoring.forest import ForestModel, Scorer
+from riskgate.sources import messages
+from riskgate.sources.tables import read_table, read_transactions
 
 
 def detectors(policy: StreamPolicy) -> dict[str, Column]:
@@ -59,6 +62,30 @@ def confuse_types(transactions: DataFrame, policy: StreamPolicy = STREAM_POLICY)
     return pairs.withColumn("share", F.col("transactions") / of_label)
 
 
+def grade_stream_path(
+    topic: DataFrame, scorer: Scorer, policy: StreamPolicy = STREAM_POLICY
+) -> DataFrame:
+    """Per arrival day, the stream path's verdicts against the labels in the messages themselves.
+
+    Screening never reads those labels, so they are a fair test of it.
+    """
+    accepted = messages.accepted(messages.decode(topic, {"is_fraud": "boolean"}))
+    judged = scorer.score(accepted.dropna(subset="is_fraud")).withColumns(
+        {"by_rule": policy.rules.any_match(), "by_model": F.col("model_score") > policy.threshold}
+    )
+    fraud, alerted = F.col("is_fraud"), F.col("by_rule") | F.col("by_model")
+    caught = F.count_if(alerted & fraud)
+    return judged.groupBy(utc_day("broker_time").alias("arrival_day")).agg(
+        F.count("*").alias("labelled"),
+        F.count_if(fraud).alias("frauds"),
+        F.count_if(alerted).alias("alerts"),
+        caught.alias("caught"),
+        F.count_if(alerted & fraud & ~F.col("by_rule")).alias("caught_by_model_alone"),
+        F.try_divide(caught, F.count_if(alerted)).alias("precision"),
+        F.try_divide(caught, F.count_if(fraud)).alias("recall"),
+    )
+
+
 def rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every detector's grades on the labelled history."""
     return grade_detectors(read_transactions(spark, data_dir))
@@ -67,3 +94,9 @@ def rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_type_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled against raised alert types over the history."""
     return confuse_types(read_transactions(spark, data_dir))
+
+
+def topic_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily precision and recall of rules and stored forest on the stored topic."""
+    topic = read_table(spark, data_dir, "topic_messages")
+    return grade_stream_path(topic, ForestModel.load(spark, data_dir))

@@ -7,11 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.functions.literals import constant
+from riskgate.functions.money import cents
 from riskgate.functions.numbers import band, count_true, holds, or_zero, without_nan
+from riskgate.operators.selection import first_per_group
 from riskgate.operators.verdicts import STREAM_POLICY, StreamPolicy, sender_score
 from riskgate.plans.rules.grading import detectors
 from riskgate.sources.tables import literal_rows, read_transactions
 
+# What it costs to look into one alert, in the units of the amounts.
+REVIEW_COST = 25
+
 LIMIT_PERCENTAGES = range(50, 151, 10)
 
 AMOUNT_BAND_EDGES = (900, 1_000, 2_000, 3_000, 5_000, 10_000)
@@ -21,12 +26,10 @@ MAX_PATTERN_TRAITS = 3
 
 def sweep_thresholds(transactions: DataFrame, policy: StreamPolicy = STREAM_POLICY) -> DataFrame:
     """Alerts and frauds caught at every whole percent of the score threshold, on labelled rows."""
-    score, fraud = sender_score(), F.col("label_is_fraud")
-    nearest = F.least(F.greatest(F.rint(score * 100), F.lit(0)), F.lit(100))
-    thresholds_passed = nearest.cast("int") + holds(score > nearest / 100).cast("int")
+    fraud = F.col("label_is_fraud")
     tallies = (
         transactions.dropna(subset="label_is_fraud")
-        .groupBy(thresholds_passed.alias("passed"), policy.rules.any_match().alias("ruled"), fraud)
+        .groupBy(_thresholds_passed(), policy.rules.any_match().alias("ruled"), fraud)
         .count()
     )
     settings = F.explode(F.sequence(F.lit(0), F.lit(100)))
@@ -43,6 +46,31 @@ def sweep_thresholds(transactions: DataFrame, policy: StreamPolicy = STREAM_POLI
     )
 
 
+def cheapest_thresholds(
+    transactions: DataFrame, review_cost: float = REVIEW_COST, policy: StreamPolicy = STREAM_POLICY
+) -> DataFrame:
+    """Per type and currency, the score threshold at which reviews plus missed fraud cost least.
+
+    Costs add up in whole cents, so equal ones tie exactly; the highest such threshold wins.
+    """
+    segment = ["transaction_type", "currency"]
+    loss = F.when(F.col("label_is_fraud") & (F.col("amount") > 0), cents("amount"))
+    tallies = (
+        transactions.dropna(subset=["label_is_fraud", *segment])
+        .groupBy(*segment, _thresholds_passed(), policy.rules.any_match().alias("ruled"))
+        .agg(F.count("*").alias("count"), F.sum(loss).alias("loss"))
+        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
+    )
+    alerted = (F.col("passed") > F.col("threshold_pct")) | F.col("ruled")
+    missed = or_zero(F.sum(F.when(~alerted, F.col("loss"))))
+    costs = tallies.groupBy(*segment, "threshold_pct").agg(
+        _rows(alerted).alias("alerts"),
+        (missed / 100).alias("missed_amount"),
+        ((missed + _rows(alerted) * round(100 * review_cost)) / 100).alias("total_cost"),
+    )
+    return first_per_group(costs, segment, ["total_cost", F.desc("threshold_pct")])
+
+
 def backtest_limits(transactions: DataFrame, policy: StreamPolicy = STREAM_POLICY) -> DataFrame:
     """Alerts and frauds caught with one amount limit at a time at 50% to 150% of its value.
 
@@ -119,6 +147,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_thresholds(read_transactions(spark, data_dir))
 
 
+def cost_optimal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest score threshold for each type and currency of the labelled history."""
+    return cheapest_thresholds(read_transactions(spark, data_dir))
+
+
 def rule_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history replayed with each amount limit lowered and raised."""
     return backtest_limits(read_transactions(spark, data_dir))
@@ -129,6 +162,13 @@ def candidate_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine_patterns(read_transactions(spark, data_dir))
 
 
+def _thresholds_passed() -> Column:
+    """How many of the thresholds 0%, 1%, ... 100% the sender's score is above."""
+    score = sender_score()
+    nearest = F.least(F.greatest(F.rint(score * 100), F.lit(0)), F.lit(100))
+    return (nearest.cast("int") + holds(score > nearest / 100).cast("int")).alias("passed")
+
+
 def _never_empty(tallies: DataFrame) -> DataFrame:
     """Add a tally of no rows, so that every setting is reported even without transactions."""
     no_rows = literal_rows(tallies.sparkSession, F.lit(0).alias("count"))

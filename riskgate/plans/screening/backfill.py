@@ -41,7 +41,7 @@ def backfill(
     days = None
     if day_range:
         first, last = day_range
-        days = {first + timedelta(days=offset) for offset in range((last - first).days + 1)}
+        days = {str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)}
         arrived, end = F.col("broker_time"), last + timedelta(days=1)
         topic = topic.where((arrived >= day_start(first)) & (arrived < day_start(end)))
     with store.commit("backfill") as commit:

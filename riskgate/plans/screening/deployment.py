@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.operators.verdicts import SCORE_THRESHOLD
+from riskgate.plans.monitoring.dashboard import refresh
 from riskgate.plans.profiles.loading import load_profiles
 from riskgate.plans.screening.direct import screen_table
 from riskgate.session import scratch_folder
 from riskgate.sources.screening_tables import FEEDS_BY_TIME
-from riskgate.sources.serving import ServingStore, publish_screening
+from riskgate.sources.serving import FolderServingStore, ServingStore, publish_screening
 from riskgate.sources.store import Snapshot, TableStore
 from riskgate.sources.tables import literal_rows, read_table, table_path
 from riskgate.streaming.screening import screen_topic
@@ -41,7 +42,7 @@ def run_deployment(
     if serving:
         publish_screening(store.latest(), FEEDS_BY_TIME, serving)
     if topic:
-        screen_topic(spark, topic, model_dir, threshold, serving, FEEDS_BY_TIME).catch_up(store)
+        screen_topic(spark, topic, output_dir, model_dir, threshold, serving, FEEDS_BY_TIME)
     return store.latest()
 
 
@@ -67,3 +68,14 @@ def combined_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "deployment")
     topic = table_path(data_dir, "topic_messages")
     return totals_by_path(run_deployment(spark, data_dir, output, model_dir=data_dir, topic=topic))
+
+
+def served_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the topic, refresh the dashboard from what was served, and return its key figures."""
+    work = scratch_folder(spark, "served-dashboard")
+    serving = FolderServingStore(spark, f"{work}/serving")
+    topic = table_path(data_dir, "topic_messages")
+    screen_topic(spark, topic, f"{work}/screening", model_dir=data_dir, serving=serving)
+    names = read_table(spark, data_dir, "fraud_types")
+    page = refresh(*serving.dashboard_inputs(spark), names, TableStore(spark, f"{work}/dashboard"))
+    return page.read("headline").drop("last_update", "started_at", "cards")

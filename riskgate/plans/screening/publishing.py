@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.operators.verdicts import rounded_score
@@ -21,10 +21,11 @@ def publish_transactions(transactions: DataFrame, destination: str, model_dir: s
     The destination is a broker topic or a folder. Without a model, warn and score every row 0.
     """
     scorer = load_or_rules_only(transactions.sparkSession, model_dir)
-    topic = open_topic(destination)
+    topic, published = open_topic(destination), 0
     for part in topic.arrange(transactions):
-        topic.write(to_messages(part, scorer))
-    published = transactions.count()
+        sent = Observation()
+        topic.write(to_messages(part, scorer).observe(sent, F.count("*").alias("messages")))
+        published += sent.get["messages"]
     logger.info("Published %d messages to %s.", published, destination)
     return published
 

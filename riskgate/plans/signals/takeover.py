@@ -1,12 +1,12 @@
-"""Signs that someone else is using an account: impossible journeys and new devices."""
+"""Signs that someone else is using an account: impossible journeys, new devices, revivals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgate.functions.geo import great_circle_km, has_position
 from riskgate.functions.identifiers import usable_device
-from riskgate.functions.numbers import all_present, holds
-from riskgate.functions.times import SECOND, micros_between
+from riskgate.functions.numbers import all_present, finite, holds, or_zero
+from riskgate.functions.times import DAY, SECOND, micros_between, utc_day
 from riskgate.operators.running import last_before, rows_before, running
 from riskgate.operators.selection import first_per_group
 from riskgate.session import materialize
@@ -15,6 +15,8 @@ from riskgate.sources.tables import read_transactions
 MIN_JOURNEY_KM = 100
 MAX_SPEED_KMH = 900
 
+DORMANT_DAYS = 14
+
 EVENT_ORDER = ["event_time", "seq"]
 
 
@@ -57,6 +59,35 @@ def new_devices(transactions: DataFrame) -> DataFrame:
     )
 
 
+def revivals(transactions: DataFrame, dormant_days: int = DORMANT_DAYS) -> DataFrame:
+    """The days on which an account was used again after a long silence, with what was spent.
+
+    ``earlier_peak`` is the most that the user had spent on any day before. The window sees one row
+    per user and day, however busy the user is.
+    """
+    days = (
+        transactions.dropna(subset=["user_id", "event_time"])
+        .groupBy("user_id", utc_day("event_time"))
+        .agg(
+            F.min("event_time").alias("woke_at"),
+            F.max("event_time").alias("last_at"),
+            F.count("*").alias("transactions"),
+            or_zero(F.sum(finite("amount"))).alias("total_amount"),
+        )
+    )
+    before = Window.partitionBy("user_id").orderBy("woke_at")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    compared = days.select(
+        "user_id",
+        F.max("last_at").over(before).alias("silent_since"),
+        "woke_at",
+        "transactions",
+        "total_amount",
+        F.max("total_amount").over(before).alias("earlier_peak"),
+    )
+    return compared.where(micros_between("silent_since", "woke_at") >= dormant_days * DAY)
+
+
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """All impossible journeys in the history."""
     return impossible_journeys(read_transactions(spark, data_dir))
@@ -65,3 +96,8 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_device_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """All first uses of a new device in the history."""
     return new_devices(read_transactions(spark, data_dir))
+
+
+def dormant_account_wakeups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All uses of an account in the history after two weeks or more without any."""
+    return revivals(read_transactions(spark, data_dir))

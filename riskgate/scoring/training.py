@@ -1,5 +1,12 @@
-"""Training forests with MLlib, and converting them to the layout that screening loads."""
+"""Training forests with MLlib, and converting them to the layout that screening loads.
 
+A tree learner reads its examples once per level, and only ever asks in which bin a number lies. So
+the history is scanned once and tallied on a fixed grid, and the forest learns from the weighted
+tallies. Their number levels off however long the history grows, and every row still counts.
+"""
+
+import math
+import sys
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -8,13 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.functions.numbers import all_present, finite
-from riskgate.operators.skew import across_all_cores
 from riskgate.scoring.descent import NODE_LISTS
-from riskgate.scoring.encoders import CODE_COLUMNS, NUMBER_FEATURES, Encoders
+from riskgate.scoring.encoders import CODE_COLUMNS, FEATURES, NUMBER_FEATURES, Encoders
 from riskgate.scoring.forest import ForestModel
 from riskgate.session import materialize, scratch_folder
 from riskgate.sources.tables import literal_rows
 
+# The grid: amounts in steps of a tenth, and positions in steps of two degrees.
+AMOUNT_STEP = 1.1
+POSITION_STEP = 2.0
+
+# Every task sends statistics for all open nodes, which is not worth it for fewer tallies.
+MIN_TALLIES_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class ForestShape:
@@ -45,30 +58,44 @@ def training_rows(transactions: DataFrame) -> DataFrame:
     return transactions.where(usable)
 
 
+def tally(transactions: DataFrame, *keys: str) -> DataFrame:
+    """The usable ``rows`` and their ``frauds`` by key, texts and the centre of their grid cell."""
+    magnitude = _cell_centre(F.log1p(F.abs("amount")), math.log(AMOUNT_STEP))
+    centres = {
+        "amount": F.signum("amount") * F.least(F.expm1(magnitude), F.lit(sys.float_info.max)),
+        "latitude": _cell_centre(F.col("latitude"), POSITION_STEP),
+        "longitude": _cell_centre(F.col("longitude"), POSITION_STEP),
+    }
+    cells = training_rows(transactions).withColumns(centres).groupBy(*keys, *FEATURES)
+    frauds = F.count_if("label_is_fraud").alias("frauds")
+    return materialize(cells.agg(F.count("*").alias("rows"), frauds))
+
+
 def train_forest(transactions: DataFrame, shape: ForestShape = DEFAULT_SHAPE) -> ForestModel:
     """Fit encoders and a forest on the usable rows. Without any, the model scores nothing."""
-    spark = transactions.sparkSession
-    rows = training_rows(transactions)
-    encoders = Encoders.fit(rows)
-    if rows.isEmpty():
-        lone_leaf = literal_rows(spark, *map(F.lit, (0, [-1], [-1], [-1], [0.0], [0.0])))
-        return ForestModel(lone_leaf.toDF("tree_id", *NODE_LISTS), encoders)
-    fitted = fit_fraud_share(encoders.with_features(rows), shape)
-    return ForestModel(materialize(_stored_layout(spark, fitted)), encoders)
+    return train_on_tallies(tally(transactions), shape)
 
 
-def fit_fraud_share(rows: DataFrame, shape: ForestShape) -> RandomForestRegressionModel:
-    """Fit a forest from a ``features`` array to the probability of ``label_is_fraud``.
+def train_on_tallies(tallies: DataFrame, shape: ForestShape = DEFAULT_SHAPE) -> ForestModel:
+    """Fit encoders and a forest on any selection of the result of ``tally``.
 
-    On a 0/1 label a regression forest makes the same splits as Gini does, and its leaves hold the
-    share of fraud. MLlib's classifier would merge sibling leaves that agree on the likelier class,
-    and so lose most of the ranking of an event as rare as fraud.
+    A regression forest on the share of fraud makes the same splits as Gini does. MLlib's classifier
+    would merge sibling leaves that agree on the likelier class, and so lose most of the ranking of
+    a rare event. Trees differ in the features tried at each node; they draw no bootstrap sample,
+    because leaving out a tally would leave out all of its rows at once.
     """
-    examples = across_all_cores(rows.select("features", "label_is_fraud")).select(
-        array_to_vector("features").alias("features"),
-        F.col("label_is_fraud").cast("double").alias("label"),
-    )
-    return RandomForestRegressor(**shape.params()).fit(examples)
+    spark, encoders, count = tallies.sparkSession, Encoders.fit(tallies), tallies.count()
+    if not count:
+        lone_leaf = literal_rows(spark, *map(F.lit, (0, [-1], [-1], [-1], [0.0], [0.0])))
+        return ForestModel(lone_leaf.toDF("tree_id", *NODE_LISTS), encoders)
+
+    tasks = min(math.ceil(count / MIN_TALLIES_PER_TASK), spark.sparkContext.defaultParallelism)
+    cells = tallies.repartition(tasks, *FEATURES).groupBy(*FEATURES)
+    rows = F.sum("rows")
+    shares = cells.agg(rows.alias("rows"), (F.sum("frauds") / rows).alias("label"))
+    examples = encoders.with_features(shares).withColumn("features", array_to_vector("features"))
+    learner = RandomForestRegressor(**shape.params(), weightCol="rows", bootstrap=False)
+    return ForestModel(materialize(_stored_layout(spark, learner.fit(examples))), encoders)
 
 
 def cut_back(model: ForestModel, shape: ForestShape) -> ForestModel:
@@ -97,6 +124,10 @@ def cut_back(model: ForestModel, shape: ForestShape) -> ForestModel:
     return ForestModel(trees.drop("last_level"), model.encoders)
 
 
+def _cell_centre(value: Column, step: float) -> Column:
+    return F.rint(value / step) * step
+
+
 def _stored_layout(spark: SparkSession, fitted: RandomForestRegressionModel) -> DataFrame:
     """Regroup the node table of a saved MLlib forest into one row per tree."""
     folder = scratch_folder(spark, "mllib-forest")

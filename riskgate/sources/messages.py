@@ -10,6 +10,7 @@ from riskgate.functions.numbers import any_of, finite, or_zero, without_nan
 from riskgate.schemas import TRANSACTION_FIELDS
 
 ACCEPTED = "ok"
+FAULTS = ("empty", "malformed", "bad_field", "no_id")
 
 NUMBER_FIELDS = ("amount", "latitude", "longitude")
 

@@ -11,7 +11,6 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,9 @@ from riskgate.sources.tables import empty_frame
 # An upserted table is rewritten whole once it has this many folders of changes.
 MAX_CHANGE_FOLDERS = 16
 
+# Days as YYYY-MM-DD; None stands for the rows without one.
+Days = Collection[str | None]
+
 _VERSION = "_version"
 _NO_DAY = "none"
 
@@ -58,7 +60,7 @@ class Snapshot:
         self,
         table: str,
         or_empty: StructType | str | None = None,
-        days: Collection[date | None] | None = None,
+        days: Days | None = None,
     ) -> DataFrame:
         """Read a table, or only some days of one that is laid out by day.
 
@@ -102,9 +104,7 @@ class Commit(Snapshot):
         if len(self.folders(table)) > MAX_CHANGE_FOLDERS:
             self._add(table, self.read(table), [], keys)
 
-    def replace_days(
-        self, table: str, rows: DataFrame, day: str, days: Collection[date | None] | None
-    ) -> None:
+    def replace_days(self, table: str, rows: DataFrame, day: str, days: Days | None) -> None:
         """Replace ``days``, or all, of a table laid out by the column ``day``; rows lie in them."""
         layout = f"{day}_folder"
         laid_out = rows.withColumn(layout, F.coalesce(F.col(day).cast("string"), F.lit(_NO_DAY)))
@@ -184,8 +184,8 @@ def _commit_file(version: int) -> str:
     return f"{version:012d}.json"
 
 
-def _is_of_days(folder: str, days: Collection[date | None] | None) -> bool:
+def _is_of_days(folder: str, days: Days | None) -> bool:
     if days is None:
         return True
     text = folder.rpartition("=")[2]
-    return (None if text == _NO_DAY else date.fromisoformat(text)) in days
+    return (None if text == _NO_DAY else text) in days

@@ -77,4 +77,6 @@ def stream_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = screen_messages(stream, ForestModel.load(spark, data_dir))
     output = scratch_folder(spark, "recovery-drill")
     run_until_crash(job, TableStore(spark, output), batch_no=1, before_table="alerts")
-    return account_for_messages(job.catch_up(TableStore(spark, output)))
+    job.run(output)
+    # The audit follows one more restart, which has no new messages and so must add nothing.
+    return account_for_messages(job.run(output))

@@ -65,6 +65,14 @@ class StreamJob:
             self._apply(store, empty_frame(store.spark, self.stream.schema), -1)
         return store.latest()
 
+    def run(self, output_dir: str, every: str | None = None) -> Snapshot:
+        """Catch up into the store in a folder, or with ``every`` keep running until stopped."""
+        store = TableStore(self.stream.sparkSession, output_dir)
+        if not every:
+            return self.catch_up(store)
+        self.start(store, every).awaitTermination()
+        return store.latest()
+
     def _apply(self, store: TableStore, batch: DataFrame, number: int) -> None:
         if store.latest().has_applied(self.name, number):
             # Stateful operators save their state only when the batch is consumed.
@@ -105,4 +113,4 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 def run_in_scratch(spark: SparkSession, job: StreamJob) -> Snapshot:
     """Run a job from the start of its stream into a new store in the shared folder."""
-    return job.catch_up(TableStore(spark, scratch_folder(spark, job.name)))
+    return job.run(scratch_folder(spark, job.name))

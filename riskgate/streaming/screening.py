@@ -28,27 +28,34 @@ from riskgate.sources.screening_tables import (
 from riskgate.sources.serving import FolderServingStore, ServingStore, publish_screening
 from riskgate.sources.store import Commit, Snapshot
 from riskgate.sources.tables import table_path
-from riskgate.sources.topics import KafkaTopic, open_topic
+from riskgate.sources.topics import KafkaTopic, Topic, open_topic
 from riskgate.streaming.runner import StreamJob, cached, run_in_scratch
 
 
 def screen_topic(
     spark: SparkSession,
     topic: str,
+    output_dir: str,
     model_dir: str,
     threshold: float = SCORE_THRESHOLD,
     serving: ServingStore | None = None,
     feeds: Feeds | None = None,
-) -> StreamJob:
-    """The screening job for a broker topic or folder and a stored model.
+    every: str | None = None,
+) -> Snapshot:
+    """Screen a broker topic or folder into a store, from where the last run there stopped.
 
-    Unlike the direct path, it refuses to start without the model: ``ModelUnavailable`` is raised
+    Unlike the direct path, this refuses to start without the model: ``ModelUnavailable`` is raised
     before anything is read or written.
     """
-    model = ForestModel.load(spark, model_dir)
-    source = open_topic(topic)
-    feeds = feeds or (FEEDS_BY_TIME if isinstance(source, KafkaTopic) else FEEDS_BY_NUMBER)
-    return screen_messages(source.stream(spark), model, StreamPolicy(threshold), feeds, serving)
+    model, source = ForestModel.load(spark, model_dir), open_topic(topic)
+    feeds = feeds or feeds_of(source)
+    job = screen_messages(source.stream(spark), model, StreamPolicy(threshold), feeds, serving)
+    return job.run(output_dir, every)
+
+
+def feeds_of(source: Topic) -> Feeds:
+    """Feeds in the topic's order of arrival."""
+    return FEEDS_BY_TIME if isinstance(source, KafkaTopic) else FEEDS_BY_NUMBER
 
 
 def screen_messages(
@@ -101,9 +108,9 @@ def alert_on_scored(transactions: DataFrame, policy: StreamPolicy = STREAM_POLIC
 
 def stream_screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the topic with the stored forest, and return the scored transactions."""
-    job = screen_topic(spark, table_path(data_dir, "topic_messages"), model_dir=data_dir)
-    screened = run_in_scratch(spark, job).read("screened")
-    return screened.select(
+    topic = table_path(data_dir, "topic_messages")
+    written = screen_topic(spark, topic, scratch_folder(spark, "screening"), model_dir=data_dir)
+    return written.read("screened").select(
         F.col("arrival_no").alias("msg_offset"),
         "transaction_id",
         "user_id",
@@ -122,8 +129,8 @@ def stream_screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the topic into a serving folder, and return the entries of its two capped lists."""
     serving = FolderServingStore(spark, scratch_folder(spark, "serving"))
-    topic = table_path(data_dir, "topic_messages")
-    run_in_scratch(spark, screen_topic(spark, topic, model_dir=data_dir, serving=serving))
+    topic, output = table_path(data_dir, "topic_messages"), scratch_folder(spark, "screening")
+    screen_topic(spark, topic, output, model_dir=data_dir, serving=serving)
     return serving.entries().withColumnRenamed("arrival_no", "msg_offset")
 
 

@@ -5,7 +5,7 @@ import pytest
 from riskgate.catalog import all_queries
 from riskgate.cli import main
 from riskgate.sources.store import TableStore
-from tests.compare import rows_of
+from tests.compare import column, rows_of
 from tests.rows import at, transaction, write_tables
 
 
@@ -53,6 +53,14 @@ def test_a_job_writes_a_table_to_show(riskgate, awkward_dir, tmp_path, capsys, l
     assert "hot" in capsys.readouterr().out
 
 
+def test_a_promoted_model_screens_a_topic(spark, riskgate, awkward_dir, tmp_path):
+    registry, topic = f"--registry {tmp_path}/models", f"{awkward_dir}/topic_messages.parquet"
+    riskgate(f"promote --model {awkward_dir} {registry}")
+    riskgate(f"screen-swappable --topic {topic} {registry} --output {tmp_path}/output")
+    screened = TableStore(spark, f"{tmp_path}/output").read("screened")
+    assert set(column(screened, "model_version")) == {1}
+
+
 def test_queries_can_be_listed_and_run(spark, riskgate, awkward_dir, tmp_path, capsys):
     riskgate("list-queries")
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

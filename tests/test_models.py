@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from riskgate.plans.models.anomalies import rank_anomalies, unlabelled_anomaly_scores
+from riskgate.plans.models.calibration import calibrate
 from riskgate.plans.models.challengers import challenge, fraud_type_classifier
 from riskgate.plans.models.evaluation import permutation_importance
 from riskgate.plans.models.retraining import (
@@ -62,13 +63,21 @@ def test_a_trained_forest_ranks_the_held_out_weeks(spark, sample_dir, history, t
 
 
 def test_held_out_rows_teach_neither_forest_nor_encoders(spark, tmp_path):
-    past = [transaction(seq, amount=seq, label_is_fraud=seq >= 50) for seq in range(100)]
+    past = [
+        transaction(seq, amount=seq, latitude=seq, longitude=seq, label_is_fraud=seq >= 50)
+        for seq in range(100)
+    ]
     later = {"received_at": at(days=20), "label_is_fraud": True}
-    contrary = [transaction(seq, amount=1, **later) for seq in range(100, 400)]
+    contrary = [past[1] | later | {"seq": seq} for seq in range(100, 400)]
     rows = frame(spark, [*past, *contrary, transaction(400, currency="CHF", **later)])
-    scored = by_key(train_and_validate(rows, str(tmp_path), ForestShape(num_trees=5, max_depth=2)))
+    shape = ForestShape(num_trees=5, max_depth=2)
+
+    scored = by_key(train_and_validate(rows, str(tmp_path), shape))
     assert scored[100]["fraud_score"] < 0.5
     assert not scored[400]["scorable"]
+    saved, blind = ForestModel.load(spark, str(tmp_path)), train_forest(frame(spark, past), shape)
+    assert by_key(saved.trees, "tree_id") == by_key(blind.trees, "tree_id")
+    assert by_key(blind.score(rows))[100]["model_score"] == scored[100]["fraud_score"]
 
 
 def test_tuning_saves_the_shape_that_validates_best(spark, sample_dir, history, tmp_path):
@@ -136,6 +145,22 @@ def test_shuffling_a_feature_costs_what_all_swaps_cost_on_average(spark, model):
     assert by_key(permutation_importance(transactions.repartition(3), model), "feature") == found
 
 
+def test_calibration_gives_earlier_fraud_shares_and_pools_those_out_of_order(spark, model):
+    # In rising order of score, with 1, 8 and 4 frauds in ten rows each.
+    kinds = [{"amount": 10}, {"amount": 600}, {"amount": 600, "transaction_type": "TRANSFER"}]
+    past = [
+        transaction(10 * number + row, label_is_fraud=row < frauds, **kinds[number])
+        for number, frauds in enumerate([1, 8, 4])
+        for row in range(10)
+    ]
+    recent = [
+        transaction(seq, received_at=at(days=20), **kind)
+        for seq, kind in enumerate([*kinds, {"amount": math.nan}], start=100)
+    ]
+    found = table_of(calibrate(frame(spark, past + recent), model)).fraud_probability
+    assert list(found) == pytest.approx([0.1, 0.6, 0.6, math.nan], nan_ok=True)
+
+
 def test_segments_are_compact_clusters_of_the_users_traits(spark, sample_dir, history):
     users = table_of(user_segments(spark, sample_dir), "user_id")
     amounts = history.query("0 < amount < inf").groupby("user_id").amount

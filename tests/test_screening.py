@@ -57,7 +57,8 @@ def test_a_crash_between_writes_is_invisible_and_a_restart_completes(spark, tmp_
 
 def test_the_stream_refuses_to_start_without_a_model(spark, tmp_path):
     with pytest.raises(ModelUnavailable):
-        screen_topic(spark, str(tmp_path), model_dir=str(tmp_path))
+        screen_topic(spark, str(tmp_path), f"{tmp_path}/output", model_dir=str(tmp_path))
+    assert not any(tmp_path.iterdir())
 
 
 def test_a_running_stream_takes_up_a_promoted_model(spark, tmp_path, store, model):
