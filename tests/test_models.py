@@ -19,7 +19,7 @@ from riskgate.plans.models.retraining import (
 from riskgate.plans.profiles.segments import TRAITS, user_segments
 from riskgate.scoring.encoders import CODE_COLUMNS, NUMBER_FEATURES
 from riskgate.scoring.forest import ForestModel
-from riskgate.scoring.training import ForestShape
+from riskgate.scoring.training import ForestShape, train_forest
 from riskgate.sources.tables import read_table, read_transactions
 from riskgate.sqltext import sql_text
 from tests.compare import by_key, roc_auc, rows_of, sql_rows
