@@ -3,6 +3,7 @@
 A small sample decides only how rows are partitioned. Any outcome gives the same results.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskgate.functions.literals import constant
 from riskgate.session import MIN_SLICE_ROWS, shuffle_partitions, size_setting
 
 # A slice is the most that one key may put in one task: a fraction of a shuffle partition.
@@ -39,22 +41,24 @@ def partitioning_sample(frame: DataFrame) -> list[tuple]:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a frame that fill more than a slice, and how many ways to split them."""
+    """The keys of a frame that fill more than a slice.
+
+    ``slices`` maps the hash of each, hottest first, to the number of slices that it fills.
+    """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    ways: int
+    slices: dict[int, int]
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Find the hot values of ``keys``. Null counts as a value."""
         sampled = Counter(value for (value,) in partitioning_sample(frame.select(key_hash(keys))))
-        hashes = tuple(value for value, rows in sampled.items() if rows > SAMPLES_PER_SLICE)
-        return cls(tuple(keys), hashes, max(sampled.values(), default=0) // SAMPLES_PER_SLICE + 1)
+        filled = {key: math.ceil(rows / SAMPLES_PER_SLICE) for key, rows in sampled.most_common()}
+        return cls(tuple(keys), {key: slices for key, slices in filled.items() if slices > 1})
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return key_hash(self.keys).isin(*self.hashes) if self.hashes else F.lit(False)
+        return key_hash(self.keys).isin(*self.slices) if self.slices else F.lit(False)
 
     def join(
         self, facts: DataFrame, table: DataFrame, spread_by: str, how: str = "inner"
@@ -63,9 +67,11 @@ class HotKeys:
 
         Only the table's rows for hot keys are copied, once per salt.
         """
-        if not self.hashes:
+        if not self.slices:
             return facts.join(table, list(self.keys), how)
-        ways = F.when(self.is_hot(), self.ways).otherwise(1)
+        place = F.array_position(constant(list(self.slices), "array<long>"), key_hash(self.keys))
+        filled = F.get(constant(list(self.slices.values()), "array<int>"), place.cast("int") - 1)
+        ways = F.coalesce(F.when(self.is_hot(), filled), F.lit(1))
         salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
@@ -85,9 +91,3 @@ def lookup(
     """
     hot = HotKeys.of(facts if shaped_like is None else shaped_like, keys)
     return hot.join(facts, table, spread_by, how)
-
-
-def across_all_cores(scanned: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores before heavy work; leave a large one alone."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned

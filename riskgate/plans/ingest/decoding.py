@@ -7,7 +7,7 @@ from riskgate.session import scratch_folder
 from riskgate.sources import messages
 from riskgate.sources.feeds import parse_live_records
 from riskgate.sources.store import Snapshot, TableStore
-from riskgate.sources.tables import read_table
+from riskgate.sources.tables import read_messages, read_table
 
 
 def decode_topic(topic: DataFrame, store: TableStore) -> Snapshot:
@@ -19,12 +19,20 @@ def decode_topic(topic: DataFrame, store: TableStore) -> Snapshot:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic message as a transaction, with a status that says what is wrong with it."""
+    """Every topic message as a transaction, with a status that says what is wrong with it.
+
+    One row per message, so that nothing disappears unnoticed; bad ones are also quarantined with
+    their raw bytes.
+    """
     store = TableStore(spark, scratch_folder(spark, "decoding"))
-    written = decode_topic(read_table(spark, data_dir, "topic_messages"), store)
+    written = decode_topic(read_messages(spark, data_dir), store)
     return written.read("decoded").select("msg_offset", "status", *TRANSACTION_FIELDS)
 
 
 def merged_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored live records of both paths, with the union of their columns."""
+    """The stored live records of both paths, with the union of their columns.
+
+    One row per item that is a JSON object, so that the feed can be analysed as a table whichever
+    path wrote it.
+    """
     return parse_live_records(read_table(spark, data_dir, "live_feed"))

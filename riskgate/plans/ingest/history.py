@@ -31,7 +31,11 @@ def merge_load(load: DataFrame, store: TableStore, name: str | None = None) -> N
 
 
 def transaction_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all deliveries into an empty history in three successive loads."""
+    """Merge all deliveries into an empty history in three successive loads.
+
+    One row per transaction id, as last delivered, so that repeats and corrections are not counted
+    as new payments.
+    """
     store = TableStore(spark, scratch_folder(spark, "history"))
     for number, load in enumerate(successive_loads(read_transactions(spark, data_dir), "seq", 3)):
         merge_load(load, store, name=f"load-{number}")

@@ -83,14 +83,21 @@ def delay_percentiles(transactions: DataFrame) -> DataFrame:
 
 
 def transaction_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and suspect values in each field of the whole history."""
+    """Missing and suspect values in each field of the whole history.
+
+    One row per field. A drop in ``good_share`` warns of a sender's fault before it distorts rules
+    and scores.
+    """
     encoders = Encoders.load(spark, data_dir)
     profiles = read_table(spark, data_dir, "stored_profiles")
     return field_quality(read_transactions(spark, data_dir), encoders, profiles)
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily latency and arrival-lag percentiles over the whole history."""
+    """Daily latency and arrival-lag percentiles over the whole history.
+
+    One row per arrival day and measure, to hold senders to their delivery times.
+    """
     return delay_percentiles(read_transactions(spark, data_dir))
 
 

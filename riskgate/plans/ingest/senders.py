@@ -10,7 +10,7 @@ from riskgate.operators.verdicts import STREAM_POLICY, Policy, sender_score
 from riskgate.schemas import TRANSACTION_FIELDS
 from riskgate.session import materialize
 from riskgate.sources import messages
-from riskgate.sources.tables import read_table, read_transactions
+from riskgate.sources.tables import read_messages, read_transactions
 
 CONTENT_FIELDS = [name for name in TRANSACTION_FIELDS if name != "transaction_id"]
 
@@ -58,12 +58,18 @@ def contradictions(transactions: DataFrame, policy: Policy = STREAM_POLICY) -> D
 
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's accepted, broken and wrongly keyed messages in the stored topic."""
-    return daily_message_faults(read_table(spark, data_dir, "topic_messages"))
+    """Each day's accepted, broken and wrongly keyed messages in the stored topic.
+
+    One row per arrival day, to notice when a sender starts to fail.
+    """
+    return daily_message_faults(read_messages(spark, data_dir))
 
 
 def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions of the history that were delivered again with other content."""
+    """The transactions of the history that were delivered again with other content.
+
+    One row per transaction id. A changed verdict means that it matters which delivery is believed.
+    """
     return contradictions(read_transactions(spark, data_dir))
 
 

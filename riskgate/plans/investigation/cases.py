@@ -57,12 +57,19 @@ def rank_alerted_users(
 
 
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cases in the whole stored alert feed."""
+    """The cases in the whole stored alert feed.
+
+    One row per burst of a user's alerts, so that one investigator handles them together.
+    """
     fields = ("alert_id", "user_id", "amount", "fraud_type", "fraud_score", "event_time")
     return open_cases(read_alerts(spark, data_dir, *fields))
 
 
 def most_alerted_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most alerted users of each home country in the stored feed."""
+    """The ten most alerted users of each home country in the stored feed.
+
+    One row per country and rank, for the team that looks after that country. Users without a
+    profile fall under ``UNKNOWN``.
+    """
     alerts = read_alerts(spark, data_dir, "user_id", "amount", "fraud_type")
     return rank_alerted_users(alerts, read_table(spark, data_dir, "stored_profiles"))

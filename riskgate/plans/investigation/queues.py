@@ -58,10 +58,16 @@ def audit_sample(
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 most urgent alerts of every day of the history."""
+    """The 50 most urgent alerts of every day of the history.
+
+    One row per day and rank, for analysts who cannot look at every alert.
+    """
     return urgent_alerts(read_transactions(spark, data_dir))
 
 
 def cleared_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two percent of every day's cleared transactions, for auditors who look for missed fraud."""
+    """Two percent of every day's cleared transactions, for auditors who look for missed fraud.
+
+    One row per drawn transaction; ``cleared_rows`` lets findings be scaled up to the day.
+    """
     return audit_sample(read_transactions(spark, data_dir))

@@ -71,10 +71,17 @@ def suspect_outlets(
 
 
 def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much fraud each defrauded user of the history suffered before the first alert."""
+    """How much fraud each defrauded user of the history suffered before the first alert.
+
+    One row per such user. It measures screening by the loss that it lets through rather than by
+    rows.
+    """
     return losses_before_detection(read_transactions(spark, data_dir))
 
 
 def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where several users of the history shopped in the two weeks before their first fraud."""
+    """Where several users of the history shopped in the two weeks before their first fraud.
+
+    One row per week, country and category, as leads on where card details were stolen.
+    """
     return suspect_outlets(read_transactions(spark, data_dir))

@@ -62,7 +62,10 @@ def rank_anomalies(transactions: DataFrame, share_pct: int = ANOMALY_PERCENT) ->
 
 
 def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomaly scores for the whole history, with the top 5% marked."""
+    """Anomaly scores for the whole history, with the top 5% marked.
+
+    One row per delivery. It can surface kinds of fraud that no rule or label describes yet.
+    """
     return rank_anomalies(read_transactions(spark, data_dir))
 
 

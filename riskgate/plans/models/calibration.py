@@ -38,5 +38,9 @@ def calibrate(transactions: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored forest's scores for the history's last two weeks, as fraud probabilities."""
+    """The stored forest's scores for the history's last two weeks, as fraud probabilities.
+
+    One row per held-out delivery. Unlike a raw score, a probability can be multiplied by an amount
+    to give an expected loss.
+    """
     return calibrate(read_transactions(spark, data_dir), ForestModel.load(spark, data_dir))

@@ -14,14 +14,14 @@ from riskgate.functions.times import SECOND, micros_between, utc_hour
 from riskgate.operators.arrivals import mark_held_out
 from riskgate.operators.habits import amount_z, broken_habits, with_category_list
 from riskgate.operators.running import last_before, rows_before, running, sum_before
-from riskgate.operators.skew import across_all_cores, lookup
+from riskgate.operators.skew import lookup
 from riskgate.operators.verdicts import SCORE_THRESHOLD
 from riskgate.schemas import COUNTRIES
 from riskgate.scoring.encoders import ENCODED_FEATURES, Encoders
 from riskgate.scoring.forest import ForestModel, Scorer
 from riskgate.scoring.training import DEFAULT_SHAPE, ForestShape
 from riskgate.session import materialize, scratch_folder
-from riskgate.sources.tables import read_table, read_transactions, write_table
+from riskgate.sources.tables import across_all_cores, read_table, read_transactions, write_table
 
 # Stands for a missing value. It lies below every real one, so a tree can split it off.
 MISSING = -1e12
@@ -99,7 +99,10 @@ def suggest_types(
 
 
 def behaviour_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A behaviour model's scores beside the stored forest's, for the history's last two weeks."""
+    """A behaviour model's scores beside the stored forest's, for the history's last two weeks.
+
+    One row per held-out delivery, to judge whether knowing a user's habits is worth a new model.
+    """
     return challenge(
         read_transactions(spark, data_dir),
         read_table(spark, data_dir, "stored_profiles"),
@@ -109,7 +112,11 @@ def behaviour_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggested fraud types for the suspect transactions of the history's last two weeks."""
+    """Suggested fraud types for the suspect transactions of the history's last two weeks.
+
+    One row per labelled fraud or high score, so that untyped alerts can be routed to the right
+    team.
+    """
     return suggest_types(read_transactions(spark, data_dir))
 
 

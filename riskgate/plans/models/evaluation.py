@@ -85,8 +85,11 @@ def weekly_drift(transactions: DataFrame, baseline_days: int = BASELINE_DAYS) ->
     )
     first_by_week = dict(arrived.groupBy("week_start").min("micros").collect())
     in_baseline = F.col("micros") < min(first_by_week.values(), default=0) + baseline_days * DAY
+    tenths = finite("input_score") * 10
+    # A double too large for ``floor`` to return is a whole number already.
+    score_bucket = F.when(F.abs(tenths) < 2**53, F.floor(tenths)).otherwise(tenths)
     buckets = {
-        "input_score": F.floor(finite("input_score") * 10).cast("string"),
+        "input_score": score_bucket.cast("string"),
         "amount": band(finite("amount"), DRIFT_AMOUNT_EDGES).cast("string"),
     }
     tallies = (
@@ -157,21 +160,36 @@ def permutation_importance(transactions: DataFrame, model: ForestModel, seed: in
 
 
 def score_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the sender's score and the stored forest rank the labelled history."""
+    """How well the sender's score and the stored forest rank the labelled history.
+
+    One row per scorer. Neither measure depends on a threshold, so the two can be compared fairly.
+    """
     return compare_rankings(read_transactions(spark, data_dir), ForestModel.load(spark, data_dir))
 
 
 def score_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibration and lift of the sender's score over the labelled history."""
+    """Calibration and lift of the sender's score over the labelled history.
+
+    One row per decile, showing whether scores match observed fraud rates and how much fraud the top
+    ones hold.
+    """
     return decile_lift(read_transactions(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly drift of model inputs and scores from the history's first two weeks."""
+    """The weekly drift of model inputs and scores from the history's first two weeks.
+
+    One row per input and week. A rising ``psi`` says that the model is meeting traffic unlike what
+    it knows.
+    """
     return weekly_drift(read_transactions(spark, data_dir))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the stored forest relies on each of its six features."""
+    """How much the stored forest relies on each of its six features.
+
+    One row per feature, showing which inputs must be kept clean and which the model could do
+    without.
+    """
     model = ForestModel.load(spark, data_dir)
     return permutation_importance(read_transactions(spark, data_dir), model)

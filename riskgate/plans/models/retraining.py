@@ -112,17 +112,29 @@ def backtest_retraining(
 
 
 def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a forest, and return its scores for the history's last two weeks."""
+    """Train and save a forest, and return its scores for the history's last two weeks.
+
+    One row per held-out delivery, scored by the model as reloaded, which is what screening would
+    use.
+    """
     return train_and_validate(read_transactions(spark, data_dir), scratch_folder(spark, "model"))
 
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated ROC AUC of four forest shapes on the history."""
+    """The cross-validated ROC AUC of four forest shapes on the history.
+
+    One row per shape. No user is in both training and validation, so remembering users earns
+    nothing.
+    """
     return tune_forest(read_transactions(spark, data_dir), scratch_folder(spark, "tuned-model"))
 
 
 def rolling_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's scores, had the forest been retrained every two weeks."""
+    """The history's scores, had the forest been retrained every two weeks.
+
+    One row per usable delivery after the first period, showing what regular retraining would really
+    have achieved.
+    """
     return backtest_retraining(read_transactions(spark, data_dir))
 
 

@@ -79,21 +79,32 @@ def explain_alerts(
 
 
 def fit_label_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and write the text features' codes from the history; return them with their counts."""
+    """Learn and write the text features' codes from the history; return them with their counts.
+
+    One row per feature and text. The codes depend only on which texts occur, so refitting is
+    repeatable.
+    """
     classes = learn_classes(read_transactions(spark, data_dir))
     write_table(classes, scratch_folder(spark, "encoders"), "encoder_classes")
     return classes
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction's six features under the stored encoders."""
+    """Every transaction's six features under the stored encoders.
+
+    One row per delivery, as the model sees it; ``scorable`` says whether all six are usable.
+    """
     coded = Encoders.load(spark, data_dir).with_codes(read_transactions(spark, data_dir))
     numbers = (finite(name).alias(name) for name in NUMBER_FEATURES)
     return coded.select("seq", *numbers, *CODE_COLUMNS.values(), is_scorable().alias("scorable"))
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction's score from the stored forest."""
+    """Every transaction's score from the stored forest.
+
+    One row per delivery. One that cannot be scored gets 0 and ``used_fallback`` rather than being
+    dropped.
+    """
     scored = ForestModel.load(spark, data_dir).score(read_transactions(spark, data_dir))
     score = F.col("model_score")
     flagged = (score > SCORE_THRESHOLD).alias("flagged")
@@ -101,7 +112,11 @@ def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def external_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction's score from a logistic scorecard, passed in as any caller's model is."""
+    """Every transaction's score from a logistic scorecard, passed in as any caller's model is.
+
+    One row per delivery. The scorecard fails on amounts of 0 or less, which costs only those rows
+    their score.
+    """
     scorecard = logistic_scorecard(SCORECARD_INTERCEPT, SCORECARD_WEIGHTS)
     model = ExternalModel(scorecard, Encoders.load(spark, data_dir))
     scored = model.score(read_transactions(spark, data_dir))
@@ -109,10 +124,17 @@ def external_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why transactions of the history fall back to a score of 0 under the stored encoders."""
+    """Why transactions of the history fall back to a score of 0 under the stored encoders.
+
+    One row per feature, reason and value. Such rows look safe to the model, so fraud can hide among
+    them.
+    """
     return audit_fallbacks(read_transactions(spark, data_dir), Encoders.load(spark, data_dir))
 
 
 def forest_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored forest's alerts over the history, each explained by feature."""
+    """The stored forest's alerts over the history, each explained by feature.
+
+    One row per model alert, so that an investigator can see why it was raised.
+    """
     return explain_alerts(read_transactions(spark, data_dir), ForestModel.load(spark, data_dir))

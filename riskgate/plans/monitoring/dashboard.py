@@ -83,7 +83,11 @@ def export_alerts(
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the dashboard from the stored counters and feeds, and return its headline."""
+    """Refresh the dashboard from the stored counters and feeds, and return its headline.
+
+    The one row holds the totals and the figures of the newest items. Charts, tables and the CSV
+    download are written beside it.
+    """
     tables = ("stored_counters", "alert_feed", "live_feed", "fraud_types")
     inputs = [read_table(spark, data_dir, table) for table in tables]
     refreshed = refresh(*inputs, TableStore(spark, scratch_folder(spark, "dashboard")))
@@ -91,6 +95,9 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored alerts under the default filter, and return what the files hold."""
+    """Export the stored alerts under the default filter, and return what the files hold.
+
+    One row per exported alert, exactly as investigators will read it.
+    """
     feed = read_table(spark, data_dir, "alert_feed")
     return read_alerts_csv(spark, export_alerts(feed, scratch_folder(spark, "exports")))

@@ -59,10 +59,16 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated active users and devices for every day of the history."""
+    """Estimated active users and devices for every day of the history.
+
+    One row per event day, for following the size of the user base without an exact distinct count.
+    """
     return active_users(read_transactions(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated amount quantiles over the history, as a guide for rule limits."""
+    """Estimated amount quantiles over the history, as a guide for rule limits.
+
+    One row per transaction type and currency.
+    """
     return amount_quantiles(read_transactions(spark, data_dir))

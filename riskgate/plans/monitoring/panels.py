@@ -113,17 +113,27 @@ def score_histogram(alerts: DataFrame, threshold: float = SCORE_THRESHOLD) -> Da
 
 
 def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's alert table under the default filter."""
+    """The dashboard's alert table under the default filter.
+
+    One row per line shown: up to 50 of the newest 100 items, with score and amount as text.
+    """
     return alert_table(recent_alerts(read_table(spark, data_dir, "alert_feed")))
 
 
 def live_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's table of the newest screened transactions."""
+    """The dashboard's table of the newest screened transactions.
+
+    One row per line shown: up to 30 of the newest 50 items, with score and amount as text.
+    """
     return live_table(recent_live_records(read_table(spark, data_dir, "live_feed")))
 
 
 def stored_alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of alert types over the whole feed, beside the mix that the dashboard shows."""
+    """The mix of alert types over the whole feed, beside the mix that the dashboard shows.
+
+    One row per type. A gap between the two shares means that the newest alerts are not the usual
+    ones.
+    """
     feed, names = (read_table(spark, data_dir, table) for table in ("alert_feed", "fraud_types"))
     overall = type_breakdown(parse_alerts(feed, "fraud_type"), names).drop("type_rank")
     recent = type_breakdown(recent_alerts(feed, "fraud_type"), names).select(
@@ -135,7 +145,10 @@ def stored_alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of scores over the whole feed, beside the one that the dashboard shows."""
+    """The distribution of scores over the whole feed, beside the one that the dashboard shows.
+
+    One row per bin, with the threshold's bin marked, showing how many alerts the model agrees with.
+    """
     feed = read_table(spark, data_dir, "alert_feed")
     recent = score_histogram(recent_alerts(feed, "fraud_score")).select(
         "bin_no", F.col("alerts").alias("recent_alerts"), "holds_threshold"

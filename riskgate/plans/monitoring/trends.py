@@ -121,27 +121,44 @@ def hourly_spikes(alerts: DataFrame) -> DataFrame:
 
 
 def alert_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the whole history by the rules and the sender's score, and count alerts by type."""
+    """Screen the whole history by the rules and the sender's score, and count alerts by type.
+
+    One row per alert type, with its display name and share: what the investigators' workload is
+    made of.
+    """
     alerts = raise_alerts(judge(read_transactions(spark, data_dir)), STREAM_POLICY, keep=[])
     return type_breakdown(alerts, read_table(spark, data_dir, "fraud_types"))
 
 
 def counters_between_resets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running totals, rebuilt for every stretch between the recorded resets."""
+    """The running totals, rebuilt for every stretch between the recorded resets.
+
+    One row per stretch, since a reset erases the totals of the one before.
+    """
     judged = judge(read_transactions(spark, data_dir))
     return totals_per_run(judged, read_table(spark, data_dir, "counter_resets"))
 
 
 def daily_alert_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures for every day of the history."""
+    """The headline figures for every day of the history.
+
+    One row per event day, with a trailing weekly rate that evens out weekdays and weekends.
+    """
     return daily_kpis(judge(read_transactions(spark, data_dir)))
 
 
 def alert_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole history's alert rates by country, type and category."""
+    """The whole history's alert rates by country, type and category.
+
+    One row per group and subtotal, for drilling down to where alerts come from. ``rolled_up`` tells
+    a subtotal from a null value.
+    """
     return rate_cube(judge(read_transactions(spark, data_dir)))
 
 
 def alert_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feed's hourly alert counts, marked where a type fires unusually often."""
+    """The stored feed's hourly alert counts, marked where a type fires unusually often.
+
+    One row per type and hour. A spike points to an attack or to a broken sender.
+    """
     return hourly_spikes(read_alerts(spark, data_dir, "fraud_type", "event_time"))

@@ -61,7 +61,10 @@ def find_communities(
 
 
 def collusion_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's users in communities small enough to investigate, with the fraud in each."""
+    """The history's users in communities small enough to investigate, with the fraud in each.
+
+    One row per member, as leads on organised fraud.
+    """
     return find_communities(read_transactions(spark, data_dir))
 
 
@@ -76,7 +79,11 @@ def _weighted_links(transactions: DataFrame) -> DataFrame:
 
 
 def _choose_labels(users: DataFrame, offers: DataFrame, max_size: int) -> DataFrame:
-    """Users follow their strongest pull. A label admits the keenest, beside its own namesake."""
+    """Give each user the label that pulls hardest, if there is room, and else their own id.
+
+    A label is a user's id and always has a place for that user. Its other ``max_size - 1`` places
+    go to the users whom it pulls hardest.
+    """
     pulls = offers.groupBy("user_id", "label").agg(
         F.sum("pull").alias("closest"), F.sum(F.col("pull") * F.col("fellows")).alias("pull")
     )

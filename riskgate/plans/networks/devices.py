@@ -34,15 +34,25 @@ def spread_risk(transactions: DataFrame, passes: int = RISK_PASSES) -> DataFrame
 
 
 def device_sharing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rings of users in the history, with the known fraud in each."""
+    """All rings of users in the history, with the known fraud in each.
+
+    One row per member. Accounts that share devices are often run by the same people.
+    """
     return find_rings(read_transactions(spark, data_dir))
 
 
 def hops_to_known_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How close each user of the history is to confirmed fraud."""
+    """How close each user of the history is to confirmed fraud.
+
+    One row per fraud user, and per user connected to one by shared devices, to decide whom to check
+    next.
+    """
     return hops_from_fraud(read_transactions(spark, data_dir))
 
 
 def device_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's risk by the company that they keep."""
+    """Every user's risk by the company that they keep.
+
+    One row per user. It ranks accounts that have no fraud of their own yet.
+    """
     return spread_risk(read_transactions(spark, data_dir))

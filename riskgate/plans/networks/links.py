@@ -77,5 +77,8 @@ def name_groups(members: DataFrame, transactions: DataFrame, noun: str) -> DataF
 
 
 def shared_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All devices and IP addresses in the history that several users share."""
+    """All devices and IP addresses in the history that several users share.
+
+    One row per identifier, with the fraud seen on it, as candidates for a block list.
+    """
     return widely_used(read_transactions(spark, data_dir))

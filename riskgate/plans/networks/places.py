@@ -37,7 +37,10 @@ def find_hotspots(transactions: DataFrame) -> DataFrame:
 
 
 def fraud_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraud hotspots of the labelled history."""
+    """The fraud hotspots of the labelled history.
+
+    One row per area of touching half-degree cells, as a guide for rules by location.
+    """
     return find_hotspots(read_transactions(spark, data_dir))
 
 

@@ -58,7 +58,10 @@ def top_categories(transactions: DataFrame, count: int = USUAL_CATEGORIES) -> Da
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every user's profile ready to load; return them with categories joined by commas."""
+    """Write every user's profile ready to load; return them with categories joined by commas.
+
+    One row per user: the habits against which later transactions are checked.
+    """
     profiles = build_profiles(read_transactions(spark, data_dir))
     written = write_table(profiles, scratch_folder(spark, "profiles"), "stored_profiles")
     categories = F.from_json("usual_categories", "array<string>")
@@ -66,7 +69,10 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's three usual merchant categories."""
+    """Every user's three usual merchant categories.
+
+    One row per user and rank; ``share`` says how firm the habit is.
+    """
     return top_categories(read_transactions(spark, data_dir))
 
 

@@ -83,14 +83,21 @@ def load_amounts(
 
 
 def profile_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the updates over the stored profiles, reset the totals, and return the profiles."""
+    """Load the updates over the stored profiles, reset the totals, and return the profiles.
+
+    One row per user, with whether it was inserted, updated or kept. This runs before screening
+    starts.
+    """
     tables = ("stored_profiles", "profile_updates", "stored_counters")
     inputs = [read_table(spark, data_dir, table) for table in tables]
     return load_profiles(*inputs, TableStore(spark, scratch_folder(spark, "profiles"))).read(TABLE)
 
 
 def profile_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's amount statistics after folding all transactions into the stored ones."""
+    """Each user's amount statistics after folding all transactions into the stored ones.
+
+    One row per user. Profiles stay current without the older history being read again.
+    """
     stored = read_table(spark, data_dir, "stored_profiles")
     store = TableStore(spark, scratch_folder(spark, "profiles"))
     merged = load_amounts(stored, read_transactions(spark, data_dir), store).read(TABLE)

@@ -46,5 +46,8 @@ def segment_users(transactions: DataFrame, segments: int = SEGMENTS, seed: int =
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All users in five behaviour segments."""
+    """All users in five behaviour segments.
+
+    One row per user who has spent anything, as peer groups for setting limits.
+    """
     return segment_users(read_transactions(spark, data_dir))

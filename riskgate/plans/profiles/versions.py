@@ -67,12 +67,19 @@ def compare_with_profile_then(transactions: DataFrame, versions: DataFrame) -> D
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored profiles and their updates as versions with validity periods."""
+    """The stored profiles and their updates as versions with validity periods.
+
+    One row per user and version, so that a past decision can be checked against what was known
+    then.
+    """
     return validity_periods(_read_versions(spark, data_dir))
 
 
 def profile_at_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction against the profile in force when it happened."""
+    """Every transaction against the profile in force when it happened.
+
+    One row per delivery. No later profile is used, so the result is safe to train on.
+    """
     transactions = read_transactions(spark, data_dir)
     return compare_with_profile_then(transactions, _read_versions(spark, data_dir))
 

@@ -8,7 +8,7 @@ from riskgate.functions.times import utc_day
 from riskgate.operators.verdicts import STREAM_POLICY, StreamPolicy, outcome, sender_score
 from riskgate.scoring.forest import ForestModel, Scorer
 from riskgate.sources import messages
-from riskgate.sources.tables import read_table, read_transactions
+from riskgate.sources.tables import read_messages, read_transactions
 
 
 def detectors(policy: StreamPolicy) -> dict[str, Column]:
@@ -87,16 +87,24 @@ def grade_stream_path(
 
 
 def rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every detector's grades on the labelled history."""
+    """Every detector's grades on the labelled history.
+
+    One row per detector, showing which ones earn the alerts that they cause.
+    """
     return grade_detectors(read_transactions(spark, data_dir))
 
 
 def label_type_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled against raised alert types over the history."""
+    """Labelled against raised alert types over the history.
+
+    One row per pair, showing which scenarios are mistaken for others and which slip through.
+    """
     return confuse_types(read_transactions(spark, data_dir))
 
 
 def topic_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily precision and recall of rules and stored forest on the stored topic."""
-    topic = read_table(spark, data_dir, "topic_messages")
-    return grade_stream_path(topic, ForestModel.load(spark, data_dir))
+    """The daily precision and recall of rules and stored forest on the stored topic.
+
+    One row per arrival day, to notice when screening starts to miss fraud.
+    """
+    return grade_stream_path(read_messages(spark, data_dir), ForestModel.load(spark, data_dir))

@@ -49,15 +49,24 @@ def compare_policies(transactions: DataFrame) -> DataFrame:
 
 
 def rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules that each transaction of the history matches."""
+    """The rules that each transaction of the history matches.
+
+    One row per delivery, to explain an alert or the lack of one.
+    """
     return match_rules(read_transactions(spark, data_dir))
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the rules overlap on the history, to find redundant ones."""
+    """How far the rules overlap on the history, to find redundant ones.
+
+    One row per pair of rules.
+    """
     return overlaps(read_transactions(spark, data_dir))
 
 
 def policy_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the two policies decide differently on the history."""
+    """Where the two policies decide differently on the history.
+
+    One row per pair of outcomes: what would change if a sender moved from one path to the other.
+    """
     return compare_policies(read_transactions(spark, data_dir))

@@ -143,22 +143,34 @@ def mine_patterns(
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled history at every setting of the score threshold."""
+    """The labelled history at every setting of the score threshold.
+
+    One row per whole percent, to trade alert volume against fraud caught.
+    """
     return sweep_thresholds(read_transactions(spark, data_dir))
 
 
 def cost_optimal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cheapest score threshold for each type and currency of the labelled history."""
+    """The cheapest score threshold for each type and currency of the labelled history.
+
+    One row per type and currency, weighing the cost of reviews against the amounts lost.
+    """
     return cheapest_thresholds(read_transactions(spark, data_dir))
 
 
 def rule_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history replayed with each amount limit lowered and raised."""
+    """The history replayed with each amount limit lowered and raised.
+
+    One row per rule and setting, showing what a change would cost and catch before it is made.
+    """
     return backtest_limits(read_transactions(spark, data_dir))
 
 
 def candidate_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates for new rules, from the labelled history."""
+    """Candidates for new rules, from the labelled history.
+
+    One row per pattern of traits that is at least half fraud and covers at least 1% of it.
+    """
     return mine_patterns(read_transactions(spark, data_dir))
 
 

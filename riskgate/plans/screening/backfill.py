@@ -11,7 +11,7 @@ from riskgate.scoring.forest import ForestModel, Scorer
 from riskgate.session import scratch_folder
 from riskgate.sources import messages
 from riskgate.sources.store import TableStore
-from riskgate.sources.tables import read_table
+from riskgate.sources.tables import read_messages
 
 TABLE = "missed_alerts"
 
@@ -50,7 +50,11 @@ def backfill(
 
 
 def missed_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the whole stored topic, and return the alerts written."""
+    """Backfill the whole stored topic, and return the alerts written.
+
+    One row per message that matches a rule but that the model let pass, to make up for a time
+    without rules.
+    """
     store = TableStore(spark, scratch_folder(spark, "backfill"))
-    topic = read_table(spark, data_dir, "topic_messages")
+    topic = read_messages(spark, data_dir)
     return backfill(topic, ForestModel.load(spark, data_dir), store).drop("arrival_day")

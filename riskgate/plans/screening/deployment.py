@@ -64,14 +64,20 @@ def totals_by_path(screening: Snapshot) -> DataFrame:
 
 
 def combined_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the deployment with both paths, and return each path's share of the shared outputs."""
+    """Run the deployment with both paths, and return each path's share of the shared outputs.
+
+    One row per path and one for both, which shows that they add up in the shared feeds and totals.
+    """
     output = scratch_folder(spark, "deployment")
     topic = table_path(data_dir, "topic_messages")
     return totals_by_path(run_deployment(spark, data_dir, output, model_dir=data_dir, topic=topic))
 
 
 def served_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the topic, refresh the dashboard from what was served, and return its key figures."""
+    """Screen the topic, refresh the dashboard from what was served, and return its key figures.
+
+    The one row is what an operator sees once the stream has caught up.
+    """
     work = scratch_folder(spark, "served-dashboard")
     serving = FolderServingStore(spark, f"{work}/serving")
     topic = table_path(data_dir, "topic_messages")

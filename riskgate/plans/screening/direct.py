@@ -26,7 +26,7 @@ from riskgate.sources.screening_tables import (
     record_screened,
 )
 from riskgate.sources.store import Snapshot, TableStore
-from riskgate.sources.tables import read_as, read_transactions, table_path
+from riskgate.sources.tables import across_all_cores, read_as, read_transactions, table_path
 
 # The writer's step in the store is the greatest seq that it has screened.
 WRITER = "direct-screening"
@@ -42,7 +42,7 @@ def screen_table(
     feeds: Feeds = FEEDS_BY_NUMBER,
 ) -> Snapshot:
     """Screen a transaction table into a store. Without a model, warn and score every row 0."""
-    transactions = read_as(spark, input_path, "bank_transactions")
+    transactions = across_all_cores(read_as(spark, input_path, "bank_transactions"))
     scorer = load_or_rules_only(spark, model_dir)
     store = TableStore(spark, output_dir)
     return screen_new_arrivals(transactions, store, scorer, DirectPolicy(threshold), feeds)
@@ -83,14 +83,22 @@ def outcomes_by_day(screened: DataFrame) -> DataFrame:
 
 
 def direct_screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen all transactions with the stored forest, and return the live records written."""
+    """Screen all transactions with the stored forest, and return the live records written.
+
+    One row per delivery, with its verdict. Alerts, recent feeds and totals are written in the same
+    commit.
+    """
     source = table_path(data_dir, "bank_transactions")
     written = screen_table(spark, source, scratch_folder(spark, "direct"), model_dir=data_dir)
     return written.read("screened").select(F.col("arrival_no").alias("seq"), *LIVE_FIELDS)
 
 
 def rules_only_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen with a model folder that holds no model, and report each day's outcomes."""
+    """Screen with a model folder that holds no model, and report each day's outcomes.
+
+    One row per arrival day and outcome: what the service still catches while its model is
+    unavailable.
+    """
     source = table_path(data_dir, "bank_transactions")
     work = scratch_folder(spark, "rules-only")
     written = screen_table(spark, source, f"{work}/output", model_dir=f"{work}/no-model")
@@ -98,5 +106,8 @@ def rules_only_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direct_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The direct path's alerts over the whole history, by the sender's score."""
+    """The direct path's alerts over the whole history, by the sender's score.
+
+    One row per alert, for senders that score their own transactions.
+    """
     return alerts_from_scored(read_transactions(spark, data_dir))

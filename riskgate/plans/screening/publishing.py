@@ -46,7 +46,10 @@ def to_messages(transactions: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def publish_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all transactions to a folder, and return the messages with some of their fields."""
+    """Publish all transactions to a folder, and return the messages with some of their fields.
+
+    One row per message as read back, in the form that the stream path takes.
+    """
     destination = scratch_folder(spark, "topic")
     publish_transactions(read_transactions(spark, data_dir), destination, model_dir=data_dir)
     written = read_as(spark, destination, "topic_messages").select(

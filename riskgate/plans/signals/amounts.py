@@ -48,7 +48,7 @@ def amount_outliers(
     )
     busy = HotKeys.of(rows, ["user_id"])
     described = _with_medians(rows.where(~busy.is_hot()), min_amounts)
-    if busy.hashes:
+    if busy.slices:
         described = described.unionByName(_with_sliced_medians(rows, busy, min_amounts))
 
     excess, spread = F.col("cents") - F.col("centre"), F.col("spread")
@@ -63,12 +63,18 @@ def amount_outliers(
 
 
 def structuring_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All structuring episodes in the history."""
+    """All structuring episodes in the history.
+
+    One row per run of a user's amounts just under 1,000, the sign of a sum split to avoid notice.
+    """
     return episodes(read_transactions(spark, data_dir))
 
 
 def user_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All amounts in the history that are far above what is normal for their user."""
+    """All amounts in the history that are far above what is normal for their user.
+
+    One row per outlier. These include amounts too small for any fixed rule limit.
+    """
     return amount_outliers(read_transactions(spark, data_dir))
 
 

@@ -89,15 +89,24 @@ def revivals(transactions: DataFrame, dormant_days: int = DORMANT_DAYS) -> DataF
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All impossible journeys in the history."""
+    """All impossible journeys in the history.
+
+    One row per transaction that the user could not have reached in time, the sign of a copied card.
+    """
     return impossible_journeys(read_transactions(spark, data_dir))
 
 
 def new_device_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All first uses of a new device in the history."""
+    """All first uses of a new device in the history.
+
+    One row per user and further device, a sign of identity theft, above all in a new country.
+    """
     return new_devices(read_transactions(spark, data_dir))
 
 
 def dormant_account_wakeups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All uses of an account in the history after two weeks or more without any."""
+    """All uses of an account in the history after two weeks or more without any.
+
+    One row per user and return. Forgotten accounts are taken over because no one watches them.
+    """
     return revivals(read_transactions(spark, data_dir))

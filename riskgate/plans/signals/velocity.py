@@ -46,7 +46,10 @@ def velocities(transactions: DataFrame) -> DataFrame:
 
 
 def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Velocity signals for every transaction that has a user and a time."""
+    """Velocity signals for every transaction that has a user and a time.
+
+    One row per delivery. Stolen cards are used fast, so high values are a sign of fraud.
+    """
     return velocities(read_transactions(spark, data_dir))
 
 

@@ -1,5 +1,7 @@
 """The model's six features: three numbers as they are, and three texts as integer codes."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,7 @@ class Encoders:
         )
 
 
+@cache
 def is_scorable() -> Column:
     """On coded rows: whether all three numbers are finite and all three texts have a code."""
     return all_present(*map(finite, NUMBER_FEATURES), *CODE_COLUMNS.values())

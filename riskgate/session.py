@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +32,9 @@ DEFAULT_SIZES = {MIN_SLICE_ROWS: 20_000, MAX_BLOCK_EDGES: 500_000, BATCH_BYTES_P
 
 MAX_CONCURRENT_JOBS = 6
 
+# Without it, one thread could take another's passing defaults for the caller's choice.
+_SETTINGS_LOCK = threading.RLock()
+
 Result = TypeVar("Result")
 
 
@@ -47,14 +51,15 @@ def build_session(
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those that the caller has chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def size_setting(spark: SparkSession, name: str) -> int:

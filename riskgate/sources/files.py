@@ -26,9 +26,9 @@ class Folder:
         """Whether the entry is a plain file."""
         return self.exists(name) and self._fs.getFileStatus(self._at(name)).isFile()
 
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._fs.getContentSummary(self._at("")).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes of all files in an entry, or in the folder itself."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without those that Spark treats as hidden."""

@@ -6,6 +6,7 @@
 ``recent_live``    the newest live records
 ``recent_alerts``  the newest alerts
 ``counters``       the running totals, laid out as ``stored_counters``
+``quarantine``     the stream path's rejected messages, with their status and raw bytes
 =================  ==========================================================================
 """
 
@@ -61,7 +62,13 @@ def direct_records(scored: DataFrame, policy: DirectPolicy) -> DataFrame:
     return _history_rows(scored, policy, "seq", "received_at").withColumns(numbers)
 
 
-def record_screened(commit: Commit, records: DataFrame, policy: Policy, feeds: Feeds) -> None:
+def record_screened(
+    commit: Commit,
+    records: DataFrame,
+    policy: Policy,
+    feeds: Feeds,
+    rejected: DataFrame | None = None,
+) -> None:
     """Write history rows, and bring alerts, feeds and totals in line with them.
 
     The rows are computed once. The other tables are derived from the stored copy, so that they
@@ -89,7 +96,11 @@ def record_screened(commit: Commit, records: DataFrame, policy: Policy, feeds: F
         stored = commit.read("counters", table_schema("stored_counters"))
         commit.replace("counters", counters.advance(stored, screened))
 
-    concurrently(commit.spark, [write_alerts, write_live_feed, write_totals])
+    def write_quarantine() -> None:
+        if rejected is not None:
+            commit.append("quarantine", rejected)
+
+    concurrently(commit.spark, [write_alerts, write_live_feed, write_totals, write_quarantine])
 
 
 def _history_rows(scored: DataFrame, policy: Policy, number: str, arrived: str) -> DataFrame:

@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from riskgate.operators.selection import first_per_group
 from riskgate.sources.files import Folder
 from riskgate.sources.tables import empty_frame
 
-# An upserted table is rewritten whole once it has this many folders of changes.
+# Past this many folders of upserts or of small appends, a table's newest ones are merged.
 MAX_CHANGE_FOLDERS = 16
+SMALL_FOLDER_BYTES = 2**27
 
 # Days as YYYY-MM-DD; None stands for the rows without one.
 Days = Collection[str | None]
@@ -70,8 +72,10 @@ class Snapshot:
             if or_empty is None:
                 raise LookupError(f"No table {table!r} has been committed in {self._root.path}")
             return empty_frame(self.spark, or_empty)
+        return self._rows(table, [name for name in self.folders(table) if _is_of_days(name, days)])
+
+    def _rows(self, table: str, folders: Sequence[str]) -> DataFrame:
         entry = self._state["tables"][table]
-        folders = [name for name in entry["folders"] if _is_of_days(name, days)]
         rows = self._scan(StructType.fromJson(entry["schema"]), folders)
         if entry["keys"] and len(folders) > 1:
             rows = first_per_group(rows, entry["keys"], [F.desc(_VERSION)])
@@ -92,7 +96,9 @@ class Commit(Snapshot):
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
-        return self._add(table, rows, self.folders(table))
+        stored = self._add(table, rows, self.folders(table))
+        self._merge_newest(table)
+        return stored
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
@@ -101,8 +107,7 @@ class Commit(Snapshot):
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows with distinct keys, each superseding any stored row with its key."""
         self._add(table, rows, self.folders(table), keys)
-        if len(self.folders(table)) > MAX_CHANGE_FOLDERS:
-            self._add(table, self.read(table), [], keys)
+        self._merge_newest(table, keys)
 
     def replace_days(self, table: str, rows: DataFrame, day: str, days: Days | None) -> None:
         """Replace ``days``, or all, of a table laid out by the column ``day``; rows lie in them."""
@@ -133,6 +138,19 @@ class Commit(Snapshot):
         self._register(table, rows.schema, [*kept, folder], keys)
         return self._scan(rows.schema, [folder])
 
+    def _merge_newest(self, table: str, keys: Sequence[str] = ()) -> None:
+        """Keep a long stream's folders few. One that outweighs all newer ones is not rewritten."""
+        folders = self.folders(table)
+        if len(folders) <= MAX_CHANGE_FOLDERS:
+            return
+        newest_first = map(self._root.size, reversed(folders))
+        sizes = list(takewhile(lambda size: keys or size < SMALL_FOLDER_BYTES, newest_first))
+        if len(sizes) > MAX_CHANGE_FOLDERS:
+            while len(sizes) > 2 and sizes[-1] > sum(sizes[:-1]):
+                sizes.pop()
+            kept, merged = folders[: -len(sizes)], self._rows(table, folders[-len(sizes) :])
+            self._add(table, merged if keys else merged.hint("rebalance"), kept, keys)
+
     def _new_folder(self, table: str) -> str:
         return f"{table}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
 

@@ -1,10 +1,17 @@
 """The input tables: Parquet files or folders called ``<table>.parquet``, with declared schemas."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskgate.schemas import TABLES, ddl
+from riskgate.sources.files import Folder
+
+# A Parquet row group, which only one task can read, is commonly up to this large.
+ROW_GROUP_BYTES = 2**27
+MIN_TASK_BYTES = 2**20
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -32,6 +39,29 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bank_transactions")
 
 
+def spread_width(scanned: DataFrame) -> int | None:
+    """Over how many tasks to spread a scan that may lack a row group for every core, if at all."""
+    spark, files = scanned.sparkSession, scanned.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return None
+    size = sum(Folder(spark, unquote(file)).size() for file in files)
+    tasks = min(cores, round(size / MIN_TASK_BYTES))
+    readers = max(1, len(files), size / ROW_GROUP_BYTES)
+    return tasks if tasks >= 2 * readers else None
+
+
+def across_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a few small files over idle cores before costly work; large data stays put."""
+    tasks = spread_width(scanned)
+    return scanned.repartition(tasks) if tasks else scanned
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored topic, ready for decoding."""
+    return across_all_cores(read_table(spark, data_dir, "topic_messages"))
+
+
 def write_table(frame: DataFrame, data_dir: str, table: str) -> DataFrame:
     """Write a new table in its declared layout and return it as stored. Never overwrites."""
     columns = [F.col(name).cast(kind) for name, kind in TABLES[table].items()]

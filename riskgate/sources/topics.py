@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskgate.operators.arrivals import successive_loads
 from riskgate.sources.files import Folder
 from riskgate.sources.replay import date_in_order, stream_files
+from riskgate.sources.tables import read_as, spread_width
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_TOPIC = "transactions"
@@ -38,8 +39,11 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages, oldest file first."""
-        return stream_files(spark, self.path, "topic_messages", self.files_per_batch)
+        """The messages, oldest file first. A lone file is spread over idle cores for decoding."""
+        messages = stream_files(spark, self.path, "topic_messages", self.files_per_batch)
+        is_lone = Folder(spark, self.path).is_file()
+        tasks = spread_width(read_as(spark, self.path, "topic_messages")) if is_lone else None
+        return messages.repartition(tasks) if tasks else messages
 
     def arrange(self, transactions: DataFrame) -> list[DataFrame]:
         """Order all rows by arrival, which orders every user's without a partition per user."""

@@ -68,7 +68,8 @@ def track_sessions(
     """The job that keeps each user's sessions current; read them with ``current_sessions``.
 
     A row of any age may extend or join stored sessions, which rules out a watermark. A batch is
-    merged with the stored sessions of its users, and only sessions that changed are written.
+    merged with the stored sessions that it can reach, and only those that changed are written.
+    Sessions are keyed by their end, so that reading them skips the files of older ones.
     """
     measures = {
         "transactions": F.lit(1).cast("long"),
@@ -76,15 +77,14 @@ def track_sessions(
     }
     spans = as_spans(transactions).withColumns(measures)
     spans = spans.select("user_id", "started_at", "ended_at", *measures)
-    keys = ["user_id", "started_at"]
+    keys = ["user_id", "ended_at"]
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         if not commit.has_table("sessions"):
             sessions = sessionize(batch, gap, SESSION_MEASURES)
             commit.upsert("sessions", sessions.withColumn("absorbed", F.lit(False)), keys)
             return
-        users = batch.select("user_id").distinct()
-        stored = current_sessions(commit).join(users, "user_id", "left_semi")
+        stored = _within_reach(current_sessions(commit), batch, gap)
         merged = sessionize(stored.unionByName(batch), gap, SESSION_MEASURES)
         before = stored.select(*keys, F.col("transactions").alias("stored_transactions"))
         changed = merged.join(before, keys, "full").where(
@@ -97,7 +97,7 @@ def track_sessions(
 
 
 def current_sessions(tracked: Snapshot) -> DataFrame:
-    """The sessions that no later row has merged into another."""
+    """The sessions that no later row has made part of a longer one."""
     return tracked.read("sessions").where(~F.col("absorbed")).drop("absorbed")
 
 
@@ -165,7 +165,10 @@ def match_drains(
 
 
 def stream_user_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-minute windows in which a user made at least three transactions."""
+    """The ten-minute windows in which a user made at least three transactions.
+
+    One row per user and window, reported while the burst is still going on.
+    """
     order = ["received_at", "seq"]
     columns = [*order, "user_id", "amount", "event_time"]
     job = detect_bursts(stream_in_order(spark, data_dir, "bank_transactions", order, columns))
@@ -173,24 +176,44 @@ def stream_user_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sessions of activity, with their numbers of transactions and alerts."""
+    """Each user's sessions of activity, with their numbers of transactions and alerts.
+
+    One row per run of transactions at most 30 minutes apart, to show an alert in its context.
+    """
     job = track_sessions(stream_table(spark, data_dir, "bank_transactions"))
     return current_sessions(run_in_scratch(spark, job))
 
 
 def stream_running_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed amount against the count, mean and deviation of its user's earlier amounts."""
+    """Each streamed amount against the count, mean and deviation of its user's earlier amounts.
+
+    One row per delivery with a user and an amount. It spots spikes for users who have no stored
+    profile.
+    """
     columns = ["seq", "user_id", "amount"]
     job = learn_baselines(stream_in_order(spark, data_dir, "bank_transactions", ["seq"], columns))
     return run_in_scratch(spark, job).read("compared")
 
 
 def stream_transfer_cash_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The large transfers that the same user followed with a large cash-out within an hour."""
+    """The large transfers that the same user followed with a large cash-out within an hour.
+
+    One row per such pair, the pattern of an account being drained.
+    """
     job = match_drains(stream_table(spark, data_dir, "bank_transactions"))
     return run_in_scratch(spark, job).read("drains")
 
 
+def _within_reach(sessions: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
+    """The sessions that end no more than ``gap`` before their user's earliest new span."""
+    horizon = F.timestamp_micros(F.unix_micros(F.min("started_at")) - gap)
+    horizons = spans.groupBy(F.col("user_id").alias("active_user")).agg(horizon.alias("horizon"))
+    is_own, end = F.col("user_id") == F.col("active_user"), F.col("ended_at")
+    (earliest,) = spans.agg(F.unix_micros(horizon)).first()
+    recent = sessions.where(end >= F.timestamp_micros(F.lit(earliest).cast("long")))
+    return recent.join(horizons, is_own & (end >= F.col("horizon")), "left_semi")
+
+
 def _compare_with_prior(rows: DataFrame) -> DataFrame:
     count, mean = or_zero("prior.n"), F.col("prior.mean")
     deviation = sample_deviation(F.col("prior"))

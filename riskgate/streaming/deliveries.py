@@ -64,14 +64,20 @@ def set_aside_late(transactions: DataFrame, allowed: int = ALLOWED_LATENESS) ->
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed transactions without their redeliveries."""
+    """The streamed transactions without their redeliveries.
+
+    One row per transaction id, and per row without one, so that totals and alerts are not doubled.
+    """
     columns = ["seq", "transaction_id", "user_id", "amount", "currency", "event_time"]
     job = deduplicate(stream_in_order(spark, data_dir, "bank_transactions", ["seq"], columns))
     return run_in_scratch(spark, job).read("passed")
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed transactions that came more than ten minutes behind the stream's event time."""
+    """The streamed transactions that came more than ten minutes behind the stream's event time.
+
+    One row per late delivery, so that reports already closed can be corrected.
+    """
     columns = ["seq", "transaction_id", "event_time"]
     job = set_aside_late(stream_in_order(spark, data_dir, "bank_transactions", ["seq"], columns))
     return run_in_scratch(spark, job).read("late")

@@ -54,14 +54,20 @@ def keep_profiles_current(updates: DataFrame, stored: DataFrame) -> StreamJob:
 
 
 def stream_profile_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed transactions that are unusual for their user in at least two ways."""
+    """The streamed transactions that are unusual for their user in at least two ways.
+
+    One row per finding, with the habits that it breaks: amount, country, device or category.
+    """
     transactions = stream_table(spark, data_dir, "bank_transactions")
     job = find_deviations(transactions, read_table(spark, data_dir, "stored_profiles"))
     return run_in_scratch(spark, job).read("deviations")
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's newest profile after the stream of updates."""
+    """Each user's newest profile after the stream of updates.
+
+    One row per user, with the number of the update that it came from.
+    """
     updates = stream_table(spark, data_dir, "profile_updates")
     job = keep_profiles_current(updates, read_table(spark, data_dir, "stored_profiles"))
     return run_in_scratch(spark, job).read("profiles")

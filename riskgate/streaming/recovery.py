@@ -72,7 +72,10 @@ def account_for_messages(screening: Snapshot) -> DataFrame:
 
 
 def stream_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash in the second batch, after its history but before its alerts; restart, then audit."""
+    """Crash in the second batch, after its history but before its alerts; restart, then audit.
+
+    One row per arrival day, whose counts show that recovery lost and doubled no message.
+    """
     stream = stream_in_order(spark, data_dir, "topic_messages", ["msg_offset"], min_batches=3)
     job = screen_messages(stream, ForestModel.load(spark, data_dir))
     output = scratch_folder(spark, "recovery-drill")

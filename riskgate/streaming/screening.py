@@ -1,7 +1,6 @@
 """The stream path: decode the topic, apply rules and model, and keep history, feeds and totals."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from riskgate.operators.verdicts import (
     sender_score,
 )
 from riskgate.scoring.forest import ForestModel, Scorer
-from riskgate.session import concurrently, scratch_folder
+from riskgate.session import scratch_folder
 from riskgate.sources import messages
 from riskgate.sources.replay import stream_table
 from riskgate.sources.screening_tables import (
@@ -93,11 +92,7 @@ def screen_batch(
     """Send each message either to quarantine or through screening, decoding it only once."""
     with cached(decoded):
         records = to_records(messages.accepted(decoded))
-        writes = [
-            partial(record_screened, commit, records, policy, feeds),
-            partial(commit.append, "quarantine", messages.rejected(decoded)),
-        ]
-        concurrently(commit.spark, writes)
+        record_screened(commit, records, policy, feeds, rejected=messages.rejected(decoded))
 
 
 def alert_on_scored(transactions: DataFrame, policy: StreamPolicy = STREAM_POLICY) -> StreamJob:
@@ -107,7 +102,11 @@ def alert_on_scored(transactions: DataFrame, policy: StreamPolicy = STREAM_POLIC
 
 
 def stream_screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the topic with the stored forest, and return the scored transactions."""
+    """Screen the topic with the stored forest, and return the scored transactions.
+
+    One row per accepted message, with its rules, score and verdict. Each batch also writes alerts,
+    recent feeds, totals and quarantine.
+    """
     topic = table_path(data_dir, "topic_messages")
     written = screen_topic(spark, topic, scratch_folder(spark, "screening"), model_dir=data_dir)
     return written.read("screened").select(
@@ -127,7 +126,11 @@ def stream_screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the topic into a serving folder, and return the entries of its two capped lists."""
+    """Screen the topic into a serving folder, and return the entries of its two capped lists.
+
+    One row per entry: the newest 200 transactions and 500 alerts, as the JSON that a dashboard
+    reads.
+    """
     serving = FolderServingStore(spark, scratch_folder(spark, "serving"))
     topic, output = table_path(data_dir, "topic_messages"), scratch_folder(spark, "screening")
     screen_topic(spark, topic, output, model_dir=data_dir, serving=serving)
@@ -135,6 +138,9 @@ def serving_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the transactions with their sender's scores, and return the alerts raised."""
+    """Stream the transactions with their sender's scores, and return the alerts raised.
+
+    One row per alert, for senders that score their own transactions.
+    """
     job = alert_on_scored(stream_table(spark, data_dir, "bank_transactions"))
     return run_in_scratch(spark, job).read("alerts")

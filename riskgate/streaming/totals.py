@@ -97,19 +97,28 @@ def frequent_addresses(
 
 
 def stream_running_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored totals, carried forward over the streamed transactions."""
+    """The stored totals, carried forward over the streamed transactions.
+
+    One row, published anew after every batch, for the dashboard's headline.
+    """
     transactions = stream_table(spark, data_dir, "bank_transactions")
     job = carry_totals(transactions, read_table(spark, data_dir, "stored_counters"))
     return run_in_scratch(spark, job).read("totals")
 
 
 def stream_hourly_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions, alerts and alert rate of each UTC hour of the stream."""
+    """Transactions, alerts and alert rate of each UTC hour of the stream.
+
+    One row per hour of event time, corrected whenever a late transaction arrives.
+    """
     job = count_by_hour(stream_table(spark, data_dir, "bank_transactions"))
     return run_in_scratch(spark, job).read("hours")
 
 
 def stream_frequent_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The IP addresses that send at least half a percent of the stream."""
+    """The IP addresses that send at least half a percent of the stream.
+
+    One row per address, to spot bots and proxies with a summary of fixed size.
+    """
     job = track_addresses(stream_table(spark, data_dir, "bank_transactions"))
     return frequent_addresses(run_in_scratch(spark, job))

@@ -11,9 +11,8 @@ from tests.rows import MODEL, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         # Daylight saving and a half-hour offset expose any reliance on the session's zone.

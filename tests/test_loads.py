@@ -34,6 +34,18 @@ def test_upserts_keep_the_newest_row_of_each_key_in_few_folders(spark, store, mo
     assert len(store.latest().folders("table")) == 2
 
 
+def test_small_appends_are_merged_and_a_larger_one_is_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_CHANGE_FOLDERS", 3)
+    with store.commit("writer") as commit:
+        commit.append("table", spark.range(50_000))
+    (large,) = store.latest().folders("table")
+    for step in range(1, 4):
+        with store.commit("writer", step) as commit:
+            commit.append("table", spark.range(-step, 1 - step))
+    assert column(store.read("table"), "id") == list(range(-3, 50_000))
+    assert store.latest().folders("table")[:-1] == [large]
+
+
 def test_the_later_of_two_simultaneous_commits_fails(spark, store):
     rival = TableStore(spark, store.root.path)
     with pytest.raises(FileExistsError), store.commit("slow") as slow:

@@ -92,7 +92,7 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_each_row_once(unadapted, rows):
 
 
 def test_a_frame_that_fits_in_one_slice_has_no_hot_keys(spark, rows):
-    assert not HotKeys.of(spark.createDataFrame(rows, SCHEMA), ["key"]).hashes
+    assert not HotKeys.of(spark.createDataFrame(rows, SCHEMA), ["key"]).slices
 
 
 def test_selected_ranks_equal_those_of_a_sort(cramped, rows):

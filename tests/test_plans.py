@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from riskgate.catalog import all_queries
-from riskgate.session import LoopState, materialize
+from riskgate.session import LoopState, materialize, shared_folder
 from riskgate.sqltext import has_sql
 from tests.parallel import start_cases
 
@@ -50,7 +50,7 @@ def test_each_map_task_trims_its_top_lists_before_the_shuffle(plan_of):
 
 
 def test_working_tables_lie_in_the_shared_folder_and_loops_keep_only_the_last(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
+    shared = urlparse(shared_folder(spark)).path
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
     state = LoopState(spark, "test")
     first = state.advance(spark.range(3))

@@ -3,6 +3,7 @@
 import logging
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,10 +11,11 @@ import pytest
 from riskgate.scoring.encoders import Encoders
 from riskgate.scoring.external import ExternalModel, from_classifier
 from riskgate.scoring.forest import ForestModel, ModelUnavailable, load_or_rules_only
+from riskgate.scoring.importing import import_forest
 from riskgate.scoring.training import ForestShape, cut_back
 from tests.awkward import awkward_transactions
 from tests.compare import assert_same_rows, by_key, rows_of
-from tests.rows import MODEL, deliver, frame, transaction
+from tests.rows import CLASSES, MODEL, deliver, frame, transaction
 
 
 def scores_of(scorer, spark, rows: list[dict]) -> list[tuple[float, bool]]:
@@ -94,6 +96,29 @@ def test_an_unusable_model_is_refused_or_replaced_by_zeros(spark, tmp_path, capl
     assert logged == [logging.WARNING]
 
 
+def test_an_imported_forest_scores_as_its_32_bit_original_would(spark, tmp_path):
+    # Stand-ins with the attributes of fitted scikit-learn objects.
+    stump = SimpleNamespace(
+        children_left=np.array([1, -1, -1]),
+        children_right=np.array([2, -1, -1]),
+        feature=np.array([0, -2, -2]),
+        threshold=np.array([100.01, -2, -2]),
+        value=np.array([[[6.0, 2.0]], [[4.0, 0.0]], [[2.0, 2.0]]]),
+    )
+    classifier = SimpleNamespace(n_features_in_=6, estimators_=[SimpleNamespace(tree_=stump)])
+    encoders = {name: SimpleNamespace(classes_=np.array(texts)) for name, texts in CLASSES.items()}
+    import_forest(spark, classifier, encoders).save(str(tmp_path))
+
+    amounts = [100.01 + step * 1e-6 for step in range(-10, 10)]
+    rows = [transaction(seq, amount=amount) for seq, amount in enumerate(amounts)]
+    expected = [(0.0 if float(np.float32(amount)) <= 100.01 else 0.5, False) for amount in amounts]
+    assert scores_of(ForestModel.load(spark, str(tmp_path)), spark, rows) == expected
+
+    classifier.feature_names_in_ = ["latitude", "amount"]
+    with pytest.raises(ValueError, match="exactly the features"):
+        import_forest(spark, classifier, encoders)
+
+
 def test_a_failure_of_the_callers_model_costs_only_that_row(spark, model):
     class Fussy:
         def predict_proba(self, features):
