@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgate.operators.skew import HotKeys, lookup
+from riskgate.operators.skew import HotKeys, lookup, lookup_small
 from riskgate.session import (
     MAX_BLOCK_EDGES,
     LoopState,
@@ -68,14 +68,17 @@ def pack_components(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     members = connected_components(star_edges(links))
     labelled = materialize(lookup(links, members, ["node"], "via"))
 
-    large = labelled.groupBy("component").count().where(F.col("count") > limit).drop("count")
     total = labelled.count()
-    large = materialize(large) if total > limit else large.limit(0)
     blocks = max(shuffle_partitions(spark), total // limit)
     block = F.pmod(F.xxhash64("component"), F.lit(blocks)).alias("block")
+    if total <= limit:
+        return labelled.select(*links.columns, block), links.limit(0)
+
+    large = labelled.groupBy("component").count().where(F.col("count") > limit)
+    sized = lookup_small(labelled, large, ["component"], "node", "left")
     return (
-        labelled.join(large, "component", "left_anti").select(*links.columns, block),
-        labelled.join(large, "component", "left_semi").select(*links.columns),
+        sized.where(F.isnull("count")).select(*links.columns, block),
+        sized.where(F.isnotnull("count")).select(*links.columns),
     )
 
 
@@ -93,8 +96,13 @@ def _contracted(edges: DataFrame, mapping: DataFrame) -> DataFrame:
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's best offer. A node is ``disputed`` if its blocks offer different ones."""
     kind = edges.schema["a"].dataType.simpleString()
-    ranked = edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    contract = partial(_contract_blocks, limit=size_setting(edges.sparkSession, MAX_BLOCK_EDGES))
+    limit = size_setting(edges.sparkSession, MAX_BLOCK_EDGES)
+    # Ranges keep a node's edges together, and so contract more, yet cut a huge star in pieces.
+    blocks = min(edges.count() // limit + 1, shuffle_partitions(edges.sparkSession))
+    ranked = edges.repartitionByRange(blocks, "a", "b").withColumns(
+        {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"}
+    )
+    contract = partial(_contract_blocks, limit=limit)
     offers = ranked.mapInPandas(contract, f"node {kind}, priority long, component {kind}")
     offer = F.struct("priority", "component")
     return offers.groupBy("node").agg(

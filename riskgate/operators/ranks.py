@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskgate.functions.numbers import floor_div
 from riskgate.operators.running import rows_before, running, sum_before, sum_overall
+from riskgate.operators.skew import lookup_small
 from riskgate.session import materialize
 
 # Buckets per factor of e. Doubles span about 1,400 such factors, which bounds a histogram's size.
@@ -36,7 +37,7 @@ def select_by_rank(
         .where(wanted(skipped + 1, skipped + rows, total))
         .drop("count")
     )
-    candidates = materialize(bucketed.join(materialize(buckets), [*keys, "_bucket"]))
+    candidates = materialize(lookup_small(bucketed, buckets, [*keys, "_bucket"], order[-1]))
     return (
         running(candidates, [*keys, "_bucket"], order, {"rank": rows_before()})
         .withColumn("rank", skipped + F.col("rank") + 1)

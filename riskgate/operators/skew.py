@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgate.functions.literals import constant
-from riskgate.session import MIN_SLICE_ROWS, shuffle_partitions, size_setting
+from riskgate.session import (
+    MAX_BROADCAST_ROWS,
+    MIN_SLICE_ROWS,
+    materialize,
+    shuffle_partitions,
+    size_setting,
+)
 
 # A slice is the most that one key may put in one task: a fraction of a shuffle partition.
 SLICES_PER_PARTITION = 4
@@ -91,3 +97,13 @@ def lookup(
     """
     hot = HotKeys.of(facts if shaped_like is None else shaped_like, keys)
     return hot.join(facts, table, spread_by, how)
+
+
+def lookup_small(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``lookup`` for a narrow table that is likely small: it is counted, and broadcast if it is."""
+    table = materialize(table)
+    if table.count() <= size_setting(facts.sparkSession, MAX_BROADCAST_ROWS):
+        return facts.join(F.broadcast(table), list(keys), how)
+    return lookup(facts, table, keys, spread_by, how)

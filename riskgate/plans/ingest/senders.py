@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from riskgate.functions.numbers import finite, or_zero
 from riskgate.functions.times import utc_day
-from riskgate.operators.skew import lookup
+from riskgate.operators.skew import lookup_small
 from riskgate.operators.verdicts import STREAM_POLICY, Policy, sender_score
 from riskgate.schemas import TRANSACTION_FIELDS
-from riskgate.session import materialize
 from riskgate.sources import messages
 from riskgate.sources.tables import read_messages, read_transactions
 
@@ -41,10 +40,10 @@ def contradictions(transactions: DataFrame, policy: Policy = STREAM_POLICY) -> D
     identified = transactions.dropna(subset="transaction_id")
     fingerprint = F.xxhash64(*CONTENT_FIELDS, *map(F.isnull, CONTENT_FIELDS))
     ids = identified.groupBy("transaction_id").agg(_varies(fingerprint).alias("varies"))
-    disputed = materialize(ids.where("varies").drop("varies"))
+    disputed = ids.where("varies").drop("varies")
     changed = (F.when(_varies(F.col(name)), name) for name in CONTENT_FIELDS)
     return (
-        lookup(identified, disputed, ["transaction_id"], "seq")
+        lookup_small(identified, disputed, ["transaction_id"], "seq")
         .withColumn("is_fraud", policy.is_fraud(sender_score()))
         .groupBy("transaction_id")
         .agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskgate.functions.literals import constant
 from riskgate.functions.numbers import all_present, finite
 from riskgate.operators.running import rows_before, running
+from riskgate.operators.skew import lookup
 from riskgate.session import materialize
 from riskgate.sources.tables import read_table
 
@@ -44,15 +45,15 @@ class Encoders:
 
     def with_codes(self, transactions: DataFrame) -> DataFrame:
         """Add the three code columns, null for a text that is null or unknown."""
-        for feature, code in CODE_COLUMNS.items():
-            if self._inline is None:
-                codes = self.classes.where(F.col("feature") == feature).drop("feature")
-                transactions = transactions.join(codes.toDF(feature, code), feature, "left")
-            else:
-                known = {value: number for name, value, number in self._inline if name == feature}
-                table = constant(known, "map<string,int>")
-                transactions = transactions.withColumn(code, F.try_element_at(table, feature))
-        return transactions
+        if self._inline is None:
+            return self._with_joined_codes(transactions)
+
+        def code_of(feature: str) -> Column:
+            known = {value: number for name, value, number in self._inline if name == feature}
+            return F.try_element_at(constant(known, "map<string,int>"), feature)
+
+        codes = {code: code_of(feature) for feature, code in CODE_COLUMNS.items()}
+        return transactions.withColumns(codes)
 
     def with_features(self, transactions: DataFrame) -> DataFrame:
         """Add ``features``: the six values as doubles, or null if the row cannot be scored."""
@@ -62,6 +63,14 @@ class Encoders:
             *CODE_COLUMNS.values()
         )
 
+    def _with_joined_codes(self, transactions: DataFrame) -> DataFrame:
+        coded = transactions.withColumn("_row", F.xxhash64(*transactions.columns))
+        for feature, code in CODE_COLUMNS.items():
+            known = self.classes.where(F.col("feature") == feature)
+            known = known.drop("feature").toDF(feature, code)
+            coded = lookup(coded, known, [feature], "_row", "left", shaped_like=transactions)
+        return coded.drop("_row")
+
 
 @cache
 def is_scorable() -> Column:

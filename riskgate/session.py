@@ -26,9 +26,15 @@ SESSION_SETTINGS = {
 
 # Settings that decide how work is split, never what it returns, with their defaults.
 MIN_SLICE_ROWS = "spark.riskgate.minSliceRows"
+MAX_BROADCAST_ROWS = "spark.riskgate.maxBroadcastRows"
 MAX_BLOCK_EDGES = "spark.riskgate.maxBlockEdges"
 BATCH_BYTES_PER_CORE = "spark.riskgate.batchBytesPerCore"
-DEFAULT_SIZES = {MIN_SLICE_ROWS: 20_000, MAX_BLOCK_EDGES: 500_000, BATCH_BYTES_PER_CORE: 2**28}
+DEFAULT_SIZES = {
+    MIN_SLICE_ROWS: 20_000,
+    MAX_BROADCAST_ROWS: 500_000,
+    MAX_BLOCK_EDGES: 500_000,
+    BATCH_BYTES_PER_CORE: 2**28,
+}
 
 MAX_CONCURRENT_JOBS = 6
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from riskgate.scoring.forest import ForestModel
-from riskgate.session import MAX_BLOCK_EDGES, MIN_SLICE_ROWS, build_session
+from riskgate.session import MAX_BLOCK_EDGES, MAX_BROADCAST_ROWS, MIN_SLICE_ROWS, build_session
 from riskgate.sources.store import TableStore
 from tests.awkward import awkward_tables
 from tests.rows import MODEL, write_tables
@@ -25,9 +25,10 @@ def spark():
 
 @pytest.fixture(scope="session")
 def cramped(spark):
-    """A session in which a few dozen rows make a hot key or a large component."""
+    """A session in which a few dozen rows make a hot key, a large table or a large component."""
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS, 1)
+    session.conf.set(MAX_BROADCAST_ROWS, 20)
     session.conf.set(MAX_BLOCK_EDGES, 20)
     return session
 
