@@ -57,6 +57,11 @@ def band(value: Column, edges: Sequence[float]) -> Column:
     return reached.otherwise(len(edges))
 
 
+def log_band(value: Column, per_unit: float) -> Column:
+    """The value's band, of ``per_unit`` for each factor of e. Bands rise with the value."""
+    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * per_unit)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """100 times part over whole, or 0 unless the whole is positive."""
     part, whole = as_column(part), as_column(whole)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from riskgate.functions.numbers import floor_div
+from riskgate.functions.numbers import floor_div, log_band
 from riskgate.operators.running import rows_before, running, sum_before, sum_overall
 from riskgate.operators.skew import lookup_small
 from riskgate.session import materialize
@@ -25,8 +25,8 @@ def select_by_rank(
     order column is a finite number. A histogram of it shows which buckets hold the wanted ranks,
     and only the rows of those buckets are shuffled and sorted.
     """
-    magnitude = F.signum(order[0]) * F.log1p(F.abs(order[0]))
-    bucketed = frame.withColumn("_bucket", F.floor(magnitude * BUCKETS_PER_LOG_UNIT))
+    bucket = log_band(F.col(order[0]), BUCKETS_PER_LOG_UNIT).try_cast("int")
+    bucketed = frame.withColumn("_bucket", bucket)
     group = Window.partitionBy(*keys)
     rows, skipped, total = F.col("count"), F.col("_skipped"), F.col("total")
     buckets = (

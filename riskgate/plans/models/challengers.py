@@ -1,101 +1,89 @@
-"""Supervised models that see more than the screening forest's six features."""
+"""A challenger to the screening forest that also knows each user's profile and earlier activity.
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+It is a scorecard: a transaction is described by some twenty banded traits, and a logistic
+regression learns a weight for each band. Bands are hashed into a fixed number of weights, so null,
+NaN and unseen text are bands like any other and no column can make the model grow.
+"""
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.functions.geo import great_circle_km, has_position
 from riskgate.functions.identifiers import usable_device
-from riskgate.functions.numbers import finite, holds, without_nan
-from riskgate.functions.rules import LOOPBACK_PREFIX, RULE_CODES
+from riskgate.functions.numbers import finite, log_band
+from riskgate.functions.rules import LOOPBACK_PREFIX
 from riskgate.functions.times import SECOND, micros_between, utc_hour
 from riskgate.operators.arrivals import mark_held_out
 from riskgate.operators.habits import amount_z, broken_habits, with_category_list
 from riskgate.operators.running import last_before, rows_before, running, sum_before
 from riskgate.operators.skew import lookup
-from riskgate.operators.verdicts import SCORE_THRESHOLD
-from riskgate.schemas import COUNTRIES
-from riskgate.scoring.encoders import ENCODED_FEATURES, Encoders
 from riskgate.scoring.forest import ForestModel, Scorer
-from riskgate.scoring.training import DEFAULT_SHAPE, ForestShape
 from riskgate.session import materialize, scratch_folder
-from riskgate.sources.tables import across_all_cores, read_table, read_transactions, write_table
+from riskgate.sources.tables import across_all_cores, read_table, read_transactions
 
-# Stands for a missing value. It lies below every real one, so a tree can split it off.
-MISSING = -1e12
+WEIGHTS = 2**15
+MAX_ITERATIONS = 25
+REGION_DEGREES = 5
 
 
 def challenge(
-    transactions: DataFrame,
-    profiles: DataFrame,
-    champion: Scorer,
-    model_dir: str,
-    shape: ForestShape = DEFAULT_SHAPE,
+    transactions: DataFrame, profiles: DataFrame, champion: Scorer, model_dir: str
 ) -> DataFrame:
-    """Train and save a model that knows each user's habits; score the held-out rows with both."""
+    """Train the challenger and save it; score the held-out rows with it and with the champion."""
     marked = mark_held_out(transactions)
-    is_example = ~F.col("held_out") & F.isnotnull("label_is_fraud")
-    encoders = Encoders.fit(marked.where(is_example))
-    described = _with_behaviour(encoders.with_codes(marked), profiles)
-    features = _as_array([*_field_features(), *_behaviour_features()]).alias("features")
-    rows = materialize(described.select("seq", "held_out", "label_is_fraud", features))
-
-    examples = rows.where(is_example)
-    held_out = rows.where("held_out").withColumn("features", array_to_vector("features"))
-    if examples.isEmpty():
-        predicted = held_out.withColumn("prediction", F.lit(0.0))
-    else:
-        lessons = across_all_cores(examples).select(
-            array_to_vector("features").alias("features"),
-            F.col("label_is_fraud").cast("double").alias("label"),
+    rows = materialize(describe(marked, profiles, keep=["held_out", "label_is_fraud"]))
+    examples = across_all_cores(rows.where(~F.col("held_out")).dropna(subset="label_is_fraud"))
+    held_out = rows.where("held_out")
+
+    if count := examples.count():
+        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=WEIGHTS)
+        learner = LogisticRegression(
+            regParam=1 / count, standardization=False, maxIter=MAX_ITERATIONS, family="binomial"
         )
-        challenger = RandomForestRegressor(**shape.params()).fit(lessons)
-        challenger.write().session(transactions.sparkSession).save(f"{model_dir}/forest")
-        write_table(encoders.classes, model_dir, "encoder_classes")
-        predicted = challenger.transform(held_out)
+        two_classes = {"ml_attr": {"type": "binary"}}
+        label = F.col("label_is_fraud").cast("double").alias("label", metadata=two_classes)
+        challenger = Pipeline(stages=[hashing, learner]).fit(examples.select("traits", label))
+        challenger.save(model_dir)
+        held_out, score = challenger.transform(held_out), vector_to_array("probability")[1]
+    else:
+        score = F.lit(0.0)
 
     champion_scores = champion.score(marked.where("held_out")).select("seq", "model_score")
-    return predicted.join(champion_scores, "seq").select(
+    return held_out.join(champion_scores, "seq").select(
         "seq",
         "label_is_fraud",
         F.col("model_score").alias("forest_score"),
-        F.col("prediction").alias("challenger_score"),
+        score.alias("challenger_score"),
     )
 
 
-def suggest_types(
-    transactions: DataFrame, threshold: float = SCORE_THRESHOLD, shape: ForestShape = DEFAULT_SHAPE
-) -> DataFrame:
-    """Learn the scenarios from typed frauds; suggest one for held-out frauds and high scores."""
-    fraud, label = F.col("label_is_fraud"), F.col("label_fraud_type")
-    marked = mark_held_out(transactions).withColumn(
-        "labelled_type", F.when(fraud & label.isin(*RULE_CODES), label)
-    )
-    examples = marked.where(~F.col("held_out")).dropna(subset="labelled_type")
-    cases = marked.where(F.col("held_out") & (fraud | (finite("input_score") > threshold)))
-    codes = F.lit(list(RULE_CODES))
+def describe(transactions: DataFrame, profiles: DataFrame, keep: list[str]) -> DataFrame:
+    """Each row's ``seq``, the columns in ``keep``, and the ``traits`` that a saved model takes.
 
-    if examples.isEmpty():
-        judged = cases.withColumn("chances", F.lit(None).cast("array<double>"))
-    else:
-        encoders = Encoders.fit(examples)
-        vector = array_to_vector(_as_array(_field_features()))
-        number = (F.array_position(codes, F.col("labelled_type")) - 1).cast("double")
-        all_classes = {"ml_attr": {"type": "nominal", "num_vals": len(RULE_CODES)}}
-        lessons = across_all_cores(encoders.with_codes(examples)).select(
-            vector.alias("features"), number.alias("label", metadata=all_classes)
-        )
-        classifier = RandomForestClassifier(**shape.params()).fit(lessons)
-        judged = classifier.transform(encoders.with_codes(cases).withColumn("features", vector))
-        judged = judged.withColumn("chances", vector_to_array("probability"))
-
-    best = F.array_max("chances")
-    suggested = F.element_at(codes, F.array_position("chances", best).cast("int"))
-    return judged.select(
-        "seq", "labelled_type", suggested.alias("suggested_type"), best.alias("confidence")
+    They draw on the row's own fields, its user's profile, and the user's rows with a lower ``seq``.
+    """
+    profiled = lookup(transactions, with_category_list(profiles), ["user_id"], "seq", "left")
+    narrow = profiled.withColumn("amount_z", amount_z()).select(
+        "seq",
+        "user_id",
+        *keep,
+        _hashed(_own_traits()).alias("traits"),
+        F.log1p(F.abs(finite("amount"))).alias("magnitude"),
+        _footprint().alias("now"),
     )
+    history = {
+        "earlier_rows": rows_before(),
+        "earlier_magnitude": sum_before("magnitude"),
+        "previous": last_before("now"),
+    }
+    rows, is_owned = materialize(narrow), F.isnotnull("user_id")
+    followed = running(rows.where(is_owned), ["user_id"], ["seq"], history)
+    columns = ["seq", *keep, "traits"]
+    return _with_history(followed).select(*columns).union(rows.where(~is_owned).select(*columns))
 
 
 def behaviour_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,67 +99,45 @@ def behaviour_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fraud_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggested fraud types for the suspect transactions of the history's last two weeks.
-
-    One row per labelled fraud or high score, so that untyped alerts can be routed to the right
-    team.
-    """
-    return suggest_types(read_transactions(spark, data_dir))
-
-
-def _with_behaviour(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the user's profile, and what the user's rows with a lower ``seq`` say."""
-    history = {
-        "earlier_rows": rows_before(),
-        "earlier_magnitude": sum_before(_magnitude()),
-        "previous": last_before(_footprint()),
+def _own_traits() -> dict[str, list[Column | str]]:
+    return {
+        "amount": [log_band(F.col("amount"), 10)],
+        "amount_for_type": [log_band(F.col("amount"), 2), "transaction_type"],
+        "purpose": ["transaction_type", "merchant_category"],
+        "hour": [utc_hour("event_time")],
+        "market": ["country", "currency"],
+        "region": [F.rint(F.col(name) / REGION_DEGREES) for name in ("latitude", "longitude")],
+        "loopback": [F.col("ip_address").startswith(LOOPBACK_PREFIX)],
+        "no_device": [usable_device().isNull()],
+        "against_profile": [log_band(F.col("amount_z"), 2)],
+        **{name: [flag] for name, flag in broken_habits().items()},
     }
-    owned = transactions.dropna(subset="user_id")
-    followed = running(owned, ["user_id"], ["seq"], history)
-    known = lookup(followed, with_category_list(profiles), ["user_id"], "seq", "left", owned)
-    return known.unionByName(transactions.where(F.isnull("user_id")), allowMissingColumns=True)
 
 
-def _field_features() -> list[Column]:
-    return [
-        *map(F.col, ENCODED_FEATURES),
-        utc_hour("event_time"),
-        F.array_position(F.lit(list(COUNTRIES)), F.col("country")),
-        holds(F.col("ip_address").startswith(LOOPBACK_PREFIX)),
-        usable_device().isNull(),
-    ]
-
-
-def _behaviour_features() -> list[Column]:
-    now, previous = _footprint(), F.col("previous")
-    return [
-        amount_z(),
-        F.try_divide("amount", "avg_amount"),
-        *broken_habits().values(),
-        _magnitude() - F.try_divide("earlier_magnitude", "earlier_rows"),
-        micros_between(previous["event_time"], "event_time") / SECOND,
-        great_circle_km(previous["position"], now["position"]),
-        *(now[name] != previous[name] for name in ("device", "address", "country")),
-    ]
-
-
-def _magnitude() -> Column:
-    return F.log1p(F.abs(finite("amount")))
+def _with_history(rows: DataFrame) -> DataFrame:
+    """Extend ``traits`` by how a row differs from its user's earlier rows and from the last one."""
+    now, previous = F.col("now"), F.col("previous")
+    changes = {
+        "against_history": F.col("magnitude") - F.try_divide("earlier_magnitude", "earlier_rows"),
+        "seconds": micros_between(previous["event_time"], now["event_time"]) / SECOND,
+        "distance_km": great_circle_km(previous, now),
+    }
+    bands = {"against_history": 4, "seconds": 0.5, "distance_km": 1}
+    traits = {name: [log_band(F.col(name), per_unit)] for name, per_unit in bands.items()}
+    traits |= {name: [now[name] != previous[name]] for name in ("device", "address", "country")}
+    return rows.withColumns(changes).withColumn("traits", F.concat("traits", _hashed(traits)))
 
 
 def _footprint() -> Column:
     return F.struct(
         "event_time",
-        "country",
-        F.when(has_position(), F.struct("latitude", "longitude")).alias("position"),
-        F.xxhash64("device_fingerprint").alias("device"),
-        F.xxhash64("ip_address").alias("address"),
+        F.when(has_position(), F.col("latitude")).alias("latitude"),
+        "longitude",
+        F.hash("device_fingerprint").alias("device"),
+        F.hash("ip_address").alias("address"),
+        F.hash("country").alias("country"),
     )
 
 
-def _as_array(features: list[Column]) -> Column:
-    """The features as finite doubles, with ``MISSING`` for null and NaN."""
-    lowest, highest = F.lit(MISSING), F.lit(-MISSING)
-    numbers = F.array(*(feature.cast("double") for feature in features))
-    return F.transform(numbers, lambda x: F.least(F.greatest(without_nan(x), lowest), highest))
+def _hashed(traits: dict[str, list[Column | str]]) -> Column:
+    return F.array(*(F.hash(F.lit(name), *values) for name, values in traits.items()))

@@ -1,5 +1,7 @@
 """The wire formats. All messages, the corrupted ones too, are made up for these tests."""
 
+import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -84,6 +86,27 @@ def test_decoding(decoded, offset):
     assert {name: decoded[offset][name] for name in fields} == fields
 
 
+def test_damaged_messages_are_judged_as_pythons_parser_judges_them(spark):
+    chance, whole = random.Random(6), message(1, country="é")["msg_value"]
+    damaged = [whole[:length] for length in range(1, len(whole))]
+    for _ in range(20_000):
+        place, byte = chance.randrange(len(whole)), chance.choice(b'{}[]",:\\ \n\0\xff0e.-+x/#')
+        damaged.append(whole[:place] + bytes([byte]) + whole[place + chance.randrange(3) :])
+
+    def parse(raw: bytes) -> dict | None:
+        try:
+            return json.loads(raw.decode("utf-8"))
+        except ValueError:
+            return None
+
+    topic = frame(spark, [message(*numbered) for numbered in enumerate(damaged)], "topic_messages")
+    found = messages.decode(topic).select("msg_offset", "status", "amount")
+    for offset, status, amount in found.collect():
+        body = parse(damaged[offset])
+        assert (status == "malformed") == (body is None), damaged[offset]
+        assert status != "ok" or amount == body.get("amount"), damaged[offset]
+
+
 def test_times_are_iso_8601_and_utc_by_default(spark):
     texts = spark.createDataFrame([(text,) for text in TIME_CASES], "text string")
     parsed = rows_of(texts.withColumn("time", parse_iso_time(F.col("text"))))

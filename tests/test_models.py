@@ -6,16 +6,18 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from riskgate.plans.models.anomalies import rank_anomalies, unlabelled_anomaly_scores
 from riskgate.plans.models.calibration import calibrate
-from riskgate.plans.models.challengers import challenge, fraud_type_classifier
+from riskgate.plans.models.challengers import challenge, describe
 from riskgate.plans.models.evaluation import permutation_importance
 from riskgate.plans.models.retraining import (
     rolling_retrain_backtest,
     train_and_validate,
     tune_forest,
 )
+from riskgate.plans.models.scenarios import fraud_type_classifier
 from riskgate.plans.profiles.segments import TRAITS, user_segments
 from riskgate.scoring.encoders import CODE_COLUMNS, NUMBER_FEATURES
 from riskgate.scoring.forest import ForestModel
@@ -23,7 +25,7 @@ from riskgate.scoring.training import ForestShape, train_forest
 from riskgate.sources.tables import read_table, read_transactions
 from riskgate.sqltext import sql_text
 from tests.compare import by_key, roc_auc, rows_of, sql_rows
-from tests.rows import at, frame, transaction
+from tests.rows import at, frame, profile, transaction
 
 FORTNIGHT = timedelta(days=14)
 
@@ -106,13 +108,29 @@ def test_the_challenger_scores_every_held_out_row_well(spark, sample_dir, histor
     profiles = read_table(spark, sample_dir, "stored_profiles")
     champion = ForestModel.load(spark, sample_dir)
     transactions = read_transactions(spark, sample_dir)
-    scored = table_of(challenge(transactions, profiles, champion, str(tmp_path)))
+    scored = table_of(challenge(transactions, profiles, champion, f"{tmp_path}/model"))
     stored = pd.DataFrame(sql_rows(sample_dir, sql_text("forest_scores"))).set_index("seq")
     assert list(scored.index) == list(history.query("held_out").index)
     assert np.allclose(scored.forest_score, stored.fraud_score[scored.index])
     assert scored.challenger_score.between(0, 1).all()
     assert auc_of(scored, "challenger_score") >= 0.88
-    assert (tmp_path / "forest").is_dir() and (tmp_path / "encoder_classes.parquet").is_dir()
+
+    last = describe(transactions, profiles, keep=[]).where(f"seq = {scored.index[-1]}")
+    rescored = PipelineModel.load(f"{tmp_path}/model").transform(last).first()
+    assert rescored.probability[1] == pytest.approx(scored.challenger_score.iloc[-1])
+
+
+def test_a_rows_traits_follow_its_profile_and_past_but_not_its_future_or_labels(spark):
+    def traits(changed_seq: int = 0, usual_country: str = "FR", **changes) -> list[int]:
+        rows = [transaction(seq, **changes if seq == changed_seq else {}) for seq in (1, 2, 3)]
+        profiles = frame(spark, [profile("ann", usual_country=usual_country)], "stored_profiles")
+        return by_key(describe(frame(spark, rows), profiles, keep=[]))[2]["traits"]
+
+    usual = traits()
+    assert usual != traits(usual_country="MA")
+    assert usual != traits(1, country="MA")
+    assert usual == traits(3, country="MA", amount=9e9, event_time=at(days=-1))
+    assert usual == traits(2, label_is_fraud=True, label_fraud_type="F1", input_score=1)
 
 
 def test_most_held_out_frauds_are_given_their_own_type(spark, sample_dir, history):
