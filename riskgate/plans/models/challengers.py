@@ -5,7 +5,7 @@ regression learns a weight for each band. Bands are hashed into a fixed number o
 NaN and unseen text are bands like any other and no column can make the model grow.
 """
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -46,8 +46,9 @@ def challenge(
         )
         two_classes = {"ml_attr": {"type": "binary"}}
         label = F.col("label_is_fraud").cast("double").alias("label", metadata=two_classes)
-        challenger = Pipeline(stages=[hashing, learner]).fit(examples.select("traits", label))
-        challenger.save(model_dir)
+        Pipeline(stages=[hashing, learner]).fit(examples.select("traits", label)).save(model_dir)
+        # A freshly fitted model refers to the session, which cannot always be sent to tasks.
+        challenger = PipelineModel.load(model_dir)
         held_out, score = challenger.transform(held_out), vector_to_array("probability")[1]
     else:
         score = F.lit(0.0)

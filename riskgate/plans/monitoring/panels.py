@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from riskgate.functions.display import EM_DASH, amount_text, score_text
 from riskgate.functions.numbers import or_zero
 from riskgate.functions.rules import RULE_CODES
+from riskgate.operators.running import rows_before, running, sum_overall
 from riskgate.operators.verdicts import SCORE_THRESHOLD
+from riskgate.session import materialize
 from riskgate.sources.feeds import newest_items, parse_alerts, parse_live_records
 from riskgate.sources.tables import literal_rows, read_table
 
@@ -79,20 +81,50 @@ def live_table(records: DataFrame) -> DataFrame:
 
 
 def type_breakdown(alerts: DataFrame, type_names: DataFrame) -> DataFrame:
-    """Alerts per type, with display label, share and rank. An unlisted code is its own name."""
+    """Alerts per type, with display label, share and rank.
+
+    The types are ranked in one task, so pass only the newest alerts or ones typed by the rules.
+    """
     counts = alerts.dropna(subset="fraud_type").groupBy("fraud_type").count()
-    label = F.concat_ws(f" {EM_DASH} ", "fraud_type", F.coalesce("type_name", "fraud_type"))
-    # These windows see one row per alert type.
     all_types = Window.partitionBy()
     return counts.join(type_names, "fraud_type", "left").select(
         "fraud_type",
-        label.alias("type_label"),
+        _type_label(),
         F.col("count").alias("alerts"),
         (F.col("count") / F.sum("count").over(all_types)).alias("share"),
         F.row_number().over(all_types.orderBy(F.desc("count"), "fraud_type")).alias("type_rank"),
     )
 
 
+def compare_type_mix(alerts: DataFrame, recent: DataFrame, type_names: DataFrame) -> DataFrame:
+    """Each type's count and share among all alerts and among the recent, ranked by the latter."""
+    is_recent = F.col("is_recent")
+    both = alerts.withColumn("is_recent", F.lit(False)).unionByName(
+        recent.withColumn("is_recent", F.lit(True))
+    )
+    counts = (
+        both.dropna(subset="fraud_type")
+        .groupBy("fraud_type")
+        .agg(F.count_if(~is_recent).alias("alerts"), F.count_if(is_recent).alias("recent_alerts"))
+        .withColumn("descending", -F.col("recent_alerts"))
+    )
+    folds = {
+        "ahead": rows_before(),
+        "all_alerts": sum_overall("alerts"),
+        "all_recent": sum_overall("recent_alerts"),
+    }
+    ranked = running(materialize(counts), [], ["descending", "fraud_type"], folds)
+    return ranked.join(type_names, "fraud_type", "left").select(
+        "fraud_type",
+        _type_label(),
+        "alerts",
+        (F.col("alerts") / F.col("all_alerts")).alias("share"),
+        "recent_alerts",
+        or_zero(F.try_divide("recent_alerts", "all_recent")).alias("recent_share"),
+        (F.col("ahead") + 1).cast("int").alias("recent_rank"),
+    )
+
+
 def score_histogram(alerts: DataFrame, threshold: float = SCORE_THRESHOLD) -> DataFrame:
     """Alerts in each of the equal score bins from 0 to 1, empty bins included."""
 
@@ -135,13 +167,8 @@ def stored_alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     ones.
     """
     feed, names = (read_table(spark, data_dir, table) for table in ("alert_feed", "fraud_types"))
-    overall = type_breakdown(parse_alerts(feed, "fraud_type"), names).drop("type_rank")
-    recent = type_breakdown(recent_alerts(feed, "fraud_type"), names).select(
-        "fraud_type", F.col("alerts").alias("recent_alerts"), F.col("share").alias("recent_share")
-    )
-    both = overall.join(recent, "fraud_type", "left").fillna(0)
-    by_recent = Window.orderBy(F.desc("recent_alerts"), "fraud_type")
-    return both.withColumn("recent_rank", F.row_number().over(by_recent))
+    alerts, recent = parse_alerts(feed, "fraud_type"), recent_alerts(feed, "fraud_type")
+    return compare_type_mix(alerts, recent, names)
 
 
 def alert_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +184,12 @@ def alert_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return overall.join(recent, "bin_no")
 
 
+def _type_label() -> Column:
+    """The code and its display name. An unlisted code is its own name."""
+    name = F.coalesce("type_name", "fraud_type")
+    return F.concat_ws(f" {EM_DASH} ", "fraud_type", name).alias("type_label")
+
+
 def _numbered(records: DataFrame, shown: int) -> DataFrame:
     line_no = F.row_number().over(Window.orderBy(F.desc("push_seq")))
     return newest_items(records, shown).withColumn("line_no", line_no)

@@ -153,6 +153,7 @@ def publish_screening(screening: Snapshot, feeds: Feeds, serving: ServingStore)
     live_payload = F.when(is_direct, json_record(LIVE_FIELDS)).otherwise(
         json_record(STREAM_LIVE_FIELDS)
     )
+    # This window sees one capped feed at a time.
     index = F.row_number().over(Window.orderBy(*feeds.newest_first())) - 1
 
     def entries(name: str, table: str, record_id: str, payload: Column) -> DataFrame:

@@ -168,12 +168,16 @@ class TableStore:
         self.spark = spark
         self.root = Folder(spark, path)
         self._commits = Folder(spark, self.root.path_of("_commits"))
-        self._version = max((int(name.split(".")[0]) for name in self._commits.names()), default=0)
+        self._version = 0
 
     def latest(self) -> Snapshot:
-        """The newest committed state."""
-        while self._commits.exists(_commit_file(self._version + 1)):
-            self._version += 1
+        """The newest committed state. Versions have no gaps, so a few probes find it."""
+        stride = 1
+        while stride:
+            if self._commits.exists(_commit_file(self._version + stride)):
+                self._version, stride = self._version + stride, 2 * stride
+            else:
+                stride //= 2
         state = {"tables": {}, "steps": {}}
         if self._version:
             state = json.loads(self._commits.read_text(_commit_file(self._version)))

@@ -126,6 +126,12 @@ def frame(spark, rows: list[dict], table: str = "bank_transactions"):
     return spark.createDataFrame(arrow_table(table, rows), table_schema(table))
 
 
+def frame_of_tuples(spark, rows: list[tuple], schema: str):
+    """Like ``createDataFrame``, but held in the JVM, so that scans start no Python workers."""
+    names = [field.split()[0] for field in schema.split(",")]
+    return spark.createDataFrame(pa.table(dict(zip(names, zip(*rows)))), schema)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a full folder of tables; those not given are empty."""
     for table in TABLES:

@@ -10,7 +10,7 @@ from riskgate.operators.components import connected_components
 from riskgate.operators.spreading import diffuse, nearest_sources
 from riskgate.plans.networks.communities import find_communities
 from tests.compare import by_key, rows_of
-from tests.rows import frame, transaction
+from tests.rows import frame, frame_of_tuples, transaction
 
 LINKS = "node string, via string"
 
@@ -36,7 +36,7 @@ def test_components_of_a_chain_a_star_and_pairs_that_span_many_blocks(cramped):
     edges = [(n, n + 1) for n in range(400)] + [(1_000, 1_001 + n) for n in range(400)]
     edges += [(2_000 + 2 * n, 2_001 + 2 * n) for n in range(30)] + [(7, 7), (5_000, 5_000)]
     random.Random(1).shuffle(edges)
-    found = connected_components(cramped.createDataFrame(edges, "a long, b long")).collect()
+    found = connected_components(frame_of_tuples(cramped, edges, "a long, b long")).collect()
     members = sorted(map(sorted, groups_of((row.component, row.node) for row in found).values()))
     pairs = [[2_000 + 2 * n, 2_001 + 2 * n] for n in range(30)]
     assert members == [list(range(401)), list(range(1_000, 1_401)), *pairs]
@@ -44,8 +44,8 @@ def test_components_of_a_chain_a_star_and_pairs_that_span_many_blocks(cramped):
 
 
 def test_a_search_follows_a_chain_of_thousands_and_breaks_ties_downwards(spark):
-    links = spark.createDataFrame(chain("u", 3_001) + chain("apart", 3), LINKS)
-    sources = spark.createDataFrame([("u3000",), ("u0000",), ("alone",)], "node string")
+    links = frame_of_tuples(spark, chain("u", 3_001) + chain("apart", 3), LINKS)
+    sources = frame_of_tuples(spark, [("u3000",), ("u0000",), ("alone",)], "node string")
     reached = {row.node: row[1:] for row in nearest_sources(links, sources).collect()}
     expected = {f"u{n:04}": min((n, "u0000"), (3_000 - n, "u3000")) for n in range(3_001)}
     assert reached == expected | {"alone": (0, "alone")}
@@ -60,8 +60,8 @@ def test_a_search_through_large_and_small_components_equals_relaxation(cramped):
                 offer = (min(known)[0] + 1, min(known)[1])
                 best |= {node: min(best.get(node, offer), offer) for node in sharers}
 
-    starts = cramped.createDataFrame([(source,) for source in sources], "node string")
-    reached = by_key(nearest_sources(cramped.createDataFrame(links, LINKS), starts), "node")
+    starts = frame_of_tuples(cramped, [(source,) for source in sources], "node string")
+    reached = by_key(nearest_sources(frame_of_tuples(cramped, links, LINKS), starts), "node")
     assert {node: (row["hops"], row["source"]) for node, row in reached.items()} == best
 
 
@@ -73,8 +73,8 @@ def test_diffusion_through_large_and_small_components_equals_plain_averaging(cra
         means = {via: fmean(values[node] for node in nodes) for via, nodes in nodes_of.items()}
         values = {n: own[n] / 4 + 0.75 * fmean(means[via] for via in vias_of[n]) for n in own}
 
-    owns = cramped.createDataFrame([*own.items(), ("alone", 0.3)], "node string, own double")
-    spread = by_key(diffuse(cramped.createDataFrame(links, LINKS), owns, 3, 0.25), "node")
+    owns = frame_of_tuples(cramped, [*own.items(), ("alone", 0.3)], "node string, own double")
+    spread = by_key(diffuse(frame_of_tuples(cramped, links, LINKS), owns, 3, 0.25), "node")
     found = {node: row["value"] for node, row in spread.items()}
     assert found == pytest.approx(values | {"alone": 0.3})
 

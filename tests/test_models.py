@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from riskgate.plans.models.anomalies import rank_anomalies, unlabelled_anomaly_scores
 from riskgate.plans.models.calibration import calibrate
@@ -105,6 +107,8 @@ def test_each_backtest_period_is_scored_from_earlier_ones(spark, sample_dir, his
 
 
 def test_the_challenger_scores_every_held_out_row_well(spark, sample_dir, history, tmp_path):
+    # A session that has made an observation, as publishing does, can no longer be serialized.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     profiles = read_table(spark, sample_dir, "stored_profiles")
     champion = ForestModel.load(spark, sample_dir)
     transactions = read_transactions(spark, sample_dir)

@@ -14,6 +14,7 @@ from riskgate.operators.running import running
 from riskgate.operators.skew import HotKeys, lookup
 from riskgate.session import MIN_SLICE_ROWS
 from tests.compare import by_key, rows_of
+from tests.rows import frame_of_tuples
 
 SCHEMA = "key string, seq long, value double"
 
@@ -57,7 +58,7 @@ def test_sliced_windows_equal_a_walk_along_each_key(cramped, rows):
         "next": folds.next_value("seq"),
         "moments": folds.moments_before("value"),
     }
-    result = by_key(running(cramped.createDataFrame(rows, SCHEMA), ["key"], ["seq"], asked))
+    result = by_key(running(frame_of_tuples(cramped, rows, SCHEMA), ["key"], ["seq"], asked))
     for key, seq, own in rows:
         earlier = [row[2] for row in rows[:seq] if row[0] == key]
         later = [row for row in rows[seq + 1 :] if row[0] == key]
@@ -78,13 +79,13 @@ def test_sliced_windows_equal_a_walk_along_each_key(cramped, rows):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_a_window_spreads_a_hot_key_over_tasks(unadapted, rows, keys):
-    frame = unadapted.createDataFrame(rows, SCHEMA)
+    frame = frame_of_tuples(unadapted, rows, SCHEMA)
     assert largest_task_share(running(frame, keys, ["seq"], {"rank": folds.rows_before()})) < 0.15
 
 
 def test_a_lookup_spreads_a_hot_key_and_keeps_each_row_once(unadapted, rows):
-    facts = unadapted.createDataFrame([*rows, (None, -1, 0.0)], SCHEMA)
-    table = unadapted.createDataFrame([("hot", 1), ("key-3", 2)], "key string, found int")
+    facts = frame_of_tuples(unadapted, [*rows, (None, -1, 0.0)], SCHEMA)
+    table = frame_of_tuples(unadapted, [("hot", 1), ("key-3", 2)], "key string, found int")
     joined = lookup(facts, table, ["key"], "seq", "left")
     expected = {seq: {"hot": 1, "key-3": 2}.get(key) for key, seq, _ in rows} | {-1: None}
     assert {seq: row["found"] for seq, row in by_key(joined).items()} == expected
@@ -92,12 +93,12 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_each_row_once(unadapted, rows):
 
 
 def test_a_frame_that_fits_in_one_slice_has_no_hot_keys(spark, rows):
-    assert not HotKeys.of(spark.createDataFrame(rows, SCHEMA), ["key"]).slices
+    assert not HotKeys.of(frame_of_tuples(spark, rows, SCHEMA), ["key"]).slices
 
 
 def test_selected_ranks_equal_those_of_a_sort(cramped, rows):
     known = [row for row in rows if row[2] is not None]
-    frame = cramped.createDataFrame(known, SCHEMA)
+    frame = frame_of_tuples(cramped, known, SCHEMA)
     picked = select_by_rank(frame, [], ["value", "seq"], lambda first, _, total: first * 3 <= total)
     in_order = sorted(known, key=lambda row: (row[2], row[1]))[: len(known) // 3]
     expected = {row[1]: rank for rank, row in enumerate(in_order, start=1)}
@@ -105,7 +106,7 @@ def test_selected_ranks_equal_those_of_a_sort(cramped, rows):
 
 
 def test_medians_of_tallies_are_exact(cramped, rows):
-    tallies = cramped.createDataFrame(rows, SCHEMA).dropna().groupBy("key", "value").count()
+    tallies = frame_of_tuples(cramped, rows, SCHEMA).dropna().groupBy("key", "value").count()
     for key, row in by_key(medians(tallies, ["key"], ["value"]), "key").items():
         values = [value for other, _, value in rows if other == key and value is not None]
         assert (row["median"], row["total"]) == (statistics.median(values), len(values))
@@ -113,7 +114,7 @@ def test_medians_of_tallies_are_exact(cramped, rows):
 
 def test_ranking_quality_equals_a_count_of_pairs(cramped, rows):
     scored = [(value, seq % 7 < value) for _, seq, value in rows if value is not None]
-    frame = cramped.createDataFrame(scored, "score double, label_is_fraud boolean")
+    frame = frame_of_tuples(cramped, scored, "score double, label_is_fraud boolean")
     (quality,) = rows_of(ranking_quality(frame, []))
     frauds = [score for score, fraud in scored if fraud]
     genuine = [score for score, fraud in scored if not fraud]
@@ -132,7 +133,7 @@ def test_statistics_round_exact_half_cents_away_from_zero(spark):
         "beyond decimals": ([2.0**100, 2.0**100], 2.0**100, 0.0),
     }
     amounts = [(name, amount) for name, (values, _, _) in cases.items() for amount in values]
-    frame = spark.createDataFrame(amounts, "name string, amount double")
+    frame = frame_of_tuples(spark, amounts, "name string, amount double")
     sums = frame.withColumn("cents", cents("amount")).groupBy("name").agg(*cent_sums("cents"))
     for name, *found in sums.select("name", mean_to_the_cent(), deviation_to_the_cent()).collect():
         assert tuple(found) == cases[name][1:], name
