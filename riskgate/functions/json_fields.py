@@ -2,11 +2,11 @@
 
 import secrets
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskgate.functions.reuse import built_once
 from riskgate.functions.times import ISO_TIME_OPTIONS, parse_iso_time
 from riskgate.schemas import ddl, wire_name
 
@@ -71,7 +71,7 @@ def json_record(columns: Iterable[str]) -> Column:
     return F.to_json(F.expr(f"struct({record})"), ISO_TIME_OPTIONS | {"ignoreNullFields": "false"})
 
 
-@cache
+@built_once
 def _field(name: str, kind: str) -> Column:
     match kind:
         case "text":

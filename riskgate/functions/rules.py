@@ -2,12 +2,12 @@
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskgate.functions.numbers import any_of, holds, without_nan
+from riskgate.functions.reuse import built_once
 from riskgate.functions.times import utc_hour
 from riskgate.schemas import UNKNOWN_DEVICE
 
@@ -55,27 +55,27 @@ class Rulebook:
 
     def condition(self, code: str) -> Column:
         """Whether one rule matches. Never null: comparisons with null or NaN are false."""
-        return self._conditions[code]
+        return self._all_conditions()[code]
 
     def conditions(self) -> dict[str, Column]:
         """The condition of every rule in force, by code, in priority order."""
-        return {code: self._conditions[code] for code in self.enabled}
+        return {code: self.condition(code) for code in self.enabled}
 
+    @built_once
     def any_match(self) -> Column:
         """Whether at least one rule matches."""
         return any_of(self.conditions().values())
 
     def first_match(self) -> Column:
         """The code of the first matching rule, or null."""
-        return F.coalesce(*self._codes_if_matched, F.lit(None).cast("string"))
+        return F.coalesce(*self._codes_if_matched(), F.lit(None).cast("string"))
 
     def all_matches(self) -> Column:
         """The codes of all matching rules joined by commas; empty if none."""
-        return F.concat_ws(",", *self._codes_if_matched)
+        return F.concat_ws(",", *self._codes_if_matched())
 
-    @cached_property
-    def _conditions(self) -> dict[str, Column]:
-        """Built once, since a stream asks for them again in every micro-batch."""
+    @built_once
+    def _all_conditions(self) -> dict[str, Column]:
         amount = without_nan("amount")
         lowest, reportable = self.laundering_band
         is_unidentified = F.col("device_fingerprint").eqNullSafe(self.unknown_device)
@@ -90,7 +90,7 @@ class Rulebook:
         }
         return {code: holds(test) for code, test in tests.items()}
 
-    @cached_property
+    @built_once
     def _codes_if_matched(self) -> list[Column]:
         return [F.when(matched, code) for code, matched in self.conditions().items()]
 

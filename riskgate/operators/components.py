@@ -82,6 +82,16 @@ def pack_components(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's number by first appearance, and the distinct values in that order.
+
+    ``pandas.factorize`` would take texts that differ only after a NUL character for equal.
+    """
+    known = {}
+    numbers = [known.setdefault(value, len(known)) for value in values.tolist()]
+    return np.array(numbers, dtype=np.int64), np.array(list(known), dtype=values.dtype)
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
@@ -128,7 +138,7 @@ def _contract_block(edges: pd.DataFrame) -> pd.DataFrame:
     priorities = np.concatenate([edges["a_priority"], edges["b_priority"]])
     by_priority = np.argsort(priorities)
     numbers = np.empty(len(nodes), dtype=np.int64)
-    numbers[by_priority], names = pd.factorize(nodes[by_priority])
+    numbers[by_priority], names = number_values(nodes[by_priority])
     priority_of = np.empty(len(names), dtype=np.int64)
     priority_of[numbers] = priorities
 

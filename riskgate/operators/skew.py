@@ -71,7 +71,8 @@ class HotKeys:
     ) -> DataFrame:
         """Inner or left join in which hot facts are salted by ``spread_by``.
 
-        Only the table's rows for hot keys are copied, once per salt.
+        Only the table's rows for hot keys are copied, once per salt. The keys must have the same
+        types on both sides.
         """
         if not self.slices:
             return facts.join(table, list(self.keys), how)

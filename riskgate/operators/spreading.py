@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgate.operators.components import pack_components
+from riskgate.operators.components import number_values, pack_components
 from riskgate.operators.skew import HotKeys
 from riskgate.session import LoopState, materialize, ship_by_value
 
@@ -100,7 +100,7 @@ def _diffuse_block(links: pd.DataFrame, passes: int, own_weight: float) -> pd.Da
     def mean_by(group: np.ndarray, values: np.ndarray) -> np.ndarray:
         return (np.bincount(group, values) / np.bincount(group))[group]
 
-    nodes, vias = (pd.factorize(links[name])[0] for name in ("node", "via"))
+    nodes, vias = (number_values(links[name].to_numpy())[0] for name in ("node", "via"))
     value = own = links["own"].to_numpy()
     for _ in range(passes):
         value = own_weight * own + (1 - own_weight) * mean_by(nodes, mean_by(vias, value))

@@ -1,12 +1,11 @@
 """The model's six features: three numbers as they are, and three texts as integer codes."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.functions.literals import constant
 from riskgate.functions.numbers import all_present, finite
+from riskgate.functions.reuse import built_once
 from riskgate.operators.running import rows_before, running
 from riskgate.operators.skew import lookup
 from riskgate.session import materialize
@@ -72,7 +71,7 @@ class Encoders:
         return coded.drop("_row")
 
 
-@cache
+@built_once
 def is_scorable() -> Column:
     """On coded rows: whether all three numbers are finite and all three texts have a code."""
     return all_present(*map(finite, NUMBER_FEATURES), *CODE_COLUMNS.values())

@@ -1,12 +1,11 @@
 """The wire format of the transaction topic: a UTF-8 JSON object, keyed by user."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgate.functions.json_fields import BODY, as_sent, json_record, with_fields
 from riskgate.functions.numbers import any_of, finite, or_zero, without_nan
+from riskgate.functions.reuse import built_once
 from riskgate.schemas import TRANSACTION_FIELDS
 
 ACCEPTED = "ok"
@@ -74,7 +73,7 @@ def encode(records: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _status() -> Column:
     def is_lost(name: str) -> Column:
         return F.isnull(name) & F.isnotnull(as_sent(name))

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from riskgate.session import BATCH_BYTES_PER_CORE, scratch_folder, size_setting
 from riskgate.sources.files import Folder
@@ -17,15 +18,20 @@ def batch_bytes(spark: SparkSession) -> int:
     return size_setting(spark, BATCH_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once, in batches of bounded size."""
+    # By default a new file is overlooked if it is dated a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
+
+
 def stream_files(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream a Parquet file or folder with the layout of the named table, oldest file first."""
-    reader = spark.readStream.schema(table_schema(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
+    reader = file_stream(spark, files_per_batch).schema(table_schema(table))
     location = Folder(spark, path)
     if location.is_file():
         # A file stream takes folders and patterns only, so name the file by a pattern.

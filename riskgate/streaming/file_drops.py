@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskgate.schemas import TRANSACTION_FIELDS
 from riskgate.sources import messages
-from riskgate.sources.replay import batch_bytes
+from riskgate.sources.replay import file_stream
 from riskgate.sources.store import Commit
 from riskgate.streaming.runner import StreamJob, cached
 
@@ -19,10 +19,8 @@ def ingest_drops(spark: SparkSession, drop_dir: str) -> StreamJob:
     file_name = F.col("_metadata.file_path")
     day = F.regexp_extract(file_name, r"arrival_day=([^/]*)/[^/]*$", 1).try_cast("date")
     lines = (
-        spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
+        file_stream(spark)
         .option("recursiveFileLookup", "true")
-        # By default a file is overlooked if it is dated a week before the newest one.
-        .option("maxFileAge", "36500d")
         .text(str(drop_dir))
         .select(
             file_name.alias("file_name"),

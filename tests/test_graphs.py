@@ -43,6 +43,12 @@ def test_components_of_a_chain_a_star_and_pairs_that_span_many_blocks(cramped):
     assert len(found) == 862
 
 
+def test_names_that_differ_only_after_a_nul_are_different_nodes(spark):
+    edges = frame_of_tuples(spark, [("a\0x", "b"), ("a\0y", "c")], "a string, b string")
+    sizes = Counter(row.component for row in connected_components(edges).collect())
+    assert list(sizes.values()) == [2, 2]
+
+
 def test_a_search_follows_a_chain_of_thousands_and_breaks_ties_downwards(spark):
     links = frame_of_tuples(spark, chain("u", 3_001) + chain("apart", 3), LINKS)
     sources = frame_of_tuples(spark, [("u3000",), ("u0000",), ("alone",)], "node string")

@@ -1,5 +1,6 @@
 """Streams give the same results however they are batched, stopped, crashed and restarted."""
 
+import os
 import random
 from dataclasses import replace
 from itertools import batched
@@ -97,6 +98,16 @@ def test_late_and_timely_rows_together_hold_every_row_once(spark, tmp_path, stor
     assert column(written.read("on_time"), "seq") == [0, 1, 2, 4, 5]
 
 
+def test_a_file_with_a_date_long_past_is_still_read(spark, tmp_path, store):
+    inbox = tmp_path / "inbox"
+    for seq in (0, 1):
+        deliver(inbox, [transaction(seq, amount=950)])
+        os.utime(inbox / f"{seq}.parquet", (at(days=-400 * seq).timestamp(),) * 2)
+        job = screening.alert_on_scored(stream_files(spark, str(inbox), "bank_transactions"))
+        job.catch_up(store)
+    assert column(store.read("alerts"), "seq") == [0, 1]
+
+
 @pytest.mark.parametrize("build", [deliveries.deduplicate, activity.detect_bursts])
 def test_a_job_that_needs_order_stops_at_a_batch_from_the_past(spark, tmp_path, store, build):
     for day in (5, 6, 1):
