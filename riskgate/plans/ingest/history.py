@@ -18,7 +18,8 @@ def merge_load(load: DataFrame, store: TableStore, name: str | None = None) -> N
     """Upsert a load of deliveries into ``history`` by transaction id.
 
     The delivery with the greatest ``seq`` wins whole. Rows without an id go to ``quarantine``. A
-    load is applied once, recognised by ``name`` or else by its arrival numbers.
+    load is applied once, recognised by ``name`` or else by its arrival numbers. Different loads
+    must not share deliveries.
     """
     name = name or load_name(load, "seq")
     if not store.latest().has_applied(name):

@@ -74,7 +74,7 @@ def fold_in_amounts(profiles: DataFrame, transactions: DataFrame) -> DataFrame:
 def load_amounts(
     stored: DataFrame, transactions: DataFrame, store: TableStore, name: str | None = None
 ) -> Snapshot:
-    """Fold a load of transactions into the store's copy of the profiles, once."""
+    """Fold a load of transactions into the store's profiles, once. Loads must not overlap."""
     name = name or f"amounts-{load_name(transactions, 'seq')}"
     if not store.latest().has_applied(name):
         with store.commit(name) as commit:

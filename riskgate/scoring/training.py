@@ -14,7 +14,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.functions.numbers import all_present, finite
+from riskgate.functions.numbers import all_present, finite, or_zero
 from riskgate.scoring.descent import NODE_LISTS
 from riskgate.scoring.encoders import CODE_COLUMNS, FEATURES, NUMBER_FEATURES, Encoders
 from riskgate.scoring.forest import ForestModel
@@ -101,8 +101,8 @@ def train_on_tallies(tallies: DataFrame, shape: ForestShape = DEFAULT_SHAPE) ->
 def cut_back(model: ForestModel, shape: ForestShape) -> ForestModel:
     """The first trees of a trained forest, down to a lesser depth.
 
-    Trees are independent and grow greedily from the root, so this is the forest that training with
-    the smaller shape gives.
+    Trees are independent and grow greedily from the root, so this is a forest that training with
+    the smaller shape could have given.
     """
 
     def children(level: Column, _: Column) -> Column:
@@ -137,9 +137,7 @@ def _stored_layout(spark: SparkSession, fitted: RandomForestRegressionModel) ->
         F.col("nodeData.leftChild").alias("left_child"),
         F.col("nodeData.rightChild").alias("right_child"),
         F.col("nodeData.split.featureIndex").alias("split_feature"),
-        F.coalesce(F.get("nodeData.split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias(
-            "threshold"
-        ),
+        or_zero(F.get("nodeData.split.leftCategoriesOrThreshold", 0)).alias("threshold"),
         F.col("nodeData.prediction").alias("fraud_prob"),
     )
     return (
