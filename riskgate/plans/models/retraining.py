@@ -12,11 +12,11 @@ from riskgate.functions.times import DAY
 from riskgate.operators.arrivals import arrival_range, mark_held_out
 from riskgate.operators.ranks import ranking_quality
 from riskgate.operators.verdicts import SCORE_THRESHOLD
+from riskgate.scoring.descent import Extent
 from riskgate.scoring.forest import ForestModel
 from riskgate.scoring.training import (
     DEFAULT_SHAPE,
     ForestShape,
-    cut_back,
     tally,
     train_forest,
     train_on_tallies,
@@ -141,10 +141,15 @@ def rolling_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _score_with_each_shape(
     rows: DataFrame, largest: ForestModel, shapes: list[ForestShape]
 ) -> DataFrame:
-    """One row per row and shape. The forests of smaller shapes are contained in the largest."""
+    """One row per row and shape.
+
+    Trees are independent and grow greedily from the root. The first trees of the largest forest,
+    read down to a lesser depth, are therefore a forest of the smaller shape.
+    """
     scored = largest.encoders.with_features(rows)
     names = [f"score_{number}" for number in range(len(shapes))]
     for name, shape in zip(names, shapes):
-        scored = cut_back(largest, shape).with_score(scored, F.col("features"), name)
+        extent = Extent(shape.num_trees, shape.max_depth)
+        scored = largest.with_score(scored, F.col("features"), name, extent)
     by_shape = F.posexplode(F.array(*map(or_zero, names))).alias("shape_no", "score")
     return scored.select("label_is_fraud", "fold", by_shape)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.functions.numbers import or_zero
-from riskgate.scoring.descent import BroadcastDescent, JoinDescent
+from riskgate.scoring.descent import WHOLE, BroadcastDescent, Extent, JoinDescent
 from riskgate.scoring.encoders import Encoders
 from riskgate.sources.files import Folder
 from riskgate.sources.tables import read_table, table_path, write_table
@@ -77,9 +77,11 @@ class ForestModel:
         scored = self.with_score(encoded, F.col("features"), "model_score")
         return with_fallback(scored.drop("features"))
 
-    def with_score(self, rows: DataFrame, features: Column, name: str) -> DataFrame:
+    def with_score(
+        self, rows: DataFrame, features: Column, name: str, extent: Extent = WHOLE
+    ) -> DataFrame:
         """Add the score of an array of encoded features; null for null."""
-        return self._descent.with_score(rows, features, name)
+        return self._descent.with_score(rows, features, name, extent)
 
     def explain(self, transactions: DataFrame) -> DataFrame:
         """Add ``effects``, one per feature, which with ``base_score`` add up to the score."""

@@ -98,32 +98,6 @@ def train_on_tallies(tallies: DataFrame, shape: ForestShape = DEFAULT_SHAPE) ->
     return ForestModel(materialize(_stored_layout(spark, learner.fit(examples))), encoders)
 
 
-def cut_back(model: ForestModel, shape: ForestShape) -> ForestModel:
-    """The first trees of a trained forest, down to a lesser depth.
-
-    Trees are independent and grow greedily from the root, so this is a forest that training with
-    the smaller shape could have given.
-    """
-
-    def children(level: Column, _: Column) -> Column:
-        below = F.transform(
-            level, lambda node: F.array(F.get("left_child", node), F.get("right_child", node))
-        )
-        return F.filter(F.flatten(below), lambda node: node >= 0)
-
-    def as_leaf(value: Column, node: Column) -> Column:
-        return F.when(F.array_contains("last_level", node), -1).otherwise(value)
-
-    last_level = F.aggregate(F.array_repeat(F.lit(0), shape.max_depth), F.lit([0]), children)
-    links = ("left_child", "right_child", "split_feature")
-    trees = (
-        model.trees.where(F.col("tree_id") < shape.num_trees)
-        .withColumn("last_level", last_level)
-        .withColumns({name: F.transform(name, as_leaf) for name in links})
-    )
-    return ForestModel(trees.drop("last_level"), model.encoders)
-
-
 def _cell_centre(value: Column, step: float) -> Column:
     return F.rint(value / step) * step
 

@@ -8,13 +8,13 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from riskgate.scoring.descent import Extent
 from riskgate.scoring.encoders import Encoders
 from riskgate.scoring.external import ExternalModel, from_classifier
 from riskgate.scoring.forest import ForestModel, ModelUnavailable, load_or_rules_only
 from riskgate.scoring.importing import import_forest
-from riskgate.scoring.training import ForestShape, cut_back
 from tests.awkward import awkward_transactions
-from tests.compare import assert_same_rows, by_key, rows_of
+from tests.compare import assert_same_rows, by_key, column, rows_of
 from tests.rows import CLASSES, MODEL, deliver, frame, transaction
 
 
@@ -69,9 +69,12 @@ def test_a_tree_may_be_hundreds_of_levels_deep(spark, model):
     assert [score for score, _ in scores_of(deep, spark, rows)] == [0.001, 0.501, 0.6]
 
 
-def test_cutting_a_forest_back_stops_at_inner_nodes(spark, model):
-    smaller = cut_back(model, ForestShape(num_trees=6, max_depth=1))
-    assert scores_of(smaller, spark, [transaction(1, amount=600)]) == [(0.75, False)]
+@pytest.mark.parametrize("max_broadcast_nodes", [1_000, 0])
+def test_part_of_a_forest_stops_at_inner_nodes(spark, model, max_broadcast_nodes):
+    forest = ForestModel(model.trees, model.encoders, max_broadcast_nodes)
+    rows = model.encoders.with_features(frame(spark, [transaction(1, amount=600)]))
+    scored = forest.with_score(rows, rows.features, "score", Extent(trees=3, depth=1))
+    assert column(scored, "score") == [0.75]
 
 
 @pytest.mark.parametrize("fault", ["absent", "no trees", "no encoders", "unreadable"])
