@@ -107,13 +107,13 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's best offer. A node is ``disputed`` if its blocks offer different ones."""
     kind = edges.schema["a"].dataType.simpleString()
     limit = size_setting(edges.sparkSession, MAX_BLOCK_EDGES)
-    # Ranges keep a node's edges together, and so contract more, yet cut a huge star in pieces.
+    # Ranges keep a node's edges together, and so merge more, yet cut a huge star in pieces.
     # Sorting makes a task that is run again form the same blocks.
     tasks = min(edges.count() // limit + 1, shuffle_partitions(edges.sparkSession))
     ordered = edges.repartitionByRange(tasks, "a", "b").sortWithinPartitions("a", "b")
     ranked = ordered.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    contract = partial(_contract_blocks, limit=limit)
-    offers = ranked.mapInPandas(contract, f"node {kind}, priority long, component {kind}")
+    make_offers = partial(_contract_blocks, limit=limit)
+    offers = ranked.mapInPandas(make_offers, f"node {kind}, priority long, component {kind}")
     offer = F.struct("priority", "component")
     return offers.groupBy("node").agg(
         F.min(offer)["component"].alias("component"),

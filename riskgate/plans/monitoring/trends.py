@@ -21,7 +21,7 @@ SPIKE_FACTOR = 3
 MAX_INLINE_RESETS = 10_000
 
 
-def judge(transactions: DataFrame, policy: Policy = STREAM_POLICY) -> DataFrame:
+def with_verdict(transactions: DataFrame, policy: Policy = STREAM_POLICY) -> DataFrame:
     """Add the verdict of the rules and the sender's score."""
     return decide(transactions, policy, sender_score())
 
@@ -126,7 +126,8 @@ def alert_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per alert type, with its display name and share: what the investigators' workload is
     made of.
     """
-    alerts = raise_alerts(judge(read_transactions(spark, data_dir)), STREAM_POLICY, keep=[])
+    judged = with_verdict(read_transactions(spark, data_dir))
+    alerts = raise_alerts(judged, STREAM_POLICY, keep=[])
     return type_breakdown(alerts, read_table(spark, data_dir, "fraud_types"))
 
 
@@ -135,7 +136,7 @@ def counters_between_resets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per stretch, since a reset erases the totals of the one before.
     """
-    judged = judge(read_transactions(spark, data_dir))
+    judged = with_verdict(read_transactions(spark, data_dir))
     return totals_per_run(judged, read_table(spark, data_dir, "counter_resets"))
 
 
@@ -144,7 +145,7 @@ def daily_alert_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per event day, with a trailing weekly rate that evens out weekdays and weekends.
     """
-    return daily_kpis(judge(read_transactions(spark, data_dir)))
+    return daily_kpis(with_verdict(read_transactions(spark, data_dir)))
 
 
 def alert_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +154,7 @@ def alert_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per group and subtotal, for drilling down to where alerts come from. ``rolled_up`` tells
     a subtotal from a null value.
     """
-    return rate_cube(judge(read_transactions(spark, data_dir)))
+    return rate_cube(with_verdict(read_transactions(spark, data_dir)))
 
 
 def alert_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
