@@ -11,8 +11,8 @@ from riskgate.functions.money import cent_sums, cents, deviation_to_the_cent, me
 from riskgate.operators import running as folds
 from riskgate.operators.ranks import medians, ranking_quality, select_by_rank
 from riskgate.operators.running import running
-from riskgate.operators.skew import HotKeys, lookup
-from riskgate.session import MIN_SLICE_ROWS
+from riskgate.operators.skew import HotKeys, lookup, lookup_small
+from riskgate.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS, default_settings
 from tests.compare import by_key, rows_of
 from tests.rows import frame_of_tuples
 
@@ -92,6 +92,17 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_each_row_once(unadapted, rows):
     assert largest_task_share(joined) < 0.15
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
+def test_a_table_is_broadcast_only_within_the_limit(unadapted, rows, capsys, limit, is_broadcast):
+    facts = frame_of_tuples(unadapted, rows, SCHEMA).repartition(32)
+    table = frame_of_tuples(unadapted, [("hot", 1), ("key-3", 2)], "key string, found int")
+    with default_settings(unadapted, {MAX_BROADCAST_ROWS: str(limit)}):
+        joined = lookup_small(facts, table, ["key"], "seq", "left")
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert joined.count() == len(rows) and largest_task_share(joined) < 0.15
+
+
 def test_a_frame_that_fits_in_one_slice_has_no_hot_keys(spark, rows):
     assert not HotKeys.of(frame_of_tuples(spark, rows, SCHEMA), ["key"]).slices
 

@@ -17,7 +17,7 @@ from riskgate.sources.screening_tables import Feeds
 from riskgate.sources.tables import read_as
 from riskgate.sources.topics import FolderTopic
 from riskgate.sqltext import sql_text
-from riskgate.streaming.model_swap import screen_with_registry
+from riskgate.streaming.model_swap import screen_with_registry, stream_model_swap
 from riskgate.streaming.recovery import run_until_crash
 from riskgate.streaming.screening import screen_messages, screen_topic
 from tests.compare import assert_same_rows, by_key, column, rows_of, sql_rows
@@ -80,6 +80,20 @@ def test_a_running_stream_takes_up_a_promoted_model(spark, tmp_path, store, mode
     assert sorted(scored.collect()) == [(1, 1, 0.1875, False), (2, 2, 0.9, True)]
 
 
+def test_a_swap_scores_each_message_once_and_by_the_model_that_it_names(spark, awkward_dir):
+    found = by_key(stream_model_swap(spark, awkward_dir), "msg_offset")
+    stored = sql_rows(awkward_dir, sql_text("stream_screening_job"))
+    assert found.keys() == {row["msg_offset"] for row in stored}
+    versions = [found[offset]["model_version"] for offset in sorted(found)]
+    assert versions == sorted(versions) and set(versions) == {1, 2}
+
+    pairs = [(found[row["msg_offset"]], row) for row in stored]
+    rescored = [got for got, old in pairs if got["fraud_score"] != old["fraud_score"]]
+    assert {row["model_version"] for row in rescored} == {2}
+    for got, old in pairs:
+        assert got["is_fraud"] == (old["matched_rules"] != "" or got["fraud_score"] > 0.7)
+
+
 def test_direct_screening_takes_only_new_arrivals(spark, store, model):
     by_model = {"amount": 600, "transaction_type": "TRANSFER"}
     rows = [transaction(1), transaction(2, **by_model), transaction(3, amount=950)]
