@@ -1,3 +1,10 @@
 """Screen payment transactions for fraud on Apache Spark, in batch and as a stream."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with the tasks, so that executors need not install the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,13 +19,10 @@ from riskgate.session import (
     MAX_BLOCK_EDGES,
     LoopState,
     materialize,
-    ship_by_value,
     shuffle_partitions,
     size_setting,
 )
 
-ship_by_value(__name__)
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``(a, b)``, each ``node`` and one member that names its ``component``.

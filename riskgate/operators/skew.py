@@ -10,9 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from riskgate.functions.literals import constant
 from riskgate.session import (
+    MAX_BROADCAST_BYTES,
     MAX_BROADCAST_ROWS,
     MIN_SLICE_ROWS,
     materialize,
@@ -24,6 +26,7 @@ from riskgate.session import (
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 40_000
 SAMPLES_PER_SLICE = 25
+THINNING_TASKS = 8
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -32,17 +35,17 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def partitioning_sample(frame: DataFrame) -> list[tuple]:
-    """About ``SAMPLES_PER_SLICE`` rows per slice; none if the whole frame fits in one slice."""
-    spark, rows = frame.sparkSession, frame.count()
-    slices = min(
-        SLICES_PER_PARTITION * shuffle_partitions(spark),
-        MAX_SLICES,
-        rows / size_setting(spark, MIN_SLICE_ROWS),
-    )
-    if slices <= 1:
-        return []
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / rows)
-    return [tuple(row) for row in frame.sample(fraction, seed=0).collect()]
+    """About ``SAMPLES_PER_SLICE`` rows per slice, from a single pass over the frame.
+
+    The pass samples as if slices were of the least size. If that makes more slices than the
+    partitions can use, a random part of the sample stays, and the slices grow to match.
+    """
+    spark = frame.sparkSession
+    fraction = min(1.0, SAMPLES_PER_SLICE / size_setting(spark, MIN_SLICE_ROWS))
+    most = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES) * SAMPLES_PER_SLICE
+    drawn = frame.sample(fraction, seed=0).withColumn("_lot", F.rand(seed=2**31))
+    thinned = drawn.repartition(THINNING_TASKS).orderBy("_lot").limit(most)
+    return [tuple(row)[:-1] for row in thinned.collect()]
 
 
 @dataclass(frozen=True)
@@ -101,10 +104,31 @@ def lookup(
 
 
 def lookup_small(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    shaped_like: DataFrame | None = None,
 ) -> DataFrame:
-    """``lookup`` for a narrow table that is likely small: it is counted, and broadcast if it is."""
+    """``lookup`` for a table that is likely small: it is measured, and broadcast if it is."""
     table = materialize(table)
-    if table.count() <= size_setting(facts.sparkSession, MAX_BROADCAST_ROWS):
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
-    return lookup(facts, table, keys, spread_by, how)
+    return lookup(facts, table, keys, spread_by, how, shaped_like)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within both the row limit and the byte limit for broadcasts."""
+    spark = table.sparkSession
+    row_bytes = sum((_width(field) for field in table.schema), F.lit(0).cast("long"))
+    ((rows, size),) = table.agg(F.count("*"), F.sum(row_bytes)).collect()
+    few_rows = rows <= size_setting(spark, MAX_BROADCAST_ROWS)
+    return few_rows and (size or 0) <= size_setting(spark, MAX_BROADCAST_BYTES)
+
+
+def _width(field: StructField) -> Column:
+    """About the bytes of a value. A nested one counts as long as its text."""
+    if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
+        return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + 8
+    return F.lit(8)

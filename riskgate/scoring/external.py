@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 from riskgate.scoring.descent import feature_matrix
 from riskgate.scoring.encoders import ENCODED_FEATURES, Encoders
 from riskgate.scoring.forest import with_fallback
-from riskgate.session import ship_by_value
 
 # Takes a matrix with one row of six encoded features per transaction; gives their probabilities.
 Predict = Callable[[np.ndarray], np.ndarray]
 
-ship_by_value(__name__)
-
 
 @dataclass(frozen=True)
 class ExternalModel:

@@ -1,6 +1,5 @@
 """Spark sessions, and working space in the cluster's shared checkpoint folder."""
 
-import sys
 import tempfile
 import threading
 import uuid
@@ -9,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgate.sources.files import Folder
@@ -28,11 +27,13 @@ SESSION_SETTINGS = {
 # Settings that decide how work is split, never what it returns, with their defaults.
 MIN_SLICE_ROWS = "spark.riskgate.minSliceRows"
 MAX_BROADCAST_ROWS = "spark.riskgate.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.riskgate.maxBroadcastBytes"
 MAX_BLOCK_EDGES = "spark.riskgate.maxBlockEdges"
 BATCH_BYTES_PER_CORE = "spark.riskgate.batchBytesPerCore"
 DEFAULT_SIZES = {
     MIN_SLICE_ROWS: 20_000,
     MAX_BROADCAST_ROWS: 500_000,
+    MAX_BROADCAST_BYTES: 2**25,
     MAX_BLOCK_EDGES: 500_000,
     BATCH_BYTES_PER_CORE: 2**28,
 }
@@ -87,11 +88,6 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
         return [future.result() for future in futures]
 
 
-def ship_by_value(module_name: str) -> None:
-    """Send a module's task code along with the tasks, so executors need not install the library."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
