@@ -13,11 +13,21 @@ from riskgate.schemas import ddl, wire_name
 # The column in which ``with_fields`` leaves the parsed object.
 BODY = "_body"
 
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
-# Random, so that no sender can close the envelope from inside a message.
+# Random, so that no sender can close the envelope or pass a string off as a bare token.
 _SEAL = secrets.token_hex(8)
 
+# From the end of the last match, past punctuation and strings, to the next bare value.
+_BARE_TOKEN = (
+    r'\G((?:[\s{}\[\]:,]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null|NaN)(?=\s*[,}\]])"
+)
+
 
 def with_parsed(frame: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add a column with the parsed text, null unless it is exactly one JSON value of that type.
@@ -39,30 +49,36 @@ def with_parsed(frame: DataFrame, name: str, text: Column, data_type: str) -> Da
 def with_fields(frame: DataFrame, text: Column, kinds: dict[str, str]) -> DataFrame:
     """Add a column for each field of a JSON object, and ``BODY``, which is null if it is none.
 
-    A field's kind is a type that ``typed`` knows, ``timestamp``, or ``text`` for a string that
-    takes any other value as its JSON text. Absent and mistyped fields are null.
+    A field's kind is ``string``, ``boolean``, ``bigint``, ``double``, ``timestamp``, or ``text``
+    for a string that takes any other value as its JSON text. Absent, mistyped and NaN fields are
+    null. Bare NaN is the only token allowed beyond JSON.
+
+    Spark's parser respells numbers, and cannot tell a bare NaN from a quoted one. So every bare
+    token is first quoted behind a seal, which keeps both its type and its exact text.
     """
     parsed_as = {
-        wire_name(name): "string" if kind in ("text", "timestamp") else "variant"
-        for name, kind in kinds.items()
+        wire_name(name): "variant" if kind == "string" else "string" for name, kind in kinds.items()
     }
     fields = F.struct(*(_field(name, kind) for name, kind in kinds.items()))
+    sealed = F.regexp_replace(text, _BARE_TOKEN, f'$1"{_SEAL}$2"')
     # Behind a generator, each field is converted once however many filters test it.
-    objects = with_parsed(frame, BODY, text, f"struct<{ddl(parsed_as)}>")
+    objects = with_parsed(frame, BODY, sealed, f"struct<{ddl(parsed_as)}>")
     return objects.select("*", F.inline(F.array(fields)))
 
 
-def as_sent(name: str) -> Column:
-    """After ``with_fields``: a field before its conversion."""
-    return F.col(f"{BODY}.{wire_name(name)}")
+def has_key(name: str) -> Column:
+    """After ``with_fields``: whether the object names a field at all."""
+    return F.isnotnull(_as_sent(name))
+
 
+def has_value(name: str) -> Column:
+    """After ``with_fields``: whether a field was sent as anything but null or NaN."""
+    return has_key(name) & ~_as_sent(name).cast("string").isin(f"{_SEAL}null", f"{_SEAL}NaN")
 
-def typed(value: Column, kind: str) -> Column:
-    """A variant as a string, boolean, bigint or double; null if JSON gave it another type."""
-    given = F.schema_of_variant(value)
-    # Numbers come in many types. Of the other values, only these two would survive the cast.
-    fits = ~given.isin("STRING", "BOOLEAN") if kind == "double" else given == kind.upper()
-    return F.when(fits, value.try_cast(kind))
+
+def only_string(value: Column) -> Column:
+    """A variant's text if JSON gave it as a string, and else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def json_record(columns: Iterable[str]) -> Column:
@@ -71,11 +87,25 @@ def json_record(columns: Iterable[str]) -> Column:
     return F.to_json(F.expr(f"struct({record})"), ISO_TIME_OPTIONS | {"ignoreNullFields": "false"})
 
 
+def _as_sent(name: str) -> Column:
+    return F.col(f"{BODY}.{wire_name(name)}")
+
+
 @built_once
 def _field(name: str, kind: str) -> Column:
+    sent = only_string(_as_sent(name)) if kind == "string" else _as_sent(name)
+    is_bare = sent.startswith(_SEAL)
+    token = F.when(is_bare & has_value(name), F.substr(sent, F.lit(len(_SEAL) + 1)))
     match kind:
         case "text":
-            return as_sent(name).alias(name)
+            nested = F.regexp_replace(sent, f'"{_SEAL}([^"]*)"', "$1")
+            value = F.when(is_bare, token).when(sent.contains(_SEAL), nested).otherwise(sent)
+        case "string":
+            value = F.when(~is_bare, sent)
         case "timestamp":
-            return parse_iso_time(as_sent(name)).alias(name)
-    return typed(as_sent(name), kind).alias(name)
+            value = parse_iso_time(sent)
+        case _:
+            value = token.try_cast(kind)
+            if kind == "boolean":
+                value = F.when(token.isin("true", "false"), value)
+    return value.alias(name)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgate.functions.json_fields import typed, with_parsed
+from riskgate.functions.json_fields import only_string, with_parsed
 from riskgate.functions.numbers import finite, holds, without_nan
 from riskgate.schemas import PROFILE_VALUES
 
@@ -19,7 +19,7 @@ def profile_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
 def with_category_list(profiles: DataFrame) -> DataFrame:
     """Add ``category_list``: ``usual_categories`` if that is a non-empty JSON array of strings."""
     parsed = with_parsed(profiles, "category_list", F.col("usual_categories"), "array<variant>")
-    names = F.transform("category_list", lambda element: typed(element, "string"))
+    names = F.transform("category_list", only_string)
     is_usable = (F.size(names) > 0) & F.forall(names, lambda name: name.isNotNull())
     return parsed.withColumn("category_list", F.when(is_usable, names))
 

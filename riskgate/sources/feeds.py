@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.functions.json_fields import BODY, as_sent, with_fields
-from riskgate.functions.numbers import without_nan
+from riskgate.functions.json_fields import BODY, has_key, with_fields
 from riskgate.schemas import ALERT_FIELDS, LIVE_FIELDS
 from riskgate.sources.tables import read_table
 
@@ -24,7 +23,7 @@ def parse_alerts(feed: DataFrame, *fields: str) -> DataFrame:
 
 def parse_live_records(feed: DataFrame) -> DataFrame:
     """Typed live records of both paths. Only the direct path writes an ``ip_address`` key."""
-    path = F.when(F.isnotnull(as_sent("ip_address")), "direct").otherwise("stream")
+    path = F.when(has_key("ip_address"), "direct").otherwise("stream")
     return _parse(feed, LIVE_FIELDS, path.alias("source_path"))
 
 
@@ -35,5 +34,4 @@ def read_alerts(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 def _parse(feed: DataFrame, kinds: dict[str, str], *derived: Column) -> DataFrame:
     objects = with_fields(feed, F.col("item"), kinds).where(F.isnotnull(BODY))
-    numbers = {name: without_nan(name) for name, kind in kinds.items() if kind == "double"}
-    return objects.select(*feed.drop("item").columns, *derived, *kinds).withColumns(numbers)
+    return objects.select(*feed.drop("item").columns, *derived, *kinds)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgate.functions.json_fields import BODY, as_sent, json_record, with_fields
-from riskgate.functions.numbers import any_of, finite, or_zero, without_nan
+from riskgate.functions.json_fields import BODY, has_value, json_record, with_fields
+from riskgate.functions.numbers import any_of, finite, or_zero
 from riskgate.functions.reuse import built_once
 from riskgate.schemas import TRANSACTION_FIELDS
 
@@ -46,7 +46,7 @@ def decode(messages: DataFrame, extra_fields: dict[str, str] | None = None) -> D
     kinds = TRANSACTION_FIELDS | texts | (extra_fields or {})
     return (
         with_fields(messages, F.try_validate_utf8(raw.cast("string")), kinds)
-        .withColumns({"status": _status()} | {name: without_nan(name) for name in NUMBER_FIELDS})
+        .withColumn("status", _status())
         .withColumn("msg_value", F.when(F.col("status") != ACCEPTED, raw))
         .drop(BODY)
     )
@@ -75,14 +75,11 @@ def encode(records: DataFrame) -> DataFrame:
 
 @built_once
 def _status() -> Column:
-    def is_lost(name: str) -> Column:
-        return F.isnull(name) & F.isnotnull(as_sent(name))
-
-    bad_number = any_of(is_lost(name) & ~F.is_variant_null(as_sent(name)) for name in NUMBER_FIELDS)
+    is_lost = any_of(F.isnull(name) & has_value(name) for name in (*NUMBER_FIELDS, "event_time"))
     return (
         F.when(or_zero(F.length("msg_value")) == 0, "empty")
         .when(F.isnull(BODY), "malformed")
-        .when(bad_number | is_lost("event_time"), "bad_field")
+        .when(is_lost, "bad_field")
         .when(F.isnull("transaction_id"), "no_id")
         .otherwise(ACCEPTED)
     )
