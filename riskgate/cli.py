@@ -10,6 +10,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,15 @@ from riskgate.plans.models import retraining
 from riskgate.plans.monitoring import dashboard
 from riskgate.plans.monitoring.panels import AlertFilter
 from riskgate.plans.profiles import loading
-from riskgate.plans.screening import backfill, deployment, direct, publishing
+from riskgate.plans.screening import backfill, deployment, direct, publishing, retention
 from riskgate.scoring.forest import ForestModel
 from riskgate.scoring.registry import ModelRegistry
-from riskgate.session import build_session
-from riskgate.sources.serving import open_serving_store
+from riskgate.session import build_session, scratch_space
+from riskgate.sources.screening_tables import FEEDS_BY_NUMBER, FEEDS_BY_TIME
+from riskgate.sources.serving import ServingStore, open_serving_store
 from riskgate.sources.store import TableStore
 from riskgate.sources.tables import read_as, read_table
-from riskgate.sources.topics import open_topic
+from riskgate.sources.topics import FolderTopic, open_topic
 from riskgate.streaming.file_drops import ingest_drops
 from riskgate.streaming.model_swap import screen_with_registry
 from riskgate.streaming.screening import feeds_of, screen_topic
@@ -47,7 +49,10 @@ OPTIONS = {
     "table": {"help": "the name of a table in the output folder"},
     "serving": {"help": "redis://host:port, or a folder, that holds the dashboard's lists"},
     "threshold": {"help": "the score that raises an alert", "type": float},
-    "every": {"help": "keep running, with a batch every such interval, like '2 seconds'"},
+    "every": {"help": "keep running, with a step every such interval, like '2 seconds'"},
+    "shared": {"help": "the other path writes to this output too", "action": "store_true"},
+    "ledger": {"help": "the folder that records what a broker was sent, for reruns to skip"},
+    "keep_days": {"help": "for how many days to keep unflagged and rejected rows", "type": int},
     "types": {"help": "the alert types to keep; none for all", "nargs": "*"},
     "min_score": {"help": "the lowest score to keep", "type": float},
     "days": {"help": "the first and last arrival day", "nargs": 2, "type": date.fromisoformat},
@@ -75,28 +80,49 @@ def show(spark, output, table) -> None:
 
 
 def screen_stream(
-    spark, topic, model, output, serving=None, threshold=SCORE_THRESHOLD, every=None
+    spark, topic, model, output, serving=None, threshold=SCORE_THRESHOLD, every=None, shared=False
 ) -> None:
     """Screen the messages of a topic, resuming where the last run stopped."""
-    store = open_serving_store(spark, serving) if serving else None
-    screen_topic(spark, topic, output, model, threshold, store, every=every)
-
-
-def screen_swappable(spark, topic, registry, output, threshold=SCORE_THRESHOLD, every=None) -> None:
+    feeds = FEEDS_BY_TIME if shared else None
+    screen_topic(spark, topic, output, model, threshold, _serving(spark, serving), feeds, every)
+
+
+def screen_swappable(
+    spark,
+    topic,
+    registry,
+    output,
+    serving=None,
+    threshold=SCORE_THRESHOLD,
+    every=None,
+    shared=False,
+) -> None:
     """Screen a topic, scoring each batch with the model last promoted to a registry."""
     source, models = open_topic(topic), ModelRegistry(spark, registry)
-    policy = StreamPolicy(threshold)
-    screen_with_registry(source.stream(spark), models, policy, feeds_of(source)).run(output, every)
-
-
-def screen_direct(spark, transactions, model, output, threshold=SCORE_THRESHOLD) -> None:
-    """Screen the typed transactions that have arrived since the last run."""
-    direct.screen_table(spark, transactions, output, model, threshold)
+    outputs = FEEDS_BY_TIME if shared else feeds_of(source), _serving(spark, serving)
+    job = screen_with_registry(source.stream(spark), models, StreamPolicy(threshold), *outputs)
+    job.run(output, every)
+
+
+def screen_direct(
+    spark,
+    transactions,
+    model,
+    output,
+    serving=None,
+    threshold=SCORE_THRESHOLD,
+    every=None,
+    shared=False,
+) -> None:
+    """Screen the files of typed transactions that have arrived since the last run."""
+    store, feeds = _serving(spark, serving), FEEDS_BY_TIME if shared else FEEDS_BY_NUMBER
+    direct.screen_table(spark, transactions, output, model, threshold, store, feeds, every)
 
 
-def publish(spark, transactions, model, topic) -> None:
-    """Score transactions and publish them to a topic."""
-    publishing.publish_transactions(read_as(spark, transactions, "bank_transactions"), topic, model)
+def publish(spark, transactions, model, topic, ledger=None) -> None:
+    """Score the transactions that a topic lacks, and publish them to it."""
+    rows = read_as(spark, transactions, "bank_transactions")
+    publishing.publish_transactions(rows, topic, model, ledger)
 
 
 def load_profiles(spark, data, output) -> None:
@@ -106,23 +132,31 @@ def load_profiles(spark, data, output) -> None:
     loading.load_profiles(*inputs, TableStore(spark, output))
 
 
-def deploy(spark, data, model, output, topic=None, serving=None, threshold=SCORE_THRESHOLD) -> None:
-    """Load profiles, then screen on the direct path, and on the stream path if given a topic."""
-    store = open_serving_store(spark, serving) if serving else None
-    deployment.run_deployment(spark, data, output, model, topic, threshold, store)
+def deploy(
+    spark, data, model, output, topic=None, serving=None, threshold=SCORE_THRESHOLD, every=None
+) -> None:
+    """Load profiles, then screen on the direct path, and at once on the stream path of a topic."""
+    store = _serving(spark, serving)
+    deployment.run_deployment(spark, data, output, model, topic, threshold, store, every)
 
 
 def refresh_dashboard(
-    spark, data, output, serving=None, types=RULE_CODES, min_score=SCORE_THRESHOLD
+    spark, data, output, serving=None, types=RULE_CODES, min_score=SCORE_THRESHOLD, every=None
 ) -> None:
     """Write the dashboard's tables, from a serving store or else from the stored feeds."""
-    if serving:
-        inputs = open_serving_store(spark, serving).dashboard_inputs(spark)
-    else:
-        tables = ("stored_counters", "alert_feed", "live_feed")
-        inputs = [read_table(spark, data, table) for table in tables]
     names, chosen = read_table(spark, data, "fraud_types"), AlertFilter(tuple(types), min_score)
-    dashboard.refresh(*inputs, names, TableStore(spark, output), chosen)
+    source = _serving(spark, serving) or dashboard.StoredFeeds(data)
+    pause = pd.Timedelta(every or 0).total_seconds()
+    for _ in dashboard.watch(source, names, TableStore(spark, output), chosen, pause):
+        if not every:
+            break
+
+
+def archive_history(spark, output, keep_days=retention.KEEP_DAYS) -> None:
+    """Archive a screening history by day, drop old detail, and print the folders left unused."""
+    store = TableStore(spark, output)
+    retention.archive_history(store, keep_days)
+    print(*store.unused_folders(), *retention.open_archive(store).unused_folders(), sep="\n")
 
 
 def export_alerts(spark, data, output, types=RULE_CODES, min_score=SCORE_THRESHOLD) -> None:
@@ -155,7 +189,7 @@ def merge_history(spark, transactions, output) -> None:
 
 def backfill_alerts(spark, messages, model, output, days=None, threshold=SCORE_THRESHOLD) -> None:
     """Recover the rule alerts that the model alone missed, for a range of days or for all."""
-    topic, forest = read_as(spark, messages, "topic_messages"), ForestModel.load(spark, model)
+    topic, forest = FolderTopic(messages).read(spark), ForestModel.load(spark, model)
     backfill.backfill(topic, forest, TableStore(spark, output), days, StreamPolicy(threshold))
 
 
@@ -170,6 +204,7 @@ COMMANDS = (
     load_profiles,
     deploy,
     refresh_dashboard,
+    archive_history,
     export_alerts,
     train,
     promote,
@@ -185,9 +220,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskgate").setLevel(logging.INFO)
-    if "spark" in inspect.signature(command).parameters:
-        options["spark"] = spark or build_session()
-    command(**options)
+    if "spark" not in inspect.signature(command).parameters:
+        return command(**options)
+    spark = spark or build_session()
+    with scratch_space(spark):
+        command(spark, **options)
+
+
+def _serving(spark: SparkSession, address: str | None) -> ServingStore | None:
+    return open_serving_store(spark, address) if address else None
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -60,6 +60,12 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def utc_text(instant: Column) -> Column:
+    """An instant as ISO-8601 text in UTC, with microseconds and without a zone."""
+    quoted = F.to_json(F.array(instant), ISO_TIME_OPTIONS)
+    return F.nullif(F.regexp_extract(quoted, '"(.*)Z"', 1), F.lit(""))
+
+
 def parse_iso_time(text: Column) -> Column:
     """An ISO-8601 time, read as UTC if it has no zone; null if it is anything else.
 

@@ -2,10 +2,13 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskgate.functions.literals import count_at_most
 from riskgate.functions.times import DAY
+from riskgate.session import scratch_folder
+from riskgate.sources.files import Folder
 
 HOLD_OUT_DAYS = 14
 
@@ -14,14 +17,37 @@ def successive_loads(rows: DataFrame, arrival: str, count: int) -> list[DataFram
     """All rows, cut by an arrival number into ``count`` loads of about equal size."""
     if count < 2:
         return [rows]
-    number = F.col(arrival)
-    shares = [step / count for step in range(1, count)]
-    (quantiles,) = rows.agg(F.percentile_approx(number, shares, 100 * count)).first()
-    cuts = quantiles or [0] * len(shares)
+    number, cuts = F.col(arrival), _cuts(rows, arrival, count)
     between = [(number > low) & (number <= high) for low, high in pairwise(cuts)]
     return [rows.where(part) for part in (number <= cuts[0], *between, number > cuts[-1])]
 
 
+def load_number(rows: DataFrame, arrival: str, count: int) -> Column:
+    """In which of the ``successive_loads`` a row lies, from 0."""
+    starts = [cut + 1 for cut in _cuts(rows, arrival, count) if cut < 2**63 - 1]
+    return count_at_most(starts, "long", F.col(arrival))
+
+
+def write_parts(rows: DataFrame, number: Column) -> list[str]:
+    """Copy rows to one scratch folder per part number in a single pass; return those in order."""
+    spark = rows.sparkSession
+    copy = Folder(spark, scratch_folder(spark, "parts"))
+    numbered = rows.withColumn("part", number).hint("rebalance", "part")
+    numbered.write.partitionBy("part").parquet(copy.path)
+    in_order = sorted(copy.names(), key=lambda name: int(name.removeprefix("part=")))
+    return [copy.path_of(name) for name in in_order]
+
+
+def received_between(start: int | None, end: int | None) -> Column:
+    """A filter for scans: ``received_at`` from one epoch microsecond to before another."""
+    received, within = F.col("received_at"), F.lit(True)
+    if start is not None:
+        within &= received >= F.timestamp_micros(F.lit(start))
+    if end is not None:
+        within &= received < F.timestamp_micros(F.lit(end))
+    return within
+
+
 def arrival_range(transactions: DataFrame) -> tuple[int, int]:
     """The earliest and latest ``received_at`` in epoch microseconds; zeros without rows."""
     received = F.unix_micros("received_at")
@@ -34,3 +60,11 @@ def mark_held_out(transactions: DataFrame, days: int = HOLD_OUT_DAYS) -> DataFra
     _, latest = arrival_range(transactions)
     start = F.timestamp_micros(F.lit(latest - days * DAY))
     return transactions.withColumn("held_out", F.col("received_at") > start)
+
+
+def _cuts(rows: DataFrame, arrival: str, count: int) -> list[int]:
+    shares = [step / count for step in range(1, count)]
+    if not shares:
+        return []
+    (quantiles,) = rows.agg(F.percentile_approx(arrival, shares, 100 * count)).first()
+    return quantiles or [0] * len(shares)

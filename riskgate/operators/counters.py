@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskgate.functions.display import EM_DASH
 from riskgate.functions.numbers import or_zero
+from riskgate.functions.times import parse_iso_time, utc_text
 from riskgate.sources.tables import literal_rows
 
 TOTALS = ("total_transactions", "total_frauds")
@@ -39,10 +40,16 @@ def add_totals(counters: DataFrame, added: DataFrame) -> DataFrame:
     return both.agg(*merged)
 
 
-def advance(counters: DataFrame, records: DataFrame, now: datetime | None = None) -> DataFrame:
-    """The counters after screening the records."""
-    totals = add_totals(counters, count_records(records))
-    return _with_fields(counters, totals.withColumn("last_update", _time_text(now)))
+def advance(counters: DataFrame, records: DataFrame) -> DataFrame:
+    """The counters after screening the records. ``last_update`` is the latest arrival so far."""
+    before = read_totals(counters).select(
+        *TOTALS, parse_iso_time(F.col("last_update")).alias("last")
+    )
+    added = records.agg(F.count("*"), F.count_if("is_fraud"), F.max("arrived_at"))
+    totals = before.union(added).agg(
+        *(F.sum(name).alias(name) for name in TOTALS), utc_text(F.max("last")).alias("last_update")
+    )
+    return _with_fields(counters, totals).dropna()
 
 
 def reset(counters: DataFrame, now: datetime | None = None) -> DataFrame:

@@ -118,6 +118,11 @@ def lookup_small(
     return lookup(facts, table, keys, spread_by, how, shaped_like)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it is measured to fit. Measuring takes a pass over it."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within both the row limit and the byte limit for broadcasts."""
     spark = table.sparkSession

@@ -31,13 +31,13 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     level = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     level = materialize(level)
-    found, repack_at = [level], 1
+    found, repack_at, remaining = [level], 1, LoopState(links.sparkSession, "search")
     by_node, by_via = (HotKeys.of(links, [key]) for key in ("node", "via"))
     nearest = F.min("source").alias("source")
 
     for hops in count(1):
         crossed = by_node.join(links, level, "via").groupBy("via").agg(nearest)
-        marked = materialize(by_via.join(links, crossed, "node", "left"))
+        marked = remaining.advance(by_via.join(links, crossed, "node", "left"))
         reached = marked.dropna(subset="source").groupBy("node")
         reached = reached.agg(F.lit(hops).alias("hops"), nearest)
         level = materialize(reached.join(level, "node", "left_anti"))

@@ -7,19 +7,17 @@ from itertools import accumulate, product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.functions.numbers import floor_div, or_zero
+from riskgate.functions.numbers import floor_div
 from riskgate.functions.times import DAY
-from riskgate.operators.arrivals import arrival_range, mark_held_out
+from riskgate.operators.arrivals import arrival_range, mark_held_out, received_between
 from riskgate.operators.ranks import ranking_quality
 from riskgate.operators.verdicts import SCORE_THRESHOLD
-from riskgate.scoring.descent import Extent
 from riskgate.scoring.forest import ForestModel
 from riskgate.scoring.training import (
     DEFAULT_SHAPE,
     ForestShape,
-    tally,
+    TrainingSet,
     train_forest,
-    train_on_tallies,
     training_rows,
 )
 from riskgate.session import concurrently, scratch_folder
@@ -62,19 +60,24 @@ def tune_forest(
     spark = transactions.sparkSession
     fold = F.pmod(F.xxhash64("user_id"), F.lit(FOLDS))
     rows = training_rows(transactions).dropna(subset="user_id").withColumn("fold", fold)
-    tallies = tally(rows, "fold")
     candidates = product(sorted(depths), sorted(tree_counts))
     shapes = [ForestShape(num_trees=trees, max_depth=depth) for depth, trees in candidates]
 
-    def score_fold(number: int) -> DataFrame:
-        largest = train_on_tallies(tallies.where(F.col("fold") != number), shapes[-1])
-        return _score_with_each_shape(rows.where(F.col("fold") == number), largest, shapes)
+    others = [rows.where(F.col("fold") != number) for number in range(FOLDS)]
+    training_sets = concurrently(spark, (partial(TrainingSet.of, own) for own in others))
 
-    folds = concurrently(spark, (partial(score_fold, number) for number in range(FOLDS)))
-    quality = ranking_quality(reduce(DataFrame.union, folds), ["shape_no", "fold"])
+    def validate(shape_no: int, fold_no: int) -> DataFrame:
+        model = training_sets[fold_no].fit(shapes[shape_no])
+        scored = model.score(rows.where(F.col("fold") == fold_no))
+        score = F.col("model_score").alias("score")
+        return scored.select(F.lit(shape_no).alias("shape_no"), "fold", "label_is_fraud", score)
+
+    trials = product(range(len(shapes)), range(FOLDS))
+    scores = concurrently(spark, (partial(validate, *trial) for trial in trials))
+    quality = ranking_quality(reduce(DataFrame.union, scores), ["shape_no", "fold"])
     mean_auc = dict(quality.groupBy("shape_no").avg("roc_auc").collect())
     best = max(range(len(shapes)), key=lambda number: mean_auc.get(number) or 0)
-    train_on_tallies(tallies, shapes[best]).save(model_dir)
+    train_forest(rows, shapes[best]).save(model_dir)
 
     lines = [
         F.struct(
@@ -86,7 +89,7 @@ def tune_forest(
         )
         for number, shape in enumerate(shapes)
     ]
-    return tallies.agg(or_zero(F.sum("rows")).alias("rows_used")).select(F.inline(F.array(*lines)))
+    return rows.agg(F.count("*").alias("rows_used")).select(F.inline(F.array(*lines)))
 
 
 def backtest_retraining(
@@ -97,13 +100,13 @@ def backtest_retraining(
     earliest, _ = arrival_range(transactions)
     number = floor_div(F.unix_micros("received_at") - earliest, period_days * DAY).cast("int")
     rows = training_rows(transactions).withColumn("period_no", number)
-    tallies = tally(rows, "period_no")
-    sizes = dict(sorted(tallies.groupBy("period_no").sum("rows").collect()))
+    sizes = dict(sorted(rows.groupBy("period_no").count().collect()))
     rows_before = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
 
     def score_period(period: int) -> DataFrame:
-        model = train_on_tallies(tallies.where(F.col("period_no") < period), shape)
-        return model.score(rows.where(F.col("period_no") == period)).select(
+        start = earliest + period * period_days * DAY
+        model = train_forest(rows.where(received_between(None, start)), shape)
+        return model.score(rows.where(received_between(start, start + period_days * DAY))).select(
             "seq", "period_no", F.lit(rows_before[period]), "label_is_fraud", "model_score"
         )
 
@@ -136,20 +139,3 @@ def rolling_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     have achieved.
     """
     return backtest_retraining(read_transactions(spark, data_dir))
-
-
-def _score_with_each_shape(
-    rows: DataFrame, largest: ForestModel, shapes: list[ForestShape]
-) -> DataFrame:
-    """One row per row and shape.
-
-    Trees are independent and grow greedily from the root. The first trees of the largest forest,
-    read down to a lesser depth, are therefore a forest of the smaller shape.
-    """
-    scored = largest.encoders.with_features(rows)
-    names = [f"score_{number}" for number in range(len(shapes))]
-    for name, shape in zip(names, shapes):
-        extent = Extent(shape.num_trees, shape.max_depth)
-        scored = largest.with_score(scored, F.col("features"), name, extent)
-    by_shape = F.posexplode(F.array(*map(or_zero, names))).alias("shape_no", "score")
-    return scored.select("label_is_fraud", "fold", by_shape)

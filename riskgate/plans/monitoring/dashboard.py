@@ -1,5 +1,8 @@
-"""One whole refresh of the monitoring dashboard, and the alert export for investigators."""
+"""Refreshing the monitoring dashboard, once or again and again, and exporting alerts."""
 
+import time
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +16,23 @@ from riskgate.plans.monitoring.panels import DEFAULT_FILTER, AlertFilter
 from riskgate.session import concurrently, scratch_folder
 from riskgate.sources.alert_csv import read_alerts_csv, write_alerts_csv
 from riskgate.sources.feeds import parse_alerts
+from riskgate.sources.serving import DashboardInputs, ServingStore
 from riskgate.sources.store import Snapshot, TableStore
 from riskgate.sources.tables import read_table
 
 
+@dataclass(frozen=True)
+class StoredFeeds:
+    """The counters and feeds in a folder of tables, as a source for the dashboard."""
+
+    data_dir: str
+
+    def dashboard_inputs(self, spark: SparkSession) -> DashboardInputs:
+        """The tables as they are now."""
+        tables = ("stored_counters", "alert_feed", "live_feed")
+        return DashboardInputs(*(read_table(spark, self.data_dir, table) for table in tables))
+
+
 def refresh(
     counters: DataFrame,
     alert_feed: DataFrame,
@@ -50,6 +66,19 @@ def refresh(
     return store.latest()
 
 
+def watch(
+    source: ServingStore | StoredFeeds,
+    type_names: DataFrame,
+    store: TableStore,
+    chosen: AlertFilter = DEFAULT_FILTER,
+    pause_seconds: float = 2.0,
+) -> Iterator[Snapshot]:
+    """Refresh from whatever is published, for as long as the caller keeps taking the refreshes."""
+    while True:
+        yield refresh(*source.dashboard_inputs(store.spark), type_names, store, chosen)
+        time.sleep(pause_seconds)
+
+
 def headline(
     counters: DataFrame, alerts: DataFrame, records: DataFrame, chosen: AlertFilter = DEFAULT_FILTER
 ) -> DataFrame:
@@ -88,8 +117,9 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The one row holds the totals and the figures of the newest items. Charts, tables and the CSV
     download are written beside it.
     """
-    tables = ("stored_counters", "alert_feed", "live_feed", "fraud_types")
-    inputs = [read_table(spark, data_dir, table) for table in tables]
+    inputs = *StoredFeeds(data_dir).dashboard_inputs(spark), read_table(
+        spark, data_dir, "fraud_types"
+    )
     refreshed = refresh(*inputs, TableStore(spark, scratch_folder(spark, "dashboard")))
     return refreshed.read("headline").drop("cards")
 

@@ -1,19 +1,30 @@
 """The whole service: load profiles, reset the totals, then screen on one or both paths."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.operators.verdicts import SCORE_THRESHOLD
-from riskgate.plans.monitoring.dashboard import refresh
+from riskgate.functions.numbers import floor_div
+from riskgate.functions.times import DAY
+from riskgate.operators.arrivals import arrival_range, received_between, successive_loads
+from riskgate.operators.counters import TOTALS, read_totals
+from riskgate.operators.verdicts import MODEL_ALERT, SCORE_THRESHOLD, DirectPolicy, StreamPolicy
+from riskgate.plans.monitoring.dashboard import refresh, watch
 from riskgate.plans.profiles.loading import load_profiles
-from riskgate.plans.screening.direct import screen_table
-from riskgate.session import scratch_folder
+from riskgate.plans.screening.direct import screen_transactions
+from riskgate.scoring.forest import ForestModel, load_or_rules_only
+from riskgate.session import concurrently, materialize, scratch_folder
+from riskgate.sources.replay import Inbox, stream_files
 from riskgate.sources.screening_tables import FEEDS_BY_TIME
-from riskgate.sources.serving import FolderServingStore, ServingStore, publish_screening
+from riskgate.sources.serving import ALERT_LIST, LIVE_LIST, FolderServingStore, ServingStore
 from riskgate.sources.store import Snapshot, TableStore
-from riskgate.sources.tables import literal_rows, read_table, table_path
-from riskgate.streaming.screening import screen_topic
+from riskgate.sources.tables import literal_rows, read_table, read_transactions, table_path
+from riskgate.sources.topics import open_topic
+from riskgate.streaming.runner import run_together, running_streams, wait_until_idle
+from riskgate.streaming.screening import screen_messages, screen_topic
 
+WATCHED_PERIOD = 14 * DAY
 PATHS = ["stream", "direct"]
 
 
@@ -25,11 +36,13 @@ def run_deployment(
     topic: str | None = None,
     threshold: float = SCORE_THRESHOLD,
     serving: ServingStore | None = None,
+    every: str | None = None,
 ) -> Snapshot:
-    """Run the direct path, and the stream path too if a topic is given, into one store.
+    """Run the direct path, and beside it the stream path if a topic is given, into one store.
 
     Each stage records its own progress there. A rerun therefore neither resets the totals again nor
-    doubles or erases either path's records; it only takes up what is new.
+    doubles or erases either path's records; it only takes up what is new. With ``every``, the paths
+    keep running.
     """
     store = TableStore(spark, output_dir)
     inputs = ("stored_profiles", "profile_updates", "stored_counters")
@@ -37,13 +50,15 @@ def run_deployment(
     if serving:
         serving.publish_profiles(loaded.read("profiles"))
 
-    transactions = table_path(data_dir, "bank_transactions")
-    screen_table(spark, transactions, output_dir, model_dir, threshold, FEEDS_BY_TIME)
-    if serving:
-        publish_screening(store.latest(), FEEDS_BY_TIME, serving)
+    model = (ForestModel.load if topic else load_or_rules_only)(spark, model_dir)
+    source = table_path(data_dir, "bank_transactions")
+    transactions = stream_files(spark, source, "bank_transactions", spread=True)
+    outputs = FEEDS_BY_TIME, serving
+    jobs = [screen_transactions(transactions, model, DirectPolicy(threshold), *outputs)]
     if topic:
-        screen_topic(spark, topic, output_dir, model_dir, threshold, serving, FEEDS_BY_TIME)
-    return store.latest()
+        stream = open_topic(topic).stream(spark)
+        jobs.append(screen_messages(stream, model, StreamPolicy(threshold), *outputs))
+    return run_together(jobs, store, every)
 
 
 def totals_by_path(screening: Snapshot) -> DataFrame:
@@ -73,6 +88,64 @@ def combined_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by_path(run_deployment(spark, data_dir, output, model_dir=data_dir, topic=topic))
 
 
+def concurrent_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both paths at once, each in three batches, into one history and one serving store.
+
+    One row per record, with its places in the published lists and the published totals, which show
+    that neither writer lost or erased a write.
+    """
+    work, model = scratch_folder(spark, "concurrent-paths"), ForestModel.load(spark, data_dir)
+    serving = FolderServingStore(spark, f"{work}/serving")
+
+    def run_path(screen, table: str, arrival: str) -> None:
+        inbox = Inbox(spark, table)
+        job = screen(inbox.stream(), model, feeds=FEEDS_BY_TIME, serving=serving)
+        with running_streams([job], TableStore(spark, f"{work}/history")) as (path,):
+            for load in successive_loads(read_table(spark, data_dir, table), arrival, 3):
+                inbox.deliver(load)
+                wait_until_idle(path)
+
+    stream_path = partial(run_path, screen_messages, "topic_messages", "msg_offset")
+    direct_path = partial(run_path, screen_transactions, "bank_transactions", "seq")
+    concurrently(spark, [stream_path, direct_path])
+
+    key = ["source_path", "arrival_no"]
+    alert_type = F.when(F.col("is_fraud"), F.coalesce("fraud_type", F.lit(MODEL_ALERT)))
+    history = TableStore(spark, f"{work}/history").read("screened")
+    records = history.select(*key, "transaction_id", alert_type.alias("alert_type"))
+    for name, place in ((LIVE_LIST, "live_index"), (ALERT_LIST, "alert_index")):
+        # A published list is capped, which bounds the broadcast.
+        listed = serving.entries().where(F.col("list_name") == name).select(*key, "list_index")
+        records = records.join(F.broadcast(listed.toDF(*key, place)), key, "left")
+    totals = read_totals(serving.dashboard_inputs(spark).counters).first()
+    return records.withColumns({name: F.lit(totals[name]).cast("long") for name in TOTALS})
+
+
+def dashboard_watch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep refreshing the dashboard while the direct path screens two weeks at a time.
+
+    One row of key figures before anything is published, and one after each period that has rows.
+    """
+    work, inbox = scratch_folder(spark, "dashboard-watch"), Inbox(spark, "bank_transactions")
+    serving = FolderServingStore(spark, f"{work}/serving")
+    job = screen_transactions(inbox.stream(), load_or_rules_only(spark, data_dir), serving=serving)
+    names = read_table(spark, data_dir, "fraud_types")
+    refreshes = watch(serving, names, TableStore(spark, f"{work}/dashboard"), pause_seconds=0)
+
+    transactions = read_transactions(spark, data_dir)
+    earliest, _ = arrival_range(transactions)
+    period = floor_div(F.unix_micros("received_at") - earliest, WATCHED_PERIOD)
+    starts = transactions.select(earliest + period * WATCHED_PERIOD).distinct().collect()
+    pages = [materialize(_key_figures(next(refreshes)))]
+    with running_streams([job], TableStore(spark, f"{work}/screening")) as (screening,):
+        for (start,) in sorted(starts):
+            inbox.deliver(transactions.where(received_between(start, start + WATCHED_PERIOD)))
+            wait_until_idle(screening)
+            pages.append(materialize(_key_figures(next(refreshes))))
+    numbered = (page.select(F.lit(n).alias("refresh_no"), "*") for n, page in enumerate(pages))
+    return reduce(DataFrame.union, numbered)
+
+
 def served_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the topic, refresh the dashboard from what was served, and return its key figures.
 
@@ -84,4 +157,8 @@ def served_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     screen_topic(spark, topic, f"{work}/screening", model_dir=data_dir, serving=serving)
     names = read_table(spark, data_dir, "fraud_types")
     page = refresh(*serving.dashboard_inputs(spark), names, TableStore(spark, f"{work}/dashboard"))
+    return _key_figures(page)
+
+
+def _key_figures(page: Snapshot) -> DataFrame:
     return page.read("headline").drop("last_update", "started_at", "cards")

@@ -1,11 +1,13 @@
-"""The direct path: typed transactions, screened in batch, where a sender's label outranks rules."""
+"""The direct path: a stream of typed transactions, where a sender's label outranks rules."""
 
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.functions.times import utc_day
+from riskgate.functions.times import parse_iso_time, utc_day
+from riskgate.operators.arrivals import successive_loads
+from riskgate.operators.counters import read_totals
 from riskgate.operators.verdicts import (
     DIRECT_POLICY,
     MODEL_ALERT,
@@ -19,18 +21,17 @@ from riskgate.operators.verdicts import (
 from riskgate.schemas import LIVE_FIELDS
 from riskgate.scoring.forest import Scorer, load_or_rules_only
 from riskgate.session import scratch_folder
+from riskgate.sources.replay import Inbox, stream_files
 from riskgate.sources.screening_tables import (
     FEEDS_BY_NUMBER,
     Feeds,
     direct_records,
     record_screened,
 )
-from riskgate.sources.store import Snapshot, TableStore
-from riskgate.sources.tables import across_all_cores, read_as, read_transactions, table_path
-
-# The writer's step in the store is the greatest seq that it has screened.
-WRITER = "direct-screening"
-BEFORE_ANY_SEQ = -(2**63)
+from riskgate.sources.serving import ALERT_LIST, FolderServingStore, ServingStore, publisher
+from riskgate.sources.store import Commit, Snapshot, TableStore
+from riskgate.sources.tables import read_transactions, table_path
+from riskgate.streaming.runner import StreamJob, running_streams, wait_until_idle
 
 
 def screen_table(
@@ -39,32 +40,33 @@ def screen_table(
     output_dir: str,
     model_dir: str,
     threshold: float = SCORE_THRESHOLD,
+    serving: ServingStore | None = None,
     feeds: Feeds = FEEDS_BY_NUMBER,
+    every: str | None = None,
 ) -> Snapshot:
-    """Screen a transaction table into a store. Without a model, warn and score every row 0."""
-    transactions = across_all_cores(read_as(spark, input_path, "bank_transactions"))
-    scorer = load_or_rules_only(spark, model_dir)
-    store = TableStore(spark, output_dir)
-    return screen_new_arrivals(transactions, store, scorer, DirectPolicy(threshold), feeds)
+    """Screen each file of a transaction table once, whatever its ``seq`` values.
+
+    A run takes the files that are new since the last one, and with ``every`` keeps watching for
+    more. Without a model, warn and score every row 0.
+    """
+    stream = stream_files(spark, input_path, "bank_transactions", spread=True)
+    scorer, policy = load_or_rules_only(spark, model_dir), DirectPolicy(threshold)
+    return screen_transactions(stream, scorer, policy, feeds, serving).run(output_dir, every)
 
 
-def screen_new_arrivals(
-    transactions: DataFrame,
-    store: TableStore,
+def screen_transactions(
+    stream: DataFrame,
     scorer: Scorer,
     policy: DirectPolicy = DIRECT_POLICY,
     feeds: Feeds = FEEDS_BY_NUMBER,
-) -> Snapshot:
-    """Screen the rows that arrived after those of earlier runs, so that a rerun doubles nothing."""
-    seq = F.col("seq")
-    newest = transactions.agg(F.coalesce(F.max(seq), F.lit(BEFORE_ANY_SEQ))).first()[0]
-    if not store.latest().has_applied(WRITER, newest):
-        with store.commit(WRITER, newest) as commit:
-            done = commit.last_step(WRITER)
-            pending = transactions if done is None else transactions.where(seq > done)
-            records = direct_records(scorer.score(pending.where(seq <= newest)), policy)
-            record_screened(commit, records, policy, feeds)
-    return store.latest()
+    serving: ServingStore | None = None,
+) -> StreamJob:
+    """The job that writes the screening tables for a stream, and publishes each batch."""
+
+    def write_batch(commit: Commit, batch: DataFrame) -> None:
+        record_screened(commit, direct_records(scorer.score(batch), policy), policy, feeds)
+
+    return StreamJob("direct-screening", stream, write_batch, on_commit=publisher(feeds, serving))
 
 
 def alerts_from_scored(transactions: DataFrame, policy: DirectPolicy = DIRECT_POLICY) -> DataFrame:
@@ -93,6 +95,35 @@ def direct_screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.read("screened").select(F.col("arrival_no").alias("seq"), *LIVE_FIELDS)
 
 
+def direct_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the direct path running while the later half arrives first, and return what it serves.
+
+    One row per entry of the two published lists, with the list's total and the last update.
+    """
+    work, inbox = scratch_folder(spark, "direct-service"), Inbox(spark, "bank_transactions")
+    serving = FolderServingStore(spark, f"{work}/serving")
+    job = screen_transactions(inbox.stream(), load_or_rules_only(spark, data_dir), serving=serving)
+    with running_streams([job], TableStore(spark, f"{work}/screening")) as (service,):
+        for load in reversed(successive_loads(read_transactions(spark, data_dir), "seq", 2)):
+            inbox.deliver(load)
+            wait_until_idle(service)
+
+    totals = read_totals(serving.dashboard_inputs(spark).counters).first()
+    total = F.when(F.col("list_name") == ALERT_LIST, totals.total_frauds)
+    return serving.entries().select(
+        "list_name",
+        "list_index",
+        F.col("arrival_no").alias("seq"),
+        "transaction_id",
+        "fraud_type",
+        "fraud_score",
+        "is_fraud",
+        "payload",
+        total.otherwise(totals.total_transactions).cast("long").alias("list_total"),
+        parse_iso_time(F.lit(totals.last_update)).alias("last_update"),
+    )
+
+
 def rules_only_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen with a model folder that holds no model, and report each day's outcomes.
 

@@ -2,30 +2,30 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.operators.verdicts import rounded_score
 from riskgate.scoring.forest import Scorer, load_or_rules_only
 from riskgate.session import scratch_folder
 from riskgate.sources import messages
-from riskgate.sources.tables import read_as, read_transactions
-from riskgate.sources.topics import open_topic
+from riskgate.sources.tables import read_transactions
+from riskgate.sources.topics import FolderTopic, open_topic
 
 logger = logging.getLogger(__name__)
 
 
-def publish_transactions(transactions: DataFrame, destination: str, model_dir: str) -> int:
+def publish_transactions(
+    transactions: DataFrame, destination: str, model_dir: str, ledger: str | None = None
+) -> int:
     """Publish one message per row, each user's in arrival order, and return how many.
 
-    The destination is a broker topic or a folder. Without a model, warn and score every row 0.
+    The destination is a folder, which skips rows that it already holds, or a broker topic, which
+    does so if given a ``ledger`` folder. Without a model, warn and score every row 0.
     """
     scorer = load_or_rules_only(transactions.sparkSession, model_dir)
-    topic, published = open_topic(destination), 0
-    for part in topic.arrange(transactions):
-        sent = Observation()
-        topic.write(to_messages(part, scorer).observe(sent, F.count("*").alias("messages")))
-        published += sent.get["messages"]
+    topic = open_topic(destination, ledger)
+    published = topic.publish(transactions, lambda rows: to_messages(rows, scorer))
     logger.info("Published %d messages to %s.", published, destination)
     return published
 
@@ -52,7 +52,7 @@ def publish_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     destination = scratch_folder(spark, "topic")
     publish_transactions(read_transactions(spark, data_dir), destination, model_dir=data_dir)
-    written = read_as(spark, destination, "topic_messages").select(
+    written = FolderTopic(destination).read(spark).select(
         F.col("msg_offset").alias("seq"),
         F.col("msg_key").cast("string"),
         F.col("msg_value").cast("string"),

@@ -9,7 +9,7 @@ from riskgate.functions.rules import STREAM_RULES, Rulebook
 from riskgate.functions.times import DAY
 from riskgate.operators.ranks import medians
 from riskgate.operators.sessions import as_spans, sessionize
-from riskgate.operators.skew import HotKeys
+from riskgate.operators.skew import HotKeys, lookup_small
 from riskgate.session import materialize
 from riskgate.sources.tables import read_transactions
 
@@ -23,9 +23,14 @@ def episodes(
     transactions: DataFrame, gap: int = EPISODE_GAP, rules: Rulebook = STREAM_RULES
 ) -> DataFrame:
     """A user's runs of several amounts just under the reporting limit, without redeliveries."""
-    suspects = as_spans(transactions.where(rules.condition("F6")))
-    deliveries = transactions.dropna(subset="transaction_id").groupBy("transaction_id")
-    firsts = deliveries.agg(F.min("seq").alias("seq")).select("seq")
+    lowest, reportable = rules.laundering_band
+    in_band = (F.col("amount") >= lowest) & (F.col("amount") < reportable)
+    needed = ["seq", "transaction_id", "user_id", "amount", "event_time"]
+    suspects = materialize(as_spans(transactions.where(in_band).select(needed)))
+    # A suspect may repeat a delivery of any amount, so all deliveries of the suspects' ids count.
+    ids = suspects.select("transaction_id").dropna().distinct()
+    deliveries = lookup_small(transactions.select(needed[:2]), ids, ["transaction_id"], "seq")
+    firsts = deliveries.groupBy("transaction_id").agg(F.min("seq").alias("seq")).select("seq")
     anonymous = suspects.where(F.isnull("transaction_id"))
     originals = suspects.join(firsts, "seq").unionByName(anonymous)
     measures = {"transactions": F.lit(1), "total_amount": F.col("amount")}

@@ -5,8 +5,6 @@ forest too large for that, and joins rows to nodes one level at a time. Both tak
 feature arrays, in which null marks a row that cannot be scored, and give null for such a row.
 """
 
-import sys
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -23,16 +21,6 @@ NODE_LISTS = ("left_child", "right_child", "split_feature", "threshold", "fraud_
 WIDTH = len(FEATURES)
 
 
-class Extent(NamedTuple):
-    """How much of a forest to use: its first ``trees``, down to ``depth``."""
-
-    trees: int = sys.maxsize
-    depth: int = sys.maxsize
-
-
-WHOLE = Extent()
-
-
 def feature_matrix(features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The non-null feature arrays of a batch as matrix rows, and which rows those are."""
     present = features.is_valid().to_numpy(zero_copy_only=False)
@@ -62,11 +50,11 @@ class Tree(NamedTuple):
         tested = feature.clip(0).astype(np.intp)
         return cls(children.ravel(), tested, threshold, fraud_prob, effects, depth)
 
-    def leaves(self, matrix: np.ndarray, max_depth: int = WHOLE.depth) -> np.ndarray:
-        """The leaf that each row of the matrix reaches, or its node at ``max_depth``."""
+    def leaves(self, matrix: np.ndarray) -> np.ndarray:
+        """The leaf that each row of the matrix reaches."""
         cells, row_start = matrix.ravel(), np.arange(0, matrix.size, WIDTH)
         node = np.zeros(len(matrix), dtype=np.intp)
-        for _ in range(min(self.depth, max_depth)):
+        for _ in range(self.depth):
             goes_right = cells[row_start + self.feature[node]] > self.threshold[node]
             node = self.children[2 * node + goes_right]
         return node
@@ -82,15 +70,15 @@ class BroadcastDescent:
         # Plain tuples can be unpickled on executors that lack this module.
         self._forest = trees.sparkSession.sparkContext.broadcast([tuple(tree) for tree in forest])
 
-    def with_score(self, rows: DataFrame, features: Column, name: str, extent: Extent) -> DataFrame:
+    def with_score(self, rows: DataFrame, features: Column, name: str) -> DataFrame:
         """Add the mean probability of the leaves reached."""
         forest = self._forest
 
         @F.arrow_udf("double")
         def forest_score(batch: pa.Array) -> pa.Array:
             matrix, present = feature_matrix(batch)
-            trees = list(map(Tree._make, forest.value[: extent.trees]))
-            answers = (tree.fraud_prob[tree.leaves(matrix, extent.depth)] for tree in trees)
+            trees = list(map(Tree._make, forest.value))
+            answers = (tree.fraud_prob[tree.leaves(matrix)] for tree in trees)
             scores = np.zeros(len(batch))
             scores[present] = sum(answers) / len(trees)
             return pa.array(scores, mask=~present)
@@ -121,25 +109,23 @@ class JoinDescent:
         nodes = numbered.select("tree", F.posexplode(F.arrays_zip(*NODE_LISTS)).alias("node", "at"))
         self._nodes = materialize(nodes.select("tree", "node", "at.*"))
 
-    def with_score(self, rows: DataFrame, features: Column, name: str, extent: Extent) -> DataFrame:
+    def with_score(self, rows: DataFrame, features: Column, name: str) -> DataFrame:
         """Add the mean probability of the leaves reached."""
-        return self._with_mean(rows, features, F.avg("prob").alias(name), extent)
+        return self._with_mean(rows, features, F.avg("prob").alias(name))
 
     def with_effects(self, rows: DataFrame, features: Column, name: str) -> DataFrame:
         """Add an array of how far each feature moved the score from the roots' mean."""
         means = F.array(*(F.avg(F.col("effects")[index]) for index in range(WIDTH)))
-        return self._with_mean(rows, features, means.alias(name), WHOLE)
+        return self._with_mean(rows, features, means.alias(name))
 
-    def _with_mean(
-        self, rows: DataFrame, features: Column, mean: Column, extent: Extent
-    ) -> DataFrame:
+    def _with_mean(self, rows: DataFrame, features: Column, mean: Column) -> DataFrame:
         keyed = rows.withColumns({"_vector": features, "_row": F.xxhash64(*rows.columns)})
-        leaves = self._leaves(keyed.select("_vector").dropna().distinct(), extent)
+        leaves = self._leaves(keyed.select("_vector").dropna().distinct())
         answers = materialize(leaves.groupBy("_vector").agg(mean))
         return lookup(keyed, answers, ["_vector"], "_row", "left").drop("_vector", "_row")
 
-    def _leaves(self, vectors: DataFrame, extent: Extent) -> DataFrame:
-        last_tree = min(self._tree_count, extent.trees) - 1
+    def _leaves(self, vectors: DataFrame) -> DataFrame:
+        last_tree = self._tree_count - 1
         walks = vectors.select(
             "_vector",
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last_tree))).alias("tree"),
@@ -156,11 +142,11 @@ class JoinDescent:
             "prob": F.col("fraud_prob"),
         }
         state = LoopState(vectors.sparkSession, "descent")
-        for depth in count():
+        while True:
             at_nodes = lookup(walks, self._nodes, ["tree", "node"], "_vector")
             credited = at_nodes.withColumn("effects", F.transform("effects", _with_credit))
             walks = state.advance(credited.withColumns(step).drop(*NODE_LISTS))
-            if depth == extent.depth or walks.where(F.col("came_by") >= 0).isEmpty():
+            if walks.where(F.col("came_by") >= 0).isEmpty():
                 return walks
 
 

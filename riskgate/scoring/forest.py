@@ -1,13 +1,15 @@
 """The stored random forest with its encoders, and what to do when there is none."""
 
 import logging
+import re
+from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.functions.numbers import or_zero
-from riskgate.scoring.descent import WHOLE, BroadcastDescent, Extent, JoinDescent
+from riskgate.functions.numbers import any_of, or_zero
+from riskgate.scoring.descent import NODE_LISTS, BroadcastDescent, JoinDescent
 from riskgate.scoring.encoders import Encoders
 from riskgate.sources.files import Folder
 from riskgate.sources.tables import read_table, table_path, write_table
@@ -17,11 +19,16 @@ MAX_BROADCAST_NODES = 2_000_000
 
 MODEL_TABLES = ("forest_trees", "encoder_classes")
 
+# What Spark reports about a file that is no Parquet table of the declared layout.
+_INVALID_FILE = re.compile(
+    "is not a Parquet file|PARQUET_COLUMN_DATA_TYPE_MISMATCH|can not read class .*FileMetaData"
+)
+
 logger = logging.getLogger(__name__)
 
 
 class ModelUnavailable(RuntimeError):
-    """A model folder is missing, incomplete or unreadable."""
+    """A model folder is missing, incomplete or invalid."""
 
 
 class Scorer(Protocol):
@@ -46,25 +53,35 @@ class ForestModel:
         self, trees: DataFrame, encoders: Encoders, max_broadcast_nodes: int = MAX_BROADCAST_NODES
     ):
         self.trees, self.encoders = trees, encoders
-        probabilities = F.col("fraud_prob")
-        nodes, self.base_score = trees.agg(
-            F.sum(F.size(probabilities)), F.avg(probabilities[0])
-        ).first()
-        if not nodes:
-            raise ModelUnavailable("The forest has no trees.")
-        self._descent = (BroadcastDescent if nodes <= max_broadcast_nodes else JoinDescent)(trees)
+        self._max_broadcast_nodes = max_broadcast_nodes
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "ForestModel":
-        """The model stored in a folder. Raises ``ModelUnavailable`` if it cannot be used."""
+        """The model stored in a folder.
+
+        Raises ``ModelUnavailable`` if its files are absent or invalid. Any other failure may pass,
+        so it is raised as it is and never mistaken for the lack of a model.
+        """
         for table in MODEL_TABLES:
             if not Folder(spark, table_path(model_dir, table)).exists():
                 raise ModelUnavailable(f"{table_path(model_dir, table)} does not exist.")
         try:
-            trees = read_table(spark, model_dir, "forest_trees")
-            return cls(trees, Encoders.load(spark, model_dir))
+            model = cls(
+                read_table(spark, model_dir, "forest_trees"), Encoders.load(spark, model_dir)
+            )
+            is_valid = model._outline.nodes and not model._outline.ragged_trees
         except Exception as error:
-            raise ModelUnavailable(f"The model in {model_dir} cannot be read.") from error
+            if not _INVALID_FILE.search(str(error)):
+                raise
+            raise ModelUnavailable(f"The model files in {model_dir} are invalid.") from error
+        if not is_valid:
+            raise ModelUnavailable(f"The forest in {model_dir} has no trees, or broken ones.")
+        return model
+
+    @property
+    def base_score(self) -> float:
+        """The mean probability at the roots, from which a row's features move its score."""
+        return self._outline.base_score
 
     def save(self, model_dir: str) -> None:
         """Write the trees and encoders to a folder that holds no model yet."""
@@ -77,17 +94,30 @@ class ForestModel:
         scored = self.with_score(encoded, F.col("features"), "model_score")
         return with_fallback(scored.drop("features"))
 
-    def with_score(
-        self, rows: DataFrame, features: Column, name: str, extent: Extent = WHOLE
-    ) -> DataFrame:
+    def with_score(self, rows: DataFrame, features: Column, name: str) -> DataFrame:
         """Add the score of an array of encoded features; null for null."""
-        return self._descent.with_score(rows, features, name, extent)
+        return self._descent.with_score(rows, features, name)
 
     def explain(self, transactions: DataFrame) -> DataFrame:
         """Add ``effects``, one per feature, which with ``base_score`` add up to the score."""
         encoded = self.encoders.with_features(transactions)
         return self._descent.with_effects(encoded, F.col("features"), "effects").drop("features")
 
+    @cached_property
+    def _outline(self) -> Row:
+        nodes = F.array_size("fraud_prob")
+        is_ragged = any_of(~F.array_size(name).eqNullSafe(nodes) for name in NODE_LISTS)
+        return self.trees.agg(
+            F.sum(nodes).alias("nodes"),
+            F.count_if(is_ragged | (or_zero(nodes) == 0)).alias("ragged_trees"),
+            F.avg(F.get("fraud_prob", 0)).alias("base_score"),
+        ).first()
+
+    @cached_property
+    def _descent(self) -> BroadcastDescent | JoinDescent:
+        fits = self._outline.nodes <= self._max_broadcast_nodes
+        return (BroadcastDescent if fits else JoinDescent)(self.trees)
+
 
 def with_fallback(scored: DataFrame) -> DataFrame:
     """Turn a null ``model_score`` into 0, and note that in ``used_fallback``."""

@@ -1,41 +1,38 @@
-"""Training forests with MLlib, and converting them to the layout that screening loads.
-
-A tree learner reads its examples once per level, and only ever asks in which bin a number lies. So
-the history is scanned once and tallied on a fixed grid, and the forest learns from the weighted
-tallies. Their number levels off however long the history grows, and every row still counts.
-"""
+"""Training forests with MLlib, and converting them to the layout that screening loads."""
 
 import math
-import sys
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.functions.numbers import all_present, finite, or_zero
 from riskgate.scoring.descent import NODE_LISTS
-from riskgate.scoring.encoders import CODE_COLUMNS, FEATURES, NUMBER_FEATURES, Encoders
+from riskgate.scoring.encoders import CODE_COLUMNS, NUMBER_FEATURES, Encoders, learn_classes
 from riskgate.scoring.forest import ForestModel
 from riskgate.session import materialize, scratch_folder
 from riskgate.sources.tables import literal_rows
 
-# The grid: amounts in steps of a tenth, and positions in steps of two degrees.
-AMOUNT_STEP = 1.1
-POSITION_STEP = 2.0
-
-# Every task sends statistics for all open nodes, which is not worth it for fewer tallies.
-MIN_TALLIES_PER_TASK = 10_000
+# Every task sends statistics for all open nodes, which is not worth it for fewer rows. The number
+# of tasks decides the bootstrap samples, so it follows the rows alone, not the cluster.
+MIN_ROWS_PER_TASK = 10_000
+MAX_TASKS = 512
 
 
 @dataclass(frozen=True)
 class ForestShape:
-    """How a forest is grown. Fraud sits in the tail of the amounts, which takes many bins."""
+    """How a forest is grown. Fraud sits in the tail of the amounts, which takes many bins.
+
+    The trees learn from about ``max_rows`` labelled rows at most, drawn by a seeded hash of
+    ``seq``.
+    """
 
     num_trees: int = 30
     max_depth: int = 8
     max_bins: int = 128
+    max_rows: int = 5_000_000
     seed: int = 7
 
     def params(self) -> dict:
@@ -58,48 +55,51 @@ def training_rows(transactions: DataFrame) -> DataFrame:
     return transactions.where(usable)
 
 
-def tally(transactions: DataFrame, *keys: str) -> DataFrame:
-    """The usable ``rows`` and their ``frauds`` by key, texts and the centre of their grid cell."""
-    magnitude = _cell_centre(F.log1p(F.abs("amount")), math.log(AMOUNT_STEP))
-    centres = {
-        "amount": F.signum("amount") * F.least(F.expm1(magnitude), F.lit(sys.float_info.max)),
-        "latitude": _cell_centre(F.col("latitude"), POSITION_STEP),
-        "longitude": _cell_centre(F.col("longitude"), POSITION_STEP),
-    }
-    cells = training_rows(transactions).withColumns(centres).groupBy(*keys, *FEATURES)
-    frauds = F.count_if("label_is_fraud").alias("frauds")
-    return materialize(cells.agg(F.count("*").alias("rows"), frauds))
-
-
 def train_forest(transactions: DataFrame, shape: ForestShape = DEFAULT_SHAPE) -> ForestModel:
     """Fit encoders and a forest on the usable rows. Without any, the model scores nothing."""
-    return train_on_tallies(tally(transactions), shape)
-
+    return TrainingSet.of(transactions, shape).fit(shape)
 
-def train_on_tallies(tallies: DataFrame, shape: ForestShape = DEFAULT_SHAPE) -> ForestModel:
-    """Fit encoders and a forest on any selection of the result of ``tally``.
 
-    A regression forest on the share of fraud makes the same splits as Gini does. MLlib's classifier
-    would merge sibling leaves that agree on the likelier class, and so lose most of the ranking of
-    a rare event. Trees differ in the features tried at each node; they draw no bootstrap sample,
-    because leaving out a tally would leave out all of its rows at once.
-    """
-    spark, encoders, count = tallies.sparkSession, Encoders.fit(tallies), tallies.count()
-    if not count:
-        lone_leaf = literal_rows(spark, *map(F.lit, (0, [-1], [-1], [-1], [0.0], [0.0])))
-        return ForestModel(lone_leaf.toDF("tree_id", *NODE_LISTS), encoders)
-
-    tasks = min(math.ceil(count / MIN_TALLIES_PER_TASK), spark.sparkContext.defaultParallelism)
-    cells = tallies.repartition(tasks, *FEATURES).groupBy(*FEATURES)
-    rows = F.sum("rows")
-    shares = cells.agg(rows.alias("rows"), (F.sum("frauds") / rows).alias("label"))
-    examples = encoders.with_features(shares).withColumn("features", array_to_vector("features"))
-    learner = RandomForestRegressor(**shape.params(), weightCol="rows", bootstrap=False)
-    return ForestModel(materialize(_stored_layout(spark, learner.fit(examples))), encoders)
-
-
-def _cell_centre(value: Column, step: float) -> Column:
-    return F.rint(value / step) * step
+@dataclass(frozen=True)
+class TrainingSet:
+    """Encoders fitted on all usable rows, and the encoded examples, if any, to grow forests on."""
+
+    encoders: Encoders
+    examples: DataFrame | None
+
+    @classmethod
+    def of(cls, transactions: DataFrame, shape: ForestShape = DEFAULT_SHAPE) -> "TrainingSet":
+        """Encode the usable rows, and lay them out in a way that no partitioning affects."""
+        rows = training_rows(transactions)
+        classes = materialize(learn_classes(rows))
+        encoders = Encoders(classes)
+        (count,) = classes.where("feature = 'currency'").agg(F.sum("transactions")).first()
+        if not count:
+            return cls(encoders, None)
+
+        lot = F.pmod(F.xxhash64(F.lit(shape.seed), "seq"), F.lit(count))
+        drawn = encoders.with_features(rows.where(lot < shape.max_rows))
+        tasks = min(math.ceil(min(count, shape.max_rows) / MIN_ROWS_PER_TASK), MAX_TASKS)
+        examples = (
+            drawn.select("seq", "features", F.col("label_is_fraud").cast("double").alias("label"))
+            .repartition(tasks, "seq")
+            .sortWithinPartitions("seq")
+        )
+        return cls(encoders, examples.withColumn("features", array_to_vector("features")))
+
+    def fit(self, shape: ForestShape) -> ForestModel:
+        """Grow a bagged forest on the real feature values.
+
+        A regression forest on 0 and 1 makes the same splits as Gini does. MLlib's classifier would
+        merge sibling leaves that agree on the likelier class, and so lose most of the ranking of a
+        rare event.
+        """
+        spark = self.encoders.classes.sparkSession
+        if self.examples is None:
+            lone_leaf = literal_rows(spark, *map(F.lit, (0, [-1], [-1], [-1], [0.0], [0.0])))
+            return ForestModel(lone_leaf.toDF("tree_id", *NODE_LISTS), self.encoders)
+        fitted = RandomForestRegressor(**shape.params(), bootstrap=True).fit(self.examples)
+        return ForestModel(_stored_layout(spark, fitted), self.encoders)
 
 
 def _stored_layout(spark: SparkSession, fitted: RandomForestRegressionModel) -> DataFrame:

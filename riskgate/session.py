@@ -40,6 +40,9 @@ DEFAULT_SIZES = {
 
 MAX_CONCURRENT_JOBS = 6
 
+# The thread property that names the innermost ``scratch_space``; Spark hands it on to new threads.
+_SCRATCH_SPACE = "riskgate.scratchSpace"
+
 # Without it, one thread could take another's passing defaults for the caller's choice.
 _SETTINGS_LOCK = threading.RLock()
 
@@ -102,8 +105,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/riskgate/{application}/{purpose}-{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    application = f"{shared_folder(spark)}/riskgate/{context.applicationId}"
+    return f"{context.getLocalProperty(_SCRATCH_SPACE) or application}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch folders that a block makes. Frames over them become unreadable after it."""
+    context, space = spark.sparkContext, Folder(spark, scratch_folder(spark, "space"))
+    outer = context.getLocalProperty(_SCRATCH_SPACE)
+    context.setLocalProperty(_SCRATCH_SPACE, space.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_SPACE, outer)
+        space.remove("")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -115,6 +132,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _through_parquet(frame, scratch_folder(frame.sparkSession, "table"))
 
 
+def result_of(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a job returns, and free the working tables that it made on the way."""
+    path = scratch_folder(spark, "result")
+    with scratch_space(spark):
+        return _through_parquet(job(), path)
+
+
 class LoopState:
     """Materializes the successive states of an iterative job, keeping only the newest on disk."""
 

@@ -1,7 +1,7 @@
 """Small file operations on whatever Hadoop file system a path belongs to."""
 
+import os
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +30,10 @@ class Folder:
         """The bytes of all files in an entry, or in the folder itself."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
+    def modified_at(self, name: str) -> float:
+        """When a file was last written, in epoch seconds."""
+        return self._fs.getFileStatus(self._at(name)).getModificationTime() / 1000
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without those that Spark treats as hidden."""
         if not self.exists(name):
@@ -46,25 +50,30 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear with all of its content. Raises if the name is taken."""
-        draft = self._at(f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        """Make a new file appear with all of its content. Of rival creators, all but one raise.
+
+        This needs a file system whose rename never overwrites, as on HDFS. A local rename does
+        overwrite, so there the name is claimed with a hard link.
+        """
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._at(name)):
-            raise FileExistsError(self.path_of(name))
-
-    def make_newest(self, names: Sequence[str]) -> None:
-        """Date files after all others in the folder, in the given order."""
-        statuses = self._fs.listStatus(self._at(""))
-        newest = max(status.getModificationTime() for status in statuses)
-        for epoch_millis, name in enumerate(names, start=newest + 1):
-            file = self._at(name)
-            self._fs.setTimes(file, epoch_millis, -1)
-            if self._fs.getFileStatus(file).getModificationTime() != epoch_millis:
-                raise OSError(f"The file system of {self.path} cannot keep files in a set order.")
+        try:
+            place = self._fs.resolvePath(self._at("")).toUri()
+            if place.getScheme() == "file":
+                os.link(f"{place.getPath()}/{draft}", f"{place.getPath()}/{name}")
+            else:
+                self.rename(draft, name)
+        finally:
+            self.remove(draft)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(self.path_of(new_name))
 
     def remove(self, name: str) -> None:
         """Remove an entry. Only for scratch data that the caller has itself just written."""

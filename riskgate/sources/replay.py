@@ -1,16 +1,20 @@
 """Reading stored tables as streams."""
 
 import math
-from collections.abc import Iterable, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from riskgate.session import BATCH_BYTES_PER_CORE, scratch_folder, size_setting
+from riskgate.operators.arrivals import load_number, write_parts
+from riskgate.operators.running import max_before, running
+from riskgate.session import BATCH_BYTES_PER_CORE, materialize, scratch_folder, size_setting
 from riskgate.sources.files import Folder
-from riskgate.sources.tables import read_as, table_path, table_schema
+from riskgate.sources.tables import read_as, spread_width, table_path, table_schema
+
+# By default a new file is overlooked if it is dated a week before the newest one.
+ANY_AGE = "36500d"
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -20,24 +24,31 @@ def batch_bytes(spark: SparkSession) -> int:
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every file once, in batches of bounded size."""
-    # By default a new file is overlooked if it is dated a week before the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def stream_files(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    table: str,
+    files_per_batch: int | None = None,
+    spread: bool = False,
+    **options: str,
 ) -> DataFrame:
-    """Stream a Parquet file or folder with the layout of the named table, oldest file first."""
-    reader = file_stream(spark, files_per_batch).schema(table_schema(table))
+    """Stream a Parquet file or folder with the layout of the named table, oldest file first.
+
+    With ``spread``, a lone file is dealt over idle cores ahead of costly work.
+    """
+    reader = file_stream(spark, files_per_batch).options(**options).schema(table_schema(table))
     location = Folder(spark, path)
-    if location.is_file():
-        # A file stream takes folders and patterns only, so name the file by a pattern.
-        parent, slash, name = location.path.rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
-    return reader.parquet(location.path)
+    if not location.is_file():
+        return reader.parquet(location.path)
+    rows = reader.parquet(_as_pattern(location.path))
+    tasks = spread and spread_width(read_as(spark, path, table))
+    return rows.repartition(tasks) if tasks else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -45,48 +56,65 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, table), table)
 
 
-def stream_in_order(
+def parts_in_order(
     spark: SparkSession,
     data_dir: str,
     table: str,
-    order: Sequence[str],
+    arrival: str,
     columns: Sequence[str] = ("*",),
     min_batches: int = 1,
-) -> DataFrame:
-    """Stream a table so that each micro-batch comes wholly after the one before in ``order``.
+) -> list[DataFrame]:
+    """Streams for one job to take in turn, so that its batches follow an arrival number.
 
     The table is read where it lies if it fits in one batch or its files were written in order.
-    Otherwise, or to get ``min_batches``, its rows are first copied to the shared folder in
-    consecutive ranges.
+    Otherwise, or to get ``min_batches``, it is copied to one numbered folder per batch.
     """
     path = table_path(data_dir, table)
     rows = read_as(spark, path, table)
+    in_place = [stream_files(spark, path, table).select(*columns)]
     batches = max(min_batches, math.ceil(Folder(spark, path).size() / batch_bytes(spark)))
-    if batches == 1 or (min_batches == 1 and _written_in_order(rows, order[0])):
-        return stream_files(spark, path, table).select(*columns)
+    if batches == 1 or (min_batches == 1 and _written_in_order(rows, arrival)):
+        return in_place
 
-    rows, copy = rows.select(*columns), Folder(spark, scratch_folder(spark, "replay"))
-    ranges = batches * spark.sparkContext.defaultParallelism
-    rows.repartitionByRange(ranges, *order).write.parquet(copy.path)
-    files = copy.names()
-    date_in_order(copy, files)
-    reader = spark.readStream.option("maxFilesPerTrigger", max(len(files) // batches, 1))
-    return reader.schema(rows.schema).parquet(copy.path)
+    rows = rows.select(*columns)
+    folders = write_parts(rows, load_number(rows, arrival, batches))
+    reader = spark.readStream.option("maxFileAge", ANY_AGE).schema(rows.schema)
+    return [reader.parquet(_as_pattern(folder)) for folder in folders] or in_place
 
 
-def date_in_order(folder: Folder, part_files: Iterable[str]) -> None:
-    """Date the files of one write by partition number, for a stream to read in that order."""
-    folder.make_newest(sorted(part_files, key=lambda name: (int(name.split("-")[1]), name)))
+class Inbox:
+    """A new scratch folder, through which a stored table's rows reach a running stream."""
+
+    def __init__(self, spark: SparkSession, table: str):
+        self._spark, self._table = spark, table
+        self._folder = Folder(spark, scratch_folder(spark, "inbox"))
+        self._deliveries = 0
+
+    def stream(self) -> DataFrame:
+        """All rows that have been or will be delivered."""
+        return stream_files(self._spark, self._folder.path_of("delivery-*"), self._table)
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Write rows out of the stream's sight, and then show them to it."""
+        self._deliveries += 1
+        rows.write.parquet(self._folder.path_of("draft"))
+        self._folder.rename("draft", f"delivery-{self._deliveries}")
+
+
+def _as_pattern(path: str) -> str:
+    """A file stream takes a lone file, or another folder than last time, only through a pattern."""
+    parent, slash, name = path.rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
 
 
 def _written_in_order(rows: DataFrame, arrival: str) -> bool:
-    """Whether each file's rows all come after those of the older files. Collects a row per file."""
-    number = F.unix_micros(arrival) if dict(rows.dtypes)[arrival] == "timestamp" else arrival
+    """Whether each file's rows all come after those of the older files."""
     written = F.unix_millis("_metadata.file_modification_time").alias("written")
-    spans = rows.groupBy(written, "_metadata.file_path").agg(
-        F.min(number).alias("first"), F.max(number).alias("last")
-    )
-    return all(
-        older.written < newer.written and older.last < newer.first
-        for older, newer in pairwise(sorted(spans.collect()))
+    path = F.col("_metadata.file_path")
+    spans = rows.groupBy(written).agg(
+        F.min(arrival).alias("first"),
+        F.max(arrival).alias("last"),
+        (F.min(path) != F.max(path)).alias("tied"),
     )
+    reached = running(materialize(spans), [], ["written"], {"reached": max_before("last")})
+    return reached.where(F.col("tied") | (F.col("first") <= F.col("reached"))).isEmpty()

@@ -86,7 +86,8 @@ def record_screened(
         commit.replace(table, both.orderBy(*feeds.newest_first()).limit(size))
 
     def write_alerts() -> None:
-        alerts = commit.append("alerts", raise_alerts(screened, policy, ARRIVAL, started_micros))
+        source = [*ARRIVAL, "transaction_id"]
+        alerts = commit.append("alerts", raise_alerts(screened, policy, source, started_micros))
         push("recent_alerts", alerts, feeds.alert_size)
 
     def write_live_feed() -> None:

@@ -1,6 +1,7 @@
 """Stores from which a dashboard reads the two capped lists and the totals."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice
 from typing import NamedTuple, Protocol
 
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 
 from riskgate.functions.json_fields import json_record
 from riskgate.schemas import ALERT_FIELDS, LIVE_FIELDS, PROFILE_FIELDS, STREAM_LIVE_FIELDS
+from riskgate.session import concurrently
 from riskgate.sources.screening_tables import Feeds
-from riskgate.sources.store import Snapshot, TableStore
+from riskgate.sources.store import Commit, Snapshot, TableStore
 from riskgate.sources.tables import table_schema
 
 # The keys under which a key-value server holds the lists, the totals and the profiles.
 LIVE_LIST = "transactions:live"
 ALERT_LIST = "fraud:alerts"
 TOTALS_KEY = "pipeline:stats"
+VERSION_KEY = "pipeline:version"
 PROFILE_KEY_PREFIX = "user:profiles:"
 
 PROFILES_PER_REQUEST = 1_000
@@ -34,7 +37,7 @@ class ServingStore(Protocol):
     """Somewhere to publish the state of screening."""
 
     def publish(self, version: int, entries: DataFrame, counters: DataFrame) -> None:
-        """Replace both lists and the totals at once. Publishing a version again changes nothing."""
+        """Replace both lists and the totals at once, unless this version or a later one is out."""
 
     def publish_profiles(self, profiles: DataFrame) -> None:
         """Make every user's current profile available."""
@@ -50,12 +53,15 @@ class FolderServingStore:
         self._store = TableStore(spark, path)
 
     def publish(self, version: int, entries: DataFrame, counters: DataFrame) -> None:
-        """Commit the lists and totals together, unless this version is already out."""
-        if self._store.latest().has_applied("screening", version):
-            return
-        with self._store.commit("screening", version) as commit:
-            commit.replace("lists", entries)
-            commit.replace("counters", counters)
+        """Commit the lists and totals together, unless this version or a later one is out."""
+
+        def write(commit: Commit) -> None:
+            tables = {"lists": entries, "counters": counters}
+            concurrently(
+                commit.spark, [partial(commit.replace, *table) for table in tables.items()]
+            )
+
+        self._store.apply("screening", version, write)
 
     def publish_profiles(self, profiles: DataFrame) -> None:
         """Replace the table ``profiles``."""
@@ -98,16 +104,22 @@ class RedisServingStore:
         return cls(connect)
 
     def publish(self, version: int, entries: DataFrame, counters: DataFrame) -> None:
-        """Set the capped lists and absolute totals in one transaction, so a replay is harmless."""
-        oldest_first = entries.orderBy(F.desc("list_index")).collect()
-        transaction = self._connect().pipeline(transaction=True)
-        for name in (LIVE_LIST, ALERT_LIST):
-            payloads = [entry.payload for entry in oldest_first if entry.list_name == name]
-            if payloads:
-                transaction.lpush(name, *payloads)
-                transaction.ltrim(name, 0, len(payloads) - 1)
-        transaction.hset(TOTALS_KEY, mapping=dict(counters.collect()))
-        transaction.execute()
+        """Set the capped lists and absolute totals in one transaction that watches the version."""
+        oldest_first, totals = entries.orderBy(F.desc("list_index")).collect(), counters.collect()
+
+        def write(transaction) -> None:
+            if int(transaction.get(VERSION_KEY) or 0) >= version:
+                return
+            transaction.multi()
+            for name in (LIVE_LIST, ALERT_LIST):
+                payloads = [entry.payload for entry in oldest_first if entry.list_name == name]
+                if payloads:
+                    transaction.lpush(name, *payloads)
+                    transaction.ltrim(name, 0, len(payloads) - 1)
+            transaction.hset(TOTALS_KEY, mapping=dict(totals))
+            transaction.set(VERSION_KEY, version)
+
+        self._connect().transaction(write, VERSION_KEY)
 
     def publish_profiles(self, profiles: DataFrame) -> None:
         """Write one hash per user from the executors. A null is written as empty text."""
@@ -147,6 +159,11 @@ def open_serving_store(spark: SparkSession, address: str) -> ServingStore:
     return FolderServingStore(spark, address)
 
 
+def publisher(feeds: Feeds, serving: ServingStore | None) -> Callable[[Snapshot], None] | None:
+    """What a screening job does after each commit, if it has a serving store."""
+    return partial(publish_screening, feeds=feeds, serving=serving) if serving else None
+
+
 def publish_screening(screening: Snapshot, feeds: Feeds, serving: ServingStore) -> None:
     """Publish the recent feeds and totals of one committed state of screening."""
     is_direct = F.col("source_path") == "direct"
@@ -160,7 +177,9 @@ def publish_screening(screening: Snapshot, feeds: Feeds, serving: ServingStore)
         return screening.read(table).select(
             F.lit(name).alias("list_name"),
             index.alias("list_index"),
+            "source_path",
             "arrival_no",
+            "transaction_id",
             F.col(record_id).alias("record_id"),
             "fraud_type",
             "fraud_score",

@@ -3,14 +3,16 @@
 Each write goes to a new Parquet folder. A numbered commit file, written last, lists the folders
 that make up each table and the last step that each writer has applied. Readers follow the newest
 commit, so they never see a half-written step, and a step that is run again is recognised. Nothing
-is ever overwritten or deleted.
+is ever overwritten, and a store removes only superseded folders that it wrote itself.
 """
 
 import copy
 import json
+import time
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskgate.operators.selection import first_per_group
+from riskgate.operators.skew import broadcast_if_small
 from riskgate.sources.files import Folder
 from riskgate.sources.tables import empty_frame
 
@@ -25,6 +28,9 @@ from riskgate.sources.tables import empty_frame
 MAX_CHANGE_FOLDERS = 16
 SMALL_FOLDER_BYTES = 2**27
 
+# How long readers of an earlier commit can count on the folders that later ones superseded.
+READER_GRACE_SECONDS = 3600
+
 # Days as YYYY-MM-DD; None stands for the rows without one.
 Days = Collection[str | None]
 
@@ -58,6 +64,10 @@ class Snapshot:
         """The table's data folders, relative to the store."""
         return self._state["tables"][table]["folders"] if self.has_table(table) else []
 
+    def all_folders(self) -> set[str]:
+        """The data folders of all tables."""
+        return {folder for table in self._state["tables"] for folder in self.folders(table)}
+
     def read(
         self,
         table: str,
@@ -74,9 +84,15 @@ class Snapshot:
             return empty_frame(self.spark, or_empty)
         return self._rows(table, [name for name in self.folders(table) if _is_of_days(name, days)])
 
-    def _rows(self, table: str, folders: Sequence[str]) -> DataFrame:
+    def read_keys(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of an upserted table with the given keys. If few, no others are shuffled."""
+        return self._rows(table, self.folders(table), broadcast_if_small(keys))
+
+    def _rows(self, table: str, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         entry = self._state["tables"][table]
         rows = self._scan(StructType.fromJson(entry["schema"]), folders)
+        if keys is not None:
+            rows = rows.join(keys, entry["keys"], "left_semi")
         if entry["keys"] and len(folders) > 1:
             rows = first_per_group(rows, entry["keys"], [F.desc(_VERSION)])
         return rows.drop(_VERSION)
@@ -90,15 +106,24 @@ class Snapshot:
 class Commit(Snapshot):
     """The next version of the tables. Until it is published, only its own reads see its writes."""
 
-    def __init__(self, base: Snapshot, writer: str):
+    def __init__(self, base: Snapshot, writer: str, earlier_try: "Commit | None" = None):
         super().__init__(base.spark, base._root, base.version + 1, copy.deepcopy(base._state))
         self.writer = writer
+        self.written: list[str] = earlier_try.written if earlier_try else []
+        self._appended = earlier_try._appended if earlier_try else {}
+        self._appends = Counter()
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as stored."""
-        stored = self._add(table, rows, self.folders(table))
+        """Add rows to a table, and return them as stored. A later try reuses what was written."""
+        self._appends[table] += 1
+        which = table, self._appends[table]
+        if which not in self._appended:
+            self._appended[which] = self._write(table, rows)
+        self._register(
+            table, self._widened(table, rows), [*self.folders(table), self._appended[which]]
+        )
         self._merge_newest(table)
-        return stored
+        return self._scan(rows.schema, [self._appended[which]])
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
@@ -118,8 +143,16 @@ class Commit(Snapshot):
         writer.parquet(self._root.path_of(folder))
         kept = [name for name in self.folders(table) if not _is_of_days(name, days)]
         written = [f"{folder}/{name}" for name in self._root.names(folder)]
+        self.written += written
         self._register(table, rows.schema, kept + written)
 
+    def empty(self, table: str, into: str | None = None) -> None:
+        """Take all rows out of a table, perhaps into a new one, without touching a file."""
+        tables = self._state["tables"]
+        if into:
+            tables[into] = tables[table]
+        tables[table] = tables[table] | {"folders": []}
+
     def mark(self, writer: str, step: int) -> None:
         """Note how far a writer has come with this commit."""
         self._state["steps"][writer] = step
@@ -133,11 +166,22 @@ class Commit(Snapshot):
     ) -> DataFrame:
         if keys:
             rows = rows.withColumn(_VERSION, F.lit(len(kept)))
-        folder = self._new_folder(table)
-        rows.write.parquet(self._root.path_of(folder))
+        folder = self._write(table, rows)
         self._register(table, rows.schema, [*kept, folder], keys)
         return self._scan(rows.schema, [folder])
 
+    def _write(self, table: str, rows: DataFrame) -> str:
+        folder = self._new_folder(table)
+        rows.write.parquet(self._root.path_of(folder))
+        self.written.append(folder)
+        return folder
+
+    def _widened(self, table: str, rows: DataFrame) -> StructType:
+        """The rows' columns, and any further ones that other writers have given the table."""
+        known = self._state["tables"][table]["schema"] if self.has_table(table) else {"fields": []}
+        others = (field for field in StructType.fromJson(known) if field.name not in rows.columns)
+        return StructType([*rows.schema, *others])
+
     def _merge_newest(self, table: str, keys: Sequence[str] = ()) -> None:
         """Keep a long stream's folders few. One that outweighs all newer ones is not rewritten."""
         folders = self.folders(table)
@@ -162,26 +206,28 @@ class Commit(Snapshot):
 
 
 class TableStore:
-    """A folder of output tables. If two writers commit at once, the later fails and can rerun."""
+    """A folder of output tables. Of two simultaneous commits, exactly one gets the next version."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Folder(spark, path)
         self._commits = Folder(spark, self.root.path_of("_commits"))
         self._version = 0
+        # The folders written through this object, and since when each is known to be superseded.
+        self._own_folders: dict[str, float | None] = {}
 
     def latest(self) -> Snapshot:
         """The newest committed state. Versions have no gaps, so a few probes find it."""
-        stride = 1
+        version, stride = self._version, 1
         while stride:
-            if self._commits.exists(_commit_file(self._version + stride)):
-                self._version, stride = self._version + stride, 2 * stride
+            if self._commits.exists(_commit_file(version + stride)):
+                version, stride = version + stride, 2 * stride
             else:
                 stride //= 2
-        state = {"tables": {}, "steps": {}}
-        if self._version:
-            state = json.loads(self._commits.read_text(_commit_file(self._version)))
-        return Snapshot(self.spark, self.root, self._version, state)
+        self._version, state = version, {"tables": {}, "steps": {}}
+        if version:
+            state = json.loads(self._commits.read_text(_commit_file(version)))
+        return Snapshot(self.spark, self.root, version, state)
 
     def read(self, table: str, or_empty: StructType | str | None = None) -> DataFrame:
         """Read a table as of the newest commit."""
@@ -189,11 +235,55 @@ class TableStore:
 
     @contextmanager
     def commit(self, writer: str, step: int = 0) -> Iterator[Commit]:
-        """Publish the writes of a block together as a writer's step, or none if the block fails."""
+        """Publish the writes of a block together as a writer's step, or none if the block fails.
+
+        Raises ``FileExistsError`` if another writer has committed in the meantime.
+        """
         commit = Commit(self.latest(), writer)
         yield commit
-        commit.mark(writer, step)
+        self._publish(commit, step)
+
+    def apply(self, writer: str, step: int, write: Callable[[Commit], object]) -> bool:
+        """Commit a writer's step beside other writers; False if it had been applied already.
+
+        Whenever another writer commits first, ``write`` runs again on top of that commit. The rows
+        that it appends are written only once, so they must not depend on other writers' tables.
+        """
+        commit = None
+        while not (base := self.latest()).has_applied(writer, step):
+            commit = Commit(base, writer, earlier_try=commit)
+            write(commit)
+            with suppress(FileExistsError):
+                self._publish(commit, step)
+                return True
+        return False
+
+    def free_superseded(self, grace_seconds: float = READER_GRACE_SECONDS) -> None:
+        """Remove the folders that this object wrote and that have long been out of all tables."""
+        own, now = self._own_folders.copy(), time.monotonic()
+        for folder in own.keys() - self.latest().all_folders():
+            since = self._own_folders[folder] = own[folder] or now
+            if now - since >= grace_seconds:
+                self.root.remove(folder)
+                self._own_folders.pop(folder, None)
+
+    def unused_folders(self, min_age_seconds: float = 24 * 3600) -> list[str]:
+        """The paths of folders that no table lists, but for young ones that a commit may claim."""
+        latest, cut_off, paths = self.latest(), time.time() - min_age_seconds, []
+        in_use = latest.all_folders()
+        for table in filter(latest.has_table, self.root.names()):
+            for write in (f"{table}/{name}" for name in self.root.names(table)):
+                marker = f"{write}/_SUCCESS"
+                if self.root.exists(marker) and self.root.modified_at(marker) <= cut_off:
+                    days = {f"{write}/{name}" for name in self.root.names(write) if "=" in name}
+                    paths += map(self.root.path_of, sorted((days or {write}) - in_use))
+        return paths
+
+    def _publish(self, commit: Commit, step: int) -> None:
+        commit.mark(commit.writer, step)
         self._commits.create_text(_commit_file(commit.version), commit.to_json())
+        self._own_folders.update(dict.fromkeys(commit.written))
+        self.free_superseded()
 
 
 def load_name(rows: DataFrame, arrival: str) -> str:

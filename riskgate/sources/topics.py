@@ -4,15 +4,21 @@ Both give and take rows laid out as ``topic_messages``.
 """
 
 import math
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.operators.arrivals import successive_loads
+from riskgate.operators.arrivals import load_number, write_parts
+from riskgate.session import scratch_space
 from riskgate.sources.files import Folder
-from riskgate.sources.replay import date_in_order, stream_files
-from riskgate.sources.tables import read_as, spread_width
+from riskgate.sources.replay import stream_files
+from riskgate.sources.tables import table_schema
+
+# Turns transactions into messages, whose offset is the transaction's ``seq``.
+Encode = Callable[[DataFrame], DataFrame]
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_TOPIC = "transactions"
@@ -33,36 +39,64 @@ PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of messages."""
+    """Parquet files of messages. Each publication adds one folder, ``load=<number>``."""
 
     path: str
     files_per_batch: int | None = None
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages, oldest file first. A lone file is spread over idle cores for decoding."""
-        messages = stream_files(spark, self.path, "topic_messages", self.files_per_batch)
-        is_lone = Folder(spark, self.path).is_file()
-        tasks = spread_width(read_as(spark, self.path, "topic_messages")) if is_lone else None
-        return messages.repartition(tasks) if tasks else messages
-
-    def arrange(self, transactions: DataFrame) -> list[DataFrame]:
-        """Order all rows by arrival, which orders every user's without a partition per user."""
-        return [transactions.repartitionByRange("seq").sortWithinPartitions("seq")]
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages so far."""
+        reader = spark.read.schema(table_schema("topic_messages"))
+        return reader.parquet(str(self.path), recursiveFileLookup=True)
 
-    def write(self, messages: DataFrame) -> None:
-        """Add arranged messages after those already in the folder."""
-        folder = Folder(messages.sparkSession, self.path)
-        earlier = set(folder.names())
-        messages.write.mode("append").parquet(folder.path)
-        date_in_order(folder, set(folder.names()) - earlier)
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The messages, oldest file first."""
+        options = {"spread": True, "recursiveFileLookup": "true"}
+        return stream_files(spark, self.path, "topic_messages", self.files_per_batch, **options)
+
+    def publish(self, transactions: DataFrame, encode: Encode) -> int:
+        """Add the rows that are not in the topic yet, all or none, and return how many.
+
+        Offsets rise within each file and from file to file by name, which keeps every user's order
+        without a partition per user.
+        """
+        pending = self.unpublished(transactions)
+        return self.append(encode(pending.repartitionByRange("seq").sortWithinPartitions("seq")))
+
+    def unpublished(self, transactions: DataFrame) -> DataFrame:
+        """The rows whose ``seq`` is no offset here. Only the offsets in their range are read."""
+        spark = transactions.sparkSession
+        if not Folder(spark, self.path).names():
+            return transactions
+        known = self.read(spark).select(F.col("msg_offset").alias("seq"))
+        span = transactions.agg(F.min("seq"), F.max("seq")).first()
+        return transactions.join(known.where(F.col("seq").between(*span)), "seq", "left_anti")
+
+    def append(self, messages: DataFrame) -> int:
+        """Write messages out of readers' sight, show them as the next load, and return how many."""
+        spark = messages.sparkSession
+        folder, draft = Folder(spark, self.path), f"_draft-{uuid.uuid4().hex}"
+        load = f"load={len(folder.names()):08d}"
+        try:
+            messages.write.parquet(folder.path_of(f"{draft}/{load}"))
+            count = FolderTopic(folder.path_of(f"{draft}/{load}")).read(spark).count()
+            if count:
+                folder.rename(f"{draft}/{load}", load)
+        finally:
+            folder.remove(draft)
+        return count
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. Needs Spark's ``spark-sql-kafka-0-10`` package."""
+    """A topic on a broker. Needs Spark's ``spark-sql-kafka-0-10`` package.
+
+    ``ledger`` is a folder in which to record what was published, so that a rerun can skip it.
+    """
 
     servers: str
     name: str = DEFAULT_TOPIC
+    ledger: str | None = None
     messages_per_batch: int = 20_000_000
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -75,15 +109,27 @@ class KafkaTopic:
         }
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def arrange(self, transactions: DataFrame) -> list[DataFrame]:
-        """Waves of bounded size, in each of which one task sends a user's rows in order."""
-        count = math.ceil(transactions.count() / self.messages_per_batch)
-        sender = F.coalesce("user_id", F.col("seq").cast("string"))
-        waves = successive_loads(transactions, "seq", count)
-        return [wave.repartition(sender).sortWithinPartitions("seq") for wave in waves]
-
-    def write(self, messages: DataFrame) -> None:
-        """Send arranged messages. A retried task may send some of them twice."""
+    def publish(self, transactions: DataFrame, encode: Encode) -> int:
+        """Send the rows that the ledger lacks, and return how many.
+
+        They are encoded once and stored in waves of bounded size. Within a wave, one task sends all
+        of a user's messages, in order. A failure can repeat messages of the wave that it hits.
+        """
+        spark, ledger = transactions.sparkSession, self.ledger and FolderTopic(self.ledger)
+        pending = ledger.unpublished(transactions) if ledger else transactions
+        total, offsets = pending.count(), pending.select(F.col("seq").alias("msg_offset"))
+        wave_no = load_number(offsets, "msg_offset", math.ceil(total / self.messages_per_batch))
+        sender = F.coalesce("msg_key", F.col("msg_offset").cast("string").cast("binary"))
+        with scratch_space(spark):
+            for folder in write_parts(encode(pending), wave_no):
+                wave = FolderTopic(folder).read(spark)
+                self.send(wave.repartition(sender).sortWithinPartitions("msg_offset"))
+                if ledger:
+                    ledger.append(wave.select("msg_offset"))
+        return total
+
+    def send(self, messages: DataFrame) -> None:
+        """Hand messages to the broker, each partition's in order."""
         options = PRODUCER_OPTIONS | {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         to_kafka_records(messages).write.format("kafka").options(**options).save()
 
@@ -91,12 +137,12 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(address: str, ledger: str | None = None) -> Topic:
     """The topic at ``kafka://host:port[,host:port][/name]``, or else the folder at that path."""
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopic(address)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
-    return KafkaTopic(servers, name or DEFAULT_TOPIC)
+    return KafkaTopic(servers, name or DEFAULT_TOPIC, ledger)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

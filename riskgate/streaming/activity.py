@@ -11,9 +11,10 @@ from riskgate.operators.running import moments_before, running
 from riskgate.operators.sessions import as_spans, sessionize
 from riskgate.operators.skew import lookup
 from riskgate.operators.verdicts import STREAM_POLICY, StreamPolicy, sender_score
-from riskgate.sources.replay import stream_in_order, stream_table
+from riskgate.sources.replay import parts_in_order, stream_table
 from riskgate.sources.store import Commit, Snapshot
-from riskgate.streaming.runner import StreamJob, cached, require_order, run_in_scratch
+from riskgate.sources.tables import empty_frame
+from riskgate.streaming.runner import StreamJob, cached, run_in_scratch, run_in_turn
 
 BURST_WINDOW = "10 minutes"
 BURST_SLIDE = "5 minutes"
@@ -23,43 +24,42 @@ MAX_CLOCK_SKEW = HOUR
 SESSION_GAP = 30 * MINUTE
 SESSION_MEASURES = {"transactions": F.sum, "alerts": F.sum}
 
+BASELINE_COLUMNS = "user_id string, baseline struct<n: long, mean: double, m2: double>"
 SPIKE_MIN_HISTORY = 5
 SPIKE_DEVIATIONS = 3
 
 DRAIN_WINDOW = HOUR
+DRAIN_SALTS = 8
 
 
 def detect_bursts(transactions: DataFrame, size: int = BURST_SIZE) -> StreamJob:
     """The job that upserts ``bursts``: sliding windows with at least ``size`` rows of one user.
 
-    Only rows whose event time is within an hour of their arrival count. In arrival order such a row
-    is at most two hours behind any before it, so the watermark frees state without dropping one.
-    A batch from further back stops the job.
+    Only rows whose event time is within an hour of their arrival count. Batches may come in any
+    order, which rules out a watermark. Each batch stores its own ``tallies``, and adds up the
+    stored ones of the windows that it touches; their time range lets the scan skip the other files.
     """
     is_timely = F.abs(micros_between("event_time", "received_at")) <= MAX_CLOCK_SKEW
-    used, delay = transactions.where(is_timely & F.isnotnull("user_id")), 2 * MAX_CLOCK_SKEW
-    bursts = (
-        used.withWatermark("event_time", f"{delay // SECOND} seconds")
-        .groupBy("user_id", F.window("event_time", BURST_WINDOW, BURST_SLIDE))
-        .agg(F.count("*").alias("transactions"), F.sum(finite("amount")).alias("total_amount"))
-        .where(F.col("transactions") >= size)
-        .select(
-            "user_id",
-            F.col("window.start").alias("window_start"),
-            "transactions",
-            or_zero("total_amount").alias("total_amount"),
-        )
-    )
-    times = used.select(F.unix_micros("event_time").alias("event_micros"))
+    used = transactions.where(is_timely & F.isnotnull("user_id"))
+    window = F.window("event_time", BURST_WINDOW, BURST_SLIDE)["start"].alias("window_start")
+    keys, start = ["user_id", "window_start"], F.col("window_start")
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
-        with cached(batch):
-            require_order(commit, batch, "event_micros", overlap=delay + 1)
-            changed = batch.where(F.isnull("event_micros")).drop("event_micros")
-            commit.upsert("bursts", changed, ["user_id", "window_start"])
+        is_first = not commit.has_table("tallies")
+        tallies = batch.groupBy(keys).agg(
+            F.count("*").alias("transactions"), or_zero(F.sum("amount")).alias("total_amount")
+        )
+        tallies = commit.append("tallies", tallies)
+        if not is_first:
+            span = tallies.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(start))).first()
+            first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+            nearby = commit.read("tallies").where(start.between(first, last))
+            sums = (F.sum(name).alias(name) for name in ("transactions", "total_amount"))
+            tallies = nearby.join(tallies, keys, "left_semi").groupBy(keys).agg(*sums)
+        commit.upsert("bursts", tallies.where(F.col("transactions") >= size), keys)
 
-    stream = bursts.unionByName(times, allowMissingColumns=True)
-    return StreamJob("bursts", stream, write_batch, output_mode="update", large_state=True)
+    amount = finite("amount").alias("amount")
+    return StreamJob("bursts", used.select("user_id", window, amount), write_batch)
 
 
 def track_sessions(
@@ -111,27 +111,31 @@ def learn_baselines(transactions: DataFrame) -> StreamJob:
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         added = batch.groupBy("user_id").agg(moments_of(F.col("amount")).alias("added"))
-        stored = commit.read("baselines", added.withColumnRenamed("added", "baseline").schema)
+        with cached(batch), cached(added), cached(_baselines_of(commit, added)) as stored:
+            rows = running(batch, ["user_id"], ["seq"], {"in_batch": moments_before("amount")})
+            rows = lookup(rows, stored, ["user_id"], "seq", "left", shaped_like=batch)
+            prior = merge_moments(F.col("baseline"), F.col("in_batch"))
+            commit.append("compared", _compare_with_prior(rows.withColumn("prior", prior)))
 
-        rows = running(batch, ["user_id"], ["seq"], {"in_batch": moments_before("amount")})
-        rows = lookup(rows, stored, ["user_id"], "seq", "left", shaped_like=batch)
-        prior = merge_moments(F.col("baseline"), F.col("in_batch"))
-        commit.append("compared", _compare_with_prior(rows.withColumn("prior", prior)))
-
-        merged = merge_moments(F.col("baseline"), F.col("added")).alias("baseline")
-        learned = added.join(stored, "user_id", "left").select("user_id", merged)
-        commit.upsert("baselines", learned, ["user_id"])
+            merged = merge_moments(F.col("baseline"), F.col("added")).alias("baseline")
+            learned = added.join(stored, "user_id", "left").select("user_id", merged)
+            commit.upsert("baselines", learned, ["user_id"])
 
     return StreamJob("baselines", amounts, write_batch, ordered_by="seq")
 
 
 def match_drains(
-    transactions: DataFrame, within: int = DRAIN_WINDOW, rules: Rulebook = STREAM_RULES
+    transactions: DataFrame,
+    within: int = DRAIN_WINDOW,
+    rules: Rulebook = STREAM_RULES,
+    salts: int = DRAIN_SALTS,
 ) -> StreamJob:
     """The job that appends to ``drains`` each suspect transfer and a suspect cash-out soon after.
 
     Either side may come first, however late, so the join keeps all suspect rows as state. Joining
-    on a time bucket as well splits a busy user, and compares a row only with those near in time.
+    on a time bucket as well compares a row only with those near in time. A busy user's bucket is
+    split again: each transfer takes one of the ``salts``, and each cash-out is copied to all. The
+    number of salts is part of the state, so it must stay the same across restarts.
     """
 
     def side(name: str, rule: str) -> DataFrame:
@@ -144,9 +148,11 @@ def match_drains(
 
     bucket = F.col("bucket")
     transfers = side("transfer", "F7").withColumn("bucket", F.explode(F.array(bucket, bucket + 1)))
+    transfers = transfers.withColumn("salt", F.pmod(F.hash("transfer_seq"), F.lit(salts)))
+    cash_outs = side("cash_out", "F5").withColumn("salt", F.explode(F.lit(list(range(salts)))))
     gap = micros_between("transfer_event_time", "cash_out_event_time")
     pairs = (
-        transfers.join(side("cash_out", "F5"), ["user_id", "bucket"])
+        transfers.join(cash_outs, ["user_id", "bucket", "salt"])
         .where(gap.between(0, within))
         .select(
             "transfer_seq",
@@ -169,10 +175,9 @@ def stream_user_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per user and window, reported while the burst is still going on.
     """
-    order = ["received_at", "seq"]
-    columns = [*order, "user_id", "amount", "event_time"]
-    job = detect_bursts(stream_in_order(spark, data_dir, "bank_transactions", order, columns))
-    return run_in_scratch(spark, job).read("bursts")
+    columns = ["seq", "user_id", "amount", "event_time", "received_at"]
+    parts = parts_in_order(spark, data_dir, "bank_transactions", "seq", columns)
+    return run_in_turn(detect_bursts, parts).read("bursts")
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,9 +195,10 @@ def stream_running_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per delivery with a user and an amount. It spots spikes for users who have no stored
     profile.
     """
-    columns = ["seq", "user_id", "amount"]
-    job = learn_baselines(stream_in_order(spark, data_dir, "bank_transactions", ["seq"], columns))
-    return run_in_scratch(spark, job).read("compared")
+    parts = parts_in_order(
+        spark, data_dir, "bank_transactions", "seq", ["seq", "user_id", "amount"]
+    )
+    return run_in_turn(learn_baselines, parts).read("compared")
 
 
 def stream_transfer_cash_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +210,12 @@ def stream_transfer_cash_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_in_scratch(spark, job).read("drains")
 
 
+def _baselines_of(learned: Snapshot, users: DataFrame) -> DataFrame:
+    if not learned.has_table("baselines"):
+        return empty_frame(learned.spark, BASELINE_COLUMNS)
+    return learned.read_keys("baselines", users.select("user_id"))
+
+
 def _within_reach(sessions: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
     """The sessions that end no more than ``gap`` before their user's earliest new span."""
     horizon = F.timestamp_micros(F.unix_micros(F.min("started_at")) - gap)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from riskgate.functions.numbers import holds
 from riskgate.functions.times import MINUTE, SECOND, micros_between
 from riskgate.operators.running import max_before, running
-from riskgate.sources.replay import stream_in_order
+from riskgate.sources.replay import parts_in_order
 from riskgate.sources.store import Commit
-from riskgate.streaming.runner import StreamJob, cached, require_order, run_in_scratch
+from riskgate.streaming.runner import StreamJob, cached, require_order, run_in_turn
 
 ALLOWED_LATENESS = 10 * MINUTE
 
@@ -68,9 +68,9 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per transaction id, and per row without one, so that totals and alerts are not doubled.
     """
-    columns = ["seq", "transaction_id", "user_id", "amount", "currency", "event_time"]
-    job = deduplicate(stream_in_order(spark, data_dir, "bank_transactions", ["seq"], columns))
-    return run_in_scratch(spark, job).read("passed")
+    parts = parts_in_order(spark, data_dir, "bank_transactions", "seq")
+    passed = run_in_turn(deduplicate, parts).read("passed")
+    return passed.select("seq", "transaction_id", "user_id", "amount", "currency", "event_time")
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,6 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per late delivery, so that reports already closed can be corrected.
     """
-    columns = ["seq", "transaction_id", "event_time"]
-    job = set_aside_late(stream_in_order(spark, data_dir, "bank_transactions", ["seq"], columns))
-    return run_in_scratch(spark, job).read("late")
+    parts = parts_in_order(spark, data_dir, "bank_transactions", "seq")
+    late = run_in_turn(set_aside_late, parts).read("late")
+    return late.select("seq", "transaction_id", "event_time", "stream_time", "seconds_behind")

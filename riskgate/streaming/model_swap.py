@@ -1,21 +1,21 @@
 """Changing the model under a running screening stream."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgate.operators.arrivals import received_between
 from riskgate.operators.verdicts import STREAM_POLICY, StreamPolicy
 from riskgate.scoring.forest import ForestModel
 from riskgate.scoring.registry import ModelRegistry
 from riskgate.scoring.training import train_forest
 from riskgate.session import scratch_folder
 from riskgate.sources import messages
-from riskgate.sources.replay import stream_in_order
+from riskgate.sources.replay import Inbox
 from riskgate.sources.screening_tables import FEEDS_BY_NUMBER, Feeds, stream_records
-from riskgate.sources.store import Commit, Snapshot
-from riskgate.sources.tables import read_transactions
-from riskgate.streaming.runner import StreamJob, run_in_scratch
+from riskgate.sources.serving import ServingStore, publisher
+from riskgate.sources.store import Commit, Snapshot, TableStore
+from riskgate.sources.tables import read_table, read_transactions
+from riskgate.streaming.runner import StreamJob, running_streams, wait_until_idle
 from riskgate.streaming.screening import screen_batch
 
 
@@ -24,6 +24,7 @@ def screen_with_registry(
     registry: ModelRegistry,
     policy: StreamPolicy = STREAM_POLICY,
     feeds: Feeds = FEEDS_BY_NUMBER,
+    serving: ServingStore | None = None,
 ) -> StreamJob:
     """The screening job that scores each batch with the model in force when the batch starts.
 
@@ -39,27 +40,46 @@ def screen_with_registry(
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         screen_batch(commit, batch, to_records, policy, feeds)
 
-    return StreamJob("screening", messages.decode(stream), write_batch)
+    decoded = messages.decode(stream)
+    return StreamJob("screening", decoded, write_batch, on_commit=publisher(feeds, serving))
 
 
-def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the topic with the stored forest (version 1), then with a retrained one (version 2).
+def replay_with_swap(
+    topic: DataFrame, history: DataFrame, model: ForestModel, swap_offset: int | None = None
+) -> Snapshot:
+    """Screen a stored topic, promoting a retrained forest under the running stream.
 
-    The new forest is promoted after the first batch while the stream keeps running. It learns only
-    from transactions that had arrived by then.
+    Messages up to ``swap_offset``, by default the middle of the topic's offsets, are scored by the
+    given model. The new one learns from the transactions that had arrived by the last of them.
     """
+    spark, offset = topic.sparkSession, F.col("msg_offset")
+    if swap_offset is None:
+        swap_offset = sum(end or 0 for end in topic.agg(F.min(offset), F.max(offset)).first()) // 2
+    before, after = topic.where(offset <= swap_offset), topic.where(offset > swap_offset)
+    (now,) = before.agg(F.unix_micros(F.max("broker_time"))).first()
+    known = history.limit(0) if now is None else history.where(received_between(None, now + 1))
+
     registry = ModelRegistry(spark, scratch_folder(spark, "models"))
-    registry.promote(ForestModel.load(spark, data_dir))
+    registry.promote(model)
+    inbox, store = Inbox(spark, "topic_messages"), TableStore(spark, scratch_folder(spark, "swap"))
+    with running_streams([screen_with_registry(inbox.stream(), registry)], store) as (screening,):
+        inbox.deliver(before)
+        retrained = train_forest(known)
+        wait_until_idle(screening)
+        registry.promote(retrained)
+        inbox.deliver(after)
+        wait_until_idle(screening)
+    return store.latest()
 
-    def retrain_once(screening: Snapshot) -> None:
-        if screening.version == 1:
-            now = screening.read("screened").agg(F.max(F.unix_micros("arrived_at"))).first()[0]
-            known = F.unix_micros("received_at") <= F.lit(now)
-            registry.promote(train_forest(read_transactions(spark, data_dir).where(known)))
 
-    stream = stream_in_order(spark, data_dir, "topic_messages", ["msg_offset"], min_batches=2)
-    job = replace(screen_with_registry(stream, registry), on_commit=retrain_once)
-    screened = run_in_scratch(spark, job).read("screened")
+def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the topic with the stored forest (version 1), then with a retrained one (version 2).
+
+    One row per accepted message. The swap comes halfway through the topic's offsets.
+    """
+    topic = read_table(spark, data_dir, "topic_messages")
+    history = read_transactions(spark, data_dir)
+    screened = replay_with_swap(topic, history, ForestModel.load(spark, data_dir)).read("screened")
     return screened.select(
         F.col("arrival_no").alias("msg_offset"),
         "transaction_id",

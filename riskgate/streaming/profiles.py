@@ -43,8 +43,7 @@ def keep_profiles_current(updates: DataFrame, stored: DataFrame) -> StreamJob:
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         if commit.has_table("profiles"):
-            users = batch.select("user_id").distinct()
-            rivals = commit.read("profiles").join(users, "user_id", "left_semi")
+            rivals = commit.read_keys("profiles", batch.select("user_id").distinct())
         else:
             rivals = stored
         winners = first_per_group(profile_versions(rivals, batch), ["user_id"], newest_first)

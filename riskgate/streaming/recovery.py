@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskgate.functions.times import utc_day
 from riskgate.scoring.forest import ForestModel
 from riskgate.session import scratch_folder
-from riskgate.sources.replay import stream_in_order
+from riskgate.sources.replay import parts_in_order
 from riskgate.sources.store import Commit, Snapshot, TableStore
 from riskgate.streaming.runner import StreamJob
 from riskgate.streaming.screening import screen_messages
@@ -76,10 +76,14 @@ def stream_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per arrival day, whose counts show that recovery lost and doubled no message.
     """
-    stream = stream_in_order(spark, data_dir, "topic_messages", ["msg_offset"], min_batches=3)
-    job = screen_messages(stream, ForestModel.load(spark, data_dir))
-    output = scratch_folder(spark, "recovery-drill")
-    run_until_crash(job, TableStore(spark, output), batch_no=1, before_table="alerts")
-    job.run(output)
+    model, store = ForestModel.load(spark, data_dir), TableStore(
+        spark, scratch_folder(spark, "drill")
+    )
+    parts = parts_in_order(spark, data_dir, "topic_messages", "msg_offset", min_batches=3)
+    for number, part in enumerate(parts):
+        job = screen_messages(part, model)
+        if number == 1:
+            run_until_crash(job, store, batch_no=1, before_table="alerts")
+        job.catch_up(store)
     # The audit follows one more restart, which has no new messages and so must add nothing.
-    return account_for_messages(job.run(output))
+    return account_for_messages(job.catch_up(store))

@@ -1,14 +1,15 @@
 """Running a stream into a table store, exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskgate.session import default_settings, scratch_folder, shuffle_partitions
+from riskgate.session import concurrently, default_settings, scratch_folder, shuffle_partitions
 from riskgate.sources.store import Commit, Snapshot, TableStore
 from riskgate.sources.tables import empty_frame
 
@@ -67,38 +68,76 @@ class StreamJob:
 
     def run(self, output_dir: str, every: str | None = None) -> Snapshot:
         """Catch up into the store in a folder, or with ``every`` keep running until stopped."""
-        store = TableStore(self.stream.sparkSession, output_dir)
-        if not every:
-            return self.catch_up(store)
-        self.start(store, every).awaitTermination()
-        return store.latest()
+        return run_together([self], TableStore(self.stream.sparkSession, output_dir), every)
 
     def _apply(self, store: TableStore, batch: DataFrame, number: int) -> None:
-        if store.latest().has_applied(self.name, number):
+        def write(commit: Commit) -> None:
+            if self.ordered_by:
+                require_order(commit, batch, self.ordered_by)
+            self.write_batch(commit, batch)
+
+        if not store.apply(self.name, number, write):
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
-        else:
-            with store.commit(self.name, number) as commit:
-                if self.ordered_by:
-                    require_order(commit, batch, self.ordered_by)
-                self.write_batch(commit, batch)
         if self.on_commit:
             self.on_commit(store.latest())
 
 
-def require_order(commit: Commit, batch: DataFrame, position: str, overlap: int = 0) -> None:
-    """Fail, rather than give wrong results, if a batch reaches back into an earlier one.
-
-    ``position`` is a column of whole numbers, of which the last ``overlap`` may come again.
-    """
+@contextmanager
+def running_streams(
+    jobs: Sequence[StreamJob], store: TableStore, every: str = "100 milliseconds"
+) -> Iterator[list[StreamingQuery]]:
+    """Keep jobs running side by side into one store for the length of a block."""
+    with ExitStack() as stack:
+        queries = []
+        for job in jobs:
+            queries.append(job.start(store, every))
+            stack.callback(queries[-1].stop)
+        yield queries
+
+
+def wait_until_idle(query: StreamingQuery) -> None:
+    """Wait until a running stream has processed everything delivered so far."""
+    # The first wait may be ended by a look for new files that began before the delivery.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+def run_together(
+    jobs: Sequence[StreamJob], store: TableStore, every: str | None = None
+) -> Snapshot:
+    """Let jobs catch up side by side, or with ``every`` keep them running until one ends."""
+    if every:
+        with running_streams(jobs, store, every) as queries:
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+    else:
+        concurrently(store.spark, [partial(job.catch_up, store) for job in jobs])
+    return store.latest()
+
+
+def run_in_turn(
+    build: Callable[[DataFrame], StreamJob],
+    parts: Sequence[DataFrame],
+    store: TableStore | None = None,
+) -> Snapshot:
+    """Take one job through the parts of a stream, by default into a new scratch store."""
+    spark = parts[0].sparkSession
+    store = store or TableStore(spark, scratch_folder(spark, "stream"))
+    for part in parts:
+        build(part).catch_up(store)
+    return store.latest()
+
+
+def require_order(commit: Commit, batch: DataFrame, position: str) -> None:
+    """Fail, rather than give wrong results, if a column of whole numbers reaches back a batch."""
     first, last = batch.agg(F.min(position), F.max(position)).first()
     if first is None:
         return
     progress = f"{commit.writer}:{position}"
-    if commit.has_applied(progress, first + overlap):
+    if commit.has_applied(progress, first):
         raise ValueError(f"{position} {first} arrived after {commit.last_step(progress)}.")
-    if not commit.has_applied(progress, last):
-        commit.mark(progress, last)
+    commit.mark(progress, last)
 
 
 @contextmanager

@@ -24,7 +24,7 @@ from riskgate.sources.screening_tables import (
     record_screened,
     stream_records,
 )
-from riskgate.sources.serving import FolderServingStore, ServingStore, publish_screening
+from riskgate.sources.serving import FolderServingStore, ServingStore, publisher
 from riskgate.sources.store import Commit, Snapshot
 from riskgate.sources.tables import table_path
 from riskgate.sources.topics import KafkaTopic, Topic, open_topic
@@ -75,11 +75,8 @@ def screen_messages(
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         screen_batch(commit, batch, to_records, policy, feeds)
 
-    def publish(screening: Snapshot) -> None:
-        publish_screening(screening, feeds, serving)
-
-    on_commit = publish if serving else None
-    return StreamJob("screening", messages.decode(stream), write_batch, on_commit=on_commit)
+    decoded = messages.decode(stream)
+    return StreamJob("screening", decoded, write_batch, on_commit=publisher(feeds, serving))
 
 
 def screen_batch(
@@ -134,7 +131,8 @@ def serving_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     serving = FolderServingStore(spark, scratch_folder(spark, "serving"))
     topic, output = table_path(data_dir, "topic_messages"), scratch_folder(spark, "screening")
     screen_topic(spark, topic, output, model_dir=data_dir, serving=serving)
-    return serving.entries().withColumnRenamed("arrival_no", "msg_offset")
+    entries = serving.entries().drop("source_path", "transaction_id")
+    return entries.withColumnRenamed("arrival_no", "msg_offset")
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,17 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 
-from riskgate.schemas import TABLES
-
 
 def sql_rows(data_dir: str, statement: str) -> list[dict]:
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return _plain(pa.table(database.sql(statement)))
 
 
@@ -32,6 +31,19 @@ def column(frame, name: str) -> list:
     return sorted(frame.select(name).toArrow()[name].to_pylist())
 
 
+def tuples(frame, *names: str) -> list[tuple]:
+    """The named columns, or all, sorted with nulls first and with doubles rounded to six places."""
+    rows = [
+        tuple(round(value, 6) if isinstance(value, float) else value for value in row.values())
+        for row in rows_of(frame.select(*names or ["*"]))
+    ]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(frame) -> str:
+    return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Equal as multisets, with equal column order, and doubles equal up to summation order."""
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):

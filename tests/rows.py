@@ -8,7 +8,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from riskgate.plans.screening.direct import screen_transactions
 from riskgate.schemas import TABLES, TRANSACTION_FIELDS, wire_name
+from riskgate.sources.store import load_name
 from riskgate.sources.tables import table_schema
 
 NOON = datetime(2024, 3, 10, 12, tzinfo=UTC)
@@ -126,6 +128,12 @@ def frame(spark, rows: list[dict], table: str = "bank_transactions"):
     return spark.createDataFrame(arrow_table(table, rows), table_schema(table))
 
 
+def history(spark, fields: str, rows: list[tuple], **shared):
+    """Transactions numbered from 0, which differ from the ordinary one in the named fields."""
+    changes = (shared | dict(zip(fields.split(), row)) for row in rows)
+    return frame(spark, [transaction(seq, **own) for seq, own in enumerate(changes)])
+
+
 def frame_of_tuples(spark, rows: list[tuple], schema: str):
     """Like ``createDataFrame``, but held in the JVM, so that scans start no Python workers."""
     names = [field.split()[0] for field in schema.split(",")]
@@ -143,8 +151,16 @@ def deliver(folder: Path, rows: list[dict], table: str = "bank_transactions") ->
     """Add one file to a folder that a stream watches, dated after the files before it."""
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(table, rows), folder / f"{number}.parquet")
-    os.utime(folder / f"{number}.parquet", (NOON.timestamp() + number,) * 2)
+    pq.write_table(arrow_table(table, rows), folder / "_draft")
+    os.utime(folder / "_draft", (NOON.timestamp() + number,) * 2)
+    (folder / "_draft").rename(folder / f"{number}.parquet")
+
+
+def screen_load(transactions, store, model, **settings):
+    """Put one frame through the direct path as a batch of its own, once."""
+    job = screen_transactions(transactions, model, **settings)
+    store.apply(load_name(transactions, "seq"), 0, lambda own: job.write_batch(own, transactions))
+    return store.latest()
 
 
 def read_rows(data_dir: str, table: str = "bank_transactions") -> list[dict]:

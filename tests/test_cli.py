@@ -1,12 +1,16 @@
 """The commands, chained as an operator would chain them."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+from types import SimpleNamespace
+
 import pytest
 
 from riskgate.catalog import all_queries
 from riskgate.cli import main
+from riskgate.plans.monitoring import dashboard
 from riskgate.sources.store import TableStore
 from tests.compare import column, rows_of
-from tests.rows import at, transaction, write_tables
+from tests.rows import at, deliver, transaction, write_tables
 
 
 @pytest.fixture
@@ -56,11 +60,49 @@ def test_a_job_writes_a_table_to_show(riskgate, awkward_dir, tmp_path, capsys, l
 def test_a_promoted_model_screens_a_topic(spark, riskgate, awkward_dir, tmp_path):
     registry, topic = f"--registry {tmp_path}/models", f"{awkward_dir}/topic_messages.parquet"
     riskgate(f"promote --model {awkward_dir} {registry}")
-    riskgate(f"screen-swappable --topic {topic} {registry} --output {tmp_path}/output")
+    outputs = f"--output {tmp_path}/output --serving {tmp_path}/serving"
+    riskgate(f"screen-swappable --topic {topic} {registry} {outputs}")
+    assert not TableStore(spark, f"{tmp_path}/serving").read("lists").isEmpty()
     screened = TableStore(spark, f"{tmp_path}/output").read("screened")
     assert set(column(screened, "model_version")) == {1}
 
 
+def test_the_dashboard_is_refreshed_until_stopped(
+    spark, riskgate, empty_dir, tmp_path, monkeypatch
+):
+    pauses = []
+
+    def pause(seconds: float) -> None:
+        pauses.append(seconds)
+        if len(pauses) == 2:
+            raise InterruptedError
+
+    monkeypatch.setattr(dashboard, "time", SimpleNamespace(sleep=pause))
+    with pytest.raises(InterruptedError):
+        riskgate(f"refresh-dashboard --data {empty_dir} --output {tmp_path} --every 500ms")
+    assert pauses == [0.5, 0.5] and TableStore(spark, str(tmp_path)).latest().version == 2
+
+
+def test_the_direct_path_keeps_running_until_stopped(spark, empty_dir, tmp_path):
+    session, serving = spark.newSession(), TableStore(spark, f"{tmp_path}/serving")
+    line = f"screen-direct --transactions {tmp_path}/inbox --model {empty_dir}"
+    line += f" --output {tmp_path}/output"
+    arguments = [*line.split(), "--serving", serving.root.path, "--every", "100 milliseconds"]
+    (tmp_path / "inbox").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        service = pool.submit(main, arguments, session)
+        for version, numbers in enumerate([(1, 2, 5), (3, 4)], start=1):
+            rows = [transaction(seq, amount=20_000 if seq in (3, 4) else 9) for seq in numbers]
+            deliver(tmp_path / "inbox", rows)
+            while serving.latest().version < version and not wait([service], 0.1).done:
+                pass
+        for query in session.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        service.result()
+    assert column(serving.read("lists").where("list_name = 'fraud:alerts'"), "arrival_no") == [3, 4]
+
+
 def test_queries_can_be_listed_and_run(spark, riskgate, awkward_dir, tmp_path, capsys):
     riskgate("list-queries")
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

@@ -7,14 +7,13 @@ from pyspark import TaskContext
 
 from riskgate.plans.investigation.queues import audit_sample
 from riskgate.plans.networks.devices import hops_from_fraud
-from riskgate.plans.screening.direct import screen_new_arrivals
 from riskgate.plans.signals.velocity import velocities
 from riskgate.sources.replay import stream_files
 from riskgate.sources.store import Commit
 from riskgate.streaming.deliveries import deduplicate
 from tests.awkward import awkward_transactions
 from tests.compare import assert_same_rows, column, rows_of
-from tests.rows import deliver, frame, transaction
+from tests.rows import deliver, frame, screen_load, transaction
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +38,7 @@ def test_retried_tasks_change_no_result(transactions, job):
 
 
 def test_retried_tasks_double_no_screened_row(transactions, store, model):
-    screening = screen_new_arrivals(unreliable(transactions), store, model)
+    screening = screen_load(unreliable(transactions), store, model)
     assert column(screening.read("screened"), "arrival_no") == column(transactions, "seq")
     totals = dict(screening.read("counters").collect())
     assert int(totals["total_frauds"]) == screening.read("alerts").count()

@@ -2,7 +2,10 @@
 
 import math
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -55,6 +58,51 @@ def test_the_later_of_two_simultaneous_commits_fails(spark, store):
     assert column(store.read("table"), "id") == [5]
 
 
+def test_of_two_writers_released_together_exactly_one_gets_the_version(spark, store):
+    start = Barrier(2, timeout=60)
+
+    def race(writer: str) -> list[bool]:
+        own, wins = TableStore(spark, store.root.path), []
+        for step in range(100):
+            start.wait()
+            try:
+                with own.commit(writer, step):
+                    start.wait()
+                wins.append(True)
+            except FileExistsError:
+                wins.append(False)
+        return wins
+
+    with ThreadPoolExecutor(2) as pool:
+        assert all(one != other for one, other in zip(*pool.map(race, "ab")))
+    assert store.latest().version == 100
+
+
+def test_an_overtaken_step_is_redone_on_top_without_rewriting_its_rows(spark, store):
+    rival = TableStore(spark, store.root.path)
+
+    def write(commit) -> None:
+        commit.append("table", spark.range(1))
+        commit.replace("size", commit.read("table").groupBy().count())
+        rival.apply("fast", 0, lambda own: own.append("table", spark.range(5, 6)))
+
+    assert store.apply("slow", 0, write) and not store.apply("slow", 0, write)
+    assert column(store.read("table"), "id") == [0, 5]
+    assert column(store.read("size"), "count") == [2]
+    assert len(store.root.names("table")) == 2
+
+
+def test_a_store_frees_only_the_superseded_folders_that_it_wrote_itself(spark, store):
+    folders = []
+    for writer in (TableStore(spark, store.root.path), store, store):
+        with writer.commit("writer") as commit:
+            commit.replace("table", spark.range(1))
+        folders += [Path(store.root.path_of(name)) for name in commit.folders("table")]
+    assert all(folder.exists() for folder in folders)
+    store.free_superseded(grace_seconds=0)
+    assert [folder.exists() for folder in folders] == [True, False, True]
+
+
 def test_a_correction_moves_a_transaction_and_rewrites_only_its_days(spark, store):
     first = [transaction(seq, event_time=at(days=seq)) for seq in (1, 2, 3)]
     first += [transaction(4, event_time=None), transaction(5, transaction_id=None)]

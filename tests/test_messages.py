@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskgate.functions.times import parse_iso_time
 from riskgate.plans.ingest.decoding import decode_topic
+from riskgate.plans.screening.publishing import to_messages
 from riskgate.sources import messages
 from riskgate.sources.feeds import parse_live_records
 from riskgate.sources.topics import (
@@ -50,6 +51,22 @@ WIRE_CASES = [
     (b'{"transaction_id": "a", "amount": 1, "amount": 2}', "ok", {"amount": 2}),
     (b'{"transaction_id": 7, "user_id": [1,true]}', "ok", {"user_id": "[1,true]"}),
     (b'\n{"user_id":\t"\\u00e9\\n",\n"transaction_id": ""} ', "ok", {"user_id": "é\n"}),
+    (b'{"transaction_id": "a", "device_fingerprint": NaN}', "ok", {"device_fingerprint": None}),
+    (b'{"transaction_id": "NaN", "country": "\\" NaN,"}', "ok", {"country": '" NaN,'}),
+    (b'{"transaction_id": NaN}', "no_id", {}),
+    (b'{"transaction_id": "a", "timestamp": NaN}', "ok", {"event_time": None}),
+    (b'{"transaction_id": "a", "amount": +INF}', "malformed", {}),
+    (b'{"transaction_id": "a", "amount": -INF}', "malformed", {}),
+    (b'{"transaction_id": "a", "amount": Infinity}', "malformed", {}),
+    (b'{"transaction_id": "a", "fee": [-Infinity]}', "malformed", {}),
+    (b'{"transaction_id": "a", "amount": -NaN}', "malformed", {}),
+    (b'{"transaction_id": "a", 1: 2}', "malformed", {}),
+    (b'{"transaction_id": 1.50}', "ok", {"transaction_id": "1.50"}),
+    (b'{"transaction_id": 1e2}', "ok", {"transaction_id": "1e2"}),
+    (b'{"transaction_id": false}', "ok", {"transaction_id": "false"}),
+    (b'{"user_id": 12345678901234567890.123}', "no_id", {"user_id": "12345678901234567890.123"}),
+    (b'{"user_id": { "a" : [1.50, null] }}', "no_id", {"user_id": '{"a":[1.50,null]}'}),
+    (b'{"transaction_id": "a", "amount": {"x":1,"x":2}}', "bad_field", {"transaction_id": "a"}),
 ]
 
 TIME_CASES = {
@@ -146,10 +163,20 @@ def test_broker_records_get_distinct_offsets_in_partition_order(spark):
     assert sent == [{"key": b"ann", "value": value} for value in (b"0.5", b"1.5", b"0.6")]
 
 
-def test_broker_waves_keep_each_users_order(spark):
+def test_broker_waves_keep_each_users_order_and_a_rerun_sends_only_the_rest(
+    spark, tmp_path, model, monkeypatch
+):
+    waves, encodings = [], []
+    monkeypatch.setattr(KafkaTopic, "send", lambda _, wave: waves.append(rows_of(wave)))
+
+    def encode(transactions):
+        encodings.append(transactions.count())
+        return to_messages(transactions, model)
+
     users = ["ann", "bob", "ann", None]
-    rows = [transaction(seq, user_id=users[seq % 4]) for seq in reversed(range(60))]
-    waves = KafkaTopic("a:1", messages_per_batch=20).arrange(frame(spark, rows))
-    sent = [row for wave in waves for row in rows_of(wave)]
-    assert (len(waves), len(sent)) == (3, 60)
-    assert [row["seq"] for row in sent if row["user_id"] == "ann"] == list(range(0, 60, 2))
+    rows = [transaction(seq, user_id=users[seq % 4]) for seq in reversed(range(64))]
+    topic = KafkaTopic("a:1", ledger=str(tmp_path / "ledger"), messages_per_batch=20)
+    assert [topic.publish(frame(spark, load), encode) for load in (rows[4:], rows)] == [60, 4]
+    assert (encodings, list(map(len, waves))) == ([60, 4], [20, 20, 20, 4])
+    sent = [row["msg_offset"] for wave in waves for row in wave if row["msg_key"] == b"ann"]
+    assert sent == list(range(0, 64, 2))

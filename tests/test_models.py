@@ -1,6 +1,7 @@
 """Learned models: which rows they cover, and how well they do on rows that they never saw."""
 
 import math
+import random
 from datetime import timedelta
 
 import numpy as np
@@ -23,10 +24,10 @@ from riskgate.plans.models.scenarios import fraud_type_classifier
 from riskgate.plans.profiles.segments import TRAITS, user_segments
 from riskgate.scoring.encoders import CODE_COLUMNS, NUMBER_FEATURES
 from riskgate.scoring.forest import ForestModel
-from riskgate.scoring.training import ForestShape, train_forest
+from riskgate.scoring.training import ForestShape, TrainingSet, train_forest
 from riskgate.sources.tables import read_table, read_transactions
 from riskgate.sqltext import sql_text
-from tests.compare import by_key, roc_auc, rows_of, sql_rows
+from tests.compare import by_key, physical_plan, roc_auc, rows_of, sql_rows
 from tests.rows import at, frame, profile, transaction
 
 FORTNIGHT = timedelta(days=14)
@@ -84,6 +85,28 @@ def test_held_out_rows_teach_neither_forest_nor_encoders(spark, tmp_path):
     assert by_key(blind.score(rows))[100]["model_score"] == scored[100]["fraud_score"]
 
 
+@pytest.mark.parametrize(
+    "niche", [{"latitude": (40.2, 40.7), "longitude": (4.2, 4.7)}, {"amount": (990, 1_000)}]
+)
+def test_a_forest_finds_fraud_in_a_narrow_range(spark, tmp_path, niche):
+    chance, rows = random.Random(3), []
+    around = {"latitude": (39.5, 41), "longitude": (3.5, 5), "amount": (940, 1_040)}
+    for seq in range(6_000):
+        values = {name: chance.uniform(*ends) for name, ends in around.items()}
+        is_fraud = all(low <= values[name] < high for name, (low, high) in niche.items())
+        arrival = at(days=20 if seq >= 4_500 else 0)
+        rows.append(transaction(seq, label_is_fraud=is_fraud, received_at=arrival, **values))
+    scored = table_of(train_and_validate(frame(spark, rows), str(tmp_path)))
+    assert auc_of(scored, "fraud_score") >= 0.95
+
+
+def test_a_bound_on_examples_leaves_the_encoders_whole(spark):
+    rows = frame(spark, [transaction(seq, currency=f"C{seq % 400}") for seq in range(2_000)])
+    training = TrainingSet.of(rows, ForestShape(max_rows=100))
+    assert 70 <= training.examples.count() <= 130
+    assert training.encoders.classes.where("feature = 'currency'").count() == 400
+
+
 def test_tuning_saves_the_shape_that_validates_best(spark, sample_dir, history, tmp_path):
     shapes = rows_of(tune_forest(read_transactions(spark, sample_dir), str(tmp_path)))
     (best,) = [shape for shape in shapes if shape["is_best"]]
@@ -95,7 +118,9 @@ def test_tuning_saves_the_shape_that_validates_best(spark, sample_dir, history,
 
 
 def test_each_backtest_period_is_scored_from_earlier_ones(spark, sample_dir, history):
-    scored = table_of(rolling_retrain_backtest(spark, sample_dir))
+    backtest = rolling_retrain_backtest(spark, sample_dir)
+    assert "GreaterThanOrEqual(received_at," in physical_plan(backtest)
+    scored = table_of(backtest)
     periods = (history.received_at - history.received_at.min()) // FORTNIGHT
     used = history.assign(period_no=periods).query("complete & labelled")
     assert scored.period_no.to_dict() == used.query("period_no > 0").period_no.to_dict()

@@ -7,20 +7,19 @@ from urllib.parse import urlparse
 import pytest
 
 from riskgate.catalog import all_queries
-from riskgate.session import LoopState, materialize, shared_folder
+from riskgate.operators.skew import fits_broadcast
+from riskgate.plans.signals import amounts
+from riskgate.session import MAX_BROADCAST_BYTES, LoopState, materialize, result_of, shared_folder
 from riskgate.sqltext import has_sql
+from tests.compare import physical_plan
 from tests.parallel import start_cases
 
 QUERIES = all_queries()
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys):
-    def explain(name: str) -> str:
-        QUERIES[name](spark, sample_dir).explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+def plan_of(spark, sample_dir):
+    return lambda name: physical_plan(QUERIES[name](spark, sample_dir))
 
 
 @pytest.mark.parametrize(
@@ -45,6 +44,31 @@ def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*\(latitude,-90", plan_of("impossible_travel"))
 
 
+def test_the_structuring_band_reaches_the_scan(plan_of, monkeypatch):
+    monkeypatch.setattr(amounts, "materialize", lambda frame: frame)
+    assert "GreaterThanOrEqual(amount,900.0), LessThan(amount,1000.0)" in plan_of(
+        "structuring_episodes"
+    )
+
+
+def test_a_table_of_few_but_long_keys_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES, 1_000)
+    short, long = (session.range(3).selectExpr(f"repeat('k', {size}) AS key") for size in (9, 999))
+    assert fits_broadcast(short) and not fits_broadcast(long)
+
+
+def test_a_finished_job_leaves_only_its_result(spark):
+    working = []
+
+    def job():
+        working.append(materialize(spark.range(3)))
+        return working[0].union(working[0])
+
+    assert result_of(spark, job).count() == 6
+    assert not any(Path(urlparse(file).path).exists() for file in working[0].inputFiles())
+
+
 def test_each_map_task_trims_its_top_lists_before_the_shuffle(plan_of):
     assert len(re.findall(r"row_number\(\), \d+, Partial", plan_of("daily_review_queue"))) == 2
 

@@ -8,13 +8,12 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from riskgate.scoring.descent import Extent
 from riskgate.scoring.encoders import Encoders
 from riskgate.scoring.external import ExternalModel, from_classifier
 from riskgate.scoring.forest import ForestModel, ModelUnavailable, load_or_rules_only
 from riskgate.scoring.importing import import_forest
 from tests.awkward import awkward_transactions
-from tests.compare import assert_same_rows, by_key, column, rows_of
+from tests.compare import assert_same_rows, by_key, rows_of
 from tests.rows import CLASSES, MODEL, deliver, frame, transaction
 
 
@@ -69,19 +68,21 @@ def test_a_tree_may_be_hundreds_of_levels_deep(spark, model):
     assert [score for score, _ in scores_of(deep, spark, rows)] == [0.001, 0.501, 0.6]
 
 
-@pytest.mark.parametrize("max_broadcast_nodes", [1_000, 0])
-def test_part_of_a_forest_stops_at_inner_nodes(spark, model, max_broadcast_nodes):
-    forest = ForestModel(model.trees, model.encoders, max_broadcast_nodes)
-    rows = model.encoders.with_features(frame(spark, [transaction(1, amount=600)]))
-    scored = forest.with_score(rows, rows.features, "score", Extent(trees=3, depth=1))
-    assert column(scored, "score") == [0.75]
+def test_a_passing_read_error_is_not_taken_for_a_missing_model(spark, empty_dir, monkeypatch):
+    def time_out(*_):
+        raise TimeoutError("A cluster failure, made up for the test.")
 
+    monkeypatch.setattr(Encoders, "load", time_out)
+    with pytest.raises(TimeoutError):
+        load_or_rules_only(spark, empty_dir)
 
-@pytest.mark.parametrize("fault", ["absent", "no trees", "no encoders", "unreadable"])
+
+@pytest.mark.parametrize("fault", ["absent", "no trees", "ragged", "no encoders", "unreadable"])
 def test_an_unusable_model_is_refused_or_replaced_by_zeros(spark, tmp_path, caplog, fault):
     tables = {
         "absent": {},
         "no trees": MODEL | {"forest_trees": []},
+        "ragged": MODEL | {"forest_trees": [MODEL["forest_trees"][0] | {"threshold": None}]},
         "no encoders": {"forest_trees": MODEL["forest_trees"]},
         "unreadable": {"encoder_classes": MODEL["encoder_classes"]},
     }

@@ -1,20 +1,24 @@
 """The screening jobs end to end: their tables agree, and reruns lose and double nothing."""
 
 import json
+from functools import partial
 from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
 
 from riskgate.plans.screening.deployment import run_deployment, totals_by_path
-from riskgate.plans.screening.direct import direct_alerts, screen_new_arrivals
+from riskgate.plans.screening.direct import direct_alerts, screen_table, screen_transactions
 from riskgate.plans.screening.publishing import publish_transactions, publish_transactions_job
 from riskgate.schemas import TRANSACTION_FIELDS
 from riskgate.scoring.forest import ForestModel, ModelUnavailable
 from riskgate.scoring.registry import ModelRegistry
+from riskgate.session import BATCH_BYTES_PER_CORE, concurrently
 from riskgate.sources import messages
-from riskgate.sources.screening_tables import Feeds
-from riskgate.sources.tables import read_as
+from riskgate.sources.replay import stream_files
+from riskgate.sources.screening_tables import FEEDS_BY_TIME, Feeds
+from riskgate.sources.serving import FolderServingStore
+from riskgate.sources.store import TableStore
 from riskgate.sources.topics import FolderTopic
 from riskgate.sqltext import sql_text
 from riskgate.streaming.model_swap import screen_with_registry, stream_model_swap
@@ -81,7 +85,11 @@ def test_a_running_stream_takes_up_a_promoted_model(spark, tmp_path, store, mode
 
 
 def test_a_swap_scores_each_message_once_and_by_the_model_that_it_names(spark, awkward_dir):
-    found = by_key(stream_model_swap(spark, awkward_dir), "msg_offset")
+    small_batches = spark.newSession()
+    small_batches.conf.set(BATCH_BYTES_PER_CORE, 1)
+    swaps = [partial(stream_model_swap, session, awkward_dir) for session in (spark, small_batches)]
+    found, again = (by_key(swap, "msg_offset") for swap in concurrently(spark, swaps))
+    assert found == again
     stored = sql_rows(awkward_dir, sql_text("stream_screening_job"))
     assert found.keys() == {row["msg_offset"] for row in stored}
     versions = [found[offset]["model_version"] for offset in sorted(found)]
@@ -94,18 +102,52 @@ def test_a_swap_scores_each_message_once_and_by_the_model_that_it_names(spark, a
         assert got["is_fraud"] == (old["matched_rules"] != "" or got["fraud_score"] > 0.7)
 
 
-def test_direct_screening_takes_only_new_arrivals(spark, store, model):
+def test_direct_screening_takes_each_file_once_in_any_order(spark, tmp_path, empty_dir):
     by_model = {"amount": 600, "transaction_type": "TRANSFER"}
     rows = [transaction(1), transaction(2, **by_model), transaction(3, amount=950)]
     rows += [transaction(4, transaction_id=None), transaction(5, label_is_fraud=True)]
-    for delivered in (rows[:3], rows, rows):
-        done = screen_new_arrivals(frame(spark, delivered), store, model, feeds=SHORT_FEEDS)
+    for delivered in ([rows[0], rows[4]], rows[1:4], []):
+        deliver(tmp_path / "inbox", delivered)
+        done = screen_table(
+            spark, f"{tmp_path}/inbox", f"{tmp_path}/out", empty_dir, feeds=SHORT_FEEDS
+        )
     types = dict(done.read("alerts").select("arrival_no", "fraud_type").collect())
     assert types == {2: "ML_DETECTED", 3: "F6", 5: "ML_DETECTED"}
     assert column(done.read("screened"), "arrival_no") == [1, 2, 3, 4, 5]
     assert column(done.read("recent_live"), "arrival_no") == [2, 3, 4, 5]
     assert totals_of(done) == ("5", "3")
-    assert "last_update" in column(done.read("counters"), "field_name")
+    assert dict(done.read("counters").collect())["last_update"] == "2024-03-10T12:00:06.000000"
+
+
+def test_a_device_sent_as_nan_raises_the_identity_alert(spark, tmp_path, empty_dir):
+    deliver(tmp_path / "topic", [message(1, device_fingerprint=float("nan"))], "topic_messages")
+    done = screen_topic(spark, f"{tmp_path}/topic", f"{tmp_path}/output", empty_dir)
+    assert column(done.read("alerts"), "fraud_type") == ["F3"]
+
+
+def test_both_paths_feed_one_store_at_once_with_exact_totals(spark, tmp_path, store, model):
+    for first in (0, 2, 4):
+        deliver(
+            tmp_path / "topic", [message(first), message(first + 1, amount=950)], "topic_messages"
+        )
+        deliver(tmp_path / "inbox", [transaction(first), transaction(first + 1, amount=950)])
+    paths = {
+        screen_messages: FolderTopic(f"{tmp_path}/topic", files_per_batch=1).stream(spark),
+        screen_transactions: stream_files(spark, f"{tmp_path}/inbox", "bank_transactions", 1),
+    }
+
+    def run(screen, stream) -> FolderServingStore:
+        serving = FolderServingStore(spark, f"{tmp_path}/serving")
+        job = screen(stream, model, feeds=FEEDS_BY_TIME, serving=serving)
+        job.catch_up(TableStore(spark, store.root.path))
+        return serving
+
+    serving, _ = concurrently(spark, [partial(run, *path) for path in paths.items()])
+    served = serving.dashboard_inputs(spark)
+    assert totals_of(store) == ("12", "6") and store.latest().version == 6
+    assert dict(served.counters.collect()) == dict(store.read("counters").collect())
+    assert (store.read("screened").count(), store.read("alerts").count()) == (12, 6)
+    assert (served.live_feed.count(), served.alert_feed.count()) == (12, 6)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
@@ -135,13 +177,13 @@ def test_published_messages_hold_each_row_and_its_score(spark, request, tables):
 def test_a_published_folder_decodes_to_the_rows_in_arrival_order(spark, tmp_path):
     rows = [transaction(seq, country='"é",\n😀 ') for seq in range(40)]
     topic, no_model = tmp_path / "topic", str(tmp_path / "no-model")
-    for load in (rows[:25], rows[25:]):
-        assert publish_transactions(frame(spark, load[::-1]), str(topic), no_model) == len(load)
+    for load, new in ((rows[:25], 25), (rows[20:], 15), (rows, 0)):
+        assert publish_transactions(frame(spark, load[::-1]), str(topic), no_model) == new
 
-    files = sorted(topic.glob("part-*"), key=lambda file: file.stat().st_mtime_ns)
+    files = sorted(topic.glob("*/part-*"))
     offsets = [offset for file in files for offset in pq.read_table(file)["msg_offset"].to_pylist()]
     assert offsets == list(range(40))
-    decoded = messages.accepted(messages.decode(read_as(spark, topic, "topic_messages")))
+    decoded = messages.accepted(messages.decode(FolderTopic(str(topic)).read(spark)))
     sent = [{name: row[name] for name in TRANSACTION_FIELDS} for row in rows]
     assert_same_rows(rows_of(decoded.select(*TRANSACTION_FIELDS)), sent)
 

@@ -5,8 +5,8 @@ import uuid
 
 import pytest
 
-from riskgate.plans.screening.direct import screen_new_arrivals
-from riskgate.schemas import ALERT_FIELDS, STREAM_LIVE_FIELDS, wire_name
+from riskgate.plans.screening.direct import direct_service_job
+from riskgate.schemas import ALERT_FIELDS, LIVE_FIELDS, STREAM_LIVE_FIELDS, wire_name
 from riskgate.sources.feeds import parse_alerts, parse_live_records
 from riskgate.sources.screening_tables import Feeds
 from riskgate.sources.serving import (
@@ -18,7 +18,7 @@ from riskgate.sources.serving import (
 from riskgate.sqltext import sql_text
 from riskgate.streaming.screening import serving_store_job
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from tests.rows import frame, profile, transaction
+from tests.rows import frame, profile, screen_load, transaction
 
 
 class FakeRedis:
@@ -31,6 +31,18 @@ class FakeRedis:
         assert transaction
         return self
 
+    def transaction(self, write, *watched):
+        write(self)
+
+    def multi(self):
+        pass
+
+    def get(self, key):
+        return self.values.get(key)
+
+    def set(self, key, value):
+        self.values[key] = str(value)
+
     def lpush(self, key, *items):
         self.values[key] = [*reversed(items), *self.values.get(key, [])]
 
@@ -64,14 +76,26 @@ def test_the_lists_hold_the_newest_records_as_json(spark, request, tables):
     assert_same_rows(entries, sql_rows(data_dir, sql_text("served_entries")))
 
 
+def test_the_direct_service_lists_the_greatest_numbers_whatever_came_first(spark, awkward_dir):
+    entries = rows_of(direct_service_job(spark, awkward_dir))
+    for entry in entries:
+        record = json.loads(entry.pop("payload"), parse_constant=pytest.fail)
+        fields = LIVE_FIELDS if entry["list_name"] == LIVE_LIST else ALERT_FIELDS
+        assert list(record) == list(map(wire_name, fields))
+        assert record["fraud_type"] == entry["fraud_type"]
+    assert_same_rows(entries, sql_rows(awkward_dir, sql_text("direct_served_entries")))
+
+
 def test_either_store_serves_the_newest_state_despite_replays(spark, tmp_path, store, model):
     server, feeds = FakeRedis(), Feeds(live_size=3, alert_size=5)
     targets = [FolderServingStore(spark, f"{tmp_path}/lists"), RedisServingStore(lambda: server)]
     assert all(table.isEmpty() for serving in targets for table in serving.dashboard_inputs(spark))
 
     rows = [transaction(seq, amount=950 if seq % 2 else 10) for seq in range(5)]
-    for delivered in (rows[:2], rows, rows):
-        screening = screen_new_arrivals(frame(spark, delivered), store, model, feeds=feeds)
+    older, newer = (
+        screen_load(frame(spark, load), store, model, feeds=feeds) for load in (rows[:2], rows[2:])
+    )
+    for screening in (older, newer, newer, older):
         for serving in targets:
             publish_screening(screening, feeds, serving)
 

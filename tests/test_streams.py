@@ -5,27 +5,30 @@ import random
 from dataclasses import replace
 from itertools import batched
 from operator import itemgetter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from riskgate.session import BATCH_BYTES_PER_CORE
-from riskgate.sources.replay import stream_files, stream_in_order
+from riskgate.session import BATCH_BYTES_PER_CORE, scratch_folder, scratch_space
+from riskgate.sources.replay import parts_in_order, stream_files
 from riskgate.sources.store import TableStore
 from riskgate.sources.tables import read_table
 from riskgate.sqltext import sql_text
 from riskgate.streaming import activity, deliveries, profiles, screening, totals
-from riskgate.streaming.runner import StreamJob
-from tests.compare import assert_same_rows, column, rows_of, sql_rows
+from riskgate.streaming.runner import StreamJob, run_in_turn
+from tests.compare import assert_same_rows, column, physical_plan, rows_of, sql_rows
 from tests.parallel import start_cases
-from tests.rows import at, deliver, read_rows, transaction
+from tests.rows import at, deliver, frame, read_rows, transaction
 
 # By the statement that it must match: a job, its further input, its output, and its arrival order.
 JOBS = {
     "stream_alerts": (screening.alert_on_scored, None, "alerts", None),
     "stream_running_counters": (totals.carry_totals, "stored_counters", "totals", None),
     "stream_hourly_alert_rate": (totals.count_by_hour, None, "hours", None),
-    "stream_user_bursts": (activity.detect_bursts, None, "bursts", "received_at"),
+    "stream_user_bursts": (activity.detect_bursts, None, "bursts", "seq"),
     "stream_user_sessions": (activity.track_sessions, None, "sessions", None),
     "stream_running_baseline": (activity.learn_baselines, None, "compared", "seq"),
     "stream_transfer_cash_out": (activity.match_drains, None, "drains", None),
@@ -108,7 +111,7 @@ def test_a_file_with_a_date_long_past_is_still_read(spark, tmp_path, store):
     assert column(store.read("alerts"), "seq") == [0, 1]
 
 
-@pytest.mark.parametrize("build", [deliveries.deduplicate, activity.detect_bursts])
+@pytest.mark.parametrize("build", [deliveries.deduplicate, activity.learn_baselines])
 def test_a_job_that_needs_order_stops_at_a_batch_from_the_past(spark, tmp_path, store, build):
     for day in (5, 6, 1):
         moment = {"event_time": at(days=day), "received_at": at(days=day)}
@@ -126,7 +129,53 @@ def test_a_large_table_is_streamed_in_order_however_its_files_lie(spark, tmp_pat
     for numbers in files:
         deliver(tmp_path / "bank_transactions.parquet", [transaction(seq) for seq in numbers])
     batches = []
-    stream = stream_in_order(session, str(tmp_path), "bank_transactions", ["seq"])
-    job = StreamJob("order", stream, lambda _, batch: batches.append(column(batch, "seq")))
-    job.catch_up(TableStore(session, str(tmp_path / "output")))
+
+    def record(stream) -> StreamJob:
+        return StreamJob("order", stream, lambda _, batch: batches.append(column(batch, "seq")))
+
+    run_in_turn(record, parts_in_order(session, str(tmp_path), "bank_transactions", "seq"))
     assert len(batches) > 1 and sum(batches, []) == [1, 2, 3, 4, 5, 6]
+
+
+def test_an_ordered_replay_ignores_file_dates_and_stores_whole_rows(spark, tmp_path, store):
+    rows = [transaction(seq, transaction_id=f"t-{seq % 4}") for seq in range(9)]
+    deliver(tmp_path / "bank_transactions.parquet", rows[::-1])
+    with scratch_space(spark):
+        parts = parts_in_order(spark, str(tmp_path), "bank_transactions", "seq", min_batches=3)
+        copies = sorted(Path(urlparse(scratch_folder(spark, "")).path).parent.rglob("*.parquet"))
+        for age, file in enumerate(copies):
+            os.utime(file, (at(days=-30 * age).timestamp(),) * 2)
+        passed = run_in_turn(deliveries.deduplicate, parts, store).read("passed")
+    assert len(copies) == store.latest().version == 3
+    assert_same_rows(rows_of(passed), rows[:4])
+
+
+def test_a_burst_is_completed_by_a_batch_that_reaches_days_back(spark, tmp_path, store):
+    for seq, day in enumerate([1, 1, 9, 1]):
+        moment = {"event_time": at(days=day), "received_at": at(days=day)}
+        deliver(tmp_path / "inbox", [transaction(seq, **moment)])
+    stream = stream_files(spark, str(tmp_path / "inbox"), "bank_transactions", files_per_batch=1)
+    bursts = activity.detect_bursts(stream).catch_up(store).read("bursts")
+    assert column(bursts, "window_start") == [at(days=1, minutes=-5), at(days=1)]
+    assert column(bursts, "total_amount") == [300, 300]
+
+
+def test_one_users_busy_hour_is_paired_by_several_tasks(spark, tmp_path, store):
+    kinds = ["TRANSFER"] * 40 + ["CASH_OUT"] * 5
+    rows = [transaction(seq, amount=4_000, transaction_type=kind) for seq, kind in enumerate(kinds)]
+    deliver(tmp_path / "inbox", rows)
+    stream = stream_files(spark, str(tmp_path / "inbox"), "bank_transactions")
+    drains = activity.match_drains(stream).catch_up(store).read("drains")
+    by_task = column(drains.groupBy(F.input_file_name()).count(), "count")
+    assert sum(by_task) == 200 and max(by_task) <= 100
+
+
+def test_a_batch_cuts_the_baselines_to_its_own_users_before_any_shuffle(spark, store):
+    job = activity.learn_baselines(frame(spark, []))
+    for seq, user in enumerate(["ann", "bob"]):
+        with store.commit(job.name, seq) as commit:
+            job.write_batch(commit, frame(spark, [transaction(seq, user_id=user)]))
+    own = store.latest().read_keys("baselines", frame(spark, [transaction(9)]).select("user_id"))
+    tree = physical_plan(own).partition("\n\n")[0]
+    assert tree.rindex("+- Exchange") < tree.index("BroadcastHashJoin LeftSemi")
+    assert column(own, "user_id") == ["ann"]
