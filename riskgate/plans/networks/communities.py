@@ -1,95 +1,136 @@
 """Tight groups of users within the web of shared devices and addresses.
 
-Carrier addresses tie most users into one component, which no one can investigate. Size-constrained
-label propagation (Meyerhenke, Sanders and Schulz, 2014) cuts it up. An identifier takes the label
-that most of its users have, and a user takes the label that their identifiers pull hardest towards.
-Each fellow user of an identifier pulls, the less the more there are, and more through a device than
-through an address.
+Carrier addresses tie most users into one component, which no one can investigate. Label propagation
+cuts it up: a user takes the label that their identifiers pull hardest towards, and an identifier
+the label that most of its users have. The two sides take turns and ties go to the lower label, so
+each turn adds to the pull within labels or else only lowers labels, and the turns must come to rest
+(Cordasco and Gargano, 2010). A connected set of users with one label is a *cluster*, and a cluster
+too large to investigate is split into communities of equal size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.operators.components import connected_components
-from riskgate.operators.selection import first_per_group, top_per_group
-from riskgate.operators.skew import HotKeys
+from riskgate.functions.numbers import floor_div
+from riskgate.operators.components import connected_components, star_edges
+from riskgate.operators.running import rows_before, running, sum_overall
+from riskgate.operators.selection import first_per_group
+from riskgate.operators.skew import HotKeys, lookup
 from riskgate.plans.networks.links import identifier_uses, name_groups, with_sharers
 from riskgate.session import LoopState, materialize
 from riskgate.sources.tables import read_transactions
 
 MAX_COMMUNITY_SIZE = 25
-PASSES = 4
 
 DEVICE_PULL = 1.0
 ADDRESS_PULL = 0.5
 
-# A weaker tie than this, as through one address with a dozen users, is taken for coincidence.
-MIN_PULL = 0.05
 
+def find_communities(transactions: DataFrame, max_size: int = MAX_COMMUNITY_SIZE) -> DataFrame:
+    """Every user who shares a device or an address, with their community of 2 to ``max_size``.
 
-def find_communities(
-    transactions: DataFrame, max_size: int = MAX_COMMUNITY_SIZE, passes: int = PASSES
-) -> DataFrame:
-    """The users in connected communities of 2 to ``max_size`` members.
-
-    ``attachment`` is the share of a user's ties, weighted by pull, that stay in their community.
+    Communities that were split from one cluster, such as a device farm, share its ``cluster_id``.
+    A device binds its users however many they are. An address with more than ``max_size`` users is
+    taken for a carrier's, and users whom nothing else binds are listed without a community.
+    ``attachment`` is the share of a user's ties that stay in their community.
     """
-    links = materialize(_weighted_links(transactions))
-    by_user, by_identifier = (HotKeys.of(links, [key]) for key in ("user_id", "identifier"))
-    users = links.select("user_id").distinct()
-
-    state = LoopState(transactions.sparkSession, "communities")
-    # At first, an identifier's users count as followers of the lowest if all could join them.
-    followers = F.when(F.col("sharers") <= max_size, F.col("sharers") - 1).otherwise(1)
-    offers = links.withColumns({"label": F.col("first_user"), "fellows": followers})
-    for _ in range(passes):
-        labels = state.advance(_choose_labels(users, offers, max_size))
-        labelled = by_user.join(links, labels, "identifier")
-        votes = labelled.groupBy("identifier", "label").count()
-        majority = first_per_group(votes, ["identifier"], [F.desc("count"), "label"])
-        offers = by_identifier.join(labelled.withColumnRenamed("label", "own"), majority, "user_id")
-        own_vote = (F.col("label") == F.col("own")).cast("int")
-        offers = offers.withColumn("fellows", F.col("count") - own_vote)
-
-    ties = labelled.select("user_id", "identifier", "label", "pull", F.col("sharers").alias("all"))
-    ties = materialize(with_sharers(materialize(ties), ["identifier", "label"]))
-    stars = ties.select(F.col("user_id").alias("a"), F.col("first_user").alias("b"))
-    inside, overall = (F.sum(F.col("pull") * (F.col(name) - 1)) for name in ("sharers", "all"))
-    attachments = ties.groupBy("user_id").agg((inside.cast("double") / overall).alias("attachment"))
-    members = name_groups(connected_components(stars), transactions, "community")
-    return members.join(attachments, "user_id")
+    links = materialize(_shared_links(transactions))
+    is_device, fellows = F.col("strength") == DEVICE_PULL, F.col("sharers") - 1
+    # As a decimal, pull adds up the same in any order, so ties fall the same way on every run.
+    pull = F.when(is_device, DEVICE_PULL).otherwise(ADDRESS_PULL / fellows).cast("decimal(16,15)")
+    ties = links.where(is_device | (fellows < max_size)).withColumn("pull", pull)
+
+    members = materialize(_split(_Web(ties).clusters(), max_size))
+    communities = name_groups(members, transactions, "community").where("community_size > 1")
+    communities = materialize(communities)
+    placed = lookup(links, communities, ["user_id"], "identifier", "left")
+    placed = materialize(
+        placed.select("user_id", "identifier", "community_id", "strength", fellows.alias("all"))
+    )
+    inside = F.when(F.isnotnull("sharers"), F.col("strength") * fellows / F.col("all")).otherwise(0)
+    together = placed.groupBy("identifier", "community_id").agg(F.count("*").alias("sharers"))
+    attachments = (
+        lookup(placed, together, ["identifier", "community_id"], "user_id", "left")
+        .groupBy("user_id")
+        .agg((F.sum(inside) / F.sum("strength")).alias("attachment"))
+    )
+    described = ["community_id", "community_size", "fraud_users", "attachment", "cluster_id"]
+    return attachments.join(communities, "user_id", "left").select("user_id", *described)
 
 
 def collusion_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's users in communities small enough to investigate, with the fraud in each.
+    """The history's linked users in communities small enough to investigate, with their fraud.
 
-    One row per member, as leads on organised fraud.
+    One row per user who shares a device or an address, as leads on organised fraud.
     """
     return find_communities(read_transactions(spark, data_dir))
 
 
-def _weighted_links(transactions: DataFrame) -> DataFrame:
+class _Web:
+    """Ties of a ``user_id`` to an ``identifier``, each with its ``pull``."""
+
+    def __init__(self, ties: DataFrame):
+        self._ties = materialize(ties.select("user_id", "identifier", "pull", "first_user"))
+        self._by_user = HotKeys.of(self._ties, ["user_id"])
+        self._by_identifier = HotKeys.of(self._ties, ["identifier"])
+
+    def clusters(self) -> DataFrame:
+        """Each clustered user as ``node``, with ``component`` and strongest ``identifier``."""
+        labels = self._with_loners_adopted(self._settled_labels())
+        labelled = materialize(self._by_user.join(self._ties, labels, "identifier"))
+        shared = labelled.select("user_id", F.struct("identifier", "label")).toDF("node", "via")
+        strongest = self._strongest(self._ties).select(F.col("user_id").alias("node"), "identifier")
+        return connected_components(star_edges(shared)).join(strongest, "node")
+
+    def _settled_labels(self) -> DataFrame:
+        state, digest = LoopState(self._ties.sparkSession, "communities"), None
+        offers = self._ties.withColumnRenamed("first_user", "label")
+        while True:
+            pulls = offers.groupBy("user_id", "label").agg(F.sum("pull").alias("pull"))
+            chosen = first_per_group(pulls, ["user_id"], [F.desc("pull"), "label"])
+            labels = state.advance(chosen.drop("pull"))
+            before, digest = digest, labels.agg(F.bit_xor(F.xxhash64("user_id", "label"))).first()
+            if digest == before:
+                return labels
+            offers = self._by_identifier.join(self._ties, self._majorities(labels), "user_id")
+
+    def _with_loners_adopted(self, labels: DataFrame) -> DataFrame:
+        """Send users left alone with their label to the others on their strongest identifier."""
+        sizes = labels.groupBy("label").agg(F.count("*").alias("users"))
+        sized = materialize(lookup(labels, sizes, ["label"], "user_id"))
+        settled = sized.where("users > 1").select("user_id", "label")
+        loners = self._by_user.join(
+            self._ties, sized.where("users = 1").select("user_id"), "identifier"
+        )
+        adopted = self._by_identifier.join(
+            self._strongest(loners), self._majorities(settled), "user_id", "left"
+        )
+        return settled.union(adopted.select("user_id", F.coalesce("label", "identifier")))
+
+    def _majorities(self, labels: DataFrame) -> DataFrame:
+        votes = self._by_user.join(self._ties, labels, "identifier").groupBy("identifier", "label")
+        winners = first_per_group(votes.count(), ["identifier"], [F.desc("count"), "label"])
+        return winners.drop("count")
+
+    @staticmethod
+    def _strongest(ties: DataFrame) -> DataFrame:
+        return first_per_group(ties, ["user_id"], [F.desc("pull"), "identifier"])
+
+
+def _shared_links(transactions: DataFrame) -> DataFrame:
     identifier = F.concat_ws(":", "kind", "identifier_text").alias("identifier")
-    uses = materialize(identifier_uses(transactions).select("user_id", "kind", identifier))
-    shared = with_sharers(uses, ["identifier"]).where(F.col("sharers") > 1)
     strength = F.when(F.col("kind") == "device", DEVICE_PULL).otherwise(ADDRESS_PULL)
-    # As a decimal, pull adds up the same in any order, so ties fall the same way on every run.
-    pull = (strength / (F.col("sharers") - 1)).cast("decimal(16,15)")
-    return shared.withColumn("pull", pull).drop("kind")
-
-
-def _choose_labels(users: DataFrame, offers: DataFrame, max_size: int) -> DataFrame:
-    """Give each user the label that pulls hardest, if there is room, and else their own id.
-
-    A label is a user's id and always has a place for that user. Its other ``max_size - 1`` places
-    go to the users whom it pulls hardest.
-    """
-    pulls = offers.groupBy("user_id", "label").agg(
-        F.sum("pull").alias("closest"), F.sum(F.col("pull") * F.col("fellows")).alias("pull")
+    uses = identifier_uses(transactions).select("user_id", identifier, strength.alias("strength"))
+    return with_sharers(materialize(uses), ["identifier"]).where(F.col("sharers") > 1)
+
+
+def _split(clusters: DataFrame, max_size: int) -> DataFrame:
+    """Cut each cluster into as few equal parts as fit, keeping an identifier's users adjacent."""
+    clusters = materialize(clusters)
+    names = clusters.groupBy("component").agg(F.min("node").alias("cluster_id"))
+    folds = {"place": rows_before(), "users": sum_overall(F.lit(1))}
+    placed = running(clusters, ["component"], ["identifier", "node"], folds)
+    part = floor_div(F.col("place") * F.ceil(F.col("users") / max_size), F.col("users"))
+    return lookup(placed, names, ["component"], "node", shaped_like=clusters).select(
+        "node", F.struct("component", part.alias("part")).alias("component"), "cluster_id"
     )
-    credible = pulls.where(F.col("closest") >= MIN_PULL)
-    wishes = first_per_group(credible, ["user_id"], [F.desc("pull"), "label"])
-    joiners = wishes.where(F.col("label") != F.col("user_id"))
-    admitted = top_per_group(joiners, ["label"], [F.desc("pull"), "user_id"], max_size - 1, "seat")
-    label = F.coalesce("label", "user_id").alias("label")
-    return users.join(admitted, "user_id", "left").select("user_id", label)

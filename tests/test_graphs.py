@@ -99,6 +99,7 @@ def test_planted_gangs_are_found_behind_a_carrier_address_that_everyone_shares(c
 
     found = by_key(find_communities(frame(cramped, rows)), "user_id")
     communities = groups_of((row["community_id"], user) for user, row in found.items())
+    assert communities.pop(None) == set(everyone[24:])
     assert communities == {gang[0]: set(gang) for gang in gangs}
     assert (found["gang0-3"]["fraud_users"], found["gang1-3"]["fraud_users"]) == (1, 0)
     assert 0.5 < found["gang0-5"]["attachment"] < found["gang0-4"]["attachment"] < 1
@@ -111,5 +112,33 @@ def test_no_community_outgrows_its_size_limit(spark):
     ]
     found = rows_of(find_communities(frame(spark, rows), max_size=5))
     sizes = Counter(row["community_id"] for row in found)
-    assert sizes and all(2 <= size <= 5 for size in sizes.values())
+    assert len(found) == 40 and None not in sizes
+    assert all(2 <= size <= 5 for size in sizes.values())
     assert all(row["community_size"] == sizes[row["community_id"]] for row in found)
+
+
+def test_farms_come_back_whole_and_labels_settle_along_a_chain(spark):
+    farms = {"a": (22, 1), "b": (25, 1), "c": (26, 1), "d": (60, 1), "e": (40, 5)}
+    uses = [
+        (f"{farm}{user:02}", f"{farm}-{device}", None)
+        for farm, (users, devices) in farms.items()
+        for user in range(users)
+        for device in range(devices)
+    ]
+    uses += [(f"f{user:02}", None, "192.0.2.7") for user in range(12)]
+    uses += [(user, device, None) for user, device in chain("g", 7)]
+    rows = [
+        transaction(seq, user_id=user, device_fingerprint=device, ip_address=address)
+        for seq, (user, device, address) in enumerate(uses)
+    ]
+    found = by_key(find_communities(frame(spark, rows)), "user_id")
+    assert found.keys() == {user for user, _, _ in uses}
+    assert Counter((row["cluster_id"], row["community_size"]) for row in found.values()) == {
+        ("a00", 22): 22,
+        ("b00", 25): 25,
+        ("c00", 13): 26,
+        ("d00", 20): 60,
+        ("e00", 20): 40,
+        ("f00", 12): 12,
+        ("g0000", 7): 7,
+    }
