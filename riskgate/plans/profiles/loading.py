@@ -50,10 +50,11 @@ def load_profiles(
 def fold_in_amounts(profiles: DataFrame, transactions: DataFrame) -> DataFrame:
     """Update each profile's count, mean and deviation, and count the ``new_transactions``.
 
-    A profile stands for no earlier amounts unless all three are usable. A single amount is
-    therefore given a deviation of 0, so that it still counts in the next load.
+    A profile stands for no earlier amounts unless all three are usable. With a count of 1, the
+    deviation is read as 0, whatever is stored.
     """
-    count, mean, deviation = F.col("total_transactions"), finite("avg_amount"), finite("std_amount")
+    count, mean = F.col("total_transactions"), finite("avg_amount")
+    deviation = F.when(count == 1, 0.0).otherwise(finite("std_amount"))
     earlier = moments(count, mean, deviation * deviation * (count - 1))
     added = (
         transactions.dropna(subset="user_id")

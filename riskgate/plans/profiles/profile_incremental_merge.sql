@@ -1,6 +1,7 @@
 WITH parts AS (
-    SELECT user_id, false AS is_new, total_transactions AS n, avg_amount AS mean, std_amount AS deviation
-    FROM stored_profiles WHERE total_transactions >= 1 AND isfinite(avg_amount) AND isfinite(std_amount)
+    SELECT user_id, false AS is_new, total_transactions AS n, avg_amount AS mean,
+           if(total_transactions = 1, 0, std_amount) AS deviation
+    FROM stored_profiles WHERE total_transactions >= 1 AND isfinite(avg_amount) AND isfinite(deviation)
     UNION ALL
     SELECT user_id, true, 1, amount, 0 FROM bank_transactions WHERE isfinite(amount)
 ),
