@@ -68,7 +68,8 @@ class GatedAttention:
         by_gated = np.outer(by_energy, attention_map)
         by_content = by_gated * gate * (1 - content**2)
         by_gate = by_gated * content * gate * (1 - gate)
-        by_encoded = np.outer(by_vote, classifier) + by_content @ content_map.T + by_gate @ gate_map.T
+        by_encoded = np.outer(by_vote, classifier)
+        by_encoded += by_content @ content_map.T + by_gate @ gate_map.T
         by_input = by_encoded * (1 - encoded**2)
         parts = (
             bags.features.T @ by_input,
@@ -83,11 +84,13 @@ class GatedAttention:
 
     def trained(self, bags: Bags, labels: np.ndarray, steps: int, seed) -> "GatedAttention":
         """A copy after some Adam steps on random batches, at a rate that falls to zero."""
-        network, random = GatedAttention(self.inputs, self.weights.copy()), np.random.default_rng(seed)
+        network = GatedAttention(self.inputs, self.weights.copy())
+        random = np.random.default_rng(seed)
         mean = square = np.zeros_like(self.weights)
         for step in range(1, steps + 1):
             chosen = random.integers(len(labels), size=BAGS_PER_STEP)
-            slope = network.gradient(bags.take(chosen), labels[chosen]) + WEIGHT_DECAY * network.weights
+            slope = network.gradient(bags.take(chosen), labels[chosen])
+            slope += WEIGHT_DECAY * network.weights
             mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
             move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
             network.weights -= LEARNING_RATE * (1 - (step - 1) / steps) * move
@@ -106,7 +109,9 @@ class GatedAttention:
     def _parts(self) -> list[np.ndarray]:
         shapes = _shapes(self.inputs)
         edges = offsets_of([math.prod(shape) for shape in shapes])
-        return [part.reshape(shape) for part, shape in zip(np.split(self.weights, edges[1:]), shapes)]
+        return [
+            part.reshape(shape) for part, shape in zip(np.split(self.weights, edges[1:]), shapes)
+        ]
 
 
 def _shapes(inputs: int) -> list[tuple[int, ...]]:

@@ -101,7 +101,9 @@ class Flattener(PartVisitor):
         return _piece("text", _escaped(text, TEXT_ESCAPES), no_uri, self.count_text_tokens(text))
 
     def image(self, part: Column) -> Column:
-        across, down = (_at_least_one(part[side] / self.patch_pixels) for side in ("width", "height"))
+        across, down = (
+            _at_least_one(part[side] / self.patch_pixels) for side in ("width", "height")
+        )
         return _piece("image", F.lit("<image/>"), part["uri"], across * down)
 
     def audio(self, part: Column) -> Column:
@@ -134,7 +136,7 @@ def format_conversations(
 
     Turns come in the order of ``turn``, null last; ties go by role, then by content. Repeated rows
     are repeated turns. A null role, text or list of parts is empty, and rows without a ``conv_id``
-    form one conversation.
+    form one conversation. A turn is never cut, however long, and no turns give no rows.
     """
     rendered = _rendered_turns(turns, visitor, trained_role)
     order = ["unnumbered", "turn", "role", "body"]
@@ -197,7 +199,7 @@ def read_back_digests(formatted: DataFrame) -> DataFrame:
 
 
 def _rendered_turns(turns: DataFrame, visitor: PartVisitor, trained_role: str) -> DataFrame:
-    """Each turn's ``opening``, ``body``, length in ``chars``, and ``marks`` that locate its parts."""
+    """Each turn's ``opening``, ``body``, length in ``chars``, and ``marks`` of its parts."""
     role, pieces, lengths = F.coalesce("role", F.lit("")), F.col("pieces"), F.col("lengths")
 
     def mark(piece: Column, place: Column) -> Column:

@@ -53,7 +53,9 @@ class ContextTree:
                 for weights in (counts[own], None, in_shorter)
             ]
             keys = np.append(grams[own], _BEYOND)
-            levels.append(Level(keys, np.append(counts[own], 0), np.append(contexts, _BEYOND), *sums))
+            levels.append(
+                Level(keys, np.append(counts[own], 0), np.append(contexts, _BEYOND), *sums)
+            )
         return cls(tuple(levels))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:

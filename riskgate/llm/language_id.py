@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskgate.llm.context_tree import ContextTree
 from riskgate.llm.corpus import is_held_out, read_corpus_table
 from riskgate.llm.texts import CHUNK_BYTES, flat_bytes, map_texts, numbered
+from riskgate.operators.skew import lookup_small
 from riskgate.session import materialize
 
 UNDETERMINED = "und"
@@ -47,7 +48,8 @@ class LanguageModel:
         counts = materialize(gram_counts(documents, order))
         sizes = counts.where("order = 0").groupBy("lang").agg(F.sum("count").alias("bytes"))
         quota = max_grams // ((order + 1) * max(1, sizes.count()))
-        frequent = counts.join(sizes, "lang").where(F.col("count") / F.col("bytes") * quota >= 1)
+        is_frequent = F.col("count") / F.col("bytes") * quota >= 1
+        frequent = lookup_small(counts, sizes, ["lang"], "gram").where(is_frequent)
         table = frequent.select("lang", "order", "gram", "count").toArrow()
 
         trees = {}
@@ -61,7 +63,8 @@ class LanguageModel:
 
         Only ``text`` is looked at, and all of it. A tie goes to the first language by name. A text
         that is null or has no letter, or any text if nothing was learned, is ``und`` with score 0
-        and null bits. The new columns replace those of the same name.
+        and null bits. Every row gives one row, so an empty table gives none. The new columns
+        replace those of the same name.
         """
         schema = "lang_pred string, score double, code_bits double"
         return map_texts(documents, self._predict, schema, keep_text=keep_text)
@@ -132,7 +135,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The gram that ends at each byte, in blocks of bounded size, with the texts' offsets in each."""
+    """The gram that ends at each byte, in bounded blocks, with the texts' offsets in each."""
     data, offsets = flat_bytes(texts)
     data = np.concatenate([np.full(order, START_BYTE, np.uint8), data])
     for start in range(0, offsets[-1], CHUNK_BYTES):

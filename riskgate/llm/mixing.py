@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgate.functions.numbers import finite
 from riskgate.llm.corpus import attach, read_corpus_table
 from riskgate.llm.texts import word_count
 from riskgate.operators.running import rows_before, running, sum_after, sum_before, sum_overall
@@ -22,7 +23,7 @@ MAX_RATE = 2.0
 
 
 def source_sizes(documents: DataFrame, size: Column) -> DataFrame:
-    """Each ``source`` and its ``source_size``. Null is a source too, and a null size counts as 0."""
+    """Each ``source`` and its ``source_size``. Null is a source too; a null size counts as 0."""
     total = F.coalesce(F.sum(size), F.lit(0)).alias("source_size")
     return materialize(documents.groupBy("source").agg(total))
 
@@ -45,7 +46,7 @@ def plan_rates(sources: DataFrame, budget: float = BUDGET, max_rate: float = MAX
     without words or without a positive weight gets nothing.
     """
     weight, ceiling = F.col("weight"), F.col("source_size") * float(max_rate)
-    sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
+    sources = sources.withColumn("weight", F.greatest(finite(weight.cast("double")), F.lit(0.0)))
     ceiling = F.when(weight > 0, ceiling).otherwise(0.0)
     # Sources reach their ceiling in this order. Capping the first few leaves the others a share
     # per unit of weight, which rises as long as the capped ones really were above it.
@@ -76,6 +77,7 @@ def mix_sources(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFra
 
     The extra copy depends only on ``doc_id`` and the seed, so reruns agree, and rows with the same
     id, or without one, draw the same lot. Documents of a source that the plan lacks are left out.
+    Texts are never looked at, so null, empty and long ones pass alike; no rows give no rows.
     """
     lot = F.md5(F.concat_ws(":", F.lit(seed), "doc_id"))
     uniform = F.conv(F.substring(lot, 1, 13), 16, 10).cast("long") / 16.0**13
@@ -83,7 +85,8 @@ def mix_sources(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFra
     copies = (whole + (uniform < F.col("rate") - whole).cast("int")).cast("int")
     rows = documents.select("doc_id", "source", F.struct("*").alias("document"))
     rated = attach(rows, plan.select("source", "rate"), {"source": F.col("source")})
-    return rated.select("document", F.explode(F.array_repeat(F.lit(0), copies))).select("document.*")
+    repeated = rated.select("document", F.explode(F.array_repeat(F.lit(0), copies)))
+    return repeated.select("document.*")
 
 
 def mixed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ GOOD_SCORE = 0.7
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. At most ``max_labelled`` documents are used, drawn by a seeded hash of their id."""
+    """How to train. At most ``max_labelled`` documents are used, drawn by a seeded hash."""
 
     max_labelled: int = 20_000
     shard_passages: int = 2**15
@@ -82,7 +82,8 @@ class QualityClassifier:
         """Add each whole text's ``score`` from 0 to 1, and the ``attention`` on each passage.
 
         Only ``text`` is looked at. A null, empty or blank one is a single passage without words.
-        The new columns replace those of the same name.
+        Every row gives one row, so an empty table gives none. The new columns replace those of the
+        same name.
         """
         schema = "score double, attention array<double>"
         return map_texts(documents, self._predict, schema, keep_text=keep_text)
@@ -128,7 +129,7 @@ def passage_features(texts: pa.Array) -> Bags:
 
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score, by a model that has not seen the held-out quarter's labels."""
+    """Every document's quality score, by a model that has not seen the held-out quarter."""
     documents = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
     scored = QualityClassifier.fit(documents, labels).score(documents.select("doc_id", "text"))
@@ -167,5 +168,7 @@ def _improved(network: GatedAttention, bags: DataFrame, steps: int, seed: tuple)
         return pa.table({"shard": [number], "documents": [len(shard)], "weights": [weights]})
 
     schema = "shard long, documents long, weights array<double>"
-    _, documents, weights = zip(*sorted(bags.groupBy("shard").applyInArrow(train, schema).collect()))
+    _, documents, weights = zip(
+        *sorted(bags.groupBy("shard").applyInArrow(train, schema).collect())
+    )
     return GatedAttention(FEATURES, np.average(weights, axis=0, weights=documents))

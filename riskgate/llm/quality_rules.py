@@ -113,9 +113,10 @@ def calibrate(measured: DataFrame, labels: DataFrame, policy: RiskPolicy) -> Dat
     """Choose a level for each ``stratum`` of the measured documents, null included.
 
     Among the levels that pass the test, the one that misjudges the fewest labelled documents wins,
-    and the more lenient one on a tie. Each row has its ``level``, the rules' ``cutoffs``, the proven
-    ``risk_bound``, and whether the stratum was ``pooled``. ``labels.quality`` is 1 for good and 0
-    for bad. Other values and null ids are ignored, and a document labelled both ways counts as good.
+    and the more lenient one on a tie. Each row has its ``level``, the rules' ``cutoffs``, the
+    proven ``risk_bound``, and whether the stratum was ``pooled``. ``labels.quality`` is 1 for good
+    and 0 for bad. Other values and null ids are ignored, and a document labelled both ways counts
+    as good.
     """
     valid = labels.where(F.col("quality").isin(0, 1))
     verdicts = valid.groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -144,7 +145,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, policy: RiskPolicy) -> Dat
         .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
         .groupBy("group")
         .applyInPandas(
-            lambda own: _choose_level(own, policy, error),
+            lambda own: choose_level(own, policy, error),
             "group string, level int, risk_bound double, cutoffs map<string, double>",
         )
     )
@@ -156,7 +157,8 @@ def judge(measured: DataFrame, calibration: DataFrame, policy: RiskPolicy) -> Da
     """Add ``level``, ``risk_bound``, ``base_failed`` and ``kept`` to measured documents.
 
     Every row is judged by itself, repeated ones alike. A ratio equal to a cutoff passes. A stratum
-    that the calibration lacks is subject to the base checks only.
+    that the calibration lacks is subject to the base checks only. The new columns replace those of
+    the same name, and an empty table gives an empty one.
     """
     levels = calibration.select("stratum", "level", "risk_bound")
     passes = policy.levels_passed() >= F.coalesce("level", F.lit(0))
@@ -213,7 +215,7 @@ def _signals(texts: pa.Array) -> list[np.ndarray]:
     ]
 
 
-def _choose_level(tallies: pd.DataFrame, policy: RiskPolicy, error: float) -> pd.DataFrame:
+def choose_level(tallies: pd.DataFrame, policy: RiskPolicy, error: float) -> pd.DataFrame:
     """Test one stratum's levels in sequence, from its counts of labels by levels passed."""
     good, bad = int(tallies.good.sum()), int(tallies.bad.sum())
     proven = [(bad, 0, 0.0)]

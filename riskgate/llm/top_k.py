@@ -37,7 +37,7 @@ def top_inner_products(
     finds its own id, and ties go to the lower id. A row with a null id, vector or component takes
     no part. Of rows that share an id, the least vector counts. Short vectors are padded with zeros,
     and products that could exceed 64 bits raise an error. A task holds about ``block_values``
-    components of each side.
+    components of each side. If either side is empty, so is the result.
     """
     (queries, query_blocks), (candidates, candidate_blocks) = (
         _prepared(side, block_values) for side in (queries, candidates)
