@@ -11,6 +11,8 @@ BASE = 1.3
 LEAF_POINTS = 64
 # In many dimensions, a cover at the next scale would take a child for nearly every point.
 MAX_CHILDREN = 16
+# Before each pruning, queries score this many likely points per wanted result, to raise their bar.
+PROBES_PER_RESULT = 3
 MATRIX_CELLS = 2**20
 EXCLUDED = np.iinfo(np.int64).min + 1
 
@@ -52,7 +54,9 @@ class CoverTree:
                 nodes.extend(zip(picks, edges, edges[1:]))
             child_ranges.append((first_child, len(nodes)))
         nodes = np.array(nodes)
-        return cls(order, points[nodes[:, 0]], np.array(radii), nodes[:, 1:], np.array(child_ranges))
+        return cls(
+            order, points[nodes[:, 0]], np.array(radii), nodes[:, 1:], np.array(child_ranges)
+        )
 
     def points(self, nodes) -> np.ndarray:
         """The points below the given nodes, node by node."""
@@ -88,7 +92,9 @@ class DualTreeSearch:
             group, nodes = pending.pop()
             rows, subgroups = self._query_tree.points([group]), self._query_tree.children([group])
             central, bounds = self._bounds(group, nodes)
-            promising = self._tree.points(nodes[np.argsort(-central)])[: LEAF_POINTS + self._k]
+            promising = self._tree.points(nodes[np.argsort(-central)])[
+                : PROBES_PER_RESULT * self._k
+            ]
             for some, scores in self._scores(rows, promising):
                 kth_scores[some] = np.maximum(kth_scores[some], self._kth(scores))
             nodes = nodes[bounds >= kth_scores[rows].min()]
@@ -97,7 +103,9 @@ class DualTreeSearch:
             if len(subgroups):
                 splits &= self._tree.radii[nodes] >= self._query_tree.radii[group]
             if splits.any():
-                pending.append((group, np.append(nodes[~splits], self._tree.children(nodes[splits]))))
+                pending.append(
+                    (group, np.append(nodes[~splits], self._tree.children(nodes[splits])))
+                )
             elif len(subgroups):
                 pending.extend((subgroup, nodes) for subgroup in subgroups)
             else:
