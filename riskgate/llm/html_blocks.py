@@ -10,7 +10,9 @@ BLOCK_TAGS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p"
     " pre section summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # A tag of one of these kinds also ends an unclosed sibling of its kind.
 ITEM_TAGS = frozenset("dd dt li option td th tr".split())
 FURNITURE_TAGS = frozenset(
@@ -20,9 +22,9 @@ FURNITURE_TAGS = frozenset(
 # Words that mark page furniture when they appear in a class, id or role.
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies dialog disclaimer footer gdpr header"
-    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar"
+    " comments complementary consent contentinfo cookie cookies dialog disclaimer footer gdpr"
+    " header masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
+    " promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar"
     " widget".split()
 )
 # A class that begins with one of these, such as has-sidebar, only describes its element.
@@ -111,7 +113,7 @@ def _scan(html: str, wrapper: int = 0) -> tuple[list[Block], set[int]]:
             end_block()
         if is_end:
             close(tag)
-        elif tag not in VOID_TAGS and (tag in BLOCK_TAGS or not attributes.endswith("/")):
+        elif tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
             if tag in BLOCK_TAGS:
                 close("p")
             if tag in ITEM_TAGS and stack[-1].tag == tag:
