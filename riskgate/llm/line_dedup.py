@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskgate.llm.corpus import attach, read_corpus_table
 from riskgate.llm.cuckoo import CuckooFilter, ShardedFilter
 from riskgate.llm.texts import as_bytes, chunks, text_or_empty, unroll
-from riskgate.operators.skew import lookup_small
+from riskgate.operators.skew import broadcast_if_small, lookup_small
 from riskgate.session import MAX_BROADCAST_BYTES, materialize, size_setting
 from riskgate.sources.tables import empty_frame, literal_rows
 
@@ -37,7 +37,10 @@ class LineIndex:
     """An index of lines. Updates return a new index and leave this one usable.
 
     Documents are told apart by ``doc_id``: rows that share one, or have none, count as a single
-    document. Blank lines have no key, so null and empty texts add nothing.
+    document. Blank lines have no key, so null and empty texts add nothing, nor does an empty table.
+
+    A small update scans the tables but neither shuffles nor rewrites them. Each one lengthens their
+    plans, so ``save`` and ``load`` the index after a few.
     """
 
     references: DataFrame
@@ -57,33 +60,36 @@ class LineIndex:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LineIndex":
         """Read an index that ``save`` wrote."""
-        tables = (spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in TABLES.items())
+        tables = (
+            spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in TABLES.items()
+        )
         return cls(*tables, *spark.read.parquet(f"{folder}/settings").first())
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder. The settings come last, so half an index never loads."""
         for name in TABLES:
             getattr(self, name).write.parquet(f"{folder}/{name}")
-        settings = F.lit(self.min_documents).alias("min_documents"), F.lit(self.shards).alias("shards")
-        literal_rows(self.counts.sparkSession, *settings).write.parquet(f"{folder}/settings")
+        settings = literal_rows(
+            self.counts.sparkSession, F.lit(self.min_documents), F.lit(self.shards)
+        )
+        settings.toDF("min_documents", "shards").write.parquet(f"{folder}/settings")
 
     def insert(self, documents: DataFrame) -> "LineIndex":
         """Count the lines of more documents. Inserting a document again changes nothing."""
         texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
         found = texts.mapInArrow(_references, TABLES["references"])
-        whole = F.struct("*").alias("reference")
-        new = found.select(whole).distinct().join(self.references.select(whole), "reference", "anti")
+        whole, known = F.struct("*").alias("reference"), self.references
+        if not known.isEmpty():
+            known = _by_document(known, _id_set(documents), "left_semi")
+        new = found.select(whole).distinct().join(known.select(whole), "reference", "left_anti")
         added = materialize(new.select("reference.*"))
         return self._recounted(self.references.unionByName(added), added, +1)
 
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
         """Undo the insertion of documents, given only their ``doc_id``. Unknown ids are ignored."""
-        gone = doc_ids.select(F.col("doc_id").cast("long").alias("gone")).distinct()
-        matches = F.col("doc_id").eqNullSafe(F.col("gone"))
-        marked = materialize(self.references.join(gone.withColumn("hit", F.lit(1)), matches, "left"))
-        columns = self.references.columns
-        kept, removed = (marked.where(test("hit")).select(columns) for test in (F.isnull, F.isnotnull))
-        return self._recounted(kept, removed, -1)
+        gone = _id_set(doc_ids)
+        removed = materialize(_by_document(self.references, gone, "left_semi"))
+        return self._recounted(_by_document(self.references, gone, "left_anti"), removed, -1)
 
     def strip(self, documents: DataFrame) -> DataFrame:
         """Drop every line whose key has reached the threshold, from each row's ``text``.
@@ -95,7 +101,7 @@ class LineIndex:
         on = {"doc_id": F.col("doc_id"), "digest": F.xxhash64("text")}
         rows = documents.select(*(value.alias(name) for name, value in on.items()), text_or_empty())
         common = self.counts.where(F.col("documents") >= self.min_documents).select(KEY)
-        # The places travel under the name of the column that replaces them, so they clash with none.
+        # The places take the name of the column that replaces them, so they clash with none.
         dropped = (
             lookup_small(materialize(self._suspects(rows)), common, KEY, "doc_id")
             .groupBy(*on)
@@ -113,11 +119,15 @@ class LineIndex:
 
     def _recounted(self, references: DataFrame, changed: DataFrame, step: int) -> "LineIndex":
         """Apply references to the counts, and keys that cross the threshold to the filters."""
-        merged = materialize(
-            self.counts.withColumn("before", F.col("documents"))
-            .unionByName(changed.select(*KEY, F.lit(step).alias("documents"), F.lit(0).alias("before")))
-            .groupBy(KEY)
-            .agg(F.sum("documents").alias("documents"), F.sum("before").alias("before"))
+        steps = materialize(changed.groupBy(KEY).agg((F.count("*") * step).alias("documents")))
+        touched = broadcast_if_small(steps.select(KEY))
+        counts = self.counts.withColumn("before", F.col("documents"))
+        earlier = materialize(counts.join(touched, KEY, "left_semi").drop("documents"))
+        merged = (
+            steps.join(earlier, KEY, "left")
+            .fillna(0, ["before"])
+            .withColumn("documents", F.col("before") + F.col("documents"))
+            .unionByName(counts.join(touched, KEY, "left_anti"))
         )
         was_in, is_in = (F.col(name) >= self.min_documents for name in ("before", "documents"))
         shard = F.pmod("high", F.lit(self.shards)).cast("int").alias("shard")
@@ -151,7 +161,8 @@ class LineIndex:
                 lines = _keyed_lines(chunk["text"])
                 high, low = lines["high"].to_numpy(), lines["low"].to_numpy()
                 hits = lines.filter(filters.may_hold(high % shards, low))
-                found = hits.group_by(["row", *KEY], use_threads=False).aggregate([("place", "list")])
+                by_key = hits.group_by(["row", *KEY], use_threads=False)
+                found = by_key.aggregate([("place", "list")])
                 owners = pa.table(chunk.drop_columns("text")).take(found["row"])
                 columns = [*owners.columns, found["high"], found["low"], found["place_list"]]
                 yield from pa.table(columns, [*owners.column_names, *KEY, "places"]).to_batches()
@@ -171,6 +182,15 @@ def stripped_line_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_common_lines(documents).select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def _id_set(documents: DataFrame) -> DataFrame:
+    ids = documents.select(F.col("doc_id").cast("long").alias("listed")).distinct()
+    return broadcast_if_small(materialize(ids))
+
+
+def _by_document(references: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return references.join(ids, F.col("doc_id").eqNullSafe(F.col("listed")), how)
+
+
 def _without_lines(text: Column, places: Column) -> Column:
     """The text without the lines at the given places, in time linear in its length."""
 
