@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter, deduplicate lines and documents, mix, and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``. Further columns are dropped, any column may be null,
+and no rows give no rows. Repeated rows are treated alike, and only near-deduplication merges them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from riskgate.llm.near_dedup import NearDuplicates
 from riskgate.llm.quality_rules import keep_good_documents
 from riskgate.llm.texts import word_count
 from riskgate.llm.tokenizing import PieceModel
-from riskgate.session import materialize
+from riskgate.session import result_of
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -32,7 +35,7 @@ def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies; texts without words are one group."""
+    """Keep the lowest id of each group of copies and near copies; wordless texts are one group."""
     return NearDuplicates().keep_one_per_class(docs.select(DOCUMENT_COLUMNS))
 
 
@@ -43,7 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_to_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by SentencePiece ids, none for null, and check that they decode to it."""
+    """Replace each text by SentencePiece ids, none for null, and check that they decode to it."""
     return PieceModel.load().encode(docs.select(DOCUMENT_COLUMNS), verify=True)
 
 
@@ -60,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, passing each result on as Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = result_of(spark, partial(stage, spark, docs, sf_dir))
     return docs
