@@ -3,7 +3,7 @@
 Each step maps every node to a representative that it is connected to, and rewrites the edges in
 terms of those. Fresh random priorities make the graph shrink geometrically whatever its shape, so
 a chain of any length takes a logarithmic number of steps. A task contracts whole blocks of edges
-at once, which saves most of the last steps.
+at once, and finishes the graph as soon as it is counted to fit in one block.
 """
 
 from collections.abc import Iterator
@@ -30,14 +30,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node that is linked only to itself is left out.
     """
     state = LoopState(edges.sparkSession, "components")
-    mappings = []
+    limit = size_setting(edges.sparkSession, MAX_BLOCK_EDGES)
+    edges, mappings = _without_loops(edges), []
     while True:
-        edges = state.advance(_simplified(edges))
-        chosen = materialize(_representatives(edges, seed=len(mappings)))
+        edges = state.advance(edges)
+        blocks = edges.count() // limit + 1
+        chosen = materialize(_representatives(edges, blocks, limit, seed=len(mappings)))
         mappings.append(chosen.drop("disputed"))
-        if chosen.where("disputed").isEmpty():
+        if blocks == 1 or chosen.where("disputed").isEmpty():
             break
-        edges = _contracted(edges, mappings[-1])
+        edges = _without_loops(_contracted(edges, mappings[-1])).distinct()
 
     resolved = mappings.pop()
     for mapping in reversed(mappings):
@@ -89,9 +91,9 @@ def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(numbers, dtype=np.int64), np.array(list(known), dtype=values.dtype)
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _without_loops(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    return edges.where(F.col("a") != F.col("b")).select(*ends)
 
 
 def _contracted(edges: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -100,17 +102,21 @@ def _contracted(edges: DataFrame, mapping: DataFrame) -> DataFrame:
     return from_b.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
 
 
-def _representatives(edges: DataFrame, seed: int) -> DataFrame:
+def _representatives(edges: DataFrame, blocks: int, limit: int, seed: int) -> DataFrame:
     """Each node's best offer. A node is ``disputed`` if its blocks offer different ones."""
     kind = edges.schema["a"].dataType.simpleString()
-    limit = size_setting(edges.sparkSession, MAX_BLOCK_EDGES)
+    ranked = edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    contract = partial(_contract_blocks, limit=limit)
+    schema = f"node {kind}, priority long, component {kind}"
+    if blocks == 1:
+        offers = ranked.coalesce(1).mapInPandas(contract, schema)
+        return offers.select("node", "component", F.lit(False).alias("disputed"))
+
     # Ranges keep a node's edges together, and so merge more, yet cut a huge star in pieces.
     # Sorting makes a task that is run again form the same blocks.
-    tasks = min(edges.count() // limit + 1, shuffle_partitions(edges.sparkSession))
-    ordered = edges.repartitionByRange(tasks, "a", "b").sortWithinPartitions("a", "b")
-    ranked = ordered.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    make_offers = partial(_contract_blocks, limit=limit)
-    offers = ranked.mapInPandas(make_offers, f"node {kind}, priority long, component {kind}")
+    tasks = min(blocks, shuffle_partitions(edges.sparkSession))
+    ordered = ranked.repartitionByRange(tasks, "a", "b").sortWithinPartitions("a", "b")
+    offers = ordered.mapInPandas(contract, schema)
     offer = F.struct("priority", "component")
     return offers.groupBy("node").agg(
         F.min(offer)["component"].alias("component"),
