@@ -1,15 +1,11 @@
 """Near-duplicate classes from DartMinHash signatures, banded joins and an exact check.
 
 A text is the multiset of its word shingles, and two texts are linked if their weighted Jaccard
-similarity reaches the threshold. Classes are the connected components of those links. The work
-narrows in three steps, so that only likely duplicates ever have their shingles shuffled:
-
-1. Exact copies collapse onto one original, whose signature is cut into bands.
-2. Originals that share a band and agree in most coordinates form clusters.
-3. Within each cluster, the shingles themselves decide.
+similarity reaches the threshold. Classes are the connected components of those links. Exact copies
+first collapse onto one original. Originals whose signatures agree in a whole band are candidates,
+and only they have their shingles shuffled, for an exact comparison to decide.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,13 +26,9 @@ from riskgate.llm.texts import (
     unroll,
     window_hashes,
 )
-from riskgate.operators.components import connected_components, star_edges
 from riskgate.operators.selection import first_per_group
-from riskgate.operators.skew import lookup_small
-from riskgate.session import materialize
-
-# How many standard deviations a pair's signatures may fall short before the pair is dismissed.
-AGREEMENT_SLACK = 4.5
+from riskgate.operators.skew import lookup, lookup_small
+from riskgate.session import materialize, result_of
 
 
 @dataclass(frozen=True)
@@ -45,7 +37,8 @@ class NearDuplicates:
 
     Words are compared as they are. A text with fewer words than a shingle is one shingle, so all
     null, empty and blank texts are copies of each other. Rows that share a ``doc_id`` are one
-    document, which any of its texts can link.
+    document, which any of its texts can link. All of a text counts, however long. A similarity
+    equal to the threshold links, other columns play no part, and no documents give no rows.
     """
 
     threshold: float = 0.8
@@ -56,8 +49,8 @@ class NearDuplicates:
     slice_sets: int = SetLinker.slice_sets
 
     def signatures(self, documents: DataFrame) -> DataFrame:
-        """Replace ``text`` by its ``signature``."""
-        return map_texts(documents, self._sign, "signature array<int>")
+        """Replace ``text`` by its ``signature`` and its total weight, ``n_shingles``."""
+        return map_texts(documents, self._sign, "signature array<int>, n_shingles long")
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """Each non-null ``doc_id`` once, with its ``class_id`` and ``class_size``.
@@ -94,47 +87,43 @@ class NearDuplicates:
 
     def _duplicates(self, documents: DataFrame) -> DataFrame:
         """The documents in classes of two or more."""
-        texts = documents.select(F.col("doc_id").cast("long").alias("node"), text_or_empty()).dropna()
-        digest = F.unhex(F.substring(F.sha2("text", 256), 1, 32))
-        signed = materialize(self.signatures(texts.withColumn("via", digest)))
-        originals = materialize(
-            signed.groupBy("via")
-            .agg(F.min("node").alias("node"), F.first("signature").alias("tokens"))
-            .drop("via")
-        )
-        clusters = self._clusters(originals)
-        suspects = lookup_small(texts, clusters.select("node"), ["node"], "node")
-        shingles = materialize(map_texts(suspects, self._unit_shingles, "tokens array<long>"))
-        near = SetLinker(self.threshold, self.slice_sets).links(clusters, shingles)
-
-        components = connected_components(near.union(star_edges(signed.select("node", "via"))))
+        texts = documents.select(
+            F.col("doc_id").cast("long").alias("node"), text_or_empty()
+        ).dropna()
+        components = result_of(documents.sparkSession, lambda: self._components(texts))
         names = components.groupBy("component").agg(
             F.min("node").alias("class_id"), F.count("*").alias("class_size")
         )
-        named = lookup_small(components, names, ["component"], "node")
+        named = lookup(components, names, ["component"], "node")
         return named.select(F.col("node").alias("doc_id"), "class_id", "class_size")
 
-    def _clusters(self, originals: DataFrame) -> DataFrame:
-        """Each likely duplicate ``node``, and the ``group`` in which all of its links lie."""
-        bands = (
-            F.xxhash64(F.slice("tokens", band * self.band_size + 1, self.band_size))
-            for band in range(self.bands)
+    def _components(self, texts: DataFrame) -> DataFrame:
+        digest = F.unhex(F.substring(F.sha2("text", 256), 1, 32))
+        starts = range(1, self.bands * self.band_size + 1, self.band_size)
+        bands = F.array(*(F.xxhash64(F.slice("signature", at, self.band_size)) for at in starts))
+        signed = self.signatures(texts.withColumn("digest", digest))
+        signed = materialize(signed.select("node", "digest", "n_shingles", bands.alias("bands")))
+        originals = materialize(
+            signed.groupBy("digest", F.col("n_shingles").alias("size"), "bands").agg(
+                F.min("node").alias("node"), F.count("*").alias("copies")
+            )
+        )
+        copied = originals.where("copies > 1").select("digest", F.col("node").alias("original"))
+        copies = lookup(signed, copied, ["digest"], "node").select("node", "original")
+
+        linker = SetLinker(self.threshold, self.slice_sets)
+        members = linker.members(
+            originals.select("node", "size", F.explode("bands").alias("bucket"))
         )
-        buckets = originals.select("node", F.explode(F.array(*bands)).alias("via"))
-        # Buckets with the same lowest member merge, so near copies meet once, not once per band.
-        members = materialize(star_edges(buckets).toDF("node", "group").distinct())
-        colliding = lookup_small(originals, members.select("node").distinct(), ["node"], "node")
-
-        spread = math.sqrt(self.threshold * (1 - self.threshold) / (self.bands * self.band_size))
-        agreement = max(0.0, self.threshold - AGREEMENT_SLACK * spread)
-        linker = SetLinker(agreement / (2 - agreement), self.slice_sets)
-        links = linker.links(members, materialize(colliding))
-        return connected_components(links).toDF("node", "group")
-
-    def _sign(self, texts: pa.Array) -> list[pa.Array]:
-        size = self.bands * self.band_size
-        signatures = dart_signatures(*self._shingles(texts), size, self.seed)
-        return [pa.ListArray.from_arrays(np.arange(len(texts) + 1) * size, signatures.reshape(-1))]
+        candidates = lookup_small(texts, members.select("node").distinct(), ["node"], "node")
+        shingles = materialize(map_texts(candidates, self._unit_shingles, "tokens array<long>"))
+        return linker.components(members, shingles, known=copies)
+
+    def _sign(self, texts: pa.Array) -> list:
+        size, (shingles, counts, offsets) = self.bands * self.band_size, self._shingles(texts)
+        values = dart_signatures(shingles, counts, offsets, size, self.seed).reshape(-1)
+        signatures = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * size, values)
+        return [signatures, np.diff(offsets_of(counts)[offsets])]
 
     def _unit_shingles(self, texts: pa.Array) -> list[pa.Array]:
         """A token per occurrence of a shingle, so that plain Jaccard equals the weighted one."""

@@ -1,11 +1,11 @@
-"""Links that connect all similar sets within given groups, without listing pairs.
+"""Connecting all similar sets that share a bucket, without listing pairs.
 
 A task compares the sets of one *tile* by a matrix product and emits only a spanning forest. A small
-group is one tile. A large group is first cut into slices that all receive the same few anchors,
-which connects a family of near copies in linear time. What remains apart is settled exactly: members
-that share too few tokens with other components are ruled out, and tiles pair the rest that lie
-outside the group's main component with everything else. Only that last step can be quadratic, in
-the number of sets that are almost, but not quite, similar enough.
+bucket is one tile. A large one is first cut into slices that all receive the same few anchors,
+which connects a family of near copies in linear time. What remains apart is settled exactly: tiles
+pair each set outside the main component with all the rest. Where those are many, components that
+share too few tokens with all others are ruled out first. So the work is quadratic only in the
+number of sets that are almost, but not quite, similar enough.
 """
 
 from dataclasses import dataclass
@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 from riskgate.operators.components import connected_components
 from riskgate.operators.selection import top_per_group
-from riskgate.operators.skew import lookup_small
+from riskgate.operators.skew import broadcast_if_small, lookup
 from riskgate.session import materialize
 
 MATRIX_CELLS = 2**22
+# Buckets with the same lowest member and number of slices are handled together, as one group.
+GROUP = ["hub", "slices"]
+# Counting shared tokens costs about as much as pairing this many slices with all the others.
+MAX_UNSCREENED_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -33,78 +37,99 @@ class SetLinker:
 
     threshold: float
     slice_sets: int = 128
-    slice_tokens: int = 2**19
+    slice_tokens: int = 2**18
     anchors: int = 8
 
-    def links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Edges ``(a, b)`` with the same components as all similar pairs that share a group.
+    def members(self, buckets: DataFrame) -> DataFrame:
+        """The nodes that share a bucket, by group, from each ``bucket``, ``node`` and set ``size``.
 
-        ``members`` has ``group`` and ``node``. ``sets`` has each ``node`` and its distinct integer
-        ``tokens``, at least one. Both are read several times, so they should be stored.
+        Merging buckets into groups lets near copies meet once, rather than once per bucket.
         """
-        sized = materialize(members.join(sets.select("node", _set_size()), "node"))
-        large = sized.groupBy("group").agg(self._slices(F.lit(True)).alias("slices"))
-        sized = lookup_small(sized, large.where("slices > 1"), ["group"], "node", "left")
-        crowded = sized.where(F.isnotnull("slices"))
+        slices = F.pow(2, F.ceil(F.log2(self._slices(F.lit(True))))).cast("long")
+        shared = buckets.groupBy("bucket").agg(
+            F.min("node").alias("hub"), F.max("node").alias("last"), slices.alias("slices")
+        )
+        members = lookup(buckets, shared.where("hub < last"), ["bucket"], "node")
+        return materialize(members.select(*GROUP, "node", "size").distinct())
+
+    def components(self, members: DataFrame, sets: DataFrame, known: DataFrame) -> DataFrame:
+        """The components that all similar pairs within groups form, with ``known`` edges (a, b).
 
-        tiles = sized.select("group", "node", _own_slice(F.coalesce("slices", F.lit(1))))
+        ``sets`` is a stored table of each member ``node`` and its distinct integer ``tokens``.
+        """
+        members = members.withColumn("slice", _own_slice("slices"))
+        crowded = members.where("slices > 1")
+        anchors = top_per_group(crowded, GROUP, ["node"], self.anchors, "rank")
+        tiles = members.unionByName(_to_all_slices(anchors.drop("rank"))).drop("size")
+        found = connected_components(self._compare(tiles, sets).union(known))
         if crowded.isEmpty():
-            return self._compare(tiles, sets)
-        anchors = top_per_group(crowded, ["group"], ["node"], self.anchors, "rank")
-        tiles = tiles.union(anchors.select("group", "node", _every_slice("slices")))
-        found = materialize(self._compare(tiles, sets))
-        contenders = self._contenders(crowded, connected_components(found), sets)
-        if contenders.isEmpty():
             return found
-        return found.union(self._compare(self._crossed(contenders), sets))
-
-    def _contenders(self, crowded: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-        """The members that share enough tokens with their group's other components to join one."""
-        labelled = materialize(
-            crowded.join(components, "node", "left").select(
-                "group", "node", "size", F.coalesce("component", "node").alias("component")
-            )
-        )
-        mixed = (F.min("component") != F.max("component")).alias("mixed")
-        divided = labelled.groupBy("group").agg(mixed, F.min("size").alias("smallest"))
-        undecided = lookup_small(labelled, divided.where("mixed").drop("mixed"), ["group"], "node")
-        if undecided.isEmpty():
-            return undecided
 
-        held = materialize(undecided.join(sets.select("*", _set_size()), ["node", "size"]))
-        tokens = held.withColumn("token", F.explode("tokens")).drop("tokens")
-        common = tokens.groupBy("group", "token").agg(mixed).where("mixed").drop("mixed")
+        undecided = self._undecided(crowded, found)
+        if undecided.isEmpty():
+            return found
+        is_wide = F.col("outside_share") * F.col("slices") > MAX_UNSCREENED_SLICES
+        if not undecided.where(is_wide).isEmpty():
+            contenders = self._contenders(undecided.where(is_wide), sets)
+            undecided = undecided.where(~is_wide).union(contenders.select(undecided.columns))
+        return connected_components(self._compare(self._crossed(undecided), sets).union(found))
+
+    def _undecided(self, crowded: DataFrame, components: DataFrame) -> DataFrame:
+        """The members of groups still apart, and whether they lie ``outside`` the main part."""
+        labelled = crowded.join(components, "node", "left").withColumn(
+            "component", F.coalesce("component", "node")
+        )
+        parts = labelled.groupBy(*GROUP, "component").agg(
+            F.count("*").alias("members"), F.min("size").alias("smallest")
+        )
+        groups = parts.groupBy(GROUP).agg(
+            (1 - F.max("members") / F.sum("members")).alias("outside_share"),
+            F.min("smallest").alias("smallest"),
+            F.max(F.struct("members", "component"))["component"].alias("main"),
+        )
+        apart = _to_all_slices(groups.where("outside_share > 0"))
+        undecided = labelled.join(apart, [*GROUP, "slice"])
+        return materialize(undecided.withColumn("outside", F.col("component") != F.col("main")))
+
+    def _contenders(self, undecided: DataFrame, sets: DataFrame) -> DataFrame:
+        """The members whose component shares enough tokens with the others for them to join one."""
+        part = [*GROUP, "component"]
+        # Spark infers this filter for just one use of ``held``; stated, both share a shuffle.
+        members = broadcast_if_small(undecided.where(F.isnotnull("component"))).join(sets, "node")
+        held = members.select(*part, F.explode("tokens").alias("token")).distinct()
+        holders = held.groupBy(*GROUP, "token").agg(
+            F.min("component").alias("component"), F.count("*").alias("holders")
+        )
+        shared = (
+            held.select(*part, F.lit(1).alias("tokens"))
+            .union(holders.where("holders = 1").select(*part, F.lit(-1)))
+            .groupBy(part)
+            .agg(F.sum("tokens").alias("shared"))
+        )
         partner = F.greatest("smallest", F.col("size") * self.threshold)
         needed = F.floor((F.col("size") + partner) * self.threshold / (1 + self.threshold))
-        shared = lookup_small(tokens, common, ["group", "token"], "node")
-        return materialize(shared.groupBy(undecided.columns).count().where(F.col("count") >= needed))
+        return materialize(lookup(undecided, shared, part, "node").where(F.col("shared") >= needed))
 
     def _crossed(self, contenders: DataFrame) -> DataFrame:
         """Tiles in which each member outside its group's main component meets all the others."""
-        main = (
-            contenders.groupBy("group", "component")
-            .count()
-            .groupBy("group")
-            .agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+        grid = contenders.groupBy(GROUP).agg(
+            self._slices(F.col("outside")).alias("rows"), self._slices(F.lit(True)).alias("columns")
         )
-        members = lookup_small(contenders, main, ["group"], "node")
-        is_outside = F.col("component") != F.col("main")
-        grid = members.groupBy("group").agg(
-            self._slices(is_outside).alias("rows"), self._slices(F.lit(True)).alias("columns")
-        )
-        members = lookup_small(members, grid.where("rows > 0"), ["group"], "node")
-        across = ["group", "node", _own_slice(F.col("rows")), _every_slice("columns")]
-        down = ["group", "node", _every_slice("rows"), _own_slice(F.col("columns"))]
-        return members.where(is_outside).select(across).union(members.select(down))
+        members = contenders.join(_to_all_slices(grid.where("rows > 0")), [*GROUP, "slice"])
+        across = [_own_slice("rows").alias("row"), _every_slice("columns").alias("column")]
+        down = [_every_slice("rows"), _own_slice("columns")]
+        outside = members.where("outside").select(*GROUP, "node", *across)
+        return outside.union(members.select(*GROUP, "node", *down))
 
     def _slices(self, counted: Column) -> Column:
-        tokens = F.sum(F.when(counted, F.col("size")))
-        return F.ceil(F.greatest(F.count_if(counted) / self.slice_sets, tokens / self.slice_tokens))
+        sets, tokens = F.count_if(counted), F.sum(F.when(counted, F.col("size")))
+        by_tokens = F.least(tokens / self.slice_tokens, sets / 2)
+        return F.ceil(F.greatest(sets / self.slice_sets, by_tokens))
 
     def _compare(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
         """Link the nodes of each tile, which all columns but ``node`` identify."""
         tile = [name for name in tiles.columns if name != "node"]
-        filled = tiles.join(sets, "node").groupBy(tile)
+        filled = broadcast_if_small(tiles).join(sets, "node").groupBy(tile)
         return filled.applyInArrow(lambda members: self._forest(members), "a long, b long")
 
     def _forest(self, tile: pa.Table) -> pa.Table:
@@ -121,20 +146,21 @@ class SetLinker:
         return pa.table({"a": nodes[linked], "b": nodes[roots[linked]]})
 
 
-def _set_size() -> Column:
-    return F.size("tokens").alias("size")
+def _own_slice(slices: str) -> Column:
+    return F.pmod(F.xxhash64("node"), slices)
 
 
-def _own_slice(slices: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), slices).alias("own")
+def _every_slice(slices: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
 
 
-def _every_slice(slices: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(slices) - 1)).alias("other")
+def _to_all_slices(rows: DataFrame) -> DataFrame:
+    """A copy of each row for every slice of its group, so that no join gathers a whole group."""
+    return rows.withColumn("slice", _every_slice("slices"))
 
 
 def _overlaps(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many tokens each two different sets share. Tokens that only one set holds cost nothing."""
+    """How many tokens each two different sets share. Tokens of a single set cost nothing."""
     _, token, holders = np.unique(tokens, return_inverse=True, return_counts=True)
     is_shared = holders > 1
     rows = np.repeat(np.arange(len(sizes)), sizes)[is_shared[token]]
