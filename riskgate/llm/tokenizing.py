@@ -1,11 +1,13 @@
 """Encoding documents to SentencePiece ids and back, in one pass without a shuffle.
 
 The ``sentencepiece`` package only reads the model file, on the submitting machine. Tasks cut texts
-wherever two neighbouring bytes occur in no piece, since all Viterbi paths must converge there. Each
-distinct stretch between such cuts is segmented once per task, and array operations do the rest.
+wherever two neighbouring bytes occur in no piece, since all Viterbi paths must converge there. A
+long stretch between such cuts is streamed. Short ones, mostly single words, recur all the time, so
+each worker remembers their ids, and array operations put the texts together.
 """
 
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,7 +26,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 MAX_CACHED_STRETCHES = 2**19
-MAX_CACHED_BYTES = 64
+MAX_CACHED_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,9 @@ class PieceModel:
         model = SentencePieceProcessor(model_file=str(path))
         awkward = " A  ﬁ\t\U000e0001 "
         if model.decode(model.encode(awkward)) != awkward:
-            raise ValueError(f"{path} normalises text or lacks byte fallback, so it is not lossless.")
+            raise ValueError(
+                f"{path} normalises text or lacks byte fallback, so it is not lossless."
+            )
 
         ids, scores, spellings = {}, {}, []
         for number in range(model.vocab_size()):
@@ -71,12 +75,13 @@ class PieceModel:
 
         A null or empty text has no ids, and strings such as ``<s>`` are ordinary text. With
         ``verify``, ``round_trips`` says whether the ids decode to the text. New columns replace
-        those of the same name.
+        those of the same name. Every row gives one row, so an empty table gives none.
         """
-        codec = _Codec(self)
+        # A worker keeps its copy of a broadcast value from task to task, with all that it added.
+        codec, known = _Codec(self), documents.sparkSession.sparkContext.broadcast({})
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            ids = codec.encode(texts)
+            ids = codec.encode(texts, known.value)
             checks = [pc.equal(codec.decode(ids), texts.cast(pa.large_binary()))] if verify else []
             return [ids, pc.list_value_length(ids), *checks]
 
@@ -100,7 +105,9 @@ class PieceModel:
     def segmenter(self) -> Segmenter:
         """The model's search. Scores that are all whole numbers are byte-pair merge ranks."""
         are_ranks = all(score.is_integer() for score in self.scores.values())
-        return Segmenter(self.scores, (byte_pair_steps if are_ranks else unigram_steps)(self.scores))
+        return Segmenter(
+            self.scores, (byte_pair_steps if are_ranks else unigram_steps)(self.scores)
+        )
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +121,8 @@ class _Codec:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array, known: dict[bytes, bytes]) -> pa.ListArray:
         prefixed = pc.utf8_replace_slice(texts, 0, 0, self._model.prefix)
         data, offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, prefixed))
         is_cut = np.ones(len(data) + 1, bool)
@@ -125,7 +131,7 @@ class _Codec:
         cuts = np.flatnonzero(is_cut)
 
         stretches = pc.dictionary_encode(_binary_array(data, cuts))
-        distinct = [self._known.get(own) or self._ids_of(own) for own in as_bytes(stretches.dictionary)]
+        distinct = self._ids_of(as_bytes(stretches.dictionary), known)
         packed, starts = flat_bytes(pa.array(distinct, pa.large_binary()).take(stretches.indices))
         return pa.ListArray.from_arrays(starts[cuts.searchsorted(offsets)] // 4, packed.view("<i4"))
 
@@ -139,15 +145,21 @@ class _Codec:
         trimmed = pc.binary_replace_slice(texts, 0, len(self._model.prefix), "")
         return pc.if_else(pc.starts_with(texts, self._model.prefix), trimmed, texts)
 
-    def _ids_of(self, stretch: bytes) -> bytes:
-        characters = stretch.decode(errors="replace")
-        pieces = self._segmenter.stream(characters, self._segmenter.max_piece_length)
-        ids = b"".join([self._packed_ids.get(piece) or self._in_bytes(piece) for piece in pieces])
-        if len(stretch) <= MAX_CACHED_BYTES:
-            if len(self._known) >= MAX_CACHED_STRETCHES:
-                self._known.clear()
-            self._known[stretch] = ids
-        return ids
+    def _ids_of(self, stretches: np.ndarray, known: dict[bytes, bytes]) -> list[bytes]:
+        """The packed ids of distinct stretches, looked up in ``known`` or else added to it."""
+        found = list(map(known.get, stretches))
+        missing = [own for own, ids in zip(stretches, found) if not ids]
+        short = sorted(own for own in missing if len(own) <= MAX_CACHED_BYTES)
+        paths = self._segmenter.each(own.decode(errors="replace") for own in short)
+        new = dict(zip(short, map(self._pack, paths)))
+        if len(known) < MAX_CACHED_STRETCHES:
+            known |= new
+        for own in set(missing) - new.keys():
+            new[own] = self._pack(self._segmenter.stream(own.decode(errors="replace")))
+        return [ids or new[own] for own, ids in zip(stretches, found)]
+
+    def _pack(self, pieces: Iterable[str]) -> bytes:
+        return b"".join([self._packed_ids.get(piece) or self._in_bytes(piece) for piece in pieces])
 
     def _in_bytes(self, character: str) -> bytes:
         return b"".join(_packed(self._model.byte_ids[byte]) for byte in character.encode())

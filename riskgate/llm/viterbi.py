@@ -32,6 +32,10 @@ class Boundary:
     previous: "Boundary | None"
 
 
+# The newest boundary, and each earlier one that a piece may still start at, with the text since.
+Window = tuple[Boundary, list[tuple[str, Boundary]]]
+
+
 class Segmenter:
     """Cuts text into pieces. A character that no piece covers comes out by itself."""
 
@@ -41,26 +45,42 @@ class Segmenter:
         self._step_score = step_score
         self.max_piece_length = max(map(len, self._pieces), default=1)
 
-    def stream(self, characters: Iterable[str], check_every: int = 1) -> Iterator[str]:
-        """Yield pieces as they become certain, looking for convergence every so many characters."""
-        pieces, prefixes, step_score = self._pieces, self._prefixes, self._step_score
-        newest, window = Boundary(0, 0.0, "", None), []
-        for position, character in enumerate(characters, start=1):
-            window = [
-                (grown, start) for text, start in window if (grown := text + character) in prefixes
-            ]
-            window.append((character, newest))
-            best = IMPOSSIBLE
-            for text, start in window:
-                if text in pieces or text is character:
-                    score = start.score + step_score(start.piece, text)
-                    if score > best:
-                        best, newest = score, Boundary(position, score, text, start)
-                        if score == 0:
-                            break
-            if position % check_every == 0:
-                yield from _commit(_meeting_point([newest, *(start for _, start in window)]))
-        yield from _commit(newest)
+    def stream(self, characters: Iterable[str]) -> Iterator[str]:
+        """Yield each piece as soon as no later character can change it."""
+        window = _start()
+        for character in characters:
+            newest, open_starts = window = self._advance(window, character)
+            yield from _commit(_meeting_point([newest, *(start for _, start in open_starts)]))
+        yield from _commit(window[0])
+
+    def each(self, texts: Iterable[str]) -> Iterator[list[str]]:
+        """The pieces of many short texts. Each resumes where it departs from the one before it."""
+        windows, before = [_start()], ""
+        for text in texts:
+            shared = len(before)
+            while not text.startswith(before[:shared]):
+                shared -= 1
+            del windows[shared + 1 :]
+            for character in text[shared:]:
+                windows.append(self._advance(windows[-1], character))
+            before = text
+            yield _path(windows[-1][0])
+
+    def _advance(self, window: Window, character: str) -> Window:
+        (last, earlier), prefixes = window, self._prefixes
+        open_starts = [
+            (grown, start) for text, start in earlier if (grown := text + character) in prefixes
+        ]
+        open_starts.append((character, last))
+        best = IMPOSSIBLE
+        for text, start in open_starts:
+            if start is last or text in self._pieces:
+                score = start.score + self._step_score(start.piece, text)
+                if score > best:
+                    best, newest = score, Boundary(last.position + 1, score, text, start)
+                    if score == 0:
+                        break
+        return newest, open_starts
 
 
 def unigram_steps(scores: dict[str, float]) -> StepScore:
@@ -108,6 +128,10 @@ def byte_pair_steps(scores: dict[str, float]) -> StepScore:
     return step
 
 
+def _start() -> Window:
+    return Boundary(0, 0.0, "", None), []
+
+
 def _meeting_point(boundaries: list[Boundary]) -> Boundary:
     """The last boundary that the best paths to all of the given ones pass through."""
     heads = {boundary.position: boundary for boundary in boundaries}
@@ -117,11 +141,16 @@ def _meeting_point(boundaries: list[Boundary]) -> Boundary:
     return heads.popitem()[1]
 
 
-def _commit(end: Boundary) -> list[str]:
-    """The pieces between the previous commit and a boundary, which becomes the paths' new root."""
-    pieces, boundary = [], end
+def _path(boundary: Boundary) -> list[str]:
+    """The pieces between the last commit and a boundary."""
+    pieces = []
     while boundary.previous:
         pieces.append(boundary.piece)
         boundary = boundary.previous
-    end.previous = None
     return pieces[::-1]
+
+
+def _commit(boundary: Boundary) -> list[str]:
+    """Hand over the path to a boundary, which becomes the root of all later paths."""
+    pieces, boundary.previous = _path(boundary), None
+    return pieces
