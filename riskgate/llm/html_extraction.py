@@ -1,9 +1,11 @@
 """Main-text extraction that learns each host's boilerplate from what its pages repeat.
 
 Pages are reduced to text blocks and shuffled once, by host. A large host is dealt over several
-shards, and its counts are still exact: a run that is frequent in the host must be as frequent in
-some shard, so each shard's suffix array nominates runs, all shards count the nominees, and the sums
-decide. Blocks that repeated runs cover are removed, and the unique ones stay.
+shards, and its counts are still exact. Each shard's suffix array reports the runs that reach half
+the required share there. Less than half of a frequent run's pages can go unreported, so the runs
+whose reports add up to half the requirement include all frequent ones, and their number does not
+grow with the host. All shards then count those few, and the sums decide. Blocks that repeated runs
+cover are removed, and the unique ones stay.
 
 Repeats cannot reveal a reader's comment, a one-off advert or anything on a host's only page. So
 elements that the markup itself declares to be furniture are left out of the token stream.
@@ -26,15 +28,17 @@ from riskgate.operators.skew import lookup_small
 
 HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
 SHARD = ["host", "shard"]
+RUN_COUNTS = "host string, shards long, host_pages long, run long, pages long"
 
 
 @dataclass(frozen=True)
 class MainTextExtractor:
-    """What counts as boilerplate. ``shard_bytes`` of HTML make one task, and change no result.
+    """What counts as boilerplate. The two shard limits size the tasks, and change no result.
 
-    A block is repeated if runs of ``run_tokens`` tokens, each found in at least ``min_pages`` pages,
-    cover ``min_cover`` of its words. It is *template* if those runs are in ``template_share`` of the
-    host's pages, and *rotating*, like a teaser or an advert, if they are in ``rotating_share``.
+    A block is repeated if runs of ``run_tokens`` tokens, each found in at least ``min_pages``
+    pages, cover ``min_cover`` of its words. It is *template* if those runs are in
+    ``template_share`` of the host's pages, and *rotating*, like a teaser or an advert, if they are
+    in ``rotating_share``.
 
     Template is removed. Rotating blocks are too, unless they are most of what is left, because the
     page is then a copy of another. Inside a marked article only template is removed, which must be
@@ -47,7 +51,8 @@ class MainTextExtractor:
     min_article_pages: int = 8
     template_share: float = 0.6
     rotating_share: float = 0.02
-    shard_bytes: int = 2**21
+    shard_pages: int = 256
+    shard_bytes: int = 2**24
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """One row per row of ``page_id``, ``url`` and ``html``; other columns are ignored.
@@ -55,17 +60,20 @@ class MainTextExtractor:
         ``text`` has one block per line, and is empty for null or empty HTML. ``n_chars`` is its
         length, and ``n_repeated_blocks`` counts the blocks removed as repeats. Rows that share a
         ``page_id``, or have none, count as one page. Pages without a readable host form one host.
+        Pages of any length are read whole, and no pages give no rows.
         """
         shards = self._sharded(pages)
-        nominated = shards.applyInArrow(
-            lambda own: self._nominate(own), "host string, shards long, run long"
+        reported = shards.applyInArrow(lambda own: self._report(own), RUN_COUNTS)
+        needed = F.greatest(
+            F.lit(self.min_pages), F.ceil(F.col("host_pages") * self.rotating_share)
         )
-        counted = shards.cogroup(_to_all_shards(nominated.distinct())).applyInArrow(
-            lambda own, runs: self._count(own, runs), f"{nominated.schema.toDDL()}, pages long"
+        nominees = _added_up(reported).where(2 * F.col("pages") >= needed).drop("pages")
+        counted = shards.cogroup(_to_all_shards(nominees)).applyInArrow(
+            lambda own, runs: self._count(own, runs), RUN_COUNTS
         )
-        totals = counted.groupBy(nominated.columns).agg(F.sum("pages").alias("pages"))
+        frequent = _added_up(counted).where(F.col("pages") >= needed)
         identity = pages.select("page_id", "url").schema.toDDL()
-        cleaned = shards.cogroup(_to_all_shards(totals)).applyInArrow(
+        cleaned = shards.cogroup(_to_all_shards(frequent)).applyInArrow(
             lambda own, runs: self._clean(own, runs),
             f"{identity}, text string, n_repeated_blocks long",
         )
@@ -79,7 +87,7 @@ class MainTextExtractor:
             pages.groupBy("host")
             .agg(
                 F.ceil(F.sum(F.octet_length("html")) / self.shard_bytes).alias("by_size"),
-                F.ceil(F.count("*") * 256 / self.shard_bytes).alias("by_rows"),
+                F.ceil(F.count("*") / self.shard_pages).alias("by_rows"),
                 F.count_distinct("page").alias("host_pages"),
             )
             .select("host", F.greatest("by_size", "by_rows").alias("shards"), "host_pages")
@@ -94,13 +102,14 @@ class MainTextExtractor:
             .groupBy(SHARD)
         )
 
-    def _nominate(self, pages: pa.Table) -> pa.Table:
-        """The runs of which this shard has at least its proportional part of the pages needed."""
+    def _report(self, pages: pa.Table) -> pa.Table:
+        """The runs of which this shard has half of its proportional part of the pages needed."""
         here, overall = _page_counts(pages)
         needed = max(self.min_pages, math.ceil(self.rotating_share * overall))
-        runs = self._stream(pages).repeated_runs(-(-needed * here // overall))
-        labels = {name: pa.repeat(pages[name][0], len(runs)) for name in ("host", "shards")}
-        return pa.table({**labels, "run": runs})
+        runs, found = self._stream(pages).repeated_runs(-(-needed * here // (2 * overall)))
+        host = {"host": pages["host"][0], "shards": pages["shards"][0], "host_pages": overall}
+        labels = {name: pa.repeat(value, len(runs)) for name, value in host.items()}
+        return pa.table({**labels, "run": runs, "pages": found})
 
     def _count(self, pages: pa.Table, runs: pa.Table) -> pa.Table:
         found = np.zeros(len(runs), np.int64)
@@ -131,7 +140,9 @@ class MainTextExtractor:
             return stream.covered_share(runs["run"].to_numpy()[frequent]) >= self.min_cover
 
         def if_lesser(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-            return part & (2 * np.bincount(row, words * part) < np.bincount(row, words * whole))[row]
+            return part & (
+                2 * np.bincount(row, words * part) < np.bincount(row, words * whole)
+            )[row]
 
         marked = pages["marked"].to_numpy()[row]
         template = repeated(self.min_pages, self.template_share)
@@ -154,6 +165,10 @@ def _read_blocks(pages: pa.Array) -> list[list]:
     return [["\n".join(blocks) for blocks, _ in read], [marked for _, marked in read]]
 
 
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(counts.drop("pages").columns).agg(F.sum("pages").alias("pages"))
+
+
 def _to_all_shards(runs: DataFrame) -> GroupedData:
     every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     return runs.withColumn("shard", every).groupBy(SHARD)

@@ -61,13 +61,14 @@ class TokenStream:
         page_of, runs = numbered(pages)[0][row_of], window_hashes(hashes, run_tokens).view(np.int64)
         return cls(blocks, row_of_block, block_of, tokens, page_of, starts_run, runs, run_tokens)
 
-    def repeated_runs(self, min_pages: int) -> np.ndarray:
-        """The hashes of the runs that at least ``min_pages`` distinct pages contain."""
+    def repeated_runs(self, min_pages: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the runs in at least ``min_pages`` distinct pages, and in how many."""
         suffixes, intervals = sorted_suffixes(self.tokens, self.run_tokens)
         wanted = self.starts_run[suffixes] & (np.bincount(intervals)[intervals] >= min_pages)
         suffixes, intervals = suffixes[wanted], intervals[wanted]
-        repeated = self._pages_by_label(intervals, suffixes)[intervals] >= min_pages
-        return np.unique(self.run_hashes[suffixes[repeated]])
+        pages = self._pages_by_label(intervals, suffixes)[intervals]
+        chosen = (pages >= min_pages) & (np.diff(intervals, prepend=0) > 0)
+        return self.run_hashes[suffixes[chosen]], pages[chosen]
 
     def pages_containing(self, runs: np.ndarray) -> np.ndarray:
         """How many distinct pages contain each of the given runs."""
