@@ -64,9 +64,10 @@ def running(
 ) -> DataFrame:
     """Add one column per fold, computed over each key's rows in ascending ``order``.
 
-    Keys and order columns must not be null or NaN, and must together identify a row. With no keys
-    the order is global. ``shaped_like`` is a cheaper frame with about the same keys and order, such
-    as the rows before an aggregation, from which to choose the slices.
+    Order columns must not be null or NaN, and must tell a key's rows apart unless they are equal.
+    Null is a key like any other, and with no keys the order is global. ``shaped_like`` is a cheaper
+    frame with about the same keys and order, such as the rows before an aggregation, from which to
+    choose the slices.
     """
     cuts = _cuts(frame if shaped_like is None else shaped_like, keys, order)
     if not cuts:
@@ -77,18 +78,20 @@ def running(
     is_hot = key_hash(keys).isin(*{cut[0] for cut in cuts})
     sliced = placed.withColumn(_SLICE, F.when(is_hot, _cuts_passed(placed, cuts)).otherwise(0))
     in_slice, in_key = Frames.of([*keys, _SLICE], order), Frames.of(keys, [_SLICE])
+    owner = F.struct(*keys, _SLICE)
     # One row per slice of a hot key: at most twice the number of cuts, whatever the data's size.
     carried = (
         sliced.where(is_hot)
         .groupBy(*keys, _SLICE)
         .agg(*(fold.summary.alias(name) for name, fold in folds.items()))
         .withColumns({f"_far_{name}": f.across(F.col(name), in_key) for name, f in folds.items()})
-        .drop(*folds)
+        .withColumn("_owner", owner)
+        .drop(*folds, *keys, _SLICE)
     )
     return (
         sliced.drop(_POSITION)
         .withColumns({f"_near_{name}": fold.within(in_slice) for name, fold in folds.items()})
-        .join(F.broadcast(carried), [*keys, _SLICE], "left")
+        .join(F.broadcast(carried), owner == F.col("_owner"), "left")
         .select(
             *frame.columns,
             *(
