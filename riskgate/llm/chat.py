@@ -141,13 +141,17 @@ def format_conversations(
     rendered = _rendered_turns(turns, visitor, trained_role)
     order = ["unnumbered", "turn", "role", "body"]
     # Only the choice of tasks looks at these beginnings; the order itself is by whole texts.
-    outline = rendered.withColumns({name: F.substring(name, 1, 16) for name in ("role", "body")})
-    placed = running(
-        rendered, ["conversation"], order, {"offset": sum_before("chars")}, shaped_like=outline
+    outline = turns.select(
+        *_turn_order(),
+        *(
+            F.substring(F.coalesce(value, F.lit("")), 1, 16).alias(name)
+            for name, value in {"role": F.col("role"), "body": F.get("parts", 0)["text"]}.items()
+        ),
     )
+    placed = running(rendered, ["conv_id"], order, {"offset": sum_before("chars")}, outline)
     text = F.concat("opening", "body", F.lit(TURN_END)).alias("text")
     segments = placed.groupBy(
-        "conversation", F.floor(F.col("offset") / segment_chars).alias("segment")
+        "conv_id", F.floor(F.col("offset") / segment_chars).alias("segment")
     ).agg(F.sort_array(F.collect_list(F.struct("offset", text, "marks"))).alias("turns"))
 
     def marks_in_segment(turn: Column) -> Column:
@@ -158,7 +162,7 @@ def format_conversations(
     spans = F.filter(marks, lambda mark: mark["trained"] & (mark["end"] > mark["start"]))
     attachments = F.filter(marks, lambda mark: mark["kind"] != "text")
     return segments.withColumn("marks", F.flatten(F.transform("turns", marks_in_segment))).select(
-        "conversation.conv_id",
+        "conv_id",
         "segment",
         F.array_join("turns.text", "").alias("formatted"),
         (_total(marks["tokens"]) + 2 * F.size("turns")).alias("n_tokens"),
@@ -198,6 +202,11 @@ def read_back_digests(formatted: DataFrame) -> DataFrame:
     return ordered.select(*needed, "formatted").mapInArrow(digest_in_order, schema)
 
 
+def _turn_order() -> list[Column]:
+    turn = F.coalesce("turn", F.lit(0)).alias("turn")
+    return [F.col("conv_id"), F.isnull("turn").alias("unnumbered"), turn]
+
+
 def _rendered_turns(turns: DataFrame, visitor: PartVisitor, trained_role: str) -> DataFrame:
     """Each turn's ``opening``, ``body``, length in ``chars``, and ``marks`` of its parts."""
     role, pieces, lengths = F.coalesce("role", F.lit("")), F.col("pieces"), F.col("lengths")
@@ -213,9 +222,7 @@ def _rendered_turns(turns: DataFrame, visitor: PartVisitor, trained_role: str) -
         )
 
     flat = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.isnull("turn").alias("unnumbered"),
-        F.coalesce("turn", F.lit(0)).alias("turn"),
+        *_turn_order(),
         role.alias("role"),
         F.concat(F.lit('<turn role="'), _escaped(role, ROLE_ESCAPES), F.lit('">')).alias("opening"),
         F.transform(F.coalesce("parts", F.array()), visitor.visit).alias("pieces"),
