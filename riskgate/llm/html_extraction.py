@@ -41,14 +41,16 @@ class MainTextExtractor:
     in ``rotating_share``.
 
     Template is removed. Rotating blocks are too, unless they are most of what is left, because the
-    page is then a copy of another. Inside a marked article only template is removed, which must be
-    in ``min_article_pages`` pages and be the lesser part of the article.
+    page is then a copy of another. Articles quote each other, so inside a marked one a block goes
+    only if it is in ``article_share`` of the pages, at least ``min_article_pages``, and such blocks
+    are the lesser part of the article.
     """
 
     run_tokens: int = 8
     min_cover: float = 0.6
     min_pages: int = 3
     min_article_pages: int = 8
+    article_share: float = 0.9
     template_share: float = 0.6
     rotating_share: float = 0.02
     shard_pages: int = 256
@@ -147,7 +149,7 @@ class MainTextExtractor:
         marked = pages["marked"].to_numpy()[row]
         template = repeated(self.min_pages, self.template_share)
         rotating = repeated(self.min_pages, self.rotating_share) & ~template
-        in_article = if_lesser(repeated(self.min_article_pages, self.template_share), marked)
+        in_article = if_lesser(repeated(self.min_article_pages, self.article_share), marked)
         return np.where(marked, in_article, template | if_lesser(rotating, ~template))
 
     def _stream(self, pages: pa.Table) -> TokenStream:
