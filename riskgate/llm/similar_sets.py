@@ -32,7 +32,7 @@ MAX_UNSCREENED_SLICES = 8
 class SetLinker:
     """Links sets whose Jaccard similarity is at least ``threshold``.
 
-    The other settings size the tasks, and never change which nodes end up connected.
+    The other settings size the tasks. Whatever they are, no link within a bucket is lost.
     """
 
     threshold: float
