@@ -11,7 +11,7 @@ too large to investigate is split into communities of equal size.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.functions.numbers import floor_div
+from riskgate.functions.numbers import floor_div, or_zero
 from riskgate.operators.components import connected_components, star_edges
 from riskgate.operators.running import rows_before, running, sum_overall
 from riskgate.operators.selection import first_per_group
@@ -43,19 +43,9 @@ def find_communities(transactions: DataFrame, max_size: int = MAX_COMMUNITY_SIZE
     members = materialize(_split(_Web(ties).clusters(), max_size))
     communities = name_groups(members, transactions, "community").where("community_size > 1")
     communities = materialize(communities)
-    placed = lookup(links, communities, ["user_id"], "identifier", "left")
-    placed = materialize(
-        placed.select("user_id", "identifier", "community_id", "strength", fellows.alias("all"))
-    )
-    inside = F.when(F.isnotnull("sharers"), F.col("strength") * fellows / F.col("all")).otherwise(0)
-    together = placed.groupBy("identifier", "community_id").agg(F.count("*").alias("sharers"))
-    attachments = (
-        lookup(placed, together, ["identifier", "community_id"], "user_id", "left")
-        .groupBy("user_id")
-        .agg((F.sum(inside) / F.sum("strength")).alias("attachment"))
-    )
     described = ["community_id", "community_size", "fraud_users", "attachment", "cluster_id"]
-    return attachments.join(communities, "user_id", "left").select("user_id", *described)
+    linked = _attachments(links, communities).join(communities, "user_id", "left")
+    return linked.select("user_id", *described)
 
 
 def collusion_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +114,18 @@ def _shared_links(transactions: DataFrame) -> DataFrame:
     return with_sharers(materialize(uses), ["identifier"]).where(F.col("sharers") > 1)
 
 
+def _attachments(links: DataFrame, communities: DataFrame) -> DataFrame:
+    """Per linked user, the mean share of an identifier's other users who are in their community."""
+    placed = materialize(lookup(links, communities, ["user_id"], "identifier", "left"))
+    together = placed.groupBy("identifier", "community_id").agg(F.count("*").alias("together"))
+    inside = or_zero((F.col("together") - 1) / (F.col("sharers") - 1))
+    return (
+        lookup(placed, together, ["identifier", "community_id"], "user_id", "left")
+        .groupBy("user_id")
+        .agg((F.sum(F.col("strength") * inside) / F.sum("strength")).alias("attachment"))
+    )
+
+
 def _split(clusters: DataFrame, max_size: int) -> DataFrame:
     """Cut each cluster into as few equal parts as fit, keeping an identifier's users adjacent."""
     clusters = materialize(clusters)

@@ -8,7 +8,7 @@ archive, a store of its own inside the history's folder. Last, it lets go of the
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.functions.times import utc_day
@@ -23,6 +23,7 @@ from riskgate.streaming.screening import screen_messages
 KEEP_DAYS = 30
 # The tables that grow with the stream, and the column that says when each row arrived.
 ARRIVAL_TIMES = {"screened": "arrived_at", "quarantine": "broker_time", "alerts": "arrived_at"}
+SEALED_NAMES = {table: f"sealed_{table}" for table in ARRIVAL_TIMES}
 REMOVED_COLUMNS = "arrival_day date, expired boolean, scored_removed long, rejected_removed long"
 
 _SEALING, _RELEASING = "retention-seal", "retention-release"
@@ -80,7 +81,12 @@ def history_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seal(commit: Commit) -> None:
     for table in filter(commit.has_table, ARRIVAL_TIMES):
-        commit.empty(table, into=f"sealed_{table}")
+        commit.empty(table, into=SEALED_NAMES[table])
+
+
+def _release(commit: Commit) -> None:
+    for name in filter(commit.has_table, SEALED_NAMES.values()):
+        commit.empty(name)
 
 
 def _finish_sealed(history: TableStore, archive: TableStore, keep_days: int) -> None:
@@ -89,12 +95,11 @@ def _finish_sealed(history: TableStore, archive: TableStore, keep_days: int) ->
     seal = latest.last_step(_SEALING)
     if seal is None or latest.has_applied(_RELEASING, seal):
         return
-    tables = [table for table in ARRIVAL_TIMES if latest.has_table(f"sealed_{table}")]
+    names = {table: name for table, name in SEALED_NAMES.items() if latest.has_table(name)}
     if not archive.latest().has_applied("archiving", seal):
-        _extend(
-            archive, {table: latest.read(f"sealed_{table}") for table in tables}, seal, keep_days
-        )
-    history.apply(_RELEASING, seal, lambda commit: [commit.empty(f"sealed_{t}") for t in tables])
+        sealed = {table: latest.read(name) for table, name in names.items()}
+        _extend(archive, sealed, seal, keep_days)
+    history.apply(_RELEASING, seal, _release)
 
 
 def _extend(archive: TableStore, sealed: dict[str, DataFrame], seal: int, keep_days: int) -> None:
@@ -123,9 +128,7 @@ def _extend(archive: TableStore, sealed: dict[str, DataFrame], seal: int, keep_d
         def rewrite(table: str) -> DataFrame:
             parts = [added[table]] if table in added else []
             parts += [before.read(table, days=days)] if before.has_table(table) else []
-            rows = reduce(
-                lambda one, other: one.unionByName(other, allowMissingColumns=True), parts
-            )
+            rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
             commit.replace_days(table, rows.where(~goes[table]), "arrival_day", days)
             lost = (goes[table] & F.lit(table == name) for name in ("screened", "quarantine"))
             return rows.select(day, expired, *(flag.cast("long") for flag in lost))
@@ -133,13 +136,9 @@ def _extend(archive: TableStore, sealed: dict[str, DataFrame], seal: int, keep_d
         tables = [table for table in ARRIVAL_TIMES if table in added or before.has_table(table)]
         losses = concurrently(spark, [partial(rewrite, table) for table in tables])
         by_day = _union(spark, [removed, *losses], REMOVED_COLUMNS).groupBy(day)
-        totals = map(_total, ("scored_removed", "rejected_removed"))
+        totals = (F.sum(name).alias(name) for name in ("scored_removed", "rejected_removed"))
         commit.replace("removed", by_day.agg(F.max("expired").alias("expired"), *totals))
 
 
 def _union(spark: SparkSession, frames: list[DataFrame], schema: str) -> DataFrame:
     return reduce(DataFrame.union, frames, empty_frame(spark, schema))
-
-
-def _total(name: str) -> Column:
-    return F.sum(name).alias(name)
