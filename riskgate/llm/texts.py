@@ -64,6 +64,7 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filled = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy()) // CHUNK_BYTES
             edges = [0, *(np.flatnonzero(np.diff(filled)) + 1), batch.num_rows]
             yield from (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]))
+        pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> np.ndarray:

@@ -25,7 +25,8 @@ from riskgate.llm.viterbi import Segmenter, byte_pair_steps, unigram_steps
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
-MAX_CACHED_STRETCHES = 2**19
+# About 40 MB per worker. Frequent words tend to come first, so a full cache just stops growing.
+MAX_CACHED_STRETCHES = 2**18
 MAX_CACHED_BYTES = 32
 
 

@@ -105,7 +105,7 @@ def byte_pair_steps(scores: dict[str, float]) -> StepScore:
             at = merges.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    @lru_cache(maxsize=2**18)
+    @lru_cache(maxsize=2**15)
     def step(previous: str, piece: str) -> float:
         """Replay both histories in merge order, and see whether a merge across them ever wins."""
         if history(piece)[-1][0] != piece:
