@@ -13,14 +13,11 @@ from riskgate.schemas import ddl, wire_name
 # The column in which ``with_fields`` leaves the parsed object.
 BODY = "_body"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 
 # Random, so that no sender can close the envelope or pass a string off as a bare token.
 _SEAL = secrets.token_hex(8)
+_NO_VALUES = f"('{_SEAL}null', '{_SEAL}NaN')"
 
 # From the end of the last match, past punctuation and strings, to the next bare value.
 _BARE_TOKEN = (
@@ -29,7 +26,9 @@ _BARE_TOKEN = (
 )
 
 
-def with_parsed(frame: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+def with_parsed(
+    frame: DataFrame, name: str, text: Column, data_type: str, **options: str
+) -> DataFrame:
     """Add a column with the parsed text, null unless it is exactly one JSON value of that type.
 
     ``from_json`` overlooks whatever follows the first value and keeps parts of broken documents,
@@ -38,7 +37,7 @@ def with_parsed(frame: DataFrame, name: str, text: Column, data_type: str) -> Da
     """
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f'],"seal":"{_SEAL}"}}'))
     schema = f"items array<{data_type}>, seal string, broken string"
-    envelope = F.from_json(wrapped, schema, _STRICT)
+    envelope = F.from_json(wrapped, schema, _STRICT | options)
     is_whole = f"_envelope.seal = '{_SEAL}' AND _envelope.broken IS NULL"
     single = F.expr(f"if({is_whole} AND size(_envelope.items) = 1, _envelope.items, NULL)")
     return frame.withColumn("_envelope", envelope).select(
@@ -49,36 +48,48 @@ def with_parsed(frame: DataFrame, name: str, text: Column, data_type: str) -> Da
 def with_fields(frame: DataFrame, text: Column, kinds: dict[str, str]) -> DataFrame:
     """Add a column for each field of a JSON object, and ``BODY``, which is null if it is none.
 
-    A field's kind is ``string``, ``boolean``, ``bigint``, ``double``, ``timestamp``, or ``text``
-    for a string that takes any other value as its JSON text. Absent, mistyped and NaN fields are
-    null. Bare NaN is the only token allowed beyond JSON.
-
-    Spark's parser respells numbers, and cannot tell a bare NaN from a quoted one. So every bare
-    token is first quoted behind a seal, which keeps both its type and its exact text.
+    A field's kind is ``timestamp`` or a type that ``typed`` knows. Absent and mistyped fields are
+    null.
     """
     parsed_as = {
-        wire_name(name): "variant" if kind == "string" else "string" for name, kind in kinds.items()
+        wire_name(name): "string" if kind == "timestamp" else "variant"
+        for name, kind in kinds.items()
     }
-    fields = F.struct(*(_field(name, kind) for name, kind in kinds.items()))
+    objects = with_parsed(frame, BODY, text, f"struct<{ddl(parsed_as)}>")
+    return _with_converted(objects, (_field(name, kind) for name, kind in kinds.items()))
+
+
+def with_exact_fields(frame: DataFrame, text: Column, kinds: dict[str, str]) -> DataFrame:
+    """Like ``with_fields``, but a string field takes any other value as its exact JSON text.
+
+    Bare NaN is null in every field, and is the only token allowed beyond JSON. Spark's parser
+    respells numbers and cannot tell a bare NaN from a quoted one, so an extra pass first quotes
+    every bare token behind a seal, which keeps both its type and its text.
+    """
     sealed = F.regexp_replace(text, _BARE_TOKEN, f'$1"{_SEAL}$2"')
-    # Behind a generator, each field is converted once however many filters test it.
-    objects = with_parsed(frame, BODY, sealed, f"struct<{ddl(parsed_as)}>")
-    return objects.select("*", F.inline(F.array(fields)))
+    parsed_as = ddl({wire_name(name): "string" for name in kinds})
+    objects = with_parsed(
+        frame, BODY, sealed, f"struct<{parsed_as}>", allowNonNumericNumbers="false"
+    )
+    return _with_converted(objects, (_unsealed(name, kind) for name, kind in kinds.items()))
 
 
 def has_key(name: str) -> Column:
     """After ``with_fields``: whether the object names a field at all."""
-    return F.isnotnull(_as_sent(name))
+    return F.expr(f"{_as_sent(name)} IS NOT NULL")
 
 
 def has_value(name: str) -> Column:
-    """After ``with_fields``: whether a field was sent as anything but null or NaN."""
-    return has_key(name) & ~_as_sent(name).cast("string").isin(f"{_SEAL}null", f"{_SEAL}NaN")
+    """After ``with_exact_fields``: whether a field was sent as anything but null or NaN."""
+    return F.expr(f"coalesce({_as_sent(name)} NOT IN {_NO_VALUES}, false)")
 
 
-def only_string(value: Column) -> Column:
-    """A variant's text if JSON gave it as a string, and else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def typed(value: Column, kind: str) -> Column:
+    """A variant as a string, boolean, bigint or double; null if JSON gave it another type."""
+    given = F.schema_of_variant(value)
+    # Numbers come in many types. Of the other values, only these two would survive the cast.
+    fits = ~given.isin("STRING", "BOOLEAN") if kind == "double" else given == kind.upper()
+    return F.when(fits, value.try_cast(kind))
 
 
 def json_record(columns: Iterable[str]) -> Column:
@@ -87,25 +98,32 @@ def json_record(columns: Iterable[str]) -> Column:
     return F.to_json(F.expr(f"struct({record})"), ISO_TIME_OPTIONS | {"ignoreNullFields": "false"})
 
 
-def _as_sent(name: str) -> Column:
-    return F.col(f"{BODY}.{wire_name(name)}")
+def _as_sent(name: str) -> str:
+    return f"{BODY}.`{wire_name(name)}`"
+
+
+def _with_converted(objects: DataFrame, fields: Iterable[Column]) -> DataFrame:
+    """Behind a generator, each field is converted once however many filters test it."""
+    return objects.select("*", F.inline(F.array(F.struct(*fields))))
 
 
 @built_once
 def _field(name: str, kind: str) -> Column:
-    sent = only_string(_as_sent(name)) if kind == "string" else _as_sent(name)
-    is_bare = sent.startswith(_SEAL)
-    token = F.when(is_bare & has_value(name), F.substr(sent, F.lit(len(_SEAL) + 1)))
-    match kind:
-        case "text":
-            nested = F.regexp_replace(sent, f'"{_SEAL}([^"]*)"', "$1")
-            value = F.when(is_bare, token).when(sent.contains(_SEAL), nested).otherwise(sent)
-        case "string":
-            value = F.when(~is_bare, sent)
-        case "timestamp":
-            value = parse_iso_time(sent)
-        case _:
-            value = token.try_cast(kind)
-            if kind == "boolean":
-                value = F.when(token.isin("true", "false"), value)
-    return value.alias(name)
+    sent = F.col(_as_sent(name))
+    return (parse_iso_time(sent) if kind == "timestamp" else typed(sent, kind)).alias(name)
+
+
+@built_once
+def _unsealed(name: str, kind: str) -> Column:
+    """Written as SQL, since building these call by call takes longer than a small batch does."""
+    if kind == "timestamp":
+        return _field(name, kind)
+    sent = _as_sent(name)
+    is_bare = f"startswith({sent}, '{_SEAL}')"
+    token = f"if({is_bare} AND {sent} NOT IN {_NO_VALUES}, substr({sent}, {len(_SEAL) + 1}), NULL)"
+    nested = f"""regexp_replace({sent}, '"{_SEAL}([^"]*)"', '$1')"""
+    by_kind = {
+        "string": f"if({is_bare}, {token}, if(contains({sent}, '{_SEAL}'), {nested}, {sent}))",
+        "boolean": f"CASE {sent} WHEN '{_SEAL}true' THEN true WHEN '{_SEAL}false' THEN false END",
+    }
+    return F.expr(by_kind.get(kind, f"try_cast({token} AS {kind})")).alias(name)

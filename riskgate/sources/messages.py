@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgate.functions.json_fields import BODY, has_value, json_record, with_fields
+from riskgate.functions.json_fields import BODY, has_value, json_record, with_exact_fields
 from riskgate.functions.numbers import any_of, finite, or_zero
 from riskgate.functions.reuse import built_once
 from riskgate.schemas import TRANSACTION_FIELDS
@@ -42,10 +42,9 @@ def decode(messages: DataFrame, extra_fields: dict[str, str] | None = None) -> D
     ``msg_value``. ``extra_fields`` maps further keys to read to their types.
     """
     raw = F.col("msg_value")
-    texts = {name: "text" for name, kind in TRANSACTION_FIELDS.items() if kind == "string"}
-    kinds = TRANSACTION_FIELDS | texts | (extra_fields or {})
+    kinds = TRANSACTION_FIELDS | (extra_fields or {})
     return (
-        with_fields(messages, F.try_validate_utf8(raw.cast("string")), kinds)
+        with_exact_fields(messages, F.try_validate_utf8(raw.cast("string")), kinds)
         .withColumn("status", _status())
         .withColumn("msg_value", F.when(F.col("status") != ACCEPTED, raw))
         .drop(BODY)
