@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 _SEAL = secrets.token_hex(8)
 _NO_VALUES = f"('{_SEAL}null', '{_SEAL}NaN')"
 
+# More would give Spark's generated method over 8,000 bytes, which the JVM only ever interprets.
+_FIELDS_PER_GENERATOR = 8
+
 # From the end of the last match, past punctuation and strings, to the next bare value.
 _BARE_TOKEN = (
     r'\G((?:[\s{}\[\]:,]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
@@ -104,7 +108,9 @@ def _as_sent(name: str) -> str:
 
 def _with_converted(objects: DataFrame, fields: Iterable[Column]) -> DataFrame:
     """Behind a generator, each field is converted once however many filters test it."""
-    return objects.select("*", F.inline(F.array(F.struct(*fields))))
+    for some in batched(fields, _FIELDS_PER_GENERATOR):
+        objects = objects.select("*", F.inline(F.array(F.struct(*some))))
+    return objects
 
 
 @built_once
@@ -119,11 +125,12 @@ def _unsealed(name: str, kind: str) -> Column:
     if kind == "timestamp":
         return _field(name, kind)
     sent = _as_sent(name)
+    is_plain, is_given = f"NOT contains({sent}, '{_SEAL}')", f"{sent} NOT IN {_NO_VALUES}"
     is_bare = f"startswith({sent}, '{_SEAL}')"
-    token = f"if({is_bare} AND {sent} NOT IN {_NO_VALUES}, substr({sent}, {len(_SEAL) + 1}), NULL)"
-    nested = f"""regexp_replace({sent}, '"{_SEAL}([^"]*)"', '$1')"""
+    token = f"if({is_bare} AND {is_given}, substr({sent}, {len(_SEAL) + 1}), NULL)"
+    restored = f"""regexp_replace({sent}, '^{_SEAL}|"{_SEAL}([^"]*)"', '$1')"""
     by_kind = {
-        "string": f"if({is_bare}, {token}, if(contains({sent}, '{_SEAL}'), {nested}, {sent}))",
+        "string": f"CASE WHEN {is_plain} THEN {sent} WHEN {is_given} THEN {restored} END",
         "boolean": f"CASE {sent} WHEN '{_SEAL}true' THEN true WHEN '{_SEAL}false' THEN false END",
     }
     return F.expr(by_kind.get(kind, f"try_cast({token} AS {kind})")).alias(name)

@@ -10,12 +10,17 @@ from riskgate.catalog import all_queries
 from riskgate.operators.skew import fits_broadcast
 from riskgate.plans.signals import amounts
 from riskgate.session import MAX_BROADCAST_BYTES, LoopState, materialize, result_of, shared_folder
+from riskgate.sources import messages
+from riskgate.sources.tables import read_table
 from riskgate.sqltext import has_sql
 from tests.compare import physical_plan
 from tests.parallel import start_cases
 
 QUERIES = all_queries()
 
+# HotSpot leaves longer methods to its interpreter.
+MAX_COMPILED_METHOD_BYTES = 8_000
+
 
 @pytest.fixture
 def plan_of(spark, sample_dir):
@@ -40,6 +45,14 @@ def test_a_filtered_feed_is_parsed_once(plan_of):
     assert plan_of("alert_spikes").count("from_json(") == 1
 
 
+@pytest.mark.parametrize("extra_fields", [0, 20])
+def test_the_jvm_can_compile_the_decoder(spark, sample_dir, capsys, extra_fields):
+    extra = {f"note_{number}": "string" for number in range(extra_fields)}
+    messages.decode(read_table(spark, sample_dir, "topic_messages"), extra).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= MAX_COMPILED_METHOD_BYTES
+
+
 def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*\(latitude,-90", plan_of("impossible_travel"))
 
