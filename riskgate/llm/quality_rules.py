@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from riskgate.llm.binomial import upper_bound
 from riskgate.llm.corpus import attach, read_corpus_table
 from riskgate.llm.texts import Words, as_bytes, count_between, flat_bytes, map_texts, offsets_of
+from riskgate.operators.skew import fits_broadcast
 from riskgate.session import materialize
 
 SIGNALS = (
@@ -172,10 +173,11 @@ def keep_good_documents(
 ) -> DataFrame:
     """Calibrate the rules, and return the documents that they keep, with all columns unchanged.
 
-    Texts are measured twice rather than shuffled. Null and empty texts fail the base checks.
+    Texts are read twice rather than shuffled. Null and empty texts fail the base checks.
     """
     inputs = ["doc_id", policy.stratum, "text"]
-    calibration = calibrate(measure_texts(documents.select(*inputs)), labels, policy)
+    holdout = _without_unlabelled_texts(documents.select(*inputs), labels)
+    calibration = calibrate(measure_texts(holdout), labels, policy)
     others = F.struct("*").dropFields("text").alias("others")
     measured = measure_texts(documents.select(*inputs, others), keep_text=True)
     kept = judge(measured, calibration, policy).where("kept")
@@ -199,6 +201,19 @@ def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _without_unlabelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Blank the texts that calibration ignores, unless finding them would take a shuffle.
+
+    Their rows stay, since every stratum counts towards the correction and gets a level.
+    """
+    ids = labels.select("doc_id")
+    if not fits_broadcast(ids):
+        return documents
+    labelled = documents.join(F.broadcast(ids), "doc_id", "left_semi")
+    others = documents.drop("text").join(F.broadcast(ids), "doc_id", "left_anti")
+    return labelled.unionByName(others, allowMissingColumns=True)
+
+
 def _signals(texts: pa.Array) -> list[np.ndarray]:
     words, (data, offsets) = Words.of(texts), flat_bytes(texts)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.ids]

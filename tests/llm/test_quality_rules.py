@@ -102,6 +102,17 @@ def test_base_limits_hold_without_labels_and_all_columns_pass_through(cramped):
     assert_same_rows(rows_of(kept), rows_of(documents.where("doc_id IN (0, 2) OR doc_id IS NULL")))
 
 
+def test_filtering_agrees_with_the_verdicts_whether_labels_are_few_or_many(
+    spark, cramped, sample_dir
+):
+    expected = sorted(column(document_verdicts(spark, sample_dir).where("kept"), "doc_id"))
+    for session in (spark, cramped):
+        documents, labels = (
+            session.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels")
+        )
+        assert sorted(column(keep_good_documents(documents, labels), "doc_id")) == expected
+
+
 def test_the_sample_loses_its_junk_and_keeps_its_good_documents(spark, sample_dir):
     verdicts = by_key(document_verdicts(spark, sample_dir), "doc_id")
     expected = sql_rows(sample_dir, sql_text("base_quality_signals"))
