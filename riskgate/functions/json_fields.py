@@ -20,8 +20,8 @@ _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 _SEAL = secrets.token_hex(8)
 _NO_VALUES = f"('{_SEAL}null', '{_SEAL}NaN')"
 
-# More would give Spark's generated method over 8,000 bytes, which the JVM only ever interprets.
-_FIELDS_PER_GENERATOR = 8
+# Keeps the methods that Spark generates under 8,000 bytes, past which the JVM only interprets them.
+_FIELDS_PER_GENERATOR = 4
 
 # From the end of the last match, past punctuation and strings, to the next bare value.
 _BARE_TOKEN = (
