@@ -55,21 +55,22 @@ def fold_in_amounts(profiles: DataFrame, transactions: DataFrame) -> DataFrame:
     """
     count, mean = F.col("total_transactions"), finite("avg_amount")
     deviation = F.when(count == 1, 0.0).otherwise(finite("std_amount"))
-    earlier = moments(count, mean, deviation * deviation * (count - 1))
+    stored = moments(count, mean, deviation * deviation * (count - 1))
+    earlier = F.when(all_present(mean, deviation), stored).alias("earlier")
     added = (
         transactions.dropna(subset="user_id")
         .groupBy("user_id")
         .agg(moments_of(finite("amount")).alias("added"))
     )
-    both = merge_moments(F.when(all_present(mean, deviation), earlier), F.col("added"))
+    both = merge_moments(F.col("earlier"), F.col("added"))
     statistics = {
         "new_transactions": or_zero("added.n"),
         "total_transactions": or_zero("both.n"),
         "avg_amount": F.col("both.mean"),
         "std_amount": F.when(F.isnotnull("both"), or_zero(sample_deviation(F.col("both")))),
     }
-    joined = profiles.select(*PROFILE_FIELDS).join(added, "user_id", "full")
-    return joined.withColumn("both", both).withColumns(statistics).drop("added", "both")
+    joined = profiles.select(*PROFILE_FIELDS, earlier).join(added, "user_id", "full")
+    return joined.withColumn("both", both).withColumns(statistics).drop("earlier", "added", "both")
 
 
 def load_amounts(

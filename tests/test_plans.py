@@ -8,6 +8,7 @@ import pytest
 
 from riskgate.catalog import all_queries
 from riskgate.operators.skew import fits_broadcast
+from riskgate.plans.profiles.loading import fold_in_amounts
 from riskgate.plans.signals import amounts
 from riskgate.session import MAX_BROADCAST_BYTES, LoopState, materialize, result_of, shared_folder
 from riskgate.sources import messages
@@ -27,6 +28,17 @@ def plan_of(spark, sample_dir):
     return lambda name: physical_plan(QUERIES[name](spark, sample_dir))
 
 
+@pytest.fixture
+def longest_method(capsys):
+    """The bytes of the longest method that Spark generates for a frame."""
+
+    def measure(frame) -> int:
+        frame.explain("codegen")
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+    return measure
+
+
 @pytest.mark.parametrize(
     "name", ["rule_matches", "direct_alerts", "encode_features", "merged_live_feed"]
 )
@@ -46,11 +58,19 @@ def test_a_filtered_feed_is_parsed_once(plan_of):
 
 
 @pytest.mark.parametrize("extra_fields", [0, 20])
-def test_the_jvm_can_compile_the_decoder(spark, sample_dir, capsys, extra_fields):
+def test_the_jvm_can_compile_the_decoder(spark, sample_dir, longest_method, extra_fields):
     extra = {f"note_{number}": "string" for number in range(extra_fields)}
-    messages.decode(read_table(spark, sample_dir, "topic_messages"), extra).explain("codegen")
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
-    assert max(map(int, sizes)) <= MAX_COMPILED_METHOD_BYTES
+    decoded = messages.decode(read_table(spark, sample_dir, "topic_messages"), extra)
+    assert longest_method(decoded) <= MAX_COMPILED_METHOD_BYTES
+
+
+def test_the_jvm_can_compile_the_merge_of_profiles(spark, sample_dir, longest_method):
+    # An adaptive plan has no code to show until it has run.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    tables = ("stored_profiles", "bank_transactions")
+    merged = fold_in_amounts(*(read_table(session, sample_dir, table) for table in tables))
+    assert longest_method(merged) <= MAX_COMPILED_METHOD_BYTES
 
 
 def test_filters_reach_the_scan(plan_of):
