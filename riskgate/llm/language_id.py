@@ -1,10 +1,12 @@
 """Language identification by compression: a text's language is the one that codes it shortest.
 
 Spark counts byte grams over all training texts and freezes them into one context tree per language.
-Scoring is then a single pass without a shuffle.
+Scoring is then a single pass without a shuffle. Counts too many to send to every task stay in a
+table instead, and joins give the same code lengths.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,11 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from riskgate.functions.literals import constant
 from riskgate.llm.context_tree import ContextTree
-from riskgate.llm.corpus import is_held_out, read_corpus_table
-from riskgate.llm.texts import CHUNK_BYTES, flat_bytes, map_texts, numbered
-from riskgate.operators.skew import lookup_small
+from riskgate.llm.corpus import is_held_out, quoted, read_corpus_table
+from riskgate.llm.gram_table import joined_code_lengths
+from riskgate.llm.texts import CHUNK_BYTES, flat_bytes, map_texts, numbered, text_or_empty
 from riskgate.session import materialize
 
 UNDETERMINED = "und"
@@ -25,6 +30,12 @@ MAX_ORDER = 6
 START_BYTE = 0xFF
 # A task adds up its counts in memory, and hands them on whenever it holds this many.
 MAX_PENDING_COUNTS = 2**20
+# Texts scored by joins are grouped so that a group's bytes times the languages are about this many.
+GROUP_CODE_LENGTHS = 2**23
+# What a row weighs in its group besides its text.
+ROW_BYTES = 64
+
+PREDICTION = "lang_pred string, score double, code_bits double"
 
 
 @dataclass(frozen=True)
@@ -35,22 +46,22 @@ class LanguageModel:
     order: int
 
     @classmethod
-    def fit(cls, documents: DataFrame, order: int = 3, max_grams: int = 2**20) -> "LanguageModel":
+    def fit(
+        cls, documents: DataFrame, order: int = 3, max_grams: int = 2**20
+    ) -> "LanguageModel | JoinedLanguageModel":
         """Learn from every byte of every row that has a ``lang`` and a non-empty ``text``.
 
-        Contexts are up to ``order`` bytes long. A gram enters its tree if it makes up a fixed share
-        of the language's bytes, so the trees are deep only where the language has evidence. That
-        share is set so that all trees together never exceed ``max_grams``, whatever the corpus.
-        Repeated rows count each time.
+        Contexts are up to ``order`` bytes long, and every gram is kept. Up to ``max_grams`` of them
+        are held as trees, and more stay in a table; that limit changes no prediction. Repeated rows
+        count each time.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
         counts = materialize(gram_counts(documents, order))
-        sizes = counts.where("order = 0").groupBy("lang").agg(F.sum("count").alias("bytes"))
-        quota = max_grams // ((order + 1) * max(1, sizes.count()))
-        is_frequent = F.col("count") / F.col("bytes") * quota >= 1
-        frequent = lookup_small(counts, sizes, ["lang"], "gram").where(is_frequent)
-        table = frequent.select("lang", "order", "gram", "count").toArrow()
+        if counts.count() > max_grams:
+            languages = sorted(name for (name,) in counts.select("lang").distinct().collect())
+            return JoinedLanguageModel(counts, languages, order)
+        table = counts.select("lang", "order", "gram", "count").toArrow()
 
         trees = {}
         for language in sorted(table["lang"].unique().to_pylist()):
@@ -66,33 +77,63 @@ class LanguageModel:
         and null bits. Every row gives one row, so an empty table gives none. The new columns
         replace those of the same name.
         """
-        schema = "lang_pred string, score double, code_bits double"
-        return map_texts(documents, self._predict, schema, keep_text=keep_text)
+        return map_texts(documents, self._predict, PREDICTION, keep_text=keep_text)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each text (columns) under each language (rows)."""
-        bits = np.zeros((len(self.trees), len(texts)))
-        for grams, offsets in _gram_blocks(texts, self.order):
-            place, distinct = numbered(grams)
-            by_value = np.argsort(distinct)
-            lengths = np.empty(len(distinct))
-            present = np.flatnonzero(np.diff(offsets))
-            for row, tree in zip(bits, self.trees.values()):
-                lengths[by_value] = tree.code_lengths(distinct[by_value])
-                row[present] += np.add.reduceat(lengths[place], offsets[present])
-        return bits
+        return _text_bits(texts, self.order, [tree.code_lengths for tree in self.trees.values()])
 
     def _predict(self, texts: pa.Array) -> list:
         if not self.trees:
             return [[value] * len(texts) for value in (UNDETERMINED, 0.0, None)]
-        bits = self.code_lengths(texts)
-        shortest = bits.min(axis=0)
-        has_letter = pc.match_substring_regex(texts, r"\pL")
-        return [
-            pc.if_else(has_letter, pa.array([*self.trees]).take(bits.argmin(axis=0)), UNDETERMINED),
-            pc.if_else(has_letter, 1 / np.exp2(shortest - bits).sum(axis=0), 0.0),
-            pc.if_else(has_letter, shortest, None),
-        ]
+        return _predictions(texts, [*self.trees], self.code_lengths(texts))
+
+
+@dataclass(frozen=True)
+class JoinedLanguageModel:
+    """The table of all gram counts, and its languages in alphabetical order."""
+
+    counts: DataFrame
+    languages: list[str]
+    order: int
+
+    def identify(self, documents: DataFrame, keep_text: bool = False) -> DataFrame:
+        """What ``LanguageModel.identify`` gives, without any task holding the whole model.
+
+        Rows are dealt evenly into groups, and each group gets the code lengths of its own grams.
+        """
+        languages, order, added = self.languages, self.order, StructType.fromDDL(PREDICTION)
+        kept = documents.drop(*added.names, *([] if keep_text else ["text"])).columns
+        passed = [f"_{place}" for place in range(len(kept))]
+        rows = documents.select(*map(quoted, kept), text_or_empty()).toDF(*passed, "text")
+        rows = self._grouped(rows)
+        grams = materialize(
+            rows.select("group", "text")
+            .groupBy("group")
+            .applyInArrow(lambda own: _distinct_grams(own, order), "group long, gram long")
+        )
+        lengths = grams.join(self._lengths(grams.select("gram").distinct()), "gram")
+        groups = rows.groupBy("group").cogroup(lengths.groupBy("group"))
+        result = StructType([*rows.select(passed).schema, *added])
+        predicted = groups.applyInArrow(
+            lambda own, bits: _predict_group(own, bits, languages, order, result), result
+        )
+        return predicted.toDF(*kept, *added.names)
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``group``, by a lot that is stored so that every pass sees the same."""
+        rows = materialize(rows.withColumn("group", F.xxhash64(F.monotonically_increasing_id())))
+        ((size,),) = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).collect()
+        groups = math.ceil((size or 1) * len(self.languages) / GROUP_CODE_LENGTHS)
+        return rows.withColumn("group", F.pmod("group", F.lit(groups)))
+
+    def _lengths(self, grams: DataFrame) -> DataFrame:
+        """Each gram's ``bits``, as an array in the order of the languages."""
+        every = F.explode(constant(self.languages, "array<string>"))
+        wanted = materialize(grams).withColumn("lang", every)
+        by_language = F.sort_array(F.collect_list(F.struct("lang", "bits")))
+        lengths = joined_code_lengths(wanted, self.counts, self.order)
+        return lengths.groupBy("gram").agg(by_language["bits"].alias("bits"))
 
 
 def gram_counts(documents: DataFrame, order: int) -> DataFrame:
@@ -134,6 +175,50 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.identify(documents.select("doc_id", is_held_out().alias("held_out"), "text"))
 
 
+def _text_bits(
+    texts: pa.Array, order: int, coders: Sequence[Callable[[np.ndarray], np.ndarray]]
+) -> np.ndarray:
+    """The bits of each text (columns) by each coder (rows), which gives those of sorted grams."""
+    bits = np.zeros((len(coders), len(texts)))
+    for grams, offsets in _gram_blocks(texts, order):
+        place, distinct = numbered(grams)
+        by_value = np.argsort(distinct)
+        lengths = np.empty(len(distinct))
+        present = np.flatnonzero(np.diff(offsets))
+        for row, coder in zip(bits, coders):
+            lengths[by_value] = coder(distinct[by_value])
+            row[present] += np.add.reduceat(lengths[place], offsets[present])
+    return bits
+
+
+def _predictions(texts: pa.Array, languages: list[str], bits: np.ndarray) -> list[pa.Array]:
+    shortest = bits.min(axis=0)
+    has_letter = pc.match_substring_regex(texts, r"\pL")
+    return [
+        pc.if_else(has_letter, pa.array(languages).take(bits.argmin(axis=0)), UNDETERMINED),
+        pc.if_else(has_letter, 1 / np.exp2(shortest - bits).sum(axis=0), 0.0),
+        pc.if_else(has_letter, shortest, None),
+    ]
+
+
+def _distinct_grams(rows: pa.Table, order: int) -> pa.Table:
+    blocks = _gram_blocks(rows["text"].combine_chunks(), order)
+    grams = pa.chunked_array([pc.unique(own) for own, _ in blocks], pa.int64()).unique()
+    return pa.table({"group": pa.repeat(rows["group"][0], len(grams)), "gram": grams})
+
+
+def _predict_group(
+    rows: pa.Table, lengths: pa.Table, languages: list[str], order: int, result: StructType
+) -> pa.Table:
+    texts, lengths = rows["text"].combine_chunks(), lengths.sort_by("gram")
+    grams = lengths["gram"].to_numpy()
+    bits = pc.list_flatten(lengths["bits"]).to_numpy().reshape(-1, len(languages))
+    coders = [lambda wanted, own=own: own[grams.searchsorted(wanted)] for own in bits.T]
+    made = _predictions(texts, languages, _text_bits(texts, order, coders))
+    passed = rows.drop_columns(["text", "group"])
+    return pa.table([*passed.columns, *made], result.names).cast(to_arrow_schema(result))
+
+
 def _gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The gram that ends at each byte, in bounded blocks, with the texts' offsets in each."""
     data, offsets = flat_bytes(texts)

@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from riskgate.llm import language_id
-from riskgate.llm.language_id import LanguageModel, predicted_languages
+from riskgate.llm.language_id import JoinedLanguageModel, LanguageModel, predicted_languages
 from tests.compare import by_key, rows_of
 from tests.llm.samples import ODD_TEXTS, numbered_texts, prose, table, with_clashes
 
@@ -61,14 +62,46 @@ def test_code_lengths_are_those_of_a_plain_coder(languages, monkeypatch, block_b
     assert np.allclose(languages.code_lengths(pa.array(texts)), expected)
 
 
-def test_a_pruned_tree_keeps_its_size_bound_and_is_still_a_distribution(examples):
-    trees = LanguageModel.fit(examples, max_grams=320).trees.values()
-    assert 20 < sum(len(level.grams) - 1 for tree in trees for level in tree.levels) <= 320
+def test_the_trees_hold_every_gram_and_are_distributions(examples):
+    size = language_id.gram_counts(examples, 3).count()
+    assert isinstance(LanguageModel.fit(examples, max_grams=size - 1), JoinedLanguageModel)
+    trees = LanguageModel.fit(examples, max_grams=size).trees.values()
+    assert sum(len(level.grams) - 1 for tree in trees for level in tree.levels) == size
     for context in (b"abc", b"\xff\xff\xff", b"qq ", b"zzz"):
         grams = int.from_bytes(context) * 256 + np.arange(256)
         assert all(np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1) for tree in trees)
 
 
+def test_a_word_seen_once_in_a_large_language_still_counts(spark):
+    rows = [("aa", "abc " * 50_000 + "quixotry"), ("zz", "zed")]
+    found = LanguageModel.fit(table(spark, rows, EXAMPLES)).identify(
+        numbered_texts(spark, ["quixotry"])
+    )
+    bits = pytest.approx(plain_code_length([rows[0][1]], "quixotry"))
+    assert tuple(found.select("lang_pred", "code_bits").first()) == ("aa", bits)
+
+
+@pytest.mark.parametrize(("order", "max_grams"), [(0, 1), (3, 320), (6, 320)])
+def test_a_model_past_its_size_bound_predicts_the_same(cramped, monkeypatch, order, max_grams):
+    monkeypatch.setattr(language_id, "GROUP_CODE_LENGTHS", 200)
+    rows = [(language, text) for language, texts in TRAINING.items() for text in texts]
+    examples = table(cramped, rows, EXAMPLES)
+    texts = [*ODD_TEXTS, "ab", "ab", "zéz", prose(random.Random(5), 50, "abcéz")]
+    documents = with_clashes(numbered_texts(cramped, texts), "score", "group").withColumns(
+        {"seen": F.timestamp_seconds("doc_id"), "tags": F.create_map("doc_id", F.array("text"))}
+    )
+    model = LanguageModel.fit(examples, order, max_grams)
+    found = sorted(model.identify(documents, keep_text=True).collect())
+    expected = sorted(LanguageModel.fit(examples, order).identify(documents, True).collect())
+    for own, other in zip(found, expected, strict=True):
+        assert list(own.asDict()) == list(other.asDict())
+        assert own[:-2] == other[:-2]
+        np.testing.assert_allclose(*np.array([own[-2:], other[-2:]], float), rtol=1e-9)
+    plain = min(plain_code_length(own, texts[-1], order) for own in TRAINING.values())
+    assert found[-1]["code_bits"] == pytest.approx(plain)
+    assert model.identify(documents.limit(0)).isEmpty()
+
+
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark, languages):
     late_majority = prose(CHANCE, 100_000, "abc") + prose(CHANCE, 200_000, "céz")
     texts = [None, "", "12 😀 ?!", "abba cab", "zéz", late_majority]
@@ -83,8 +116,9 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark, la
 @pytest.mark.parametrize(
     ("rows", "answer"), [([("b", "same"), ("a", "same")], ("a", 0.5)), ([], ("und", 0))]
 )
-def test_ties_go_to_the_first_name_and_nothing_learned_to_none(spark, rows, answer):
-    model = LanguageModel.fit(table(spark, rows, EXAMPLES))
+@pytest.mark.parametrize("bound", [{}, {"max_grams": 0}])
+def test_ties_go_to_the_first_name_and_nothing_learned_to_none(spark, rows, answer, bound):
+    model = LanguageModel.fit(table(spark, rows, EXAMPLES), **bound)
     found = model.identify(numbered_texts(spark, ["some"] * 2)).select("lang_pred", "score")
     assert found.collect() == [answer] * 2
 
