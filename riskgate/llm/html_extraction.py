@@ -1,11 +1,14 @@
 """Main-text extraction that learns each host's boilerplate from what its pages repeat.
 
 Pages are reduced to text blocks and shuffled once, by host. A large host is dealt over several
-shards, and its counts are still exact. Each shard's suffix array reports the runs that reach half
-the required share there. Less than half of a frequent run's pages can go unreported, so the runs
-whose reports add up to half the requirement include all frequent ones, and their number does not
-grow with the host. All shards then count those few, and the sums decide. Blocks that repeated runs
-cover are removed, and the unique ones stay.
+shards, and its counts are still exact. Where a host has text outside marked articles, each shard's
+suffix array counts all of its runs, and the sums go back to the shards that hold them. Blocks that
+repeated runs cover are removed, and the unique ones stay.
+
+Inside marked articles only runs in most of the host's pages matter, so a host with no other text
+needs fewer counts. Each shard reports the runs that reach half the required share there. Less than
+half of a frequent run's pages can go unreported, so the runs whose reports add up to half the
+requirement include all frequent ones. All shards then count only those few.
 
 Repeats cannot reveal a reader's comment, a one-off advert or anything on a host's only page. So
 elements that the markup itself declares to be furniture are left out of the token stream.
@@ -17,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgate.llm.corpus import read_corpus_table
@@ -28,7 +31,8 @@ from riskgate.operators.skew import lookup_small
 
 HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
 SHARD = ["host", "shard"]
-RUN_COUNTS = "host string, shards long, host_pages long, run long, pages long"
+REPORTS = "host string, shards long, needed long, run long, pages long"
+RUN_COUNTS = "host string, shard long, run long, pages long"
 
 
 @dataclass(frozen=True)
@@ -41,9 +45,10 @@ class MainTextExtractor:
     in ``rotating_share``.
 
     Template is removed. Rotating blocks are too, unless they are most of what is left, because the
-    page is then a copy of another. Articles quote each other, so inside a marked one a block goes
-    only if it is in ``article_share`` of the pages, at least ``min_article_pages``, and such blocks
-    are the lesser part of the article.
+    page is then a copy of another. The other repeated blocks then go by the same rule, however
+    large the host. Articles quote each other, so inside a marked one a block goes only if it is in
+    ``article_share`` of the pages, at least ``min_article_pages``, and such blocks are the lesser
+    part of the article.
     """
 
     run_tokens: int = 8
@@ -65,23 +70,25 @@ class MainTextExtractor:
         Pages of any length are read whole, and no pages give no rows.
         """
         shards = self._sharded(pages)
-        reported = shards.applyInArrow(lambda own: self._report(own), RUN_COUNTS)
-        needed = F.greatest(
-            F.lit(self.min_pages), F.ceil(F.col("host_pages") * self.rotating_share)
-        )
-        nominees = _added_up(reported).where(2 * F.col("pages") >= needed).drop("pages")
+        reported = shards.applyInArrow(lambda own: self._report(own), REPORTS)
+        nominees = _added_up(reported).where("run IS NULL OR 2 * pages >= needed").drop("pages")
         counted = shards.cogroup(_to_all_shards(nominees)).applyInArrow(
             lambda own, runs: self._count(own, runs), RUN_COUNTS
         )
-        frequent = _added_up(counted).where(F.col("pages") >= needed)
+        in_host = F.sum("pages").over(Window.partitionBy("host", "run"))
+        frequent = counted.withColumn("pages", in_host).where(F.col("pages") >= self._fewest_pages)
         identity = pages.select("page_id", "url").schema.toDDL()
-        cleaned = shards.cogroup(_to_all_shards(frequent)).applyInArrow(
+        cleaned = shards.cogroup(frequent.groupBy(SHARD)).applyInArrow(
             lambda own, runs: self._clean(own, runs),
             f"{identity}, text string, n_repeated_blocks long",
         )
         n_chars = F.length("text").cast("long").alias("n_chars")
         return cleaned.select("page_id", "url", "text", n_chars, "n_repeated_blocks")
 
+    @property
+    def _fewest_pages(self) -> int:
+        return min(self.min_pages, self.min_article_pages)
+
     def _sharded(self, pages: DataFrame) -> GroupedData:
         host = F.coalesce(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host")
         pages = pages.select("page_id", "url", host, F.xxhash64("page_id").alias("page"), "html")
@@ -105,19 +112,34 @@ class MainTextExtractor:
         )
 
     def _report(self, pages: pa.Table) -> pa.Table:
-        """The runs of which this shard has half of its proportional part of the pages needed."""
+        """The runs of which this shard has half of its part of the pages needed inside articles.
+
+        A shard with text outside marked articles adds a null run, which asks for all to be counted.
+        """
         here, overall = _page_counts(pages)
-        needed = max(self.min_pages, math.ceil(self.rotating_share * overall))
-        runs, found = self._stream(pages).repeated_runs(-(-needed * here // (2 * overall)))
-        host = {"host": pages["host"][0], "shards": pages["shards"][0], "host_pages": overall}
+        needed = max(self.min_article_pages, math.ceil(self.article_share * overall))
+        stream = self._stream(pages)
+        runs, found = stream.repeated_runs(-(-needed * here // (2 * overall)))
+        if stream.block_words()[~pages["marked"].to_numpy()[stream.row_of_block]].any():
+            runs = pa.concat_arrays([pa.array(runs), pa.nulls(1, pa.int64())])
+            found = np.append(found, 0)
+        host = {"host": pages["host"][0], "shards": pages["shards"][0], "needed": needed}
         labels = {name: pa.repeat(value, len(runs)) for name, value in host.items()}
         return pa.table({**labels, "run": runs, "pages": found})
 
-    def _count(self, pages: pa.Table, runs: pa.Table) -> pa.Table:
-        found = np.zeros(len(runs), np.int64)
-        if len(pages) and len(runs):
-            found = self._stream(pages).pages_containing(runs["run"].to_numpy())
-        return runs.drop_columns("shard").append_column("pages", pa.array(found)).filter(found > 0)
+    def _count(self, pages: pa.Table, nominees: pa.Table) -> pa.Table:
+        """How many of this shard's pages hold each run that is asked for."""
+        if not len(pages) or not len(nominees):
+            runs = found = np.zeros(0, np.int64)
+        elif nominees["run"].null_count:
+            fewest = self._fewest_pages if pages["shards"][0].as_py() == 1 else 1
+            runs, found = self._stream(pages).repeated_runs(fewest)
+        else:
+            runs = nominees["run"].to_numpy()
+            found = self._stream(pages).pages_containing(runs)
+        shard = pages if len(pages) else nominees
+        labels = {name: pa.repeat(shard[name][0], len(runs)) for name in SHARD}
+        return pa.table({**labels, "run": runs, "pages": found}).filter(found > 0)
 
     def _clean(self, pages: pa.Table, runs: pa.Table) -> pa.Table:
         result = pages.select(["page_id", "url", "text"])
@@ -147,10 +169,12 @@ class MainTextExtractor:
             )[row]
 
         marked = pages["marked"].to_numpy()[row]
-        template = repeated(self.min_pages, self.template_share)
-        rotating = repeated(self.min_pages, self.rotating_share) & ~template
+        gone = repeated(self.min_pages, self.template_share)
+        # Widespread repeats go first, so that a story on a few pages still loses its adverts.
+        for share in (self.rotating_share, 0):
+            gone = gone | if_lesser(repeated(self.min_pages, share) & ~gone, ~gone)
         in_article = if_lesser(repeated(self.min_article_pages, self.article_share), marked)
-        return np.where(marked, in_article, template | if_lesser(rotating, ~template))
+        return np.where(marked, in_article, gone)
 
     def _stream(self, pages: pa.Table) -> TokenStream:
         texts = pages["text"].combine_chunks()

@@ -95,6 +95,20 @@ def test_repeats_alone_clean_a_site_without_telling_markup_however_it_is_sharded
         assert [found[number]["n_repeated_blocks"] for number in (0, 89, 90, 100)] == [3, 2, 1, 0]
 
 
+@pytest.mark.parametrize("shard_pages", [16, 1_000])
+def test_three_pages_make_a_repeat_however_large_the_host(spark, shard_pages):
+    chance = random.Random(10)
+    notice, quote, advert = (prose(chance, 11) for _ in range(3))
+    stories = [prose(chance, 60) for _ in range(397)] + [prose(chance, 60)] * 3
+    extras = [notice] * 3 + [quote] * 2 + [""] * 375 + [advert] * 20
+    whole = [f"{story}\n{extra}".strip() for story, extra in zip(stories, extras)]
+    markup = ["<div>" + text.replace("\n", "</div><div>") for text in whole]
+    markup[2] = f"<article>{markup[2]}</article>"
+    pages = table(spark, [(n, "//large.example", html) for n, html in enumerate(markup)], PAGES)
+    found = by_key(MainTextExtractor(shard_pages=shard_pages).extract(pages), "page_id")
+    assert [found[n]["text"] for n in range(400)] == [*stories[:2], *whole[2:5], *stories[5:]]
+
+
 def test_every_row_gives_a_row_and_repeated_rows_are_one_page(spark):
     long = prose(random.Random(9), 200_000)
     sentence = "nine words that a repeated row must not lose"
