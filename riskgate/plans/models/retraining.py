@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import accumulate, product
+from itertools import accumulate, chain, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from riskgate.scoring.training import (
     DEFAULT_SHAPE,
     ForestShape,
     TrainingSet,
+    forests_at_once,
     train_forest,
     training_rows,
 )
@@ -66,15 +67,17 @@ def tune_forest(
     others = [rows.where(F.col("fold") != number) for number in range(FOLDS)]
     training_sets = concurrently(spark, (partial(TrainingSet.of, own) for own in others))
 
-    def validate(shape_no: int, fold_no: int) -> DataFrame:
-        model = training_sets[fold_no].fit(shapes[shape_no])
-        scored = model.score(rows.where(F.col("fold") == fold_no))
-        score = F.col("model_score").alias("score")
-        return scored.select(F.lit(shape_no).alias("shape_no"), "fold", "label_is_fraud", score)
-
-    trials = product(range(len(shapes)), range(FOLDS))
-    scores = concurrently(spark, (partial(validate, *trial) for trial in trials))
-    quality = ranking_quality(reduce(DataFrame.union, scores), ["shape_no", "fold"])
+    def validate(fold_no: int) -> list[DataFrame]:
+        held_out = rows.where(F.col("fold") == fold_no)
+        outcome = "fold", "label_is_fraud", F.col("model_score").alias("score")
+        return [
+            model.score(held_out).select(F.lit(shape_no).alias("shape_no"), *outcome)
+            for shape_no, model in enumerate(training_sets[fold_no].fit_each(shapes))
+        ]
+
+    at_once = forests_at_once(spark, rows.count() * (FOLDS - 1) // FOLDS)
+    scores = concurrently(spark, (partial(validate, number) for number in range(FOLDS)), at_once)
+    quality = ranking_quality(reduce(DataFrame.union, chain(*scores)), ["shape_no", "fold"])
     mean_auc = dict(quality.groupBy("shape_no").avg("roc_auc").collect())
     best = max(range(len(shapes)), key=lambda number: mean_auc.get(number) or 0)
     train_forest(rows, shapes[best]).save(model_dir)

@@ -1,38 +1,44 @@
 """Training forests with MLlib, and converting them to the layout that screening loads."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.functions.numbers import all_present, finite, or_zero
 from riskgate.scoring.descent import NODE_LISTS
 from riskgate.scoring.encoders import CODE_COLUMNS, NUMBER_FEATURES, Encoders, learn_classes
 from riskgate.scoring.forest import ForestModel
-from riskgate.session import materialize, scratch_folder
+from riskgate.session import MAX_CONCURRENT_JOBS, materialize, scratch_folder
 from riskgate.sources.tables import literal_rows
 
-# Every task sends statistics for all open nodes, which is not worth it for fewer rows. The number
-# of tasks decides the bootstrap samples, so it follows the rows alone, not the cluster.
+# Every task sends statistics for all open nodes, which costs more than a small task's rows do. So
+# only a few tasks are small, and those fill up before more are added.
 MIN_ROWS_PER_TASK = 10_000
-MAX_TASKS = 512
+MAX_ROWS_PER_TASK = 250_000
+MAX_SMALL_TASKS = 12
+
+# MLlib caches a few hundred bytes per example for as long as a forest grows.
+CACHED_ROWS_PER_CORE = 2_000_000
 
 
 @dataclass(frozen=True)
 class ForestShape:
     """How a forest is grown. Fraud sits in the tail of the amounts, which takes many bins.
 
-    The trees learn from about ``max_rows`` labelled rows at most, drawn by a seeded hash of
-    ``seq``.
+    The trees learn from all labelled rows, unless ``max_rows`` asks for about that many at most,
+    drawn by a seeded hash of ``seq``.
     """
 
     num_trees: int = 30
     max_depth: int = 8
     max_bins: int = 128
-    max_rows: int = 5_000_000
+    max_rows: int | None = None
     seed: int = 7
 
     def params(self) -> dict:
@@ -55,6 +61,18 @@ def training_rows(transactions: DataFrame) -> DataFrame:
     return transactions.where(usable)
 
 
+def training_tasks(rows: int) -> int:
+    """How many tasks grow a forest. This decides the bootstrap samples, so only the rows count."""
+    small_tasks = min(math.ceil(rows / MIN_ROWS_PER_TASK), MAX_SMALL_TASKS)
+    return max(small_tasks, math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
+def forests_at_once(spark: SparkSession, rows: int) -> int:
+    """How many forests of so many rows can grow side by side and still keep them cached."""
+    room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(1, min(room // max(rows, 1), MAX_CONCURRENT_JOBS))
+
+
 def train_forest(transactions: DataFrame, shape: ForestShape = DEFAULT_SHAPE) -> ForestModel:
     """Fit encoders and a forest on the usable rows. Without any, the model scores nothing."""
     return TrainingSet.of(transactions, shape).fit(shape)
@@ -77,12 +95,13 @@ class TrainingSet:
         if not count:
             return cls(encoders, None)
 
-        lot = F.pmod(F.xxhash64(F.lit(shape.seed), "seq"), F.lit(count))
-        drawn = encoders.with_features(rows.where(lot < shape.max_rows))
-        tasks = min(math.ceil(min(count, shape.max_rows) / MIN_ROWS_PER_TASK), MAX_TASKS)
+        if shape.max_rows is not None and count > shape.max_rows:
+            lot = F.pmod(F.xxhash64(F.lit(shape.seed), "seq"), F.lit(count))
+            rows, count = rows.where(lot < shape.max_rows), shape.max_rows
         examples = (
-            drawn.select("seq", "features", F.col("label_is_fraud").cast("double").alias("label"))
-            .repartition(tasks, "seq")
+            encoders.with_features(rows)
+            .select("seq", "features", F.col("label_is_fraud").cast("double").alias("label"))
+            .repartition(training_tasks(count), "seq")
             .sortWithinPartitions("seq")
         )
         return cls(encoders, examples.withColumn("features", array_to_vector("features")))
@@ -101,6 +120,48 @@ class TrainingSet:
         fitted = RandomForestRegressor(**shape.params(), bootstrap=True).fit(self.examples)
         return ForestModel(_stored_layout(spark, fitted), self.encoders)
 
+    def fit_each(self, shapes: Sequence[ForestShape]) -> list[ForestModel]:
+        """One forest per shape, from examples that are encoded only once.
+
+        Trees grow level by level, so of shapes that differ only in depth, the deepest one's forest
+        holds the others as its upper levels.
+        """
+        if self.examples is None:
+            return [self.fit(shape) for shape in shapes]
+        deepest, models = {}, {}
+        self.examples.persist(StorageLevel.DISK_ONLY)
+        try:
+            for shape in sorted(shapes, key=lambda shape: -shape.max_depth):
+                family = replace(shape, max_depth=0)
+                if family in deepest:
+                    trees = _upper_levels(deepest[family].trees, shape.max_depth)
+                    models[shape] = ForestModel(trees, self.encoders)
+                else:
+                    models[shape] = deepest[family] = self.fit(shape)
+        finally:
+            self.examples.unpersist()
+        return [models[shape] for shape in shapes]
+
+
+def _upper_levels(trees: DataFrame, depth: int) -> DataFrame:
+    """The trees with their nodes at ``depth`` turned into leaves."""
+
+    def children(level: Column, _: Column) -> Column:
+        left = F.transform(level, lambda node: F.get("left_child", node))
+        right = F.transform(level, lambda node: F.get("right_child", node))
+        return F.filter(F.concat(left, right), lambda node: node >= 0)
+
+    def unless_last(value: Column, node: Column) -> Column:
+        return F.when(F.array_contains("last_level", node), -1).otherwise(value)
+
+    last_level = F.aggregate(F.array_repeat(F.lit(0), depth), F.array(F.lit(0)), children)
+    splits = ("left_child", "right_child", "split_feature")
+    return (
+        trees.withColumn("last_level", last_level)
+        .withColumns({name: F.transform(name, unless_last) for name in splits})
+        .drop("last_level")
+    )
+
 
 def _stored_layout(spark: SparkSession, fitted: RandomForestRegressionModel) -> DataFrame:
     """Regroup the node table of a saved MLlib forest into one row per tree."""

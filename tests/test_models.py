@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -56,6 +57,12 @@ def has_known_texts(rows: pd.DataFrame, training: pd.DataFrame) -> pd.Series:
     return rows[list(CODE_COLUMNS)].isin(training[list(CODE_COLUMNS)].to_dict("list")).all(axis=1)
 
 
+def copies(spark, count: int):
+    """The ordinary transaction, labelled genuine, under so many arrival numbers."""
+    ordinary = frame(spark, [transaction(0, label_is_fraud=False)]).drop("seq")
+    return spark.range(count).toDF("seq").crossJoin(F.broadcast(ordinary))
+
+
 def test_a_trained_forest_ranks_the_held_out_weeks(spark, sample_dir, history, tmp_path):
     scored = table_of(train_and_validate(read_transactions(spark, sample_dir), str(tmp_path)))
     held_out = history.query("held_out")
@@ -107,6 +114,38 @@ def test_a_bound_on_examples_leaves_the_encoders_whole(spark):
     assert training.encoders.classes.where("feature = 'currency'").count() == 400
 
 
+def test_millions_of_rows_all_become_examples(spark):
+    assert TrainingSet.of(copies(spark, 5_100_000)).examples.count() == 5_100_000
+
+
+def test_training_tasks_fill_up_before_more_are_added(spark):
+    assert TrainingSet.of(copies(spark, 300_000)).examples.rdd.getNumPartitions() == 12
+
+
+def test_shallow_forests_are_read_off_a_deep_one_and_score_as_if_grown(spark, monkeypatch):
+    chance, rows = random.Random(8), []
+    for seq in range(600):
+        values = {name: chance.uniform(0, 80) for name in NUMBER_FEATURES}
+        is_fraud = chance.uniform(0, 240) < sum(values.values())
+        rows.append(transaction(seq, label_is_fraud=is_fraud, **values))
+    rows = frame(spark, rows)
+    training = TrainingSet.of(rows)
+    shapes = [ForestShape(3, max_depth=2), ForestShape(3, max_depth=5), ForestShape(2, max_depth=2)]
+    expected = [by_key(training.fit(shape).score(rows)) for shape in shapes]
+
+    grown, grow = [], RandomForestRegressor.fit
+
+    def recorded(forest, examples):
+        grown.append((forest.getNumTrees(), forest.getMaxDepth()))
+        return grow(forest, examples)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recorded)
+    assert [by_key(model.score(rows)) for model in training.fit_each(shapes)] == expected
+    assert expected[0] != expected[1]
+    assert grown == [(3, 5), (2, 2)]
+    assert not training.examples.is_cached
+
+
 def test_tuning_saves_the_shape_that_validates_best(spark, sample_dir, history, tmp_path):
     shapes = rows_of(tune_forest(read_transactions(spark, sample_dir), str(tmp_path)))
     (best,) = [shape for shape in shapes if shape["is_best"]]
