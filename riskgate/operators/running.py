@@ -3,7 +3,8 @@
 A window partitioned by key sorts each key in a single task. Here the rows of a hot key are cut into
 slices of consecutive rows. The window runs inside each slice, and a second window over one summary
 row per slice supplies what the key's other slices contribute. Keys that are not hot keep a single
-slice, so the data is still shuffled only once.
+slice, so the data is still shuffled only once. Slices have a bounded size, and a task takes only a
+few, so more rows make more tasks, however few shuffle partitions the session has.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +17,13 @@ from pyspark.sql import functions as F
 from riskgate.functions.literals import count_at_most
 from riskgate.functions.moments import merge_moments, moments, moments_of
 from riskgate.functions.numbers import as_column, or_zero
-from riskgate.operators.skew import SAMPLES_PER_SLICE, key_hash, partitioning_sample
+from riskgate.operators.skew import (
+    SAMPLES_PER_SLICE,
+    SLICES_PER_PARTITION,
+    key_hash,
+    partitioning_sample,
+)
+from riskgate.session import MAX_SLICE_ROWS, shuffle_partitions, size_setting
 
 _POSITION = "_position"
 _SLICE = "_slice"
@@ -69,7 +76,8 @@ def running(
     frame with about the same keys and order, such as the rows before an aggregation, from which to
     choose the slices.
     """
-    cuts = _cuts(frame if shaped_like is None else shaped_like, keys, order)
+    sample = _sampled_positions(frame if shaped_like is None else shaped_like, keys, order)
+    cuts = _cuts(sample)
     if not cuts:
         frames = Frames.of(keys, order)
         return frame.withColumns({name: fold.within(frames) for name, fold in folds.items()})
@@ -88,9 +96,12 @@ def running(
         .withColumn("_owner", owner)
         .drop(*folds, *keys, _SLICE)
     )
+    dealt = sliced.drop(_POSITION)
+    tasks = len(sample) // (SAMPLES_PER_SLICE * SLICES_PER_PARTITION)
+    if tasks > shuffle_partitions(frame.sparkSession):
+        dealt = dealt.repartition(tasks, *keys, _SLICE)
     return (
-        sliced.drop(_POSITION)
-        .withColumns({f"_near_{name}": fold.within(in_slice) for name, fold in folds.items()})
+        dealt.withColumns({f"_near_{name}": fold.within(in_slice) for name, fold in folds.items()})
         .join(F.broadcast(carried), owner == F.col("_owner"), "left")
         .select(
             *frame.columns,
@@ -194,10 +205,15 @@ def _position(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Co
     )
 
 
-def _cuts(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple]:
-    """Sorted positions that cut each hot key into slices of about equal size."""
+def _sampled_positions(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple]:
+    """Sorted positions, of which about ``SAMPLES_PER_SLICE`` stand for one slice."""
     positions = frame.select(_position(frame, keys, order).alias(_POSITION))
-    sample = sorted(partitioning_sample(positions.select(f"{_POSITION}.*")))
+    max_slice_rows = size_setting(frame.sparkSession, MAX_SLICE_ROWS)
+    return sorted(partitioning_sample(positions.select(f"{_POSITION}.*"), max_slice_rows))
+
+
+def _cuts(sample: list[tuple]) -> list[tuple]:
+    """Sorted positions that cut each hot key into slices of about equal size."""
     cuts = set()
     for _, of_key in groupby(sample, key=lambda position: position[0]):
         cuts.update(list(of_key)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE])

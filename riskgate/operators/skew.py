@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -34,18 +34,27 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def partitioning_sample(frame: DataFrame) -> list[tuple]:
-    """About ``SAMPLES_PER_SLICE`` rows per slice, from a single pass over the frame.
+def partitioning_sample(frame: DataFrame, max_slice_rows: float = math.inf) -> list[tuple]:
+    """About ``SAMPLES_PER_SLICE`` rows per slice, as a rule from a single pass over the frame.
 
     The pass samples as if slices were of the least size. If that makes more slices than the
-    partitions can use, a random part of the sample stays, and the slices grow to match.
+    partitions can use, a random part of the sample stays, and the slices grow to match. Should they
+    outgrow ``max_slice_rows``, a second pass draws enough for slices of that size.
     """
     spark = frame.sparkSession
     fraction = min(1.0, SAMPLES_PER_SLICE / size_setting(spark, MIN_SLICE_ROWS))
     most = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES) * SAMPLES_PER_SLICE
     drawn = frame.sample(fraction, seed=0).withColumn("_lot", F.rand(seed=2**31))
-    thinned = drawn.repartition(THINNING_TASKS).orderBy("_lot").limit(most)
-    return [tuple(row)[:-1] for row in thinned.collect()]
+
+    def lowest_lots(rows: DataFrame, count: int) -> list[Row]:
+        return rows.repartition(THINNING_TASKS).orderBy("_lot").limit(count).collect()
+
+    sample = lowest_lots(drawn, most)
+    least_share = SAMPLES_PER_SLICE / max_slice_rows / fraction
+    if len(sample) == most and sample[-1]["_lot"] < least_share:
+        needed = drawn.where(F.col("_lot") < least_share)
+        sample = lowest_lots(needed, MAX_SLICES * SAMPLES_PER_SLICE)
+    return [tuple(row)[:-1] for row in sample]
 
 
 @dataclass(frozen=True)

@@ -26,12 +26,14 @@ SESSION_SETTINGS = {
 
 # Settings that decide how work is split, never what it returns, with their defaults.
 MIN_SLICE_ROWS = "spark.riskgate.minSliceRows"
+MAX_SLICE_ROWS = "spark.riskgate.maxSliceRows"
 MAX_BROADCAST_ROWS = "spark.riskgate.maxBroadcastRows"
 MAX_BROADCAST_BYTES = "spark.riskgate.maxBroadcastBytes"
 MAX_BLOCK_EDGES = "spark.riskgate.maxBlockEdges"
 BATCH_BYTES_PER_CORE = "spark.riskgate.batchBytesPerCore"
 DEFAULT_SIZES = {
     MIN_SLICE_ROWS: 20_000,
+    MAX_SLICE_ROWS: 50_000,
     MAX_BROADCAST_ROWS: 500_000,
     MAX_BROADCAST_BYTES: 2**25,
     MAX_BLOCK_EDGES: 500_000,

@@ -12,7 +12,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from riskgate.session import BATCH_BYTES_PER_CORE, scratch_folder, scratch_space
+from riskgate.session import (
+    BATCH_BYTES_PER_CORE,
+    MAX_SLICE_ROWS,
+    MIN_SLICE_ROWS,
+    scratch_folder,
+    scratch_space,
+)
 from riskgate.sources.replay import parts_in_order, stream_files
 from riskgate.sources.store import TableStore
 from riskgate.sources.tables import read_table
@@ -101,6 +107,22 @@ def test_late_and_timely_rows_together_hold_every_row_once(spark, tmp_path, stor
     assert column(written.read("on_time"), "seq") == [0, 1, 2, 4, 5]
 
 
+def test_a_large_batch_is_timed_by_more_tasks_than_the_session_shuffles_to(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set(MIN_SLICE_ROWS, 1)
+    session.conf.set(MAX_SLICE_ROWS, 50)
+    rows = [transaction(n, event_time=at(minutes=n - 20 * (n % 7 == 6))) for n in range(4_000)]
+    deliver(tmp_path / "inbox", rows[::-1])
+    stream = stream_files(session, str(tmp_path / "inbox"), "bank_transactions")
+    written = deliveries.set_aside_late(stream).run(str(tmp_path / "output"))
+    late, on_time = written.read("late"), written.read("on_time")
+    assert column(late, "seq") == list(range(6, 4_000, 7))
+    assert set(column(late, "seconds_behind")) == {19 * 60}
+    by_task = column(on_time.groupBy(F.input_file_name()).count(), "count")
+    assert sum(by_task) + late.count() == 4_000 and max(by_task) <= 700
+
+
 def test_a_file_with_a_date_long_past_is_still_read(spark, tmp_path, store):
     inbox = tmp_path / "inbox"
     for seq in (0, 1):
