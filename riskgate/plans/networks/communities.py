@@ -44,7 +44,7 @@ def find_communities(transactions: DataFrame, max_size: int = MAX_COMMUNITY_SIZE
     communities = name_groups(members, transactions, "community").where("community_size > 1")
     communities = materialize(communities)
     described = ["community_id", "community_size", "fraud_users", "attachment", "cluster_id"]
-    linked = _attachments(links, communities).join(communities, "user_id", "left")
+    linked = _attachments(links, communities).join(_shuffled(communities), "user_id", "left")
     return linked.select("user_id", *described)
 
 
@@ -67,10 +67,10 @@ class _Web:
     def clusters(self) -> DataFrame:
         """Each clustered user as ``node``, with ``component`` and strongest ``identifier``."""
         labels = self._with_loners_adopted(self._settled_labels())
-        labelled = materialize(self._by_user.join(self._ties, labels, "identifier"))
+        labelled = materialize(self._ties_of(labels))
         shared = labelled.select("user_id", F.struct("identifier", "label")).toDF("node", "via")
         strongest = self._strongest(self._ties).select(F.col("user_id").alias("node"), "identifier")
-        return connected_components(star_edges(shared)).join(strongest, "node")
+        return connected_components(star_edges(shared)).join(_shuffled(strongest), "node")
 
     def _settled_labels(self) -> DataFrame:
         state, digest = LoopState(self._ties.sparkSession, "communities"), None
@@ -87,26 +87,36 @@ class _Web:
     def _with_loners_adopted(self, labels: DataFrame) -> DataFrame:
         """Send users left alone with their label to the others on their strongest identifier."""
         sizes = labels.groupBy("label").agg(F.count("*").alias("users"))
-        sized = materialize(lookup(labels, sizes, ["label"], "user_id"))
+        sized = materialize(lookup(labels, _shuffled(sizes), ["label"], "user_id"))
         settled = sized.where("users > 1").select("user_id", "label")
-        loners = self._by_user.join(
-            self._ties, sized.where("users = 1").select("user_id"), "identifier"
-        )
+        loners = self._ties_of(sized.where("users = 1").select("user_id"))
         adopted = self._by_identifier.join(
             self._strongest(loners), self._majorities(settled), "user_id", "left"
         )
         return settled.union(adopted.select("user_id", F.coalesce("label", "identifier")))
 
     def _majorities(self, labels: DataFrame) -> DataFrame:
-        votes = self._by_user.join(self._ties, labels, "identifier").groupBy("identifier", "label")
+        votes = self._ties_of(labels).groupBy("identifier", "label")
         winners = first_per_group(votes.count(), ["identifier"], [F.desc("count"), "label"])
-        return winners.drop("count")
+        return _shuffled(winners.drop("count"))
+
+    def _ties_of(self, users: DataFrame) -> DataFrame:
+        return self._by_user.join(self._ties, _shuffled(users), "identifier")
 
     @staticmethod
     def _strongest(ties: DataFrame) -> DataFrame:
         return first_per_group(ties, ["user_id"], [F.desc("pull"), "identifier"])
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the users, so that neither side of its join is broadcast.
+
+    Ties and labels compress so well that Spark takes their files for small tables, and would send
+    them through the driver again on every turn.
+    """
+    return table.hint("merge")
+
+
 def _shared_links(transactions: DataFrame) -> DataFrame:
     identifier = F.concat_ws(":", "kind", "identifier_text").alias("identifier")
     strength = F.when(F.col("kind") == "device", DEVICE_PULL).otherwise(ADDRESS_PULL)
@@ -116,11 +126,11 @@ def _shared_links(transactions: DataFrame) -> DataFrame:
 
 def _attachments(links: DataFrame, communities: DataFrame) -> DataFrame:
     """Per linked user, the mean share of an identifier's other users who are in their community."""
-    placed = materialize(lookup(links, communities, ["user_id"], "identifier", "left"))
+    placed = materialize(lookup(links, _shuffled(communities), ["user_id"], "identifier", "left"))
     together = placed.groupBy("identifier", "community_id").agg(F.count("*").alias("together"))
     inside = or_zero((F.col("together") - 1) / (F.col("sharers") - 1))
     return (
-        lookup(placed, together, ["identifier", "community_id"], "user_id", "left")
+        lookup(placed, _shuffled(together), ["identifier", "community_id"], "user_id", "left")
         .groupBy("user_id")
         .agg((F.sum(F.col("strength") * inside) / F.sum("strength")).alias("attachment"))
     )
@@ -133,6 +143,6 @@ def _split(clusters: DataFrame, max_size: int) -> DataFrame:
     folds = {"place": rows_before(), "users": sum_overall(F.lit(1))}
     placed = running(clusters, ["component"], ["identifier", "node"], folds)
     part = floor_div(F.col("place") * F.ceil(F.col("users") / max_size), F.col("users"))
-    return lookup(placed, names, ["component"], "node", shaped_like=clusters).select(
+    return lookup(placed, _shuffled(names), ["component"], "node", shaped_like=clusters).select(
         "node", F.struct("component", part.alias("part")).alias("component"), "cluster_id"
     )

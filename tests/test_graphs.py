@@ -9,7 +9,8 @@ import pytest
 from riskgate.operators.components import connected_components
 from riskgate.operators.spreading import diffuse, nearest_sources
 from riskgate.plans.networks.communities import find_communities
-from tests.compare import by_key, rows_of
+from riskgate.session import LoopState
+from tests.compare import by_key, physical_plan, rows_of
 from tests.rows import frame, frame_of_tuples, transaction
 
 LINKS = "node string, via string"
@@ -105,6 +106,24 @@ def test_planted_gangs_are_found_behind_a_carrier_address_that_everyone_shares(c
     assert 0.5 < found["gang0-5"]["attachment"] < found["gang0-4"]["attachment"] < 1
 
 
+def test_labels_settle_without_passing_through_the_driver(spark, monkeypatch):
+    turns, advance = [], LoopState.advance
+
+    def recorded(loop, state):
+        if "label" in state.columns:
+            turns.append(physical_plan(state))
+        return advance(loop, state)
+
+    monkeypatch.setattr(LoopState, "advance", recorded)
+    rows = [
+        transaction(seq, user_id=user, device_fingerprint=device, ip_address=None)
+        for seq, (user, device) in enumerate(chain("u", 3))
+    ]
+    found = rows_of(find_communities(frame(spark, rows)))
+    assert [row["community_id"] for row in found] == ["u0000"] * 3
+    assert len(turns) > 1 and not any("BroadcastExchange" in plan for plan in turns)
+
+
 def test_no_community_outgrows_its_size_limit(spark):
     rows = [
         transaction(seq, user_id=user, device_fingerprint=device, ip_address=None)
