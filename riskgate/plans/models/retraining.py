@@ -113,7 +113,9 @@ def backtest_retraining(
             "seq", "period_no", F.lit(rows_before[period]), "label_is_fraud", "model_score"
         )
 
-    scored = concurrently(spark, (partial(score_period, period) for period in sizes if period > 0))
+    longest_first = [partial(score_period, period) for period in reversed(sizes) if period > 0]
+    at_once = forests_at_once(spark, max(rows_before.values(), default=0))
+    scored = concurrently(spark, longest_first, at_once)
     return reduce(DataFrame.union, scored, empty_frame(spark, BACKTEST_COLUMNS))
 
 

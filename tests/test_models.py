@@ -17,6 +17,7 @@ from riskgate.plans.models.calibration import calibrate
 from riskgate.plans.models.challengers import challenge, describe
 from riskgate.plans.models.evaluation import permutation_importance
 from riskgate.plans.models.retraining import (
+    backtest_retraining,
     rolling_retrain_backtest,
     train_and_validate,
     tune_forest,
@@ -170,6 +171,21 @@ def test_each_backtest_period_is_scored_from_earlier_ones(spark, sample_dir, his
         assert rows.label_is_fraud.sum() < 50 or auc_of(rows, "fraud_score") >= 0.8
 
 
+def test_backtest_forests_that_would_crowd_the_cache_grow_in_turn(spark, model, monkeypatch):
+    steps = []
+
+    def train(rows, _) -> ForestModel:
+        steps.append("start")
+        steps.append(rows.count())
+        return model
+
+    monkeypatch.setattr("riskgate.plans.models.retraining.train_forest", train)
+    monkeypatch.setattr("riskgate.scoring.training.CACHED_ROWS_PER_CORE", 0)
+    rows = [transaction(n, label_is_fraud=False, received_at=at(days=7 * n)) for n in range(8)]
+    assert by_key(backtest_retraining(frame(spark, rows))).keys() == set(range(2, 8))
+    assert steps == ["start", 6, "start", 4, "start", 2]
+
+
 def test_the_challenger_scores_every_held_out_row_well(spark, sample_dir, history, tmp_path):
     # A session that has made an observation, as publishing does, can no longer be serialized.
     spark.range(1).observe(Observation(), F.count("*")).collect()
