concurrent_paths_job: stop re-reading batches for feeds and totals

Symptom: Each screened batch was read three more times just to update the totals and the live feed, and again whenever the other path committed first.
Evidence: On 1.35 million input rows, feeds and totals read 5,440,374 of 12,526,411 rows. The time cut-off skipped nothing, since times were stored as INT96.
Fix: Count the totals while the batch is written, take both feeds' cut-off from the alerts when there are enough, reuse both when a commit is overtaken, and let streams store times as microseconds by default so that the cut-off skips rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1086 -> 903 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 5.50 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3763 -> 3333 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 48.32 -> 32.71 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1153 -> 1029 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 5.39 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskgate.functions.display import EM_DASH
@@ -40,14 +40,29 @@ def add_totals(counters: DataFrame, added: DataFrame) -> DataFrame:
     return both.agg(*merged)
 
 
-def advance(counters: DataFrame, records: DataFrame) -> DataFrame:
-    """The counters after screening the records. ``last_update`` is the latest arrival so far."""
-    before = read_totals(counters).select(
-        *TOTALS, parse_iso_time(F.col("last_update")).alias("last")
+def with_tally(records: DataFrame) -> tuple[DataFrame, Observation]:
+    """The records, and a tally of them that Spark takes while they are written.
+
+    Write them as they are: only in a job's last stage does a task that is run again count once.
+    """
+    tally = Observation()
+    counted = records.observe(
+        tally,
+        F.count("*").alias("total_transactions"),
+        F.count_if("is_fraud").alias("total_frauds"),
+        F.unix_micros(F.max("arrived_at")).alias("last_arrival"),
     )
-    added = records.agg(F.count("*"), F.count_if("is_fraud"), F.max("arrived_at"))
-    totals = before.union(added).agg(
-        *(F.sum(name).alias(name) for name in TOTALS), utc_text(F.max("last")).alias("last_update")
+    return counted, tally
+
+
+def advance(counters: DataFrame, tally: Observation) -> DataFrame:
+    """The counters with written records added. ``last_update`` is the latest arrival so far."""
+    added = tally.get
+    arrived = F.timestamp_micros(F.lit(added["last_arrival"]).cast("long"))
+    last = F.greatest(parse_iso_time(F.col("last_update")), arrived)
+    totals = read_totals(counters).select(
+        *((F.col(name) + added[name]).alias(name) for name in TOTALS),
+        utc_text(last).alias("last_update"),
     )
     return _with_fields(counters, totals).dropna()
 

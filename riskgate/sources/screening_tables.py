@@ -12,9 +12,11 @@
 
 import time
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from riskgate.functions.numbers import without_nan
 from riskgate.operators import counters
@@ -71,37 +73,61 @@ def record_screened(
 ) -> None:
     """Write history rows, and bring alerts, feeds and totals in line with them.
 
-    The rows are computed once. The other tables are derived from the stored copy, so that they
-    agree with it whatever is retried.
+    The rows are computed once, and counted as they are written. Alerts and feeds are derived from
+    the stored copy, so that they agree with it whatever is retried.
     """
     started_micros = time.time_ns() // 1000
-    screened = commit.append("screened", records)
-
-    def push(table: str, rows: DataFrame, size: int) -> None:
-        # The cut-off comes from one column, and lets the scan of whole rows skip older files.
-        lead = feeds.order[0]
-        cut_off = rows.select(lead).orderBy(F.desc(lead)).limit(size).agg(F.min(lead)).scalar()
-        recent = rows.where(F.col(lead) >= cut_off)
-        both = commit.read(table, rows.schema).unionByName(recent, allowMissingColumns=True)
+    counted, tally = commit.once("tally", partial(counters.with_tally, records))
+    screened = commit.append("screened", counted)
+
+    def push(table: str, recent: DataFrame, size: int) -> None:
+        both = commit.read(table, recent.schema).unionByName(recent, allowMissingColumns=True)
         commit.replace(table, both.orderBy(*feeds.newest_first()).limit(size))
 
-    def write_alerts() -> None:
+    def write_alerts_and_feeds() -> None:
         source = [*ARRIVAL, "transaction_id"]
         alerts = commit.append("alerts", raise_alerts(screened, policy, source, started_micros))
-        push("recent_alerts", alerts, feeds.alert_size)
-
-    def write_live_feed() -> None:
-        push("recent_live", screened, feeds.live_size)
+        live, flagged = commit.once("cut-off", partial(_feed_candidates, screened, alerts, feeds))
+        push_live = partial(push, "recent_live", live, feeds.live_size)
+        push_alerts = partial(push, "recent_alerts", flagged, feeds.alert_size)
+        concurrently(commit.spark, [push_live, push_alerts])
 
     def write_totals() -> None:
         stored = commit.read("counters", table_schema("stored_counters"))
-        commit.replace("counters", counters.advance(stored, screened))
+        commit.replace("counters", counters.advance(stored, tally))
 
     def write_quarantine() -> None:
         if rejected is not None:
             commit.append("quarantine", rejected)
 
-    concurrently(commit.spark, [write_alerts, write_live_feed, write_totals, write_quarantine])
+    concurrently(commit.spark, [write_alerts_and_feeds, write_totals, write_quarantine])
+
+
+def _feed_candidates(
+    screened: DataFrame, alerts: DataFrame, feeds: Feeds
+) -> tuple[DataFrame, DataFrame]:
+    """A batch's records and alerts that may enter the feeds, as scans that skip older rows.
+
+    Every alert is also a record. So if the newest alerts alone could fill the live feed, their
+    cut-off serves both feeds, and the records need no pass to find their own.
+    """
+    lead = feeds.order[0]
+    is_recent, found = _among_newest(alerts, lead, feeds.alert_size)
+    flagged = alerts.where(is_recent)
+    if found < feeds.live_size:
+        is_recent, _ = _among_newest(screened, lead, feeds.live_size)
+    return screened.where(is_recent), flagged
+
+
+def _among_newest(rows: DataFrame, lead: str, size: int) -> tuple[Column, int]:
+    """A filter that keeps a column's greatest values, up to ``size``, and how many were found."""
+    # A time is fetched as epoch microseconds, which no time zone can shift.
+    is_time = isinstance(rows.schema[lead].dataType, TimestampType)
+    value = F.unix_micros(lead) if is_time else F.col(lead)
+    newest = rows.select(lead).orderBy(F.desc(lead)).limit(size)
+    least, found = newest.agg(F.min(value), F.count(value)).first()
+    cut_off = F.timestamp_micros(F.lit(least).cast("long")) if is_time else F.lit(least)
+    return F.col(lead) >= cut_off, found
 
 
 def _history_rows(scored: DataFrame, policy: Policy, number: str, arrived: str) -> DataFrame:

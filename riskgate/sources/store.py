@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from riskgate.operators.selection import first_per_group
 from riskgate.operators.skew import broadcast_if_small
+from riskgate.session import Result
 from riskgate.sources.files import Folder
 from riskgate.sources.tables import empty_frame
 
@@ -110,20 +111,23 @@ class Commit(Snapshot):
         super().__init__(base.spark, base._root, base.version + 1, copy.deepcopy(base._state))
         self.writer = writer
         self.written: list[str] = earlier_try.written if earlier_try else []
-        self._appended = earlier_try._appended if earlier_try else {}
-        self._appends = Counter()
+        self._results = earlier_try._results if earlier_try else {}
+        self._calls = Counter()
+
+    def once(self, name: str, work: Callable[[], Result]) -> Result:
+        """Do work that does not depend on other writers' tables. A later try reuses its result."""
+        self._calls[name] += 1
+        which = name, self._calls[name]
+        if which not in self._results:
+            self._results[which] = work()
+        return self._results[which]
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored. A later try reuses what was written."""
-        self._appends[table] += 1
-        which = table, self._appends[table]
-        if which not in self._appended:
-            self._appended[which] = self._write(table, rows)
-        self._register(
-            table, self._widened(table, rows), [*self.folders(table), self._appended[which]]
-        )
+        folder = self.once(f"append to {table}", lambda: self._write(table, rows))
+        self._register(table, self._widened(table, rows), [*self.folders(table), folder])
         self._merge_newest(table)
-        return self._scan(rows.schema, [self._appended[which]])
+        return self._scan(rows.schema, [folder])
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""

@@ -48,6 +48,8 @@ class StreamJob:
             "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
             # No job's output waits for a watermark, so a batch without rows has nothing to write.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            # A filter on times stored as INT96, Spark's default, cannot skip any rows.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         }
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with default_settings(spark, settings | (DISK_STATE if self.large_state else {})):

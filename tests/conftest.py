@@ -1,11 +1,12 @@
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from riskgate.scoring.forest import ForestModel
 from riskgate.session import MAX_BLOCK_EDGES, MAX_BROADCAST_ROWS, MIN_SLICE_ROWS, build_session
-from riskgate.sources.store import TableStore
+from riskgate.sources.store import Commit, TableStore
 from tests.awkward import awkward_tables
 from tests.rows import MODEL, write_tables
 
@@ -64,3 +65,16 @@ def model(spark, empty_dir) -> ForestModel:
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[str, list]:
+    """The frames that commits write during a test, by table."""
+    frames, write = defaultdict(list), Commit._write
+
+    def recorded(commit, table, rows):
+        frames[table].append(rows)
+        return write(commit, table, rows)
+
+    monkeypatch.setattr(Commit, "_write", recorded)
+    return frames

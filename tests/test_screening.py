@@ -24,10 +24,22 @@ from riskgate.sqltext import sql_text
 from riskgate.streaming.model_swap import screen_with_registry, stream_model_swap
 from riskgate.streaming.recovery import run_until_crash
 from riskgate.streaming.screening import screen_messages, screen_topic
-from tests.compare import assert_same_rows, by_key, column, rows_of, sql_rows
-from tests.rows import MODEL, counters, deliver, frame, message, profile, transaction, write_tables
+from tests.compare import assert_same_rows, by_key, column, physical_plan, rows_of, sql_rows
+from tests.rows import (
+    MODEL,
+    at,
+    counters,
+    deliver,
+    frame,
+    message,
+    profile,
+    screen_load,
+    transaction,
+    write_tables,
+)
 
 SHORT_FEEDS = Feeds(live_size=4, alert_size=2)
+SHORT_FEEDS_BY_TIME = Feeds(live_size=2, alert_size=3, order=FEEDS_BY_TIME.order)
 
 
 def totals_of(screening) -> tuple[str, str]:
@@ -150,6 +162,72 @@ def test_both_paths_feed_one_store_at_once_with_exact_totals(spark, tmp_path, st
     assert (served.live_feed.count(), served.alert_feed.count()) == (12, 6)
 
 
+def test_totals_and_feeds_take_no_pass_over_a_batch_even_if_it_is_overtaken(
+    spark, store, model, written, monkeypatch
+):
+    rows = [transaction(seq, amount=10 if seq % 2 else 950) for seq in range(12)]
+    fast, slow = frame(spark, rows[:4]), frame(spark, rows[4:])
+    job = screen_transactions(slow, model, feeds=SHORT_FEEDS_BY_TIME)
+    first, searched = type(slow).first, []
+
+    def recorded(summary):
+        searched.extend({file.split("/")[-3] for file in summary.inputFiles()})
+        return first(summary)
+
+    def write(commit) -> None:
+        job.write_batch(commit, slow)
+        screen_load(fast, TableStore(spark, store.root.path), model, feeds=SHORT_FEEDS_BY_TIME)
+
+    monkeypatch.setattr(type(slow), "first", recorded)
+    store.apply("slow", 0, write)
+    assert totals_of(store) == ("12", "6")
+    assert column(store.read("recent_live"), "arrival_no") == [10, 11]
+    assert column(store.read("recent_alerts"), "arrival_no") == [6, 8, 10]
+    assert len(written["counters"]) == 3
+    assert not any("is_fraud" in physical_plan(totals) for totals in written["counters"])
+    for feed in written["recent_live"]:
+        plan = physical_plan(feed)
+        assert "Subquery" not in plan and "GreaterThanOrEqual(arrived_at," in plan
+    assert searched == ["alerts", "alerts"]
+
+
+def test_a_stream_stores_times_by_which_scans_can_skip_rows(spark, tmp_path, empty_dir):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.parquet.outputTimestampType")
+    deliver(tmp_path / "inbox", [transaction(1), transaction(2)])
+    screen_table(plain, f"{tmp_path}/inbox", f"{tmp_path}/out", empty_dir, feeds=FEEDS_BY_TIME)
+    (stored,) = map(pq.read_metadata, tmp_path.glob("out/screened/*/*.parquet"))
+    times = stored.row_group(0).column(stored.schema.names.index("arrived_at"))
+    assert times.physical_type == "INT64"
+    assert (times.statistics.min, times.statistics.max) == (at(seconds=2), at(seconds=3))
+
+
+@pytest.mark.parametrize(
+    ("deliveries", "live", "alerted"),
+    [
+        pytest.param([], [], [], id="no rows"),
+        pytest.param([(1, 1, False), (2, 2, False), (3, 3, False)], [2, 3], [], id="no alerts"),
+        pytest.param([(1, 1, False), (2, 2, False), (3, 3, True)], [2, 3], [3], id="one alert"),
+        pytest.param([(1, 9, False), (5, 5, True), (6, 6, True)], [1, 6], [5, 6], id="late number"),
+        pytest.param([(1, 4, True), (2, 4, True), (3, 4, False)], [2, 3], [1, 2], id="tied times"),
+        pytest.param([(1, 1, False), (2, 2, True), (2, 2, True)], [2, 2], [2, 2], id="repeated"),
+        pytest.param([(1, 1, False), (2, 2, True), (3, None, True)], [1, 2], [2], id="null time"),
+        pytest.param([(1, None, True), (2, None, False)], [], [], id="no times"),
+    ],
+)
+def test_feeds_and_totals_of_odd_batches(spark, store, model, deliveries, live, alerted):
+    rows = [
+        transaction(seq, received_at=second and at(seconds=second), label_is_fraud=flagged)
+        for seq, second, flagged in deliveries
+    ]
+    done = screen_load(frame(spark, rows), store, model, feeds=SHORT_FEEDS_BY_TIME)
+    assert column(done.read("recent_live"), "arrival_no") == live
+    assert column(done.read("recent_alerts"), "arrival_no") == alerted
+    assert totals_of(done) == (str(len(rows)), str(sum(row["label_is_fraud"] for row in rows)))
+    times = [f"2024-03-10T12:00:0{second}.000000" for _, second, _ in deliveries if second]
+    assert dict(done.read("counters").collect()).get("last_update") == max(times, default=None)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_direct_alerts_have_stable_ids_and_add_processing_time(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
