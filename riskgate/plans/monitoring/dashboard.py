@@ -3,7 +3,7 @@
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +55,10 @@ def refresh(
             alerts_read=panels.recent_alerts(alert_feed),
             live_read=panels.recent_live_records(live_feed),
         )
+        # Both frames are capped, and as single partitions they are summed up without a shuffle.
+        figures = headline(counters, alerts.coalesce(1), records.coalesce(1), chosen)
         write(
-            headline=headline(counters, alerts, records, chosen).withColumn("cards", cards()),
+            headline=figures.withColumn("cards", cards()),
             type_breakdown=panels.type_breakdown(alerts, type_names),
             score_histogram=panels.score_histogram(alerts),
             alert_table=panels.alert_table(alerts, chosen),
@@ -83,14 +85,23 @@ def headline(
     counters: DataFrame, alerts: DataFrame, records: DataFrame, chosen: AlertFilter = DEFAULT_FILTER
 ) -> DataFrame:
     """The dashboard's key figures: exactly one row, even without any input."""
-    return read_totals(counters).withColumns(
-        {
-            "fraud_rate_pct": percent("total_frauds", "total_transactions"),
-            "alerts_read": alerts.agg(F.count("*")).scalar(),
-            "live_read": records.agg(F.count("*")).scalar(),
-            "mean_alert_score": alerts.agg(or_zero(F.avg("fraud_score"))).scalar(),
-            "alerts_matching": alerts.agg(F.count_if(chosen.matches())).scalar(),
-        }
+    totals = read_totals(counters)
+    of_records = records.agg(F.count("*").alias("live_read"))
+    of_alerts = alerts.agg(
+        F.count("*").alias("alerts_read"),
+        or_zero(F.avg("fraud_score")).alias("mean_alert_score"),
+        F.count_if(chosen.matches()).alias("alerts_matching"),
+    )
+    # Each part is one row with columns of its own. A join or subquery would run it as another job.
+    parts = [totals, of_records, of_alerts]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns)).select(
+        *totals.columns,
+        percent("total_frauds", "total_transactions").alias("fraud_rate_pct"),
+        "alerts_read",
+        "live_read",
+        "mean_alert_score",
+        "alerts_matching",
     )
 
 

@@ -82,7 +82,8 @@ class FolderServingStore:
             push_seq = (-F.col("list_index")).cast("long")
             return entries.select(push_seq.alias("push_seq"), F.col("payload").alias("item"))
 
-        counters = latest.read("counters", table_schema("stored_counters"))
+        # The totals are a few fields, which one partition adds up without a shuffle.
+        counters = latest.read("counters", table_schema("stored_counters")).coalesce(1)
         return DashboardInputs(counters, feed(ALERT_LIST), feed(LIVE_LIST))
 
 
@@ -170,11 +171,12 @@ def publish_screening(screening: Snapshot, feeds: Feeds, serving: ServingStore)
     live_payload = F.when(is_direct, json_record(LIVE_FIELDS)).otherwise(
         json_record(STREAM_LIVE_FIELDS)
     )
-    # This window sees one capped feed at a time.
+    # This window sees one capped feed at a time, which as a single partition needs no shuffle.
     index = F.row_number().over(Window.orderBy(*feeds.newest_first())) - 1
 
     def entries(name: str, table: str, record_id: str, payload: Column) -> DataFrame:
-        return screening.read(table).select(
+        feed = screening.read(table).coalesce(1)
+        return feed.select(
             F.lit(name).alias("list_name"),
             index.alias("list_index"),
             "source_path",
